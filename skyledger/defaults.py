@@ -1,0 +1,18 @@
+"""Values that jobs and reports use when the caller names none."""
+
+from datetime import date
+
+# The ingestion day that the single-day warehouse loads work on.
+RUN_DATE = date(2025, 3, 10)
+
+# The city and the period, end exclusive, that the history lookup serves.
+LOOKUP_CITY = "Quorvenhithe"
+LOOKUP_START = date(2024, 11, 15)
+LOOKUP_END = date(2025, 3, 10)
+
+# The calendar year that stands for a city's climate.
+CLIMATE_YEAR = 2024
+
+# The first days that the two supervised models are tested on instead of trained on.
+FORECAST_TEST_START = date(2025, 2, 1)
+RAIN_TEST_START = date(2025, 3, 1)
