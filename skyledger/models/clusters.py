@@ -49,7 +49,7 @@ def _assign_types(shapes: DataFrame, clusters: int) -> DataFrame:
         layout = shapes.repartition(math.ceil(count / _SHAPES_PER_TASK), "first_city").sortWithinPartitions("first_city")
         with cached(layout.withColumn("features", array_to_vector("shape"))) as examples:
             examples.count()
-            starts = [KMeans(k=clusters, seed=seed, maxIter=100, weightCol="cities", predictionCol="cluster") for seed in SEEDS]
+            starts = [KMeans(k=clusters, seed=seed, maxIter=100, solver="row", weightCol="cities", predictionCol="cluster") for seed in SEEDS]
             models = run_together(shapes.sparkSession, *[lambda start=start: start.fit(examples) for start in starts])
             best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
             types = materialize(best.transform(examples).drop("features"))

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from skyledger.schemas import TableSpec
 from skyledger.session import build_session
+from skyledger.sources.table import Table
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
@@ -53,3 +56,41 @@ def data_dir(request) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """Expect a job to fail after it has written, but not yet committed, a step of the given table."""
+
+    @contextmanager
+    def stop(spec: TableSpec, after_steps: int = 0):
+        publish = Table._publish
+
+        def publish_or_stop(table: Table, **changes) -> None:
+            if table.spec is spec and "steps" in changes and len(table.commit.steps) >= after_steps:
+                raise OSError("simulated stop")
+            publish(table, **changes)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+            patch.setattr(Table, "_publish", publish_or_stop)
+            yield
+
+    return stop
+
+
+@pytest.fixture
+def with_settings(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
