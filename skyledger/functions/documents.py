@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Characters that may stand unescaped in a JSON string although some readers end a line at them.
 UNICODE_LINE_BREAKS = ("\u0085", "\u2028", "\u2029")
 
+# Turns off the two liberties that ``from_json`` takes by default.
+_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -17,31 +19,48 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer copies the expression of an ordinary column into every filter that mentions it,
     which would parse a document once per condition. It does not look through a generator.
     """
-    record = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document`` for ``member`` to read from, or null unless ``text`` is exactly one JSON value.
+def let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and then ``body``, in which ``name`` stands for it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    Spark's parser stops after the first value and ignores what follows it. The text is therefore
+
+def parsed_value(text: str) -> str:
+    """SQL for the VARIANT of a text column, or null unless the text is exactly one JSON value.
+
+    Spark's parsers stop after the first value and ignore what follows it. The text is therefore
     parsed as the first element of a list that ends in the text's own hash, which only comes out as
     the second element if nothing trailed the value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("document", "$[1]", "bigint") == seal
-    return with_computed(rows, document=sealed).withColumn("document", F.when(intact, F.col("document")))
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
+    return let("sealed", sealed, f"if({intact}, variant_get(sealed, '$[0]'), NULL)")
+
+
+def parsed_object(text: str, members: str) -> str:
+    """SQL for a text column as a struct of the declared ``members``.
+
+    It is null unless the text is exactly one JSON object whose members fit their types. As in
+    ``parsed_value``, the text's hash shows that nothing else came with the object.
+    """
+    seal = f"""concat('{{"_seal":', xxhash64({text}), '}}')"""
+    wrapped = f"""concat('{{"list":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    schema = f"list array<struct<{members}, _seal: bigint>>, error string"
+    sealed = f"from_json({wrapped}, '{schema}', map({_STRICT_JSON}, 'columnNameOfCorruptRecord', 'error'))"
+    seals = " AND ".join(f"get(sealed.list, {index})._seal = xxhash64({text})" for index in (0, 2))
+    return let("sealed", sealed, f"if(sealed.error IS NULL AND {seals}, sealed.list[1], NULL)")
 
 
-def member(path: str) -> str:
-    """SQL for the VARIANT at a dotted path of ``document``. It is null only if the path is absent."""
-    return f"try_variant_get(document, '$[0].{path}')"
+def member(document: str, path: str) -> str:
+    """SQL for the VARIANT at a dotted path of a VARIANT. It is null only if the path is absent."""
+    return f"try_variant_get({document}, '$.{path}')"
 
 
-def opens_object(text: Column) -> Column:
-    """For valid JSON text, whether it is an object."""
-    return text.rlike(r"\A\s*+\{")
+def opens_object(text: str) -> str:
+    """SQL for whether a column of valid JSON text holds an object."""
+    return rf"{text} RLIKE r'\A\s*+\{{'"
 
 
 def single_line(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,10 @@ def in_period(column: str, start: date | datetime | None, end: date | datetime |
     return after_start & before_end
 
 
+def on_day(column: str, day: date) -> Column:
+    return in_period(column, day, day + timedelta(days=1))
+
+
 def on_days(column: str, days: Iterable[date | str | None]) -> Column:
     """True where the timestamp falls on one of ``days``; ``None`` stands for null timestamps.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.jobs.star import ObservationTimes
 from skyledger.operators.joins import balanced_join, without_match
 from skyledger.operators.runs import collapse_runs
 from skyledger.plans.series import COLDEST, HOTTEST
@@ -69,7 +70,7 @@ def fact_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
     fact, record, staging = warehouse[FACT], warehouse[FACT_CORRECTIONS], warehouse[STAGING].read()
     with warehouse.run("corrections") as run:
-        staged_facts = fact.read(fact.touched_by(staging))
+        staged_facts = ObservationTimes(staging).facts_in(fact)
         record.append(pending_corrections(staged_facts, warehouse[DIM_CITY].read(), staging), run)
         fact.merge(record.written_by(run), correct, run)
     return record.written_by(run)
@@ -114,7 +115,7 @@ def bridge_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
     bridge = warehouse[BRIDGE]
     with warehouse.run("compaction") as run:
         bridge.replace(bridge.read().distinct(), run)
-    links = bridge.read_before(run).groupBy("observation_id", "weather_id").agg(F.count("*").alias("copies"))
+    links = bridge.before(run).read().groupBy("observation_id", "weather_id").agg(F.count("*").alias("copies"))
     return links.withColumn("conditions", F.count("*").over(Window.partitionBy("observation_id")))
 
 

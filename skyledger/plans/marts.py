@@ -20,6 +20,8 @@ ROWS_BEFORE = 6
 # Means that differ by no more than this are equal; the order of summation can move them that far.
 TOLERANCE = 1e-9
 
+_BEFORE_ALL_DAYS = -(2**31)
+
 
 def by_city_and_date():
     """A city's rows in date order, with the null date first."""
@@ -86,8 +88,8 @@ def with_revision_flag(daily: DataFrame, changed: DataFrame) -> DataFrame:
 
 def joined_marts(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Marts side by side, in one row per city and date. A null date matches a null date."""
-    key = F.struct(*MART_KEY)
-    joined = first.withColumn("key", key)
+    day = F.coalesce(F.unix_date("date"), F.lit(_BEFORE_ALL_DAYS))
+    joined = first.withColumn("day", day)
     for other in others:
-        joined = joined.join(other.withColumn("key", key).drop(*MART_KEY), "key")
-    return joined.drop("key")
+        joined = joined.join(other.withColumn("day", day).drop("date"), ["city_id", "day"])
+    return joined.drop("day")

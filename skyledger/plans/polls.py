@@ -1,88 +1,14 @@
-"""From landed responses to typed staging rows, or to the reason why a response can't be loaded."""
+"""From landed polls to typed staging rows, or to the reason why a poll can't be loaded."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import member, opens_object, with_computed, with_document
+from skyledger.functions.documents import parsed_value, with_computed
+from skyledger.plans.responses import with_response
 from skyledger.schemas import QUARANTINE, STAGING
 
-# The seconds since 1970 at which the year 1 begins and the year 9999 ends.
-FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
-
-
-@dataclass(frozen=True)
-class Conversion:
-    """SQL that gives a member's value, or null if it is refused.
-
-    ``{raw}`` stands for the member as a VARIANT and ``{json}`` for its JSON text. The text shows the
-    member's type, as a string keeps its quotes, and is several times cheaper to cast.
-    """
-
-    sql: str
-    accepts_null: bool = True
-
-
-_PLAIN_INTEGER = "try_cast({json} AS bigint)"
-_NUMBER = "try_cast({json} AS double)"
-_CUT_NUMBER = f"if({_NUMBER} < {2**63}d AND {_NUMBER} > -{2**63}d, try_cast({{raw}} AS bigint), NULL)"
-_WHOLE_NUMBER = f"coalesce({_PLAIN_INTEGER}, if({_NUMBER} % 1 = 0, {_CUT_NUMBER}, NULL))"
-_SPELLED_INTEGER = r"""{json} RLIKE r'\A(true|false|" *[+-]?[0-9]+ *")\z'"""
-
-TEXT = Conversion("if(schema_of_variant({raw}) = 'STRING', cast({raw} AS string), NULL)")
-NUMBER = Conversion(_NUMBER)
-WHOLE_NUMBER = Conversion(_WHOLE_NUMBER)
-EPOCH_SECONDS = Conversion(
-    f"if({_NUMBER} BETWEEN {FIRST_SECOND} AND {LAST_SECOND}, timestamp_seconds({_WHOLE_NUMBER}), NULL)"
-)
-# Numbers are cut toward zero, booleans count as 1 and 0, and strings must spell an integer.
-INTEGER = Conversion(
-    f"coalesce({_PLAIN_INTEGER}, if({_SPELLED_INTEGER}, try_cast({{raw}} AS bigint), {_CUT_NUMBER}))",
-    accepts_null=False,
-)
-
-
-@dataclass(frozen=True)
-class Field:
-    """A staging column and the place in the response that feeds it. An absent optional field is 0."""
-
-    column: str
-    path: str
-    conversion: Conversion
-    optional: bool = False
-
-
-# The layout of the weather service's current-conditions response.
-FIELDS = (
-    Field("city_name", "name", TEXT),
-    Field("country", "sys.country", TEXT),
-    Field("latitude", "coord.lat", NUMBER),
-    Field("longitude", "coord.lon", NUMBER),
-    Field("timezone", "timezone", WHOLE_NUMBER),
-    Field("temperature", "main.temp", NUMBER),
-    Field("feels_like", "main.feels_like", NUMBER),
-    Field("temp_min", "main.temp_min", NUMBER),
-    Field("temp_max", "main.temp_max", NUMBER),
-    Field("pressure", "main.pressure", INTEGER),
-    Field("sea_level", "main.sea_level", INTEGER, optional=True),
-    Field("grnd_level", "main.grnd_level", INTEGER, optional=True),
-    Field("humidity", "main.humidity", INTEGER),
-    Field("visibility", "visibility", INTEGER, optional=True),
-    Field("cloud_percentage", "clouds.all", INTEGER),
-    Field("wind_speed", "wind.speed", NUMBER),
-    Field("wind_degree", "wind.deg", INTEGER),
-    Field("weather_id", "weather[0].id", INTEGER),
-    Field("weather_main", "weather[0].main", TEXT),
-    Field("weather_description", "weather[0].description", TEXT),
-    Field("weather_icon", "weather[0].icon", TEXT),
-    Field("observation_time", "dt", EPOCH_SECONDS),
-    Field("sunrise", "sys.sunrise", EPOCH_SECONDS),
-    Field("sunset", "sys.sunset", EPOCH_SECONDS),
-)
-
 HTTP_ERROR, NOT_JSON_OBJECT, MISSING_FIELD, BAD_VALUE = "http_error", "not_json_object", "missing_field", "bad_value"
 OUTCOMES = ("failed", "rejected", "loadable")
 
@@ -97,61 +23,33 @@ def poll_order() -> Column:
     return F.struct("fetched_at", "poll_id")
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
-    """Add ``document``: the parsed body of a successful poll, or null if it isn't valid JSON."""
-    return with_document(polls, F.when(~has_failed(), F.col("body")))
-
-
-def is_archivable() -> Column:
-    """For a parsed poll, whether its document has a name and a country member, whatever their values."""
-    return F.expr(f"{member('name')} IS NOT NULL AND {member('sys.country')} IS NOT NULL")
+def valid_documents(polls: DataFrame) -> DataFrame:
+    """The successful polls whose body is valid JSON of any kind, with its VARIANT as ``document``."""
+    parsed = with_computed(polls.where(~has_failed()), document=F.expr(parsed_value("body")))
+    return parsed.where(F.col("document").isNotNull())
 
 
 def check_polls(polls: DataFrame) -> DataFrame:
     """Add the flattened fields and the verdict to every poll. No document can make this fail.
 
-    ``reason`` is null for a loadable poll, and ``bad_columns`` names the fields at fault. A VARIANT
-    keeps an absent member apart from a JSON null, which the rules treat differently.
+    ``reason`` is null for a loadable poll, and ``bad_columns`` names the fields at fault.
     """
-    kept = [*polls.columns, "document"]
-    found = parse_polls(polls).selectExpr(*kept, *[f"{member(field.path)} AS raw_{field.column}" for field in FIELDS])
-    spelled = found.selectExpr("*", *[f"to_json(raw_{field.column}) AS json_{field.column}" for field in FIELDS])
-    converted = spelled.selectExpr("*", *[f"{_value_sql(field)} AS {field.column}" for field in FIELDS])
-
-    faults = ", ".join(_fault_sql(field) for field in sorted(FIELDS, key=lambda field: field.column))
-    is_object = F.col("document").isNotNull() & opens_object(F.col("body"))
-    judged = converted.withColumn("faults", F.when(is_object, F.expr(f"concat_ws(',', {faults})")))
-    incomplete = F.expr(" OR ".join(f"json_{field.column} IS NULL" for field in FIELDS if not field.optional))
+    answered = with_response(polls.withColumn("answer", F.when(~has_failed(), F.col("body"))), "answer")
+    bad_columns = F.nullif("response.bad_columns", F.lit(""))
     reason = (
         F.when(has_failed(), HTTP_ERROR)
-        .when(F.col("faults").isNull(), NOT_JSON_OBJECT)
-        .when(incomplete, MISSING_FIELD)
-        .when(F.col("faults") != "", BAD_VALUE)
+        .when(F.col("response").isNull(), NOT_JSON_OBJECT)
+        .when(F.col("response.incomplete"), MISSING_FIELD)
+        .when(bad_columns.isNotNull(), BAD_VALUE)
     )
-    verdict = with_computed(
-        judged,
-        reason=reason,
-        bad_columns=F.nullif("faults", F.lit("")),
-        archivable=is_archivable(),
+    return answered.select(
+        *polls.columns,
+        "response.fields.*",
+        F.col("fetched_at").alias("ingestion_timestamp"),
+        reason.alias("reason"),
+        bad_columns.alias("bad_columns"),
+        F.coalesce("response.archivable", F.lit(False)).alias("archivable"),
     )
-    return verdict.selectExpr(
-        *kept,
-        *[field.column for field in FIELDS],
-        "fetched_at AS ingestion_timestamp",
-        "reason",
-        "bad_columns",
-        "archivable",
-    )
-
-
-def _value_sql(field: Field) -> str:
-    value = field.conversion.sql.format(raw=f"raw_{field.column}", json=f"json_{field.column}")
-    return f"if(json_{field.column} IS NULL, 0, {value})" if field.optional else value
-
-
-def _fault_sql(field: Field) -> str:
-    accepted_null = f"json_{field.column} <=> 'null'" if field.conversion.accepts_null else "false"
-    return f"if({field.column} IS NOT NULL OR {accepted_null}, NULL, '{field.column}')"
 
 
 def loadable(checked: DataFrame) -> DataFrame:

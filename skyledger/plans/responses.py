@@ -1,0 +1,173 @@
+"""What a response must contain, and how its members become typed staging columns.
+
+Nearly all responses have every field in its usual type, and are read by one typed parse. Only the
+others are parsed again as a VARIANT, which is several times slower but tells an absent member from a
+JSON null and from a value of another type, as the full rules must.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.documents import let, member, opens_object, parsed_object, parsed_value, with_computed
+
+# The seconds since 1970 at which the year 1 begins and the year 9999 ends.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+@dataclass(frozen=True)
+class Conversion:
+    """Two pieces of SQL that give a member's value, or null if they refuse it.
+
+    ``usual`` reads a ``{value}`` that was parsed as ``usual_type``. ``general`` reads any member from
+    ``{raw}``, its VARIANT, and ``{json}``, its JSON text, in which a string keeps its quotes.
+    """
+
+    usual_type: str
+    usual: str
+    general: str
+    accepts_null: bool = True
+
+
+_PLAIN_INTEGER = "try_cast({json} AS bigint)"
+_NUMBER = "try_cast({json} AS double)"
+_CUT_NUMBER = f"if(abs({_NUMBER}) < {2**63}d, try_cast({{raw}} AS bigint), NULL)"
+_WHOLE_NUMBER = f"coalesce({_PLAIN_INTEGER}, if({_NUMBER} % 1 = 0, {_CUT_NUMBER}, NULL))"
+_SPELLED_INTEGER = r"""{json} RLIKE r'\A(true|false|" *[+-]?[0-9]+ *")\z'"""
+_IN_CALENDAR = f"BETWEEN {FIRST_SECOND} AND {LAST_SECOND}"
+
+# A member declared as a string would also take numbers and lists, so text is always read as a VARIANT.
+TEXT = Conversion(
+    "variant",
+    usual="if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)",
+    general="if(schema_of_variant({raw}) = 'STRING', cast({raw} AS string), NULL)",
+)
+NUMBER = Conversion("double", usual="if(abs({value}) < double('infinity'), {value}, NULL)", general=_NUMBER)
+WHOLE_NUMBER = Conversion("bigint", usual="{value}", general=_WHOLE_NUMBER)
+EPOCH_SECONDS = Conversion(
+    "bigint",
+    usual=f"if({{value}} {_IN_CALENDAR}, timestamp_seconds({{value}}), NULL)",
+    general=f"if({_NUMBER} {_IN_CALENDAR}, timestamp_seconds({_WHOLE_NUMBER}), NULL)",
+)
+# Numbers are cut toward zero, booleans count as 1 and 0, and strings must spell an integer.
+INTEGER = Conversion(
+    "bigint",
+    usual="{value}",
+    general=f"coalesce({_PLAIN_INTEGER}, if({_SPELLED_INTEGER}, try_cast({{raw}} AS bigint), {_CUT_NUMBER}))",
+    accepts_null=False,
+)
+
+
+@dataclass(frozen=True)
+class Field:
+    """A staging column and the place in the response that feeds it. An absent optional field is 0."""
+
+    column: str
+    path: str
+    conversion: Conversion
+    optional: bool = False
+
+
+# The layout of the weather service's current-conditions response.
+FIELDS = (
+    Field("city_name", "name", TEXT),
+    Field("country", "sys.country", TEXT),
+    Field("latitude", "coord.lat", NUMBER),
+    Field("longitude", "coord.lon", NUMBER),
+    Field("timezone", "timezone", WHOLE_NUMBER),
+    Field("temperature", "main.temp", NUMBER),
+    Field("feels_like", "main.feels_like", NUMBER),
+    Field("temp_min", "main.temp_min", NUMBER),
+    Field("temp_max", "main.temp_max", NUMBER),
+    Field("pressure", "main.pressure", INTEGER),
+    Field("sea_level", "main.sea_level", INTEGER, optional=True),
+    Field("grnd_level", "main.grnd_level", INTEGER, optional=True),
+    Field("humidity", "main.humidity", INTEGER),
+    Field("visibility", "visibility", INTEGER, optional=True),
+    Field("cloud_percentage", "clouds.all", INTEGER),
+    Field("wind_speed", "wind.speed", NUMBER),
+    Field("wind_degree", "wind.deg", INTEGER),
+    Field("weather_id", "weather[0].id", INTEGER),
+    Field("weather_main", "weather[0].main", TEXT),
+    Field("weather_description", "weather[0].description", TEXT),
+    Field("weather_icon", "weather[0].icon", TEXT),
+    Field("observation_time", "dt", EPOCH_SECONDS),
+    Field("sunrise", "sys.sunrise", EPOCH_SECONDS),
+    Field("sunset", "sys.sunset", EPOCH_SECONDS),
+)
+
+
+def with_response(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``response``, which is null unless the column ``text`` holds a JSON object.
+
+    It has the converted ``fields``, the names of the ``bad_columns`` that were absent or refused, whether
+    the response is ``incomplete`` because a required one was absent, and whether it is ``archivable``.
+    """
+    types = {field.path: "variant" if field.optional else field.conversion.usual_type for field in FIELDS}
+    typed = rows.withColumn("typed", F.expr(parsed_object(text, _declared(types))))
+    usual = typed.withColumn("usual", F.expr(_per_field(_usual_value)))
+    is_usual = " AND ".join(f"usual.{field.column} IS NOT NULL" for field in FIELDS)
+    response = F.expr(f"if({is_usual}, {_response('usual')}, {_general_response(text)})")
+    return with_computed(usual, response=response).drop("typed", "usual")
+
+
+def is_archivable(document: str) -> str:
+    """SQL for whether a VARIANT has a name and a country member, whatever their values."""
+    return f"{member(document, 'name')} IS NOT NULL AND {member(document, 'sys.country')} IS NOT NULL"
+
+
+def _declared(types: Mapping[str, str]) -> str:
+    """The members of a struct type that has the given type at each dotted path."""
+    members, nested = [], defaultdict(dict)
+    for path, data_type in types.items():
+        name, _, rest = path.partition(".")
+        if rest:
+            nested[name][rest] = data_type
+        else:
+            members.append(f"`{name}`: {data_type}")
+    for name, inner in nested.items():
+        struct = f"struct<{_declared(inner)}>"
+        members.append(f"`{name[:-3]}`: array<{struct}>" if name.endswith("[0]") else f"`{name}`: {struct}")
+    return ", ".join(members)
+
+
+def _per_field(sql_of: Callable[[Field], str]) -> str:
+    return f"struct({', '.join(f'{sql_of(field)} AS {field.column}' for field in FIELDS)})"
+
+
+def _response(fields: str, faults: str = "''", incomplete: str = "false", archivable: str = "true") -> str:
+    verdict = f"{faults} AS bad_columns, {incomplete} AS incomplete, {archivable} AS archivable"
+    return f"struct({fields} AS fields, {verdict})"
+
+
+def _usual_value(field: Field) -> str:
+    head, in_list, rest = field.path.partition("[0]")
+    value = f"get(typed.{head}, 0){rest}" if in_list else f"typed.{field.path}"
+    if field.optional:
+        return f"if({value} IS NULL, 0, {_PLAIN_INTEGER.format(json=f'to_json({value})')})"
+    return field.conversion.usual.format(value=value)
+
+
+def _general_value(field: Field) -> str:
+    value = field.conversion.general.format(raw=member("document", field.path), json=f"texts.{field.column}")
+    return f"if(texts.{field.column} IS NULL, 0, {value})" if field.optional else value
+
+
+def _fault(field: Field) -> str:
+    accepted_null = f"texts.{field.column} <=> 'null'" if field.conversion.accepts_null else "false"
+    return f"if(converted.{field.column} IS NOT NULL OR {accepted_null}, NULL, '{field.column}')"
+
+
+def _general_response(text: str) -> str:
+    """The full rules as a single expression, so that a row that doesn't need them pays nothing."""
+    faults = ", ".join(_fault(field) for field in sorted(FIELDS, key=lambda field: field.column))
+    incomplete = " OR ".join(f"texts.{field.column} IS NULL" for field in FIELDS if not field.optional)
+    judged = _response("converted", f"concat_ws(',', {faults})", incomplete, is_archivable("document"))
+    converted = let("converted", _per_field(_general_value), judged)
+    found = let("texts", _per_field(lambda field: f"to_json({member('document', field.path)})"), converted)
+    return let("document", parsed_value(text), f"if(document IS NOT NULL AND {opens_object(text)}, {found}, NULL)")

@@ -2,16 +2,17 @@
 
 Cities match on their exact name and country, and a null never matches. No key is enforced, so a
 staging row is loaded once for every dimension row that it matches.
+
+Staged rows may come from several ingestion days. Each function then gives what loading the days one
+after another would, so catching up on a year takes no more passes over the fact than loading a day.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.utc import in_period
+from skyledger.functions.utc import utc_date
 from skyledger.operators.joins import balanced_join, without_match
 from skyledger.schemas import CITY_ATTRIBUTES, CITY_KEY, MEASURES
 
@@ -21,30 +22,55 @@ FACT_KEY = ["city_id", "observation_time"]
 RAIN_GROUPS = ("Rain", "Drizzle", "Thunderstorm")
 
 
-def ingested_on(staging: DataFrame, run_date: date) -> DataFrame:
-    """The rows last written on the UTC day ``run_date``, however old their observation is."""
-    return staging.where(in_period("ingestion_timestamp", run_date, run_date + timedelta(days=1)))
+def with_run_date(staging: DataFrame) -> DataFrame:
+    """Add the day whose run loads a row: the UTC day it was last written, however old its observation."""
+    return staging.withColumn("run_date", utc_date("ingestion_timestamp"))
+
+
+def _city_variants(staged: DataFrame) -> DataFrame:
+    """The distinct sets of attributes that each named city reported on each day."""
+    return staged.dropna(subset="city_name").select(*CITY_KEY, "run_date", *CITY_ATTRIBUTES).distinct()
+
+
+def _city_days(variants: DataFrame) -> DataFrame:
+    return variants.groupBy(*CITY_KEY, "run_date").agg(
+        F.count("*").alias("variants"), *[F.min(name).alias(name) for name in CITY_ATTRIBUTES]
+    )
 
 
 def upsert_cities(cities: DataFrame, staged: DataFrame) -> DataFrame:
     """The city dimension with the coordinates and offsets of ``staged`` rows, and an ``action`` each.
 
-    A stored city is 'updated' if it reported one set of attributes and 'kept' if it reported none. With
-    several sets it is a 'conflict' and stays as it is. Every set of an unknown city is 'inserted', with
-    a null ``city_id`` that the write fills in.
+    A stored city is 'updated' if it reported one set of attributes and 'kept' if it reported none. A day
+    with several sets is a 'conflict' and changes nothing. Every set of an unknown city's first day is
+    'inserted', with a null ``city_id`` that the write fills in. The action is that of the last day.
     """
-    reported = staged.where(F.col("city_name").isNotNull()).select(*CITY_KEY, *CITY_ATTRIBUTES).distinct()
-    per_city = reported.groupBy(*CITY_KEY).agg(
-        F.count("*").alias("variants"), *[F.min(name).alias(f"new_{name}") for name in CITY_ATTRIBUTES]
+    variants = _city_variants(staged)
+    agreeing_day = F.when(F.col("variants") == 1, F.col("run_date"))
+    reports = _city_days(variants).groupBy(*CITY_KEY).agg(
+        F.min("run_date").alias("first_day"),
+        F.max_by(F.struct(*CITY_ATTRIBUTES), agreeing_day).alias("agreed"),
+        F.max_by("variants", "run_date").alias("variants"),
     )
-    stored = balanced_join(cities, per_city, CITY_KEY, "left").selectExpr(
-        "city_id",
-        *CITY_KEY,
-        *[f"if(variants = 1, new_{name}, {name}) AS {name}" for name in CITY_ATTRIBUTES],
-        "CASE WHEN variants = 1 THEN 'updated' WHEN variants > 1 THEN 'conflict' ELSE 'kept' END AS action",
+    rows = cities.unionByName(without_match(variants, cities, CITY_KEY), allowMissingColumns=True)
+    action = (
+        F.when(F.col("city_id").isNull(), "inserted")
+        .when(F.col("variants") == 1, "updated")
+        .when(F.col("variants") > 1, "conflict")
+        .otherwise("kept")
     )
-    inserted = without_match(reported, cities, CITY_KEY).withColumn("action", F.lit("inserted"))
-    return stored.unionByName(inserted, allowMissingColumns=True)
+    attributes = [F.expr(f"if(agreed IS NULL, {name}, agreed.{name})").alias(name) for name in CITY_ATTRIBUTES]
+    known_by_then = F.coalesce(F.col("run_date") > F.col("first_day"), F.lit(False))
+    matched = balanced_join(rows, reports, CITY_KEY, "left").where(~known_by_then)
+    return matched.select("city_id", *CITY_KEY, *attributes, action.alias("action"))
+
+
+def refused_updates(upserted: DataFrame, staged: DataFrame) -> DataFrame:
+    """Every city and day that was a conflict when ``upsert_cities`` made ``upserted`` of ``staged``."""
+    first_day = F.min("run_date").over(Window.partitionBy(*CITY_KEY))
+    days = _city_days(_city_variants(staged)).withColumn("first_day", first_day).where(F.col("variants") > 1)
+    was_stored = (F.col("action") != "inserted") | (F.col("run_date") > F.col("first_day"))
+    return balanced_join(upserted, days, CITY_KEY).where(was_stored).select("run_date", "city_id", *CITY_KEY)
 
 
 def new_conditions(conditions: DataFrame, staged: DataFrame) -> DataFrame:
@@ -66,9 +92,18 @@ def with_city(rows: DataFrame, cities: DataFrame, *columns: str) -> DataFrame:
 
 
 def new_facts(facts: DataFrame, cities: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged observations whose city and time the fact lacks. Repeated rows are all new."""
-    candidates = with_city_ids(staged.select(*CITY_KEY, "observation_time", *MEASURES), cities)
-    return without_match(candidates, facts, FACT_KEY).select(*FACT_KEY, *MEASURES)
+    """The staged observations whose city and time neither the fact nor an earlier run date has.
+
+    Repeated rows of one run date are all new, and so is every row without a time.
+    """
+    candidates = with_city_ids(staged.select(*CITY_KEY, "observation_time", "run_date", *MEASURES), cities)
+    keys = candidates.select(*FACT_KEY, "run_date").unionByName(facts.select(*FACT_KEY), allowMissingColumns=True)
+    arrivals = keys.groupBy(*FACT_KEY).agg(
+        F.min("run_date").alias("first_day"), F.bool_or(F.col("run_date").isNull()).alias("stored")
+    )
+    is_new = F.col("observation_time").isNull() | (F.col("run_date") == F.col("first_day"))
+    matched = balanced_join(candidates, arrivals.where(~F.col("stored")), FACT_KEY, "left")
+    return matched.where(is_new).select(*FACT_KEY, *MEASURES, "run_date")
 
 
 def condition_links(facts: DataFrame, cities: DataFrame, staged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.documents import opens_object, outline, typed_paths
 from skyledger.functions.utc import MICROS_PER_SECOND, epoch_hour, hour_start, utc_date
 from skyledger.operators.joins import balanced_join
-from skyledger.plans.polls import check_polls, outcome, parse_polls, poll_order
+from skyledger.plans.polls import check_polls, outcome, poll_order, valid_documents
 from skyledger.plans.series import timed
 from skyledger.plans.staging import STAGING_KEY, has_null_key
 from skyledger.schemas import FACT, POLLS, STAGING, TRACKED_CITIES
@@ -91,9 +91,8 @@ def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A new or retyped member shows up as a late ``first_seen``. Polls are counted per outline, and only
     the distinct outlines are walked.
     """
-    body = F.col("body")
-    objects = parse_polls(read_polls(spark, data_dir)).where(F.col("document").isNotNull() & opens_object(body))
-    polls = objects.select("poll_id", "fetched_at", outline(body).alias("outline")).distinct()
+    objects = valid_documents(read_polls(spark, data_dir)).where(opens_object("body"))
+    polls = objects.select("poll_id", "fetched_at", outline(F.col("body")).alias("outline")).distinct()
     outlines = polls.groupBy("outline").agg(
         F.count("*").alias("polls"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
     )

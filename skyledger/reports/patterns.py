@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import member
 from skyledger.functions.utc import HOUR_SECONDS, MICROS_PER_SECOND, date_of_seconds, epoch_hour, month_start, utc_date
 from skyledger.operators.joins import balanced_join
 from skyledger.operators.runs import collapse_runs, within
@@ -41,9 +40,10 @@ def rainfall_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     It gives the rain of the past hour, so only the last observation of each hour is added up.
     """
     polls = loadable(check_polls(read_polls(spark, data_dir))).dropna(subset=[*CITY_KEY, "observation_time"])
-    rain = F.expr(f"coalesce(try_cast(to_json({member('rain.1h')}) AS double), 0)")
+    reported = F.from_json("body", "rain struct<`1h`: double>", {"allowNonNumericNumbers": "false"})["rain"]["1h"]
+    polls = polls.withColumn("rain", F.coalesce(reported, F.lit(0.0)))
     hours = polls.groupBy(*CITY_KEY, epoch_hour("observation_time").alias("hour")).agg(
-        F.max_by(rain, F.struct("observation_time", "fetched_at", "poll_id")).alias("rain")
+        F.max_by("rain", F.struct("observation_time", "fetched_at", "poll_id")).alias("rain")
     )
     return hours.groupBy(*CITY_KEY, date_of_seconds(F.col("hour") * HOUR_SECONDS).alias("date")).agg(
         F.count("*").alias("hours_observed"),

@@ -67,9 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several writes of one job read them."""
+    """Keep ``rows`` cached while several writes of one job read them.
+
+    The cache is filled first. Otherwise concurrent readers would each compute the rows, and joins would
+    be planned without knowing their size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

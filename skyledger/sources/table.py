@@ -13,10 +13,13 @@ made it, which lets a restarted job skip the steps it has finished.
 
 from __future__ import annotations
 
+import copy
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +35,9 @@ from skyledger.sources.files import Folder
 Period = str | None
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# How long a table remembers a finished step, and so how long a stopped run can wait to be resumed.
+STEP_MEMORY = timedelta(days=30)
+
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
@@ -50,7 +56,7 @@ class Commit:
     rewritten_days: list[Period] = field(default_factory=list)
     # The folders that hold the table's own rows, as [write id, period].
     folders: list[list] = field(default_factory=list)
-    # For every finished step, the version it made, its write id and the metrics observed while writing.
+    # For every recent step, its time, the version it made, its write id and the metrics it observed.
     steps: dict[str, dict] = field(default_factory=dict)
     # The least and greatest surrogate key ever used, so that new keys need no scan.
     id_range: list[int] | None = None
@@ -94,24 +100,36 @@ class Table:
 
     def read(self, periods: Collection[Period] | None = None, lineage: bool = False) -> DataFrame:
         """The whole table, or only the partitions of ``periods``."""
-        return self._rows(self.commit, periods, lineage)
+        spec, commit, wanted = self.spec, self.commit, None if periods is None else set(periods)
+        rows = self._scan([entry for entry in commit.folders if wanted is None or entry[1] in wanted])
+        if commit.adopted:
+            adopted = self.spark.read.schema(spec.schema()).parquet(commit.adopted)
+            if wanted is not None and spec.partitioning:
+                adopted = adopted.where(on_days(spec.partitioning.column, wanted))
+            if commit.rewritten_days:
+                adopted = adopted.where(~on_days(spec.partitioning.column, commit.rewritten_days))
+            rows = rows.unionByName(adopted, allowMissingColumns=True)
+        return rows if lineage else rows.drop(*spec.lineage)
 
-    def read_before(self, run: str) -> DataFrame:
+    def before(self, run: str) -> Table:
         """The table as it was before a step, or before all steps ``<run>/...`` of a run."""
-        versions = [step["version"] for step in self._steps_of(run)]
-        return self._rows(self._load(min(versions) - 1) if versions else self.commit)
+        return self._at(min((step["version"] - 1 for step in self._steps_of(run)), default=self.commit.version))
+
+    def after(self, step: str) -> Table:
+        """The table as a finished step left it, whatever has been written since."""
+        return self._at(self.commit.steps[step]["version"])
 
     def written_by(self, run: str, lineage: bool = False) -> DataFrame:
         """The rows that a step, or all steps ``<run>/...`` of a run, wrote; even if replaced since."""
         rows = self._scan([folder for step in self._steps_of(run) for folder in self._folders_of(step["write"])])
-        return rows if lineage else rows.select(*self.spec.columns)
+        return rows if lineage else rows.drop(*self.spec.lineage)
 
     def written_since(self, version: int | None) -> DataFrame:
         """The rows appended or rewritten after ``version``; all rows for ``None``."""
         if version is None:
             return self.read()
         known = {write for write, _ in self._load(version).folders}
-        return self._scan([entry for entry in self.commit.folders if entry[0] not in known]).select(*self.spec.columns)
+        return self._scan([entry for entry in self.commit.folders if entry[0] not in known]).drop(*self.spec.lineage)
 
     def has_finished(self, step: str) -> bool:
         return step in self.commit.steps
@@ -185,36 +203,39 @@ class Table:
         """
         if self.has_finished(step):
             return
-        spec, used_ids = self.spec, self.commit.id_range
+        used_ids = self.commit.id_range
         metrics = {"rows": F.count(F.lit(1)), **(metrics or {})}
         rows = self._laid_out(rows)
-        if key := spec.surrogate_key:
+        if key := self.spec.surrogate_key:
             if used_ids is None:
                 stored_ids = self.read().select(key)
                 used_ids = id_range(stored_ids if foreign_ids is None else stored_ids.union(foreign_ids))
             rows = rows.withColumn(key, F.coalesce(key, unused_id(used_ids)))
             metrics |= {"least_id": F.min(key), "greatest_id": F.max(key)}
 
-        write, observation = uuid.uuid4().hex, Observation()
+        write, now = uuid.uuid4().hex, time.time()
+        observed = self._save(rows, write, metrics)
+        if key:
+            used_ids = widen(used_ids, observed.pop("least_id"), observed.pop("greatest_id"))
+        oldest = now - STEP_MEMORY.total_seconds()
+        steps = {name: record for name, record in self.commit.steps.items() if record["time"] >= oldest}
+        steps[step] = {"time": now, "version": self.commit.version + 1, "write": write, "metrics": observed}
+        folders = kept["folders"] + (self._folders_of(write) if observed["rows"] else [])
+        self._publish(**{**kept, "folders": folders}, steps=steps, id_range=used_ids, source_version=source_version)
+
+    def _save(self, rows: DataFrame, write: str, metrics: Mapping[str, Column]) -> dict:
+        """Save ``rows`` in the folder of ``write``, and return the values of ``metrics``."""
+        spec, observation = self.spec, Observation()
         folder_columns = [spec.partitioning.name] if spec.partitioning else []
-        stored_columns = dict.fromkeys([*spec.columns, *spec.lineage, *folder_columns])
         (
             rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-            .select(*stored_columns)
+            .select(*dict.fromkeys([*spec.columns, *spec.lineage, *folder_columns]))
             .write.format(spec.file_format)
             .options(**_FORMAT_OPTIONS.get(spec.file_format, {}))
             .partitionBy(*folder_columns)
             .save(f"{self.folder.path}/data/write={write}")
         )
-        observed = observation.get
-        if key:
-            used_ids = widen(used_ids, observed.pop("least_id"), observed.pop("greatest_id"))
-        self._publish(
-            **{**kept, "folders": kept["folders"] + (self._folders_of(write) if observed["rows"] else [])},
-            steps={**self.commit.steps, step: {"version": self.commit.version + 1, "write": write, "metrics": observed}},
-            id_range=used_ids,
-            source_version=source_version,
-        )
+        return observation.get
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Complete the columns, and arrange the rows in evenly sized, sorted tasks.
@@ -238,6 +259,12 @@ class Table:
     def _steps_of(self, run: str) -> list[dict]:
         return [step for name, step in self.commit.steps.items() if f"{name}/".startswith(f"{run}/")]
 
+    def _at(self, version: int) -> Table:
+        snapshot = copy.copy(self)
+        if version != snapshot.commit.version:
+            snapshot.commit = self._load(version)
+        return snapshot
+
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self.folder.read_text(f"commits/{version:010d}.json")))
 
@@ -257,30 +284,19 @@ class Table:
 
     def _scan(self, folders: list[list]) -> DataFrame:
         """One scan over the given folders, listed once per version however often it is used."""
-        spec, data = self.spec, f"{self.folder.path}/data"
+        spec, data, scans = self.spec, f"{self.folder.path}/data", self._scans
         schema = spec.schema(lineage=True)
         if not folders:
             return empty_frame(self.spark, schema)
-        columns = schema.fieldNames()
-        paths = [f"{data}/write={write}" for write, _ in folders]
-        if partitioning := spec.partitioning:
-            paths = [f"{path}/{partitioning.name}={period or _NULL_PERIOD}" for path, (_, period) in zip(paths, folders)]
-            if partitioning.name not in columns:
-                schema = schema.add(partitioning.name, partitioning.data_type)
-        if tuple(paths) not in self._scans:
+        columns, partitioning = schema.fieldNames(), spec.partitioning
+        if partitioning and partitioning.name not in columns:
+            schema.add(partitioning.name, partitioning.data_type)
+        paths = tuple(
+            f"{data}/write={write}" + (f"/{partitioning.name}={period or _NULL_PERIOD}" if partitioning else "")
+            for write, period in folders
+        )
+        if paths not in scans:
             reader = self.spark.read.format(spec.file_format).options(**_FORMAT_OPTIONS.get(spec.file_format, {}))
             reader = reader.schema(schema.add("write", "string")).option("basePath", data)
-            self._scans[tuple(paths)] = reader.load(paths).select(*columns)
-        return self._scans[tuple(paths)]
-
-    def _rows(self, commit: Commit, periods: Collection[Period] | None = None, lineage: bool = False) -> DataFrame:
-        spec, wanted = self.spec, None if periods is None else set(periods)
-        rows = self._scan([entry for entry in commit.folders if wanted is None or entry[1] in wanted])
-        if commit.adopted:
-            adopted = self.spark.read.schema(spec.schema()).parquet(commit.adopted)
-            if wanted is not None and spec.partitioning:
-                adopted = adopted.where(on_days(spec.partitioning.column, wanted))
-            if commit.rewritten_days:
-                adopted = adopted.where(~on_days(spec.partitioning.column, commit.rewritten_days))
-            rows = rows.unionByName(adopted, allowMissingColumns=True)
-        return rows if lineage else rows.select(*spec.columns)
+            scans[paths] = reader.load(list(paths)).select(*columns)
+        return scans[paths]

@@ -11,13 +11,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.utc import in_period
-from skyledger.schemas import BRIDGE, DIM_CITY, DIM_CONDITION, FACT, POLLS, STAGING, TableSpec
+from skyledger.schemas import POLLS, STAGING, STAR_TABLES, TableSpec
 from skyledger.session import apply_defaults, new_work_dir
 from skyledger.sources.files import Folder
 from skyledger.sources.table import Table
 
 # The tables that a new warehouse takes over from its seed folder.
-SEEDED_TABLES = {spec.name for spec in (STAGING, DIM_CITY, DIM_CONDITION, FACT, BRIDGE)}
+SEEDED_TABLES = {spec.name for spec in (STAGING, *STAR_TABLES)}
 
 
 def export_path(data_dir: str, spec: TableSpec) -> str:

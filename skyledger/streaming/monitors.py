@@ -38,8 +38,10 @@ def stream_latest_conditions(
     warehouse = Warehouse(spark, output_dir)
     board = warehouse[LATEST_CONDITIONS]
     shown = F.struct(*[name for name in LATEST_CONDITIONS.columns if name not in CITY_KEY])
+    # A batch usually has fewer files than the cluster has cores, and parsing costs far more than a shuffle.
+    polls = read_stream(spark, data_dir, POLLS, pace).repartition(spark.sparkContext.defaultParallelism)
     newest = (
-        loadable(check_polls(read_stream(spark, data_dir, POLLS, pace)))
+        loadable(check_polls(polls))
         .dropna(subset=[*CITY_KEY, "observation_time"])
         .groupBy(*CITY_KEY)
         .agg(F.max_by(shown, F.struct("observation_time", "fetched_at", "poll_id")).alias("newest"))

@@ -10,7 +10,7 @@ from datetime import date
 from itertools import count
 from statistics import fmean
 
-from skyledger.plans import polls as rules
+from skyledger.plans import responses as rules
 from skyledger.schemas import BRIDGE, CITY_ATTRIBUTES, DIM_CITY, DIM_CONDITION, FACT, MEASURES, POLLS, STAGING
 from tests.support import at, read_rows
 

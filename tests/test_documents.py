@@ -10,7 +10,7 @@ import pytest
 
 from skyledger.jobs.ingest import flatten_documents
 from skyledger.jobs.raw import raw_snapshot_export, rejected_polls
-from skyledger.plans.polls import FIELDS
+from skyledger.plans.responses import FIELDS
 from skyledger.reports.feed import document_path_profile
 from tests import row_by_row
 from tests.support import EVERY_DATASET, assert_same_rows, at, poll, response, rows_of, write_tables
@@ -27,6 +27,8 @@ CONTAINERS = ["null", "[]", "{}", "7", '""', '"x"', "[null]", "[[]]", '[5, {"id"
 VALID = json.dumps(response())
 MALFORMED = [
     *[VALID + tail for tail in (" x", "}", "]", ",", ",1]", VALID, ',"seal":1}', "\x00")],
+    *[VALID + tail for tail in ("," + VALID, ',{"_seal":1}]}', '],"list":[{},' + VALID, '],"other":[1')],
+    VALID.replace("}]", '}, {"main": "a\\x, "icon": "b"}]'),
     *[VALID[:-1], VALID[:-1] + ",}", VALID.replace('"', "'"), "﻿" + VALID, "/* c */" + VALID],
     *[VALID.replace("12.5", number) for number in ("NaN", "Infinity", "012", "+1", "1.", ".5")],
     *[VALID[:-1] + f', "unread": {value}}}' for value in ('"a\tb"', '"\\x"', "tru", "[1,]", '{"a"}', "NaN")],

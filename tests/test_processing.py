@@ -20,6 +20,7 @@ from skyledger.plans.marts import daily_summary, with_windows
 from skyledger.reports.audits import warehouse_integrity_audit
 from skyledger.schemas import (
     BRIDGE,
+    CITY_ATTRIBUTES,
     CITY_CONFLICTS,
     CLEAN_FACT,
     DAILY_MART,
@@ -129,13 +130,18 @@ def test_a_rerun_repeats_links_and_rows_with_null_keys(spark, data_dir, output_d
 def test_backfill_loads_every_day_once_even_after_a_stop(spark, data_dir, output_dir, stopping_at):
     slow = SlowWarehouse(data_dir)
     days = sorted({row["ingestion_timestamp"].date() for row in slow.staging})
-    expected = [{"run_date": day, **row, **slow.names_of(row["city_id"])} for day in days for row in slow.process(day)]
+    expected, refused = [], []
+    for day in days:
+        expected += [{"run_date": day, **row, **slow.names_of(row["city_id"])} for row in slow.process(day)]
+        refused += [{"run_date": day, **row} for row in slow.cities if row["action"] == "conflict"]
     if days:
-        with stopping_at(BRIDGE, after_steps=1):
+        with stopping_at(BRIDGE):
             processing_backfill(spark, data_dir, output_dir)
     assert_same_rows(processing_backfill(spark, data_dir, output_dir), without(expected, "city_id"))
     assert_star_schema(spark, output_dir, slow)
     assert_marts_equal_a_rebuild(spark, output_dir)
+    refusals = Warehouse(spark, output_dir)[CITY_CONFLICTS].read().drop("city_id")
+    assert_same_rows(refusals, without(refused, "city_id", "action", *CITY_ATTRIBUTES))
 
 
 def test_backfill_of_a_range_leaves_other_days_alone(spark, awkward_dir):

@@ -36,6 +36,7 @@ from tests.support import (
     poll,
     read_rows,
     rows_of,
+    without,
     write_rows,
 )
 
@@ -121,14 +122,22 @@ def test_fact_load_takes_each_city_and_time_once(spark, data_dir, tmp_path, outp
 
 def test_star_schema_processes_after_every_batch(spark, awkward_dir, tmp_path, output_dir, stopping_at):
     landing, slow = Landing(tmp_path / "landing", awkward_dir, POLLS), SlowWarehouse(awkward_dir)
+
+    def land(batch: list[dict]) -> None:
+        landing.land(batch)
+        slow.ingest(batch)
+        for day in sorted({landed["fetched_at"].date() for landed in batch}):
+            slow.process(day)
+
     polls = distinct_polls(awkward_dir)
-    landing.land(polls[:100])
-    slow.ingest_then_process(polls[:100])
+    land(polls[:100])
     with stopping_at(BRIDGE):
         stream_star_schema(spark, landing.path, output_dir)
-    landing.land(polls[100:])
-    slow.ingest_then_process(polls[100:])
-    assert_same_rows(stream_star_schema(spark, landing.path, output_dir), slow.marts())
+    land(polls[100:])
+    marts = rows_of(stream_star_schema(spark, landing.path, output_dir))
+    stored_ids = {row["city_id"] for spec in (DIM_CITY, FACT) for row in read_rows(awkward_dir, spec)}
+    named = [row | {"stored_city_id": row["city_id"] if row["city_id"] in stored_ids else None} for row in marts]
+    assert_same_rows(without(named, "city_id"), slow.marts())
     assert Warehouse(spark, output_dir)[BRIDGE].read().count() == len(slow.bridge)
 
 

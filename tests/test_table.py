@@ -41,7 +41,7 @@ def test_a_step_is_applied_once(spark, table, output_dir):
     table.append(new_rows(spark, at("2025-03-10")), "load")
     Warehouse(spark, output_dir)[FACT].append(new_rows(spark, at("2025-03-10")), "load")
     assert city_ids(read_table(spark, output_dir, FACT)) == [1, 1, 1, 9]
-    assert (city_ids(table.read_before("load")), city_ids(table.written_by("load"))) == ([1, 1, 1], [9])
+    assert (city_ids(table.before("load").read()), city_ids(table.written_by("load"))) == ([1, 1, 1], [9])
 
 
 def test_a_failed_write_changes_nothing(spark, table, output_dir):
