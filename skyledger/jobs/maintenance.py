@@ -6,11 +6,14 @@ the audit trail, and it lets a stopped repair finish with the same decisions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.jobs.star import ObservationTimes
-from skyledger.operators.joins import balanced_join, without_match
+from skyledger.operators.joins import balanced_join, never_broadcast, without_match
 from skyledger.operators.runs import collapse_runs
 from skyledger.plans.series import COLDEST, HOTTEST
 from skyledger.plans.star import FACT_KEY, with_city_ids
@@ -48,7 +51,8 @@ def pending_corrections(facts: DataFrame, cities: DataFrame, staging: DataFrame)
         .groupBy(*CITY_KEY, "observation_time")
         .agg(F.max(F.struct("ingestion_timestamp", F.struct(*MEASURES).alias("measures")))["measures"].alias("staged"))
     )
-    compared = balanced_join(facts, with_city_ids(latest, cities).select(*FACT_KEY, "staged"), FACT_KEY)
+    candidates = with_city_ids(latest, cities).select(*FACT_KEY, "staged")
+    compared = balanced_join(facts, never_broadcast(candidates), FACT_KEY)
     return compared.where(F.col("staged") != F.struct(*MEASURES)).select(
         "observation_id", *FACT_KEY, F.col("temperature").alias("old_temperature"), "staged.*"
     )
@@ -85,7 +89,7 @@ def duplicate_facts(facts: DataFrame, bridge: DataFrame) -> DataFrame:
     copies = balanced_join(timed, survivors.where(F.col("copies") > 1), FACT_KEY)
     removed = copies.where(F.col("observation_id") != F.col("kept_observation_id"))
     links = bridge.groupBy("observation_id").agg(F.count("*").alias("bridge_rows_moved"))
-    return removed.join(links, "observation_id", "left").fillna(0, "bridge_rows_moved")
+    return removed.join(never_broadcast(links), "observation_id", "left").fillna(0, "bridge_rows_moved")
 
 
 def fact_deduplication(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,16 +123,25 @@ def bridge_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
     return links.withColumn("conditions", F.count("*").over(Window.partitionBy("observation_id")))
 
 
-def broken_rules() -> Column:
-    """The plausibility rules that a fact row breaks, each with the reading at fault. Nulls break none."""
-    rules = {
+def plausibility_rules() -> dict[str, tuple[str, Column]]:
+    """For every rule, the measure that it judges and the condition under which a row breaks it."""
+    ranges = {
         rule: (measure, ~F.col(measure).between(least, greatest))
         for rule, (measure, least, greatest) in PLAUSIBLE_RANGES.items()
     }
-    rules["min_above_max"] = ("temp_min", F.col("temp_min") > F.col("temp_max"))
+    return {**ranges, "min_above_max": ("temp_min", F.col("temp_min") > F.col("temp_max"))}
+
+
+def is_plausible() -> Column:
+    """True for a fact row that breaks no rule. A null breaks none."""
+    return ~F.coalesce(reduce(or_, [broken for _, broken in plausibility_rules().values()]), F.lit(False))
+
+
+def broken_rules() -> Column:
+    """The rules that a fact row breaks, each with the reading at fault."""
     findings = [
         F.when(broken, F.struct(F.lit(rule).alias("rule"), F.col(measure).cast("double").alias("reading")))
-        for rule, (measure, broken) in rules.items()
+        for rule, (measure, broken) in plausibility_rules().items()
     ]
     return F.array_compact(F.array(*findings))
 
@@ -139,12 +152,11 @@ def implausible_readings(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns one row for every quarantined observation and rule that it breaks.
     """
     warehouse, facts = Warehouse(spark, output_dir), read_table(spark, data_dir, FACT)
-    is_clean = F.size(broken_rules()) == 0
     with warehouse.run("screening") as run:
         run_together(
             spark,
-            lambda: warehouse[CLEAN_FACT].replace(facts.where(is_clean), run),
-            lambda: warehouse[IMPLAUSIBLE_FACT].replace(facts.where(~is_clean), run),
+            lambda: warehouse[CLEAN_FACT].replace(facts.where(is_plausible()), run),
+            lambda: warehouse[IMPLAUSIBLE_FACT].replace(facts.where(~is_plausible()), run),
         )
     findings = warehouse[IMPLAUSIBLE_FACT].read().select("observation_id", *FACT_KEY, F.inline(broken_rules()))
     return findings.select("observation_id", "rule", *FACT_KEY, "reading")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -43,19 +44,23 @@ def climate_clusters(
 def _assign_types(shapes: DataFrame, clusters: int) -> DataFrame:
     """Add a ``cluster`` to distinct profiles, which are weighted by their number of ``cities``."""
     count = shapes.count()
-    types = shapes.withColumn("cluster", F.lit(0))
-    if count > clusters:
-        # The random start depends on the layout of the rows, so that is made a function of the data.
-        layout = shapes.repartition(math.ceil(count / _SHAPES_PER_TASK), "first_city").sortWithinPartitions("first_city")
-        with cached(layout.withColumn("features", array_to_vector("shape"))) as examples:
-            examples.count()
-            starts = [KMeans(k=clusters, seed=seed, maxIter=100, solver="row", weightCol="cities", predictionCol="cluster") for seed in SEEDS]
-            models = run_together(shapes.sparkSession, *[lambda start=start: start.fit(examples) for start in starts])
-            best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-            types = materialize(best.transform(examples).drop("features"))
+    types = _best_k_means(shapes, count, clusters) if count > clusters else shapes.withColumn("cluster", F.lit(0))
     return _fill_empty_types(types, min(count, clusters))
 
 
+def _best_k_means(shapes: DataFrame, count: int, clusters: int) -> DataFrame:
+    # The random start depends on the layout of the rows, so that is made a function of the data.
+    layout = shapes.repartition(math.ceil(count / _SHAPES_PER_TASK), "first_city").sortWithinPartitions("first_city")
+    starts = [
+        KMeans(k=clusters, seed=seed, maxIter=100, solver="row", weightCol="cities", predictionCol="cluster")
+        for seed in SEEDS
+    ]
+    with cached(layout.withColumn("features", array_to_vector("shape"))) as examples:
+        models = run_together(shapes.sparkSession, *[partial(start.fit, examples) for start in starts])
+        best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+        return materialize(best.transform(examples).drop("features"))
+
+
 def _fill_empty_types(types: DataFrame, clusters: int) -> DataFrame:
     """Give every unused cluster number the profile that fits its own cluster worst."""
     used = {row.cluster for row in types.select("cluster").distinct().collect()}

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger import defaults
 from skyledger.models.scores import record_scores
+from skyledger.operators.regression import fit_least_squares
 from skyledger.plans.series import per_day, plausible
 from skyledger.schemas import FACT
 from skyledger.session import materialize
@@ -39,6 +38,7 @@ def forecast_examples(facts: DataFrame) -> DataFrame:
         return F.avg(column).over(Window.partitionBy("city_id").orderBy(F.unix_date("date")).rangeBetween(-length, -1))
 
     previous = mean_before("actual_temperature", 1)
+    memories = {f"mean_{length}_days": mean_before("actual_temperature", length) for length in MEMORY_DAYS}
     return days.select(
         "city_id",
         "date",
@@ -46,7 +46,7 @@ def forecast_examples(facts: DataFrame) -> DataFrame:
         previous.alias("previous_temperature"),
         (F.col("actual_temperature") - previous).alias("change"),
         (mean_before("closing", 1) - previous).alias("last_reading"),
-        *[(mean_before("actual_temperature", length) - previous).alias(f"mean_{length}_days") for length in MEMORY_DAYS],
+        *[(mean - previous).alias(name) for name, mean in memories.items()],
     ).dropna(subset="previous_temperature")
 
 
@@ -58,18 +58,10 @@ def next_day_forecast(
     Its error on those dates is recorded in ``model_scores``, beside that of repeating the day before.
     """
     examples = materialize(forecast_examples(read_table(spark, data_dir, FACT)))
-    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    training, test = examples.where(F.col("date") < test_start), examples.where(F.col("date") >= test_start)
-    if training.count() >= LEAST_EXAMPLES:
-        test = LinearRegression(labelCol="change", solver="normal", regParam=1e-4).fit(training).transform(test)
-    else:
-        test = test.withColumn("prediction", F.lit(0.0))
-    forecasts = test.selectExpr(
-        "city_id",
-        "date",
-        "actual_temperature",
-        "previous_temperature",
-        "previous_temperature + prediction AS predicted_temperature",
+    change = fit_least_squares(examples.where(F.col("date") < test_start), "change", FEATURES, LEAST_EXAMPLES)
+    predicted = F.col("previous_temperature") + (0 if change is None else change)
+    forecasts = examples.where(F.col("date") >= test_start).select(
+        "city_id", "date", "actual_temperature", "previous_temperature", predicted.alias("predicted_temperature")
     )
 
     def error_of(column: str) -> Column:

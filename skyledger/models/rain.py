@@ -9,6 +9,7 @@ bands, of which there are some tens of thousands at most, and the optimizer iter
 from __future__ import annotations
 
 from datetime import date
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -31,8 +32,8 @@ BAND_EDGES = {
     "temperature": (0, 1, 10, 20, 61),
     "pressure": (850, 1000, 1007, 1014, 1021),
 }
-BANDS = [f"{measure}_band" for measure in BAND_EDGES]
-_BAND_COUNTS = [len(edges) + 2 for edges in BAND_EDGES.values()]
+# The column that holds each measure's band, and its number of bands.
+BANDS = {f"{measure}_band": len(edges) + 2 for measure, edges in BAND_EDGES.items()}
 
 
 def with_bands(facts: DataFrame) -> DataFrame:
@@ -45,10 +46,10 @@ def with_bands(facts: DataFrame) -> DataFrame:
 
 def fit_rain_model(cells: DataFrame) -> Column:
     """Fit counts of ``rows`` by bands and ``is_rainy``, and return the probability as an expression."""
-    rainy, dry = cells.agg(*[F.sum(F.when(F.col("is_rainy") == label, F.col("rows"))) for label in (True, False)]).first()
-    if not rainy or not dry:
-        return F.lit(((rainy or 0) + 1) / ((rainy or 0) + (dry or 0) + 2))
-    indicators = [f"double({name} = {band})" for name, count in zip(BANDS, _BAND_COUNTS) for band in range(count)]
+    rows_by_label = dict(cells.groupBy("is_rainy").agg(F.sum("rows")).collect())
+    if len(rows_by_label) < 2:
+        return F.lit((rows_by_label.get(True, 0) + 1) / (sum(rows_by_label.values()) + 2))
+    indicators = [f"double({name} = {band})" for name, count in BANDS.items() for band in range(count)]
     # One sorted partition fixes the order of summation, so that equal counts give equal weights.
     examples = cells.repartition(1).sortWithinPartitions(*BANDS, "is_rainy").select(
         array_to_vector(F.expr(f"array({', '.join(indicators)})")).alias("features"),
@@ -57,18 +58,18 @@ def fit_rain_model(cells: DataFrame) -> Column:
     )
     model = LogisticRegression(weightCol="rows", regParam=1e-3, maxIter=30, tol=1e-5).fit(examples)
     weights = iter(model.coefficients.toArray().tolist())
-    terms = [f"array({', '.join(f'{next(weights)!r}d' for _ in range(count))})[{name}]" for name, count in zip(BANDS, _BAND_COUNTS)]
-    return 1 / (1 + F.exp(-(F.expr(" + ".join(terms)) + model.intercept)))
+    effects = [F.lit(list(islice(weights, count)))[F.col(name)] for name, count in BANDS.items()]
+    return 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))
 
 
 def area_under_roc(cells: DataFrame, probability: Column) -> DataFrame:
-    """The chance that a rainy row scores above a dry one, from counts of ``rows`` by bands and label."""
-    scores = cells.groupBy(probability.alias("score")).agg(
+    """The chance that a rainy row scores above a dry one, from the counts of ``rows`` of one split."""
+    scores = cells.groupBy("split", probability.alias("score")).agg(
         F.sum(F.col("rows") * F.col("is_rainy").cast("double")).alias("rainy"),
         F.sum(F.col("rows") * (~F.col("is_rainy")).cast("double")).alias("dry"),
     )
     # There is at most one score for each combination of bands, so one task can rank them.
-    ranked = scores.withColumn("dry_up_to", F.sum("dry").over(Window.partitionBy(F.col("score").isNull()).orderBy("score")))
+    ranked = scores.withColumn("dry_up_to", F.sum("dry").over(Window.partitionBy("split").orderBy("score")))
     wins = F.sum(F.col("rainy") * (F.col("dry_up_to") - F.col("dry") / 2))
     return ranked.agg(
         F.sum(F.col("rainy") + F.col("dry")).alias("test_rows"),
@@ -85,11 +86,12 @@ def rain_classifier(
     the result is recorded in ``model_scores``.
     """
     labels = rain_labels(read_table(spark, data_dir, BRIDGE), read_table(spark, data_dir, DIM_CONDITION))
-    facts = with_bands(read_table(spark, data_dir, FACT)).withColumn("early", in_period("observation_time", None, test_start))
+    early = in_period("observation_time", None, test_start).alias("early")
+    facts = with_bands(read_table(spark, data_dir, FACT)).select("observation_id", early, *BANDS)
     split = F.when(F.col("is_rainy").isNull(), "unlabelled").when(F.col("early"), "train").otherwise("test")
-    labelled = facts.select("observation_id", "early", *BANDS).join(labels, "observation_id", "left")
-    labelled = materialize(labelled.withColumn("split", split).drop("early"))
-    cells = materialize(labelled.dropna(subset="is_rainy").groupBy("split", "is_rainy", *BANDS).agg(F.count("*").alias("rows")))
+    labelled = materialize(facts.join(labels, "observation_id", "left").withColumn("split", split).drop("early"))
+    known = labelled.dropna(subset="is_rainy")
+    cells = materialize(known.groupBy("split", "is_rainy", *BANDS).agg(F.count("*").alias("rows")))
 
     probability = fit_rain_model(cells.where(F.col("split") == "train"))
     record_scores("rain_classifier", area_under_roc(cells.where(F.col("split") == "test"), probability), output_dir)

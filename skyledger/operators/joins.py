@@ -37,6 +37,15 @@ def balanced_join(
     return joined.drop(*keys)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the observations.
+
+    Spark judges a table by the size of its files, and ids and times compress so well that it would
+    take millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
+
 def with_match(rows: DataFrame, other: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``, however often it occurs there."""
     return balanced_join(rows, other.select(*on).distinct(), on, "semi", nulls_match)

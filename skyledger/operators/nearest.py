@@ -45,7 +45,9 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, cell_size:
     best = found.groupBy("vector").agg(F.slice(F.sort_array(candidates), 1, k + 1).alias("best"))
     others = F.slice(F.filter("best", lambda match: match["neighbours"] != F.col("id")), 1, k)
     ranked = balanced_join(points, best, ["vector"]).select("id", F.posexplode(others).alias("position", "match"))
-    return ranked.selectExpr("id", "position + 1 AS place", "match.neighbours AS neighbour", "match.distances AS distance")
+    return ranked.selectExpr(
+        "id", "position + 1 AS place", "match.neighbours AS neighbour", "match.distances AS distance"
+    )
 
 
 def _distinct_vectors(points: DataFrame, keep: int) -> DataFrame:

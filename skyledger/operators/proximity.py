@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import balanced_join, with_match
@@ -85,7 +85,7 @@ def neighbourhoods(points: DataFrame, spaces: Sequence[Sequence[str]], small_pai
     return Neighbourhoods(*[materialize(reduce(DataFrame.unionByName, parts)) for parts in (pairs, members)])
 
 
-def _group_of_point(id_column: str):
+def _group_of_point(id_column: str) -> Column:
     return F.array(F.lit(_SINGLE_POINT).cast("bigint"), id_column)
 
 
@@ -97,8 +97,8 @@ def _adjacent(cells: DataFrame, dimensions: int) -> DataFrame:
     """Pair the coarsest cells, which have side 1, with those that touch them in the first space."""
     steps = ", ".join(f"array{step}".replace(",)", ")") for step in product((-1, 0, 1), repeat=dimensions))
     home = F.slice("group", 2, dimensions)
-    around = cells.withColumn("step", F.explode(F.expr(f"array({steps})")))
-    around = around.withColumn("place", F.array(*[F.col("group")[axis + 1] + F.col("step")[axis] for axis in range(dimensions)]))
+    shifted = F.array(*[home[axis] + F.col("step")[axis] for axis in range(dimensions)])
+    around = cells.withColumn("step", F.explode(F.expr(f"array({steps})"))).withColumn("place", shifted)
     return balanced_join(around, _as_other(cells.withColumn("place", home)), ["place"])
 
 

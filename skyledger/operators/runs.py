@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import balanced_join
@@ -74,7 +74,7 @@ def collapse_runs(
     return joined.select(*columns).unionByName(inner.select(*columns))
 
 
-def _with_run(rows: DataFrame, order, max_gap: timedelta | None, name: str) -> DataFrame:
+def _with_run(rows: DataFrame, order: WindowSpec, max_gap: timedelta | None, name: str) -> DataFrame:
     """Number the runs from 1. Rows that are not neighbours, as ``next_start`` shows, never join."""
     previous_end = F.lag("end").over(order)
     continues = previous_end.isNotNull() & F.lag("value").over(order).eqNullSafe(F.col("value"))
@@ -90,6 +90,6 @@ def within(earlier: Column, later: Column, gap: timedelta) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) <= gap // timedelta(microseconds=1)
 
 
-def streak_number(position: Column, order) -> Column:
+def streak_number(position: Column, order: WindowSpec) -> Column:
     """A number shared by exactly those rows of a window whose integer positions are consecutive."""
     return position - F.row_number().over(order)

@@ -6,7 +6,7 @@ window therefore holds no more rows than the calendar has days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import utc_date
@@ -14,6 +14,15 @@ from skyledger.operators.joins import balanced_join
 from skyledger.schemas import ROLLING_MART, TREND_MART
 
 MART_KEY = ["city_id", "date"]
+# The measures with a daily mean, and the column that counts the values behind it. Only two can be null.
+MEAN_WEIGHTS = {
+    "temperature": "temperature_readings",
+    "pressure": "observation_count",
+    "humidity": "observation_count",
+    "wind_speed": "wind_speed_readings",
+    "cloud_percentage": "observation_count",
+    "visibility": "observation_count",
+}
 ROLLING_MEASURES = ("temperature", "humidity", "pressure")
 # A rolling mean covers its own row and this many before it. No other mart column looks further back.
 ROWS_BEFORE = 6
@@ -23,25 +32,34 @@ TOLERANCE = 1e-9
 _BEFORE_ALL_DAYS = -(2**31)
 
 
-def by_city_and_date():
+def by_city_and_date() -> WindowSpec:
     """A city's rows in date order, with the null date first."""
     return Window.partitionBy("city_id").orderBy("date")
 
 
 def daily_summary(facts: DataFrame) -> DataFrame:
-    """One row per city and UTC day, for a batch or a stream. Null times form a null date."""
+    """One row per city and UTC day. Null times form a null date."""
     return facts.groupBy("city_id", utc_date("observation_time").alias("date")).agg(
-        F.avg("temperature").alias("avg_temperature"),
+        *[F.avg(name).alias(f"avg_{name}") for name in MEAN_WEIGHTS],
         F.min("temp_min").alias("min_temperature"),
         F.max("temp_max").alias("max_temperature"),
-        *[
-            F.avg(name).alias(f"avg_{name}")
-            for name in ("pressure", "humidity", "wind_speed", "cloud_percentage", "visibility")
-        ],
         F.count("*").alias("observation_count"),
+        F.count("temperature").alias("temperature_readings"),
+        F.count("wind_speed").alias("wind_speed_readings"),
     )
 
 
+def combined_summary(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The daily summary of two sets of facts together, from the summary of each."""
+    means = [
+        F.try_divide(F.sum(F.col(f"avg_{name}") * F.col(weight)), F.sum(weight)).alias(f"avg_{name}")
+        for name, weight in MEAN_WEIGHTS.items()
+    ]
+    counts = [F.sum(weight).alias(weight) for weight in dict.fromkeys(MEAN_WEIGHTS.values())]
+    extremes = [F.min("min_temperature").alias("min_temperature"), F.max("max_temperature").alias("max_temperature")]
+    return first.unionByName(second).groupBy(*MART_KEY).agg(*means, *extremes, *counts)
+
+
 def direction(previous: Column, current: Column) -> Column:
     """'INCREASING' or 'DECREASING', and null if the value is unchanged or either side is unknown."""
     change = current - previous

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import utc_date
-from skyledger.operators.joins import balanced_join, without_match
+from skyledger.operators.joins import balanced_join, never_broadcast, without_match
 from skyledger.schemas import CITY_ATTRIBUTES, CITY_KEY, MEASURES
 
 FACT_KEY = ["city_id", "observation_time"]
@@ -109,7 +109,7 @@ def new_facts(facts: DataFrame, cities: DataFrame, staged: DataFrame) -> DataFra
 def condition_links(facts: DataFrame, cities: DataFrame, staged: DataFrame) -> DataFrame:
     """A bridge row for every pair of a staged row and a fact of its city and time, repeats included."""
     observations = with_city_ids(staged.select(*CITY_KEY, "observation_time", "weather_id"), cities)
-    linked = balanced_join(observations, facts.select("observation_id", *FACT_KEY), FACT_KEY)
+    linked = balanced_join(observations, never_broadcast(facts.select("observation_id", *FACT_KEY)), FACT_KEY)
     return linked.select("observation_id", "weather_id")
 
 
@@ -117,4 +117,4 @@ def rain_labels(bridge: DataFrame, conditions: DataFrame) -> DataFrame:
     """``is_rainy`` once for every observation in the bridge: whether any of its conditions is rain."""
     rainy_ids = conditions.where(F.col("main").isin(*RAIN_GROUPS)).select("weather_id", F.lit(True).alias("rainy"))
     links = balanced_join(bridge, rainy_ids.distinct(), ["weather_id"], "left")
-    return links.groupBy("observation_id").agg(F.bool_or(F.col("rainy").isNotNull()).alias("is_rainy"))
+    return never_broadcast(links.groupBy("observation_id").agg(F.bool_or(F.col("rainy").isNotNull()).alias("is_rainy")))

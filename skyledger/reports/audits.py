@@ -48,7 +48,9 @@ def dim_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = read_table(spark, data_dir, STAGING).dropna(subset=CITY_KEY)
     variants = staging.groupBy(utc_date("ingestion_timestamp").alias("run_date"), *CITY_KEY, *CITY_ATTRIBUTES).count()
-    days = variants.groupBy("run_date", *CITY_KEY).agg(F.count("*").alias("variants"), F.sum("count").alias("staging_rows"))
+    days = variants.groupBy("run_date", *CITY_KEY).agg(
+        F.count("*").alias("variants"), F.sum("count").alias("staging_rows")
+    )
     stored = read_table(spark, data_dir, DIM_CITY).groupBy(*CITY_KEY).agg(F.count("*").alias("stored_rows"))
     conflicts = days.where(F.col("variants") > 1).join(stored, CITY_KEY, "left").fillna(0, "stored_rows")
     effect = F.when(F.col("stored_rows") > 0, "refused").otherwise("duplicated")
@@ -168,7 +170,8 @@ def city_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = read_table(spark, data_dir, DIM_CITY)
     spelling = F.translate(F.trim("city_name"), ascii_uppercase, ascii_lowercase)
     by_name = star_edges(cities.withColumn("spelling", spelling), "city_id", ["country", "spelling"])
-    by_place = star_edges(cities.dropna(subset=["latitude", "longitude"]), "city_id", ["country", "latitude", "longitude"])
+    place = ["latitude", "longitude"]
+    by_place = star_edges(cities.dropna(subset=place), "city_id", ["country", *place])
     return with_components(cities.select("city_id"), "city_id", by_name.union(by_place)).selectExpr(
         "city_id", "component AS canonical_city_id", "component_size AS group_size"
     )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import opens_object, outline, typed_paths
 from skyledger.functions.utc import MICROS_PER_SECOND, epoch_hour, hour_start, utc_date
 from skyledger.operators.joins import balanced_join
-from skyledger.plans.polls import check_polls, outcome, poll_order, valid_documents
+from skyledger.plans.polls import check_polls, loadable, outcome, poll_order, valid_documents
 from skyledger.plans.series import timed
 from skyledger.plans.staging import STAGING_KEY, has_null_key
-from skyledger.schemas import FACT, POLLS, STAGING, TRACKED_CITIES
+from skyledger.schemas import CITY_KEY, FACT, MEASURES, POLLS, STAGING, TRACKED_CITIES
+from skyledger.session import materialize
 from skyledger.sources.warehouse import read_polls, read_table
 
 # Sketches with 2**14 buckets have a standard error of 0.8%.
@@ -35,7 +36,7 @@ def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, STAGING).groupBy(*STAGING_KEY).agg(F.count("*").alias("stored_rows"))
     matched = balanced_join(per_run.withColumn("opens_key", opens_key), stored, STAGING_KEY, "left")
 
-    def polls_with(name: str):
+    def polls_with(name: str) -> Column:
         return F.when(F.col("outcome") == name, F.col("polls")).otherwise(0)
 
     is_new_key = F.col("opens_key") & F.col("stored_rows").isNull()
@@ -85,13 +86,62 @@ def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poll_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the entries of the city list that waste requests or bring no data.
+
+    Every listed name comes with the city that the service most often answers for it. Its ``finding`` is
+    'never_polled'; 'unanswered' if no loadable poll named a city; 'alias' if an earlier entry, ``same_as``,
+    leads to the same city; 'repeated' if it is listed several times; or else 'ok'.
+    """
+    is_named = F.col("reason").isNull() & F.col("city_name").isNotNull() & F.col("country").isNotNull()
+    checked = check_polls(read_polls(spark, data_dir)).withColumn("city", F.when(is_named, F.struct(*CITY_KEY)))
+    answers = checked.groupBy("requested_city", "city").agg(F.count_distinct("poll_id").alias("polls"))
+    most_frequent = F.min_by("city", F.struct(F.col("city").isNull(), -F.col("polls"), "city"))
+    polled = answers.groupBy("requested_city").agg(F.sum("polls").alias("polls"), most_frequent.alias("city"))
+    entries = read_table(spark, data_dir, TRACKED_CITIES).groupBy("requested_city").agg(
+        F.count("*").alias("entries"), F.min("entry_id").alias("first_entry")
+    )
+    listed = materialize(entries.join(polled, "requested_city", "left").fillna(0, "polls").select("*", "city.*"))
+    first_names = listed.groupBy(*CITY_KEY).agg(F.min_by("requested_city", "first_entry").alias("first_name"))
+    same_as = F.nullif("first_name", "requested_city")
+    finding = (
+        F.when(F.col("polls") == 0, "never_polled")
+        .when(F.col("city").isNull(), "unanswered")
+        .when(same_as.isNotNull(), "alias")
+        .when(F.col("entries") > 1, "repeated")
+        .otherwise("ok")
+    )
+    return balanced_join(listed, first_names, CITY_KEY, "left").select(
+        "requested_city", "entries", "polls", *CITY_KEY, same_as.alias("same_as"), finding.alias("finding")
+    )
+
+
+def observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations whose measures the service changed from one poll to another.
+
+    The fact keeps the version that it loaded first, so this shows how often, and how long after a load,
+    ``fact_apply_corrections`` has work to do. ``last_revised_at`` is when a new version last appeared.
+    """
+    key = [*CITY_KEY, "observation_time"]
+    polls = loadable(check_polls(read_polls(spark, data_dir))).dropna(subset=key)
+    versions = polls.groupBy(*key, *MEASURES).agg(F.min(poll_order()).alias("first"), F.max(poll_order()).alias("last"))
+    observations = versions.groupBy(*key).agg(
+        F.count("*").alias("versions"),
+        F.min("first.fetched_at").alias("first_fetched_at"),
+        F.max("first.fetched_at").alias("last_revised_at"),
+        F.min_by("temperature", "first").alias("first_temperature"),
+        F.max_by("temperature", "last").alias("last_temperature"),
+    )
+    return observations.where(F.col("versions") > 1)
+
+
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type in the successful responses: in how many polls, and from when to when.
 
     A new or retyped member shows up as a late ``first_seen``. Polls are counted per outline, and only
     the distinct outlines are walked.
     """
-    objects = valid_documents(read_polls(spark, data_dir)).where(opens_object("body"))
+    objects = valid_documents(read_polls(spark, data_dir)).where(opens_object(F.col("body")))
     polls = objects.select("poll_id", "fetched_at", outline(F.col("body")).alias("outline")).distinct()
     outlines = polls.groupBy("outline").agg(
         F.count("*").alias("polls"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
@@ -104,7 +154,8 @@ def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ingestion_lag(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
     """Percentiles of the delay from observation to ingestion per hour, off by 1 / ``accuracy`` in rank."""
     lag = (F.unix_micros("ingestion_timestamp") - F.unix_micros("observation_time")) / MICROS_PER_SECOND
-    hours = timed(read_table(spark, data_dir, STAGING)).groupBy(hour_start("ingestion_timestamp").alias("hour_start")).agg(
+    staging = timed(read_table(spark, data_dir, STAGING))
+    hours = staging.groupBy(hour_start("ingestion_timestamp").alias("hour_start")).agg(
         F.count("*").alias("row_count"),
         F.max(lag).alias("max_lag_seconds"),
         F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy).alias("estimates"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import HOUR_SECONDS, epoch_hour, month_start
@@ -21,7 +21,7 @@ from skyledger.sources.warehouse import read_table
 LEAST_DEVIATION = 0.001
 
 
-def _calendar_days(first: int, last: int):
+def _calendar_days(first: int, last: int) -> WindowSpec:
     """A city's rows from ``first`` to ``last`` calendar days away from the current one."""
     return Window.partitionBy("city_id").orderBy(F.unix_date("date")).rangeBetween(first, last)
 
@@ -60,7 +60,8 @@ def calendar_7day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     days = daily_totals(read_table(spark, data_dir, FACT))
     until = F.coalesce(F.date_sub(F.lead("date").over(by_city_and_date()), 1), "date")
-    spans = days.withColumn("until", until).withColumn("day", F.explode(F.sequence(F.unix_date("date"), F.unix_date("until"))))
+    covered = F.sequence(F.unix_date("date"), F.unix_date("until"))
+    spans = days.withColumn("until", until).withColumn("day", F.explode(covered))
     observed = F.col("day") == F.unix_date("date")
     calendar = spans.select(
         "city_id",
@@ -92,7 +93,8 @@ def temperature_anomalies(spark: SparkSession, data_dir: str, days: int = 30, le
     mean = F.when(F.col("baseline_days") >= least_days, F.col("mean"))
     anomaly = F.col("avg_temperature") - mean
     score = F.when(F.col("deviation") >= LEAST_DEVIATION, anomaly / F.col("deviation"))
-    return compared.withColumns({"baseline_temperature": mean, "anomaly": anomaly, "z_score": score}).drop("mean", "deviation")
+    scored = compared.withColumns({"baseline_temperature": mean, "anomaly": anomaly, "z_score": score})
+    return scored.drop("mean", "deviation")
 
 
 def trend_streaks(spark: SparkSession, data_dir: str, least_days: int = 3) -> DataFrame:
@@ -122,7 +124,12 @@ def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
     standing = F.min(F.struct("mildness", "date", "temperature")).over(earlier)
     compared = extremes.dropna(subset="temperature").withColumn("record", standing)
     return compared.where(F.col("mildness") < F.col("record.mildness")).selectExpr(
-        "city_id", "date", "kind", "temperature", "record.temperature AS previous_record", "record.date AS previous_date"
+        "city_id",
+        "date",
+        "kind",
+        "temperature",
+        "record.temperature AS previous_record",
+        "record.date AS previous_date",
     )
 
 
@@ -130,10 +137,11 @@ def heat_waves(spark: SparkSession, data_dir: str, least_days: int = 3) -> DataF
     """Spells of consecutive days whose high is above the 90th percentile of the city's daily highs."""
     highs = daily_extremes(read_table(spark, data_dir, FACT)).select("city_id", "date", "high").dropna(subset="high")
     city = Window.partitionBy("city_id")
-    ranked = highs.select("*", F.row_number().over(city.orderBy("high")).alias("rank"), F.count("*").over(city).alias("highs"))
+    ranked = highs.withColumns({"rank": F.row_number().over(city.orderBy("high")), "highs": F.count("*").over(city)})
     threshold = F.min(F.when(F.col("rank") * 10 >= F.col("highs") * 9, F.col("high"))).over(city)
     hot = ranked.withColumn("threshold", threshold).where(F.col("high") > F.col("threshold"))
-    waves = hot.withColumn("wave", streak_number(F.unix_date("date"), by_city_and_date())).groupBy("city_id", "wave").agg(
+    wave = streak_number(F.unix_date("date"), by_city_and_date())
+    waves = hot.withColumn("wave", wave).groupBy("city_id", "wave").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
         F.count("*").alias("days"),

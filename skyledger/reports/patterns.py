@@ -7,9 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.documents import member
 from skyledger.functions.utc import HOUR_SECONDS, MICROS_PER_SECOND, date_of_seconds, epoch_hour, month_start, utc_date
 from skyledger.operators.joins import balanced_join
-from skyledger.operators.runs import collapse_runs, within
+from skyledger.operators.runs import collapse_runs, streak_number, within
+from skyledger.plans.marts import by_city_and_date
 from skyledger.plans.polls import check_polls, loadable
 from skyledger.plans.series import per_day, timed
 from skyledger.plans.star import rain_labels
@@ -21,12 +23,16 @@ GREATEST_OFFSET = 18 * HOUR_SECONDS
 CALM = -1
 
 
-def rain_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often it rains per city and month, among the observations that have a condition."""
+def _rain_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every city and date, how many observations with a condition were ``observed``, and were ``rainy``."""
     labels = rain_labels(read_table(spark, data_dir, BRIDGE), read_table(spark, data_dir, DIM_CONDITION))
     labelled = read_table(spark, data_dir, FACT).join(labels, "observation_id")
-    days = per_day(labelled, F.count("*").alias("observed"), F.count_if("is_rainy").alias("rainy"))
-    return days.groupBy("city_id", month_start("date").alias("month")).agg(
+    return per_day(labelled, F.count("*").alias("observed"), F.count_if("is_rainy").alias("rainy"))
+
+
+def rain_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often it rains per city and month, among the observations that have a condition."""
+    return _rain_by_day(spark, data_dir).groupBy("city_id", month_start("date").alias("month")).agg(
         F.sum("observed").alias("observations"),
         F.sum("rainy").alias("rainy_observations"),
         (F.sum("rainy") / F.sum("observed")).alias("rain_share"),
@@ -34,16 +40,32 @@ def rain_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dry_spells(spark: SparkSession, data_dir: str, least_days: int = 3) -> DataFrame:
+    """Each city's runs of consecutive days on which conditions were observed, but no rain.
+
+    A day without any condition ends a spell as well; ``ended_by_rain`` tells the two ends apart.
+    """
+    order = by_city_and_date()
+    followed = F.datediff(F.lead("date").over(order), "date").eqNullSafe(1)
+    dry = _rain_by_day(spark, data_dir).withColumn("followed", followed).where(F.col("rainy") == 0)
+    spells = dry.withColumn("spell", streak_number(F.unix_date("date"), order)).groupBy("city_id", "spell").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("days"),
+        F.max_by("followed", "date").alias("ended_by_rain"),
+    )
+    return spells.where(F.col("days") >= least_days).drop("spell")
+
+
 def rainfall_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily millimetres of rain per city, from a member of the raw responses that staging drops.
 
     It gives the rain of the past hour, so only the last observation of each hour is added up.
     """
     polls = loadable(check_polls(read_polls(spark, data_dir))).dropna(subset=[*CITY_KEY, "observation_time"])
-    reported = F.from_json("body", "rain struct<`1h`: double>", {"allowNonNumericNumbers": "false"})["rain"]["1h"]
-    polls = polls.withColumn("rain", F.coalesce(reported, F.lit(0.0)))
+    rain = F.expr(f"coalesce(try_cast(to_json({member('rain.1h')}) AS double), 0)")
     hours = polls.groupBy(*CITY_KEY, epoch_hour("observation_time").alias("hour")).agg(
-        F.max_by("rain", F.struct("observation_time", "fetched_at", "poll_id")).alias("rain")
+        F.max_by(rain, F.struct("observation_time", "fetched_at", "poll_id")).alias("rain")
     )
     return hours.groupBy(*CITY_KEY, date_of_seconds(F.col("hour") * HOUR_SECONDS).alias("date")).agg(
         F.count("*").alias("hours_observed"),
@@ -102,7 +124,8 @@ def day_night_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_table(spark, data_dir, STAGING).dropna(subset=[*CITY_KEY, "observation_time"])
     daylight = (F.unix_micros("sunset") - F.unix_micros("sunrise")) / (HOUR_SECONDS * MICROS_PER_SECOND)
     is_day = (F.col("observation_time") >= F.col("sunrise")) & (F.col("observation_time") < F.col("sunset"))
-    return staging.where(F.col("sunrise") < F.col("sunset")).groupBy(*CITY_KEY, utc_date("observation_time").alias("date")).agg(
+    with_nights = staging.where(F.col("sunrise") < F.col("sunset"))
+    return with_nights.groupBy(*CITY_KEY, utc_date("observation_time").alias("date")).agg(
         F.avg(daylight).alias("daylight_hours"),
         F.count_if(is_day).alias("day_rows"),
         F.count_if(~is_day).alias("night_rows"),
@@ -111,8 +134,9 @@ def day_night_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def condition_spells(spark: SparkSession, data_dir: str, max_gap: timedelta = timedelta(hours=3)) -> DataFrame:
-    """Spells of one kind of weather per city, and what followed. Silence beyond ``max_gap`` ends a spell."""
+def condition_spells(spark: SparkSession, data_dir: str, gap_hours: float = 3.0) -> DataFrame:
+    """Spells of one kind of weather per city, and what followed. Silence beyond ``gap_hours`` ends a spell."""
+    max_gap = timedelta(hours=gap_hours)
     staging = read_table(spark, data_dir, STAGING).dropna(subset=[*CITY_KEY, "observation_time", "weather_main"])
     observations = staging.groupBy(*CITY_KEY, "observation_time").agg(
         F.max(F.struct("ingestion_timestamp", "weather_main"))["weather_main"].alias("weather_main")

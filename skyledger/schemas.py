@@ -32,7 +32,7 @@ class Partitioning:
 class TableSpec:
     """What a table holds and how it is laid out. All columns are nullable.
 
-    ``lineage`` columns say where a row came from. They are stored with it but only read on request.
+    ``lineage`` columns say what a row was made from. They are stored with it but only read on request.
     Rows written with a null ``surrogate_key`` are given an unused id.
     """
 
@@ -113,9 +113,9 @@ ARCHIVE_LOG = TableSpec(
 
 SNAPSHOT_LINES = TableSpec("raw_snapshots", {"line": TEXT}, file_format="text")
 
-SNAPSHOT_INDEX = TableSpec(
-    "raw_snapshot_index",
-    {"poll_id": WHOLE, "fetched_at": INSTANT, "file_name": TEXT, "line_sha256": TEXT},
+SNAPSHOT_LOG = TableSpec(
+    "raw_snapshot_log",
+    {"poll_id": WHOLE, "fetched_at": INSTANT, "file_name": TEXT, "line": TEXT},
     partitioning=BY_FETCH_DAY,
     cluster_by=("fetched_at",),
 )
@@ -173,7 +173,9 @@ DIM_CITY = TableSpec(
     surrogate_key="city_id",
 )
 
-CITY_CONFLICTS = TableSpec("dim_city_refusals", {"run_date": DATE, "city_id": WHOLE, "city_name": TEXT, "country": TEXT})
+CITY_CONFLICTS = TableSpec(
+    "dim_city_refusals", {"run_date": DATE, "city_id": WHOLE, "city_name": TEXT, "country": TEXT}
+)
 
 DIM_CONDITION = TableSpec(
     "dim_weather_condition", {"weather_id": WHOLE, "main": TEXT, "description": TEXT, "icon": TEXT}
@@ -209,6 +211,7 @@ DAILY_MART = TableSpec(
         "avg_visibility": REAL,
         "observation_count": WHOLE,
     },
+    lineage={"temperature_readings": WHOLE, "wind_speed_readings": WHOLE},
     partitioning=Partitioning("date", "date", F.col),
     cluster_by=("city_id",),
 )
@@ -249,7 +252,9 @@ _OBSERVATION = {"observation_id": WHOLE, "city_id": WHOLE, "observation_time": I
 
 FACT_CORRECTIONS = TableSpec("fact_corrections", {**_OBSERVATION, "old_temperature": REAL, **MEASURES})
 
-FACT_DUPLICATES = TableSpec("fact_duplicates", {**_OBSERVATION, "kept_observation_id": WHOLE, "bridge_rows_moved": WHOLE})
+FACT_DUPLICATES = TableSpec(
+    "fact_duplicates", {**_OBSERVATION, "kept_observation_id": WHOLE, "bridge_rows_moved": WHOLE}
+)
 
 CLEAN_FACT = TableSpec("fact_clean", FACT.columns)
 
@@ -273,7 +278,14 @@ CITY_HISTORY = TableSpec(
 
 UNKNOWN_CITY_POLLS = TableSpec(
     "unknown_city_polls",
-    {"poll_id": WHOLE, "fetched_at": INSTANT, "city_name": TEXT, "country": TEXT, "observation_time": INSTANT, **MEASURES},
+    {
+        "poll_id": WHOLE,
+        "fetched_at": INSTANT,
+        "city_name": TEXT,
+        "country": TEXT,
+        "observation_time": INSTANT,
+        **MEASURES,
+    },
     partitioning=BY_FETCH_DAY,
 )
 
@@ -300,7 +312,14 @@ POLL_OUTCOMES = TableSpec(
 
 POLL_HEALTH = TableSpec(
     "poll_health",
-    {"window_start": INSTANT, "polls": WHOLE, "failed": WHOLE, "rejected": WHOLE, "loadable": WHOLE, "error_share": REAL},
+    {
+        "window_start": INSTANT,
+        "polls": WHOLE,
+        "failed": WHOLE,
+        "rejected": WHOLE,
+        "loadable": WHOLE,
+        "error_share": REAL,
+    },
     partitioning=Partitioning("window_day", "window_start"),
     cluster_by=("window_start",),
 )
@@ -313,7 +332,13 @@ FAILED_POLLS = TableSpec(
 
 OUTAGES = TableSpec(
     "poll_outages",
-    {"requested_city": TEXT, "first_failure": INSTANT, "last_failure": INSTANT, "failed_polls": WHOLE, "timeouts": WHOLE},
+    {
+        "requested_city": TEXT,
+        "first_failure": INSTANT,
+        "last_failure": INSTANT,
+        "failed_polls": WHOLE,
+        "timeouts": WHOLE,
+    },
     partitioning=Partitioning("end_day", "last_failure"),
     cluster_by=("requested_city",),
 )
@@ -321,3 +346,6 @@ OUTAGES = TableSpec(
 # Models
 
 MODEL_SCORES = TableSpec("model_scores", {"run": TEXT, "metric": TEXT, "value": REAL})
+
+# The partitioned tables to which every run adds files of its own.
+APPENDED_TABLES = (FACT, QUARANTINE, ARCHIVE_LOG, SNAPSHOT_LOG, UNKNOWN_CITY_POLLS, POLL_OUTCOMES, FAILED_POLLS)

@@ -17,7 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A small result that spans hundreds of date folders should still be written by many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Streaming state has one entry per city and day, which must not have to fit on the heap.
+    # Lets adaptive execution merge small partitions and split skewed ones in cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streaming state has one entry per city, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

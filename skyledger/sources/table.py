@@ -17,6 +17,7 @@ import copy
 import json
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
@@ -88,6 +89,11 @@ class Table:
         """The partitions that hold rows of the table's own writes."""
         return list({period for _, period in self.commit.folders})
 
+    @property
+    def scattered_periods(self) -> list[Period]:
+        """The partitions whose rows lie in the folders of several writes."""
+        return [period for period, writes in Counter(period for _, period in self.commit.folders).items() if writes > 1]
+
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists: empty, or starting from the Parquet files at ``adopt``.
 
@@ -148,9 +154,16 @@ class Table:
         return [row[0] for row in periods.collect()]
 
     def unused_folders(self) -> list[str]:
-        """Write folders that the current version no longer reads, for a retention job to expire."""
-        used = {f"write={write}" for write, _ in self.commit.folders}
-        return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if name not in used]
+        """The folders that the current version no longer reads: whole writes, or partitions of one."""
+        used = {(f"write={write}", period) for write, period in self.commit.folders}
+        writes, unused = {write for write, _ in used}, []
+        for write in self.folder.names("data"):
+            if write in writes:
+                parts = self._partitions_in(write).items()
+                unused += [f"{write}/{name}" for name, period in parts if (write, period) not in used]
+            else:
+                unused.append(write)
+        return [f"{self.folder.path}/data/{name}" for name in unused]
 
     # Writing
 
@@ -279,8 +292,11 @@ class Table:
     def _folders_of(self, write: str) -> list[list]:
         if not self.spec.partitioning:
             return [[write, None]]
-        periods = (name.split("=", 1)[1] for name in self.folder.names(f"data/write={write}"))
-        return [[write, None if period == _NULL_PERIOD else period] for period in periods]
+        return [[write, period] for period in self._partitions_in(f"write={write}").values()]
+
+    def _partitions_in(self, write_folder: str) -> dict[str, Period]:
+        periods = {name: name.split("=", 1)[1] for name in self.folder.names(f"data/{write_folder}") if "=" in name}
+        return {name: None if period == _NULL_PERIOD else period for name, period in periods.items()}
 
     def _scan(self, folders: list[list]) -> DataFrame:
         """One scan over the given folders, listed once per version however often it is used."""

@@ -73,6 +73,9 @@ class Warehouse:
                 self._tables[spec.name] = table
             return self._tables[spec.name]
 
+    def table_names(self) -> list[str]:
+        return [name for name in self.folder.names("") if self.folder.exists(f"{name}/commits")]
+
     def _create(self, table: Table) -> None:
         spec = table.spec
         seeded = self._seed is not None and spec.name in SEEDED_TABLES

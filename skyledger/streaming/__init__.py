@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
 They take the same arguments as the batch jobs, and a ``Pace``. No job uses a watermark, because no
-row may be dropped for being late. State that is no larger than the result lives in Spark's state
-store; anything that grows with the input, such as the polls already counted, lives in tables
-partitioned by day, of which a batch reads only its own days.
+row may be dropped for being late. State of one entry per city lives in Spark's state store. Anything
+that grows with time, such as daily totals or the polls already counted, lives in tables partitioned by
+day, of which a batch reads only its own days.
 """

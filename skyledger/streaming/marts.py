@@ -5,23 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.marts import revise_window_marts
-from skyledger.plans.marts import MART_KEY, daily_summary, joined_marts
+from skyledger.plans.marts import MART_KEY, combined_summary, daily_summary, joined_marts
 from skyledger.schemas import DAILY_MART, FACT, ROLLING_MART, TREND_MART
+from skyledger.session import cached
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import Pace, read_once, read_stream, run_stream
+from skyledger.streaming.runner import Pace, read_stream, run_stream
 
 
-def _maintain_marts(warehouse: Warehouse, data_dir: str, name: str, pace: Pace, with_windows: bool) -> None:
-    """Run the daily aggregation as a stateful stream, and publish the rows that each batch updates."""
-    daily = warehouse[DAILY_MART]
+def _maintain_marts(warehouse: Warehouse, data_dir: str, pace: Pace, with_windows: bool) -> None:
+    """Add the summary of every batch to the daily mart.
 
-    def publish(updates: DataFrame, step: str) -> None:
-        daily.upsert(updates, MART_KEY, step)
-        if with_windows:
-            revise_window_marts(warehouse, updates.select(*MART_KEY), step)
+    The mart itself is the state; without a watermark, a state store would hold a second copy of it. Both
+    jobs share one checkpoint, so that a warehouse can move from one to the other and add no fact twice.
+    """
+
+    def add_facts(facts: DataFrame, step: str) -> None:
+        with cached(daily_summary(facts)) as summary:
+            warehouse[DAILY_MART].merge(summary, combined_summary, step)
+            if with_windows:
+                revise_window_marts(warehouse, summary.select(*MART_KEY), step)
 
-    summary = daily_summary(read_stream(warehouse.spark, data_dir, FACT, pace))
-    run_stream(summary, warehouse, name, read_once(publish), pace)
+    run_stream(read_stream(warehouse.spark, data_dir, FACT, pace), warehouse, "marts", add_facts, pace)
 
 
 def stream_daily_mart(
@@ -29,7 +33,7 @@ def stream_daily_mart(
 ) -> DataFrame:
     """Keep the daily mart current. A batch rewrites only the dates of its facts. Returns the mart."""
     warehouse = Warehouse(spark, output_dir)
-    _maintain_marts(warehouse, data_dir, "daily-mart", pace, with_windows=False)
+    _maintain_marts(warehouse, data_dir, pace, with_windows=False)
     return warehouse[DAILY_MART].read()
 
 
@@ -41,15 +45,7 @@ def stream_rolling_trend(
     Returns the seven-day and trend marts side by side.
     """
     warehouse = Warehouse(spark, output_dir)
-    _maintain_marts(warehouse, data_dir, "window-marts", pace, with_windows=True)
-    trend = warehouse[TREND_MART].read()
-    return joined_marts(
-        trend.select(*MART_KEY, "avg_temperature", "previous_day_temperature", "temperature_trend"),
-        warehouse[ROLLING_MART].read(),
-    ).select(
-        *MART_KEY,
-        "avg_temperature",
-        *[name for name in ROLLING_MART.columns if name not in MART_KEY],
-        "previous_day_temperature",
-        "temperature_trend",
-    )
+    _maintain_marts(warehouse, data_dir, pace, with_windows=True)
+    marts = joined_marts(warehouse[TREND_MART].read(), warehouse[ROLLING_MART].read())
+    rolling = [name for name in ROLLING_MART.columns if name not in MART_KEY]
+    return marts.select(*MART_KEY, "avg_temperature", *rolling, "previous_day_temperature", "temperature_trend")

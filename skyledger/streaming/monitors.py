@@ -21,7 +21,7 @@ from skyledger.schemas import (
 )
 from skyledger.session import cached
 from skyledger.sources.warehouse import Warehouse, spread_small_scan
-from skyledger.streaming.runner import Pace, read_once, read_stream, run_stream
+from skyledger.streaming.runner import Pace, read_stream, run_stream
 
 HEALTH_WINDOW = "3 hours"
 # Failures at most this far apart are one outage. It is longer than an hour and shorter than a day.
@@ -47,7 +47,12 @@ def stream_latest_conditions(
         .agg(F.max_by(shown, F.struct("observation_time", "fetched_at", "poll_id")).alias("newest"))
         .select(*CITY_KEY, "newest.*")
     )
-    publish = read_once(lambda updates, step: board.upsert(updates, CITY_KEY, step))
+
+    def publish(updates: DataFrame, step: str) -> None:
+        # The state store commits only once every row has been read, even if the board skips this step.
+        with cached(updates):
+            board.upsert(updates, CITY_KEY, step)
+
     run_stream(newest, warehouse, "latest-conditions", publish, pace)
     return board.read()
 
@@ -128,8 +133,9 @@ def stream_poll_outages(
     seen, outages = warehouse[FAILED_POLLS], warehouse[OUTAGES]
 
     def extend(failed: DataFrame, step: str) -> None:
-        seen.insert_missing(failed.distinct(), ["poll_id"], step, metrics={"day": F.min(utc_date("fetched_at")).cast("string")})
-        if earliest := seen.metrics_of(step)["day"]:
+        first_day = F.min(utc_date("fetched_at")).cast("string")
+        seen.insert_missing(failed.distinct(), ["poll_id"], step, metrics={"first_day": first_day})
+        if earliest := seen.metrics_of(step)["first_day"]:
             cutoff = (date.fromisoformat(earliest) - timedelta(days=1)).isoformat()
             days = [day for day in outages.periods if day >= cutoff]
             outages.replace_periods(extend_outages(outages.read(days), seen.written_by(step)), days, step)

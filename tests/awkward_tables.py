@@ -12,7 +12,16 @@ from tests.support import at, city, fact, poll, response, staged, write_tables
 NAMES = ["Alpha", "alpha", "Alpha ", "Bêta", "Quorvenhithe", "O'Gamma/=%", "Δέλτα"]
 COUNTRIES = ["AA", "AA", "AA", "BB", None]
 # Around the date line, at a pole, in one spot, and nowhere.
-PLACES = [(10.0, 179.9), (10.1, -179.9), (10.5, -179.8), (89.9, 0.0), (89.9, 180.0), (0.0, 0.0), (None, 5.0), (95.0, 0.0)]
+PLACES = [
+    (10.0, 179.9),
+    (10.1, -179.9),
+    (10.5, -179.8),
+    (89.9, 0.0),
+    (89.9, 180.0),
+    (0.0, 0.0),
+    (None, 5.0),
+    (95.0, 0.0),
+]
 OFFSETS = [0, 20700, -43200, 64800, 64801, None]
 CONDITIONS = [(800, "Clear"), (500, "Rain"), (300, "Drizzle"), (600, "Snow"), (999, None)]
 MIDNIGHT = at("2025-03-10")
@@ -21,7 +30,10 @@ MIDNIGHT = at("2025-03-10")
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
     pick = rng.choice
-    times = [MIDNIGHT + timedelta(minutes=minutes) for minutes in (-4000, -181, -1, 0, 7, 20, 45, 59, 60, 240, 420, 601, 1439)]
+    times = [
+        MIDNIGHT + timedelta(minutes=minutes)
+        for minutes in (-4000, -181, -1, 0, 7, 20, 45, 59, 60, 240, 420, 601, 1439)
+    ]
     times += [at("2024-11-15"), at("1969-12-31 23:59:59"), None]
 
     def readings() -> dict:
@@ -54,12 +66,16 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
     def staged_row() -> dict:
         weather_id, main = pick(CONDITIONS)
-        ingested = MIDNIGHT + timedelta(hours=pick([-30, -1, 0, 0, 3, 3, 23]), microseconds=pick([-1, 0, 0, 5, 10**9, 2 * 10**9]))
+        ingested = MIDNIGHT + timedelta(
+            hours=pick([-30, -1, 0, 0, 3, 3, 23]), microseconds=pick([-1, 0, 0, 5, 10**9, 2 * 10**9])
+        )
         sun = {"sunrise": pick([None, times[3], times[5]]), "sunset": pick([None, times[3], times[9], times[9]])}
         conditions = {"weather_id": weather_id, "weather_main": main, "weather_icon": pick(["d", "n", None])}
         name = pick([*NAMES, None])
         position = place() if name in ("Alpha", "Δέλτα") else {}
-        return staged(name, pick(times), ingested, country=pick(COUNTRIES), **readings(), **position, **sun, **conditions)
+        return staged(
+            name, pick(times), ingested, country=pick(COUNTRIES), **readings(), **position, **sun, **conditions
+        )
 
     staging = [staged_row() for _ in range(260)]
     staging += staging[:15]
@@ -74,13 +90,19 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         document = response(pick([*NAMES, "Newtown", None]), pick(times), pick([None, 1.5, 2, 3.25]), pick(COUNTRIES))
         document["coord"]["lat"] = pick([10.5, 10.5, 10.5, 11.0, None])
         document["weather"][0]["id"] = pick([800, 800, 701, "702"])
-        document |= pick([{}, {}, {"rain": {"1h": pick([0.5, 2, "trace", None])}}, {"rain": []}, {"x.y": [[1], [], {"": None}]}])
-        document |= pick([{}] * 12 + [{"weather": []}, {"main": None}, {"visibility": None}, {"sys": {}}, {"timezone": 0.5}])
+        document |= pick(
+            [{}, {}, {"rain": {"1h": pick([0.5, 2, "trace", None])}}, {"rain": []}, {"x.y": [[1], [], {"": None}]}]
+        )
+        document |= pick(
+            [{}] * 12 + [{"weather": []}, {"main": None}, {"visibility": None}, {"sys": {}}, {"timezone": 0.5}]
+        )
         text = json.dumps(document, indent=pick([None, 2]), ensure_ascii=pick([True, False]))
         return pick([text] * 16 + [None, text[:-9], text + "}", f"[{text}]", "null"])
 
     def fetched():
-        return MIDNIGHT + timedelta(minutes=pick([0, 30, 90, 181, 600, 1439, 1440, 1500, 1530, 1620]), microseconds=pick([0, 0, 1]))
+        return MIDNIGHT + timedelta(
+            minutes=pick([0, 30, 90, 181, 600, 1439, 1440, 1500, 1530, 1620]), microseconds=pick([0, 0, 1])
+        )
 
     polls = [
         poll(number, body(), fetched(), requested_city=pick(NAMES), http_status=pick([200] * 7 + [399, 400, None]))
@@ -90,13 +112,22 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         late["run_hour"] -= timedelta(minutes=330)
     polls += rng.sample(polls, 40)
 
+    links = [(rng.randrange(-5, 200), pick(CONDITIONS)[0]) for _ in range(400)]
+    links += [(number, pick([800, 800, 600, 999, 500])) for number in range(200, 400)]
+    bridge = [{"observation_id": 3 * number - 50, "weather_id": weather_id} for number, weather_id in links]
+
     return write_tables(
         folder,
-        tracked=[{"entry_id": number, "requested_city": name} for number, name in enumerate([*NAMES[1:], "Bêta", "Unpolled"])],
+        tracked=[
+            {"entry_id": number, "requested_city": name} for number, name in enumerate([*NAMES[1:], "Bêta", "Unpolled"])
+        ],
         polls=polls,
         staging=staging,
         cities=cities,
-        conditions=[{"weather_id": weather_id, "main": main} for weather_id, main in [*CONDITIONS[:3], (500, "Mist"), (500, "Rain")]],
+        conditions=[
+            {"weather_id": weather_id, "main": main}
+            for weather_id, main in [*CONDITIONS[:3], (500, "Mist"), (500, "Rain")]
+        ],
         facts=facts,
-        bridge=[{"observation_id": 3 * rng.randrange(-5, 200) - 50, "weather_id": pick(CONDITIONS)[0]} for _ in range(400)],
+        bridge=bridge,
     )

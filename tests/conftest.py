@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "skyledger-tests",
         {
-            "spark.master": "local[8]",
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -10,7 +10,7 @@ from datetime import date
 from itertools import count
 from statistics import fmean
 
-from skyledger.plans import responses as rules
+from skyledger.plans import polls as rules
 from skyledger.schemas import BRIDGE, CITY_ATTRIBUTES, DIM_CITY, DIM_CONDITION, FACT, MEASURES, POLLS, STAGING
 from tests.support import at, read_rows
 
@@ -118,7 +118,9 @@ class SlowWarehouse:
         known, reported = _index(self.cities, "city_name", "country"), _index(source, "city_name", "country")
         for row in self.cities:
             matches = reported[row["city_name"], row["country"]]
-            row.update(matches[0] if len(matches) == 1 else {}, action=["kept", "updated", "conflict"][min(2, len(matches))])
+            row.update(
+                matches[0] if len(matches) == 1 else {}, action=["kept", "updated", "conflict"][min(2, len(matches))]
+            )
         unknown = [row for row in source if not known[row["city_name"], row["country"]]]
         self.cities += [row | {"city_id": next(self._new_ids), "action": "inserted"} for row in unknown]
 
@@ -148,7 +150,9 @@ class SlowWarehouse:
         self.insert_conditions()
         inserted = self.insert_facts(run_date)
         for row, facts in self._pairs(run_date):
-            self.bridge += [{"observation_id": fact["observation_id"], "weather_id": row["weather_id"]} for fact in facts]
+            self.bridge += [
+                {"observation_id": fact["observation_id"], "weather_id": row["weather_id"]} for fact in facts
+            ]
         return inserted
 
     def ingest_then_process(self, polls: list[dict]) -> None:
@@ -176,7 +180,10 @@ class SlowWarehouse:
                 row = names | {"date": day, "observation_count": len(days[day])}
                 for name in ("temperature", "pressure", "humidity", "wind_speed", "cloud_percentage", "visibility"):
                     row[f"avg_{name}"] = of(fmean, days[day], name)
-                row |= {"min_temperature": of(min, days[day], "temp_min"), "max_temperature": of(max, days[day], "temp_max")}
+                row |= {
+                    "min_temperature": of(min, days[day], "temp_min"),
+                    "max_temperature": of(max, days[day], "temp_max"),
+                }
                 previous = series[-1]["avg_temperature"] if series else None
                 series.append(row)
                 for name in ("temperature", "humidity", "pressure"):

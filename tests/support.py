@@ -68,12 +68,29 @@ def fact(observation_id: int, city_id: int, time: datetime | None, **values) ->
 
 
 def city(city_id: int, name: str = "Alpha", country: str | None = "AA", **values) -> dict:
-    return {"city_id": city_id, "city_name": name, "country": country, "latitude": 1.0, "longitude": 2.0, "timezone": 0} | values
+    return {
+        "city_id": city_id,
+        "city_name": name,
+        "country": country,
+        "latitude": 1.0,
+        "longitude": 2.0,
+        "timezone": 0,
+    } | values
 
 
 def staged(name: str | None, time: datetime | None, ingested: datetime, **values) -> dict:
-    row = dict.fromkeys(STAGING.columns) | measures() | {"country": "AA", "latitude": 1.0, "longitude": 2.0, "timezone": 0}
-    return row | {"city_name": name, "observation_time": time, "ingestion_timestamp": ingested, "weather_id": 800} | values
+    row = dict.fromkeys(STAGING.columns) | measures() | {
+        "country": "AA",
+        "latitude": 1.0,
+        "longitude": 2.0,
+        "timezone": 0,
+    }
+    return row | {
+        "city_name": name,
+        "observation_time": time,
+        "ingestion_timestamp": ingested,
+        "weather_id": 800,
+    } | values
 
 
 def response(name="Alpha", time: datetime | None = at("2025-03-10 12:00"), temperature=12.5, country="AA") -> dict:
@@ -83,7 +100,14 @@ def response(name="Alpha", time: datetime | None = at("2025-03-10 12:00"), tempe
         "sys": {"country": country, "sunrise": 1741586400, "sunset": 1741629600},
         "coord": {"lat": 10.5, "lon": 20.25},
         "timezone": 3600,
-        "main": {"temp": temperature, "feels_like": 11, "temp_min": 10.0, "temp_max": 14.0, "pressure": 1013, "humidity": 87},
+        "main": {
+            "temp": temperature,
+            "feels_like": 11,
+            "temp_min": 10.0,
+            "temp_max": 14.0,
+            "pressure": 1013,
+            "humidity": 87,
+        },
         "clouds": {"all": 40},
         "wind": {"speed": 3.5, "deg": 350},
         "weather": [{"id": 800, "main": "Clear", "description": "open sky", "icon": "s0d"}],
@@ -124,7 +148,9 @@ def _sort_key(row: dict, columns: list[str]):
     """Exact values first, so that rounding can only reorder rows that are otherwise equal."""
     values = [row[name] for name in columns]
     exact = [(value is not None, value) for value in values]
-    floats = [(value is not None, round(value or 0, 5)) for value in values if value is None or isinstance(value, float)]
+    floats = [
+        (value is not None, round(value or 0, 5)) for value in values if value is None or isinstance(value, float)
+    ]
     return [(False, None) if isinstance(value, float) else (known, value) for known, value in exact], floats
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from skyledger.jobs.ingest import flatten_documents
 from skyledger.jobs.raw import raw_snapshot_export, rejected_polls
-from skyledger.plans.responses import FIELDS
+from skyledger.plans.polls import FIELDS
 from skyledger.reports.feed import document_path_profile
 from tests import row_by_row
 from tests.support import EVERY_DATASET, assert_same_rows, at, poll, response, rows_of, write_tables
@@ -57,7 +57,9 @@ def corrupt_dir(tmp_path_factory) -> str:
     bodies += MALFORMED + OTHER_JSON
     polls = [poll(number, body) for number, body in enumerate(bodies)]
     polls += [poll(-status, VALID, http_status=status) for status in (302, 399, 400, 503)]
-    return write_tables(tmp_path_factory.mktemp("corrupt"), polls=[*polls, poll(-1, VALID, http_status=None), *polls[:9]])
+    return write_tables(
+        tmp_path_factory.mktemp("corrupt"), polls=[*polls, poll(-1, VALID, http_status=None), *polls[:9]]
+    )
 
 
 def test_a_response_becomes_a_typed_row(spark, tmp_path):
@@ -65,7 +67,9 @@ def test_a_response_becomes_a_typed_row(spark, tmp_path):
     document["main"] |= {"pressure": 1013.9, "humidity": " 87 ", "sea_level": True, "temp": None}
     document["weather"].append({"id": 500, "main": "Rain"})
     (row,) = rows_of(flatten_documents(spark, write_tables(tmp_path, polls=[poll(1, document)] * 2)))
-    assert (row["pressure"], row["humidity"], row["sea_level"], row["grnd_level"], row["visibility"]) == (1013, 87, 1, 0, 0)
+    assert (
+        row["pressure"], row["humidity"], row["sea_level"], row["grnd_level"], row["visibility"]
+    ) == (1013, 87, 1, 0, 0)
     assert (row["temperature"], row["feels_like"], row["weather_id"], row["weather_main"]) == (None, 11.0, 800, "Clear")
     assert (row["observation_time"], row["ingestion_timestamp"]) == (at("2025-03-10 12:00"), at("2025-03-10 13:00:05"))
 
@@ -74,8 +78,12 @@ def test_a_response_becomes_a_typed_row(spark, tmp_path):
 def test_every_poll_is_either_flattened_or_rejected(spark, corrupt_dir, with_settings, ansi):
     with_settings({"spark.sql.ansi.enabled": ansi})
     verdicts = {poll["poll_id"]: row_by_row.check(poll) for poll in row_by_row.distinct_polls(corrupt_dir)}
-    rejected = {row["poll_id"]: (row["reason"], row["bad_columns"]) for row in rows_of(rejected_polls(spark, corrupt_dir))}
-    assert rejected == {key: (reason, ",".join(faults) or None) for key, (reason, faults, _) in verdicts.items() if reason}
+    rejected = {
+        row["poll_id"]: (row["reason"], row["bad_columns"]) for row in rows_of(rejected_polls(spark, corrupt_dir))
+    }
+    assert rejected == {
+        key: (reason, ",".join(faults) or None) for key, (reason, faults, _) in verdicts.items() if reason
+    }
     loadable = [{"poll_id": key, **row} for key, (reason, _, row) in verdicts.items() if not reason]
     assert_same_rows(flatten_documents(spark, corrupt_dir), loadable, tolerance=0)
 
@@ -118,7 +126,9 @@ def nested_dir(tmp_path_factory) -> str:
             return {name: value(depth - 1) for name in rng.sample(texts, rng.randrange(4))}
         return rng.choice([texts, [0, -1.5, 1e300, 10**30], [True, False, None]][kind])
 
-    bodies = [json.dumps({name: value(4) for name in rng.sample(texts, 3)}, indent=rng.choice([None, 1])) for _ in range(300)]
+    bodies = [
+        json.dumps({name: value(4) for name in rng.sample(texts, 3)}, indent=rng.choice([None, 1])) for _ in range(300)
+    ]
     bodies += ['{"deep": ' + "[" * 150 + "]" * 150 + "}", json.dumps({"long": '"\\' * 20_000})]
     polls = [poll(number, body, at("2025-03-10", minutes=number)) for number, body in enumerate(bodies)]
     return write_tables(tmp_path_factory.mktemp("nested"), polls=polls + polls[:20])

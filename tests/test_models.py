@@ -49,7 +49,9 @@ def test_temperature_percentiles(spark, data_dir):
            FROM fact_weather_observation LEFT JOIN dim_city USING (city_id)
            WHERE observation_time IS NOT NULL AND temperature IS NOT NULL GROUP BY ALL""",
     )
-    estimates = {(row["country"], row["month"]): row for row in rows_of(approx_temperature_percentiles(spark, data_dir))}
+    estimates = {
+        (row["country"], row["month"]): row for row in rows_of(approx_temperature_percentiles(spark, data_dir))
+    }
     assert len(estimates) == len(groups)
     for group in groups:
         row = estimates[group["country"], group["month"]]
@@ -77,7 +79,9 @@ def test_ingestion_lag(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def many_cities_dir(tmp_path_factory) -> str:
-    facts = [fact(number, number * 7 % 30_011, at("2025-01-01", days=number // 20_000 * 14)) for number in range(80_000)]
+    facts = [
+        fact(number, number * 7 % 30_011, at("2025-01-01", days=number // 20_000 * 14)) for number in range(80_000)
+    ]
     return write_tables(tmp_path_factory.mktemp("many"), facts=facts)
 
 
@@ -103,8 +107,8 @@ def test_similar_climates(spark, data_dir):
     expected = sql_rows(
         data_dir,
         f"""WITH profiles AS ({PROFILES})
-            SELECT a.city_id, row_number() OVER (PARTITION BY a.city_id ORDER BY list_distance(a.profile, b.profile)) AS place,
-                   list_distance(a.profile, b.profile) AS distance
+            SELECT a.city_id, list_distance(a.profile, b.profile) AS distance,
+                   row_number() OVER (PARTITION BY a.city_id ORDER BY distance) AS place
             FROM profiles a JOIN profiles b ON a.city_id <> b.city_id QUALIFY place <= 5""",
     )
     assert_same_rows(approx_similar_climates(spark, data_dir).drop("similar_city_id"), expected)
@@ -113,7 +117,9 @@ def test_similar_climates(spark, data_dir):
 @pytest.mark.parametrize("data_dir", EVERY_DATASET, indirect=True)
 def test_seasonal_fit_equals_least_squares(spark, data_dir):
     expected = []
-    for series in sql_rows(data_dir, f"SELECT city_id, list(date) AS dates, list(mean) AS means FROM ({DAILY_MEANS}) GROUP BY 1"):
+    for series in sql_rows(
+        data_dir, f"SELECT city_id, list(date) AS dates, list(mean) AS means FROM ({DAILY_MEANS}) GROUP BY 1"
+    ):
         if len(series["dates"]) >= 40:
             t = np.array([(day - date(2024, 1, 1)).days / 365.25 for day in series["dates"]])
             design = np.column_stack([np.ones_like(t), t, np.cos(math.tau * t), np.sin(math.tau * t)])
@@ -165,7 +171,9 @@ def test_forecast_beats_persistence_without_seeing_the_future(spark, sample_dir,
 
     turn = at("2025-02-10")
     altered = [
-        row | {"temperature": row["temperature"] / 2} if row["temperature"] and (row["observation_time"] or turn) >= turn else row
+        row | {
+            "temperature": row["temperature"] / 2
+        } if row["temperature"] and (row["observation_time"] or turn) >= turn else row
         for row in read_rows(sample_dir, FACT)
     ]
     again = pd.DataFrame(rows_of(next_day_forecast(spark, write_tables(tmp_path / "altered", facts=altered))))
@@ -179,7 +187,8 @@ def test_rain_labels_and_splits(spark, data_dir):
     expected = sql_rows(
         data_dir,
         """SELECT observation_id, is_rainy, true AS valid,
-                  CASE WHEN is_rainy IS NULL THEN 'unlabelled' WHEN observation_time < '2025-03-01' THEN 'train' ELSE 'test' END AS split
+                  CASE WHEN is_rainy IS NULL THEN 'unlabelled'
+                       WHEN observation_time < '2025-03-01' THEN 'train' ELSE 'test' END AS split
            FROM fact_weather_observation LEFT JOIN (
                SELECT observation_id, bool_or(coalesce(main IN ('Rain', 'Drizzle', 'Thunderstorm'), false)) AS is_rainy
                FROM bridge_observation_weather LEFT JOIN dim_weather_condition USING (weather_id) GROUP BY 1
@@ -190,7 +199,9 @@ def test_rain_labels_and_splits(spark, data_dir):
 
 
 def test_rain_model_ranks_held_out_rows_without_their_labels(spark, sample_dir, tmp_path, output_dir):
-    rows = pd.DataFrame(rows_of(rain_classifier(spark, sample_dir, output_dir))).set_index("observation_id").sort_index()
+    rows = pd.DataFrame(
+        rows_of(rain_classifier(spark, sample_dir, output_dir))
+    ).set_index("observation_id").sort_index()
     test = rows[rows["split"] == "test"]
     rainy, dry = (test.loc[test["is_rainy"] == label, "rain_probability"].to_numpy() for label in (True, False))
     area = ((rainy[:, None] > dry).mean() + (rainy[:, None] >= dry).mean()) / 2
@@ -198,7 +209,11 @@ def test_rain_model_ranks_held_out_rows_without_their_labels(spark, sample_dir,
     assert scores_in(spark, output_dir) == pytest.approx({"area_under_roc": area, "test_rows": len(test)})
 
     bridge = [link for link in read_rows(sample_dir, BRIDGE) if link["observation_id"] not in test.index]
-    tables = {"facts": read_rows(sample_dir, FACT)[::-1], "conditions": read_rows(sample_dir, DIM_CONDITION), "bridge": bridge * 2}
+    tables = {
+        "facts": read_rows(sample_dir, FACT)[::-1],
+        "conditions": read_rows(sample_dir, DIM_CONDITION),
+        "bridge": bridge * 2,
+    }
     again = pd.DataFrame(rows_of(rain_classifier(spark, write_tables(tmp_path / "unlabelled", **tables))))
     assert again.sort_values("observation_id")["rain_probability"].tolist() == rows["rain_probability"].tolist()
 
@@ -244,10 +259,19 @@ def test_models_of_nothing_are_empty(spark, empty_dir, model):
 def test_planted_faults_are_found_and_shared_weather_is_not(spark, tmp_path):
     rng = np.random.default_rng(9)
     planted = {1: ("stuck", 50, 54), 2: ("kelvin", 100, 101), 3: ("fahrenheit", 180, 199), 4: ("drifting", 250, 289)}
-    faulty = {"stuck": lambda _: 3.3, "kelvin": lambda t: t + 273.15, "fahrenheit": lambda t: t * 1.8 + 32, "drifting": lambda t: t + 6}
+    faulty = {
+        "stuck": lambda _: 3.3,
+        "kelvin": lambda t: t + 273.15,
+        "fahrenheit": lambda t: t * 1.8 + 32,
+        "drifting": lambda t: t + 6,
+    }
     weather = rng.normal(0, 2, 400)
     weather[120:140] -= 7
-    facts = [fact(-1, 0, None), fact(-2, 0, at("2024-05-05"), temperature=None), *[fact(-3 - n, 99, at("2024-05-05")) for n in range(9)]]
+    facts = [
+        fact(-1, 0, None),
+        fact(-2, 0, at("2024-05-05"), temperature=None),
+        *[fact(-3 - n, 99, at("2024-05-05")) for n in range(9)],
+    ]
     for city_id in range(8):
         kind, first, last = planted.get(city_id, (None, -1, -1))
         for hour in range(0, 400 * 24, 8):
@@ -257,7 +281,9 @@ def test_planted_faults_are_found_and_shared_weather_is_not(spark, tmp_path):
             facts.append(fact(len(facts), city_id, at("2024-01-01", hours=hour), temperature=temperature))
     cities = [city(city_id, latitude=40 + city_id / 50) for city_id in range(8)]
     found = rows_of(faulty_station_detection(spark, write_tables(tmp_path, facts=facts, cities=cities)))
-    assert sorted((row["city_id"], row["fault"]) for row in found) == [(key, kind) for key, (kind, _, _) in planted.items()]
+    assert sorted((row["city_id"], row["fault"]) for row in found) == [
+        (key, kind) for key, (kind, _, _) in planted.items()
+    ]
     for row in found:
         _, first, last = planted[row["city_id"]]
         slack = timedelta(days=3 if row["fault"] == "drifting" else 0)

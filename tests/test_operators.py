@@ -36,7 +36,12 @@ def test_join_keys_of_different_types_are_refused(spark):
 def test_runs_across_blocks(spark, max_gap):
     rng = random.Random(2)
     rows, expected = [], []
-    for key, values in [("busy", ["a", "b", None]), ("steady", ["a"] * 30 + ["b"]), ("flat", ["a"]), (None, ["a", "b"])]:
+    for key, values in [
+        ("busy", ["a", "b", None]),
+        ("steady", ["a"] * 30 + ["b"]),
+        ("flat", ["a"]),
+        (None, ["a", "b"]),
+    ]:
         time, run, series = at("1969-12-31 20:00"), 0, []
         for _ in range(300):
             step = timedelta(minutes=rng.choice([1, 1, 3, 10, 11, 130]))
@@ -47,7 +52,9 @@ def test_runs_across_blocks(spark, max_gap):
         runs = [list(members) for _, members in groupby(series, key=lambda row: row[1:])]
         for number, (members, following) in enumerate(zip(runs, runs[1:] + [[(None, None)]]), start=1):
             found = {"start": members[0][0], "end": members[-1][0], "value": members[0][1], "rows": len(members)}
-            expected.append({"key": key, **found, "next_start": following[0][0], "next_value": following[0][1], "number": number})
+            expected.append(
+                {"key": key, **found, "next_start": following[0][0], "next_value": following[0][1], "number": number}
+            )
     frame = spark.createDataFrame(rows, "key string, time timestamp, value string")
     assert_same_rows(collapse_runs(frame, ["key"], "time", "value", max_gap, numbered=True), expected)
 
@@ -71,7 +78,9 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     nodes = rng.sample(range(-5000, 5000), 1500)
     edges = list(zip(nodes[:599], nodes[1:600])) + [(nodes[600], node) for node in nodes[600:1000]]
     edges += [(rng.choice(nodes[1000:]), rng.choice(nodes[1000:])) for _ in range(260)]
-    assert components_of(spark, nodes, spark.createDataFrame(edges, "a bigint, b bigint")) == components_by_flooding(nodes, edges)
+    assert components_of(
+        spark, nodes, spark.createDataFrame(edges, "a bigint, b bigint")
+    ) == components_by_flooding(nodes, edges)
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +88,9 @@ def crowded_points() -> pd.DataFrame:
     rng = np.random.default_rng(6)
     spread, town, copies = rng.uniform(-9, 9, (300, 3)), rng.normal(0, 0.45, (500, 3)), np.full((400, 3), 0.25)
     on_the_rim = [[30, 0, 0], [31, 0, 0], [32.000001, 0, 0]]
-    return pd.DataFrame(np.vstack([spread, town, copies, on_the_rim]), columns=["x", "y", "t"]).rename_axis("id").reset_index()
+    return pd.DataFrame(
+        np.vstack([spread, town, copies, on_the_rim]), columns=["x", "y", "t"]
+    ).rename_axis("id").reset_index()
 
 
 def test_neighbourhoods_cover_each_close_pair_once_without_listing_them(spark, crowded_points):
@@ -90,10 +101,14 @@ def test_neighbourhoods_cover_each_close_pair_once_without_listing_them(spark, c
 
     ids = crowded_points["id"].tolist()
     totals = nearby.totals(points.withColumn("square", F.col("id") * F.col("id")), [], "square")
-    expected = [{"id": i, "total": int((np.flatnonzero(close[i]) ** 2).sum()), "count": int(close[i].sum())} for i in ids]
+    expected = [
+        {"id": i, "total": int((np.flatnonzero(close[i]) ** 2).sum()), "count": int(close[i].sum())} for i in ids
+    ]
     assert_same_rows(totals, expected)
     assert nearby.pairs.count() < close.sum() / 4
-    assert components_of(spark, ids, nearby.spanning_edges()) == components_by_flooding(ids, np.argwhere(close).tolist())
+    assert components_of(spark, ids, nearby.spanning_edges()) == components_by_flooding(
+        ids, np.argwhere(close).tolist()
+    )
 
 
 def neighbours_found(spark, vectors: np.ndarray, k: int, **options) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +126,9 @@ def neighbours_found(spark, vectors: np.ndarray, k: int, **options) -> tuple[np.
 @pytest.mark.parametrize("cell_size", [2, 60])
 def test_full_reach_finds_the_exact_neighbours(spark, cell_size):
     rng = np.random.default_rng(7)
-    vectors = np.vstack([rng.normal(0, 5, (400, 4)), rng.normal(20, 0.01, (300, 4)), np.ones((350, 4)), np.zeros((3, 4))])
+    vectors = np.vstack(
+        [rng.normal(0, 5, (400, 4)), rng.normal(20, 0.01, (300, 4)), np.ones((350, 4)), np.zeros((3, 4))]
+    )
     np.testing.assert_allclose(*neighbours_found(spark, vectors, 5, cell_size=cell_size), atol=1e-9)
 
 

@@ -78,7 +78,9 @@ def test_city_upsert(spark, data_dir, output_dir):
     slow = SlowWarehouse(data_dir)
     slow.upsert_cities(RUN_DATE)
     cities = rows_of(dim_city_upsert(spark, data_dir, output_dir))
-    assert_same_rows(without(cities, "city_id"), without([row | slow.names_of(row["city_id"]) for row in slow.cities], "city_id"))
+    assert_same_rows(
+        without(cities, "city_id"), without([row | slow.names_of(row["city_id"]) for row in slow.cities], "city_id")
+    )
     assert len({row["city_id"] for row in cities} - {None}) == len(cities)
     refused = {row["city_id"] for row in rows_of(Warehouse(spark, output_dir)[CITY_CONFLICTS].read())}
     assert refused == {row["city_id"] for row in slow.cities if row["action"] == "conflict"}
@@ -98,7 +100,9 @@ def test_new_ids_avoid_those_that_only_the_fact_uses(spark, tmp_path, greatest_i
     facts = [fact(greatest_id - number, greatest_id - number, noon) for number in range(5)]
     data_dir = write_tables(tmp_path, cities=[city(0)], facts=facts, staging=[staged("Newtown", noon, noon)])
     marts = rows_of(warehouse_processing(spark, data_dir))
-    assert sorted((row["city_name"] or "", row["observation_count"]) for row in marts) == [("", 1)] * 5 + [("Newtown", 1)]
+    assert sorted(
+        (row["city_name"] or "", row["observation_count"]) for row in marts
+    ) == [("", 1)] * 5 + [("Newtown", 1)]
 
 
 @pytest.mark.parametrize("table", [DIM_CONDITION, FACT, BRIDGE, TREND_MART], ids=lambda spec: spec.name)
@@ -117,9 +121,17 @@ def test_a_rerun_repeats_links_and_rows_with_null_keys(spark, data_dir, output_d
     for column in ("rows_before", "rows_after_first", "rows_after_second"):
         if column != "rows_before":
             slow.process(RUN_DATE)
-        sizes = {DIM_CITY.name: slow.cities, DIM_CONDITION.name: slow.conditions, FACT.name: slow.facts, BRIDGE.name: slow.bridge}
+        sizes = {
+            DIM_CITY.name: slow.cities,
+            DIM_CONDITION.name: slow.conditions,
+            FACT.name: slow.facts,
+            BRIDGE.name: slow.bridge,
+        }
         sizes = {name: len(rows) for name, rows in sizes.items()}
-        sizes |= {spec.name: None if column == "rows_before" else len(slow.marts()) for spec in (DAILY_MART, ROLLING_MART, TREND_MART)}
+        sizes |= {
+            spec.name: None if column == "rows_before" else len(slow.marts())
+            for spec in (DAILY_MART, ROLLING_MART, TREND_MART)
+        }
         for name, size in sizes.items():
             counts.setdefault(name, {"table_name": name})[column] = size
     assert_same_rows(processing_rerun(spark, data_dir, output_dir), list(counts.values()))
@@ -169,7 +181,9 @@ def test_processing_follows_even_if_every_poll_failed(spark, tmp_path):
 def test_marts_count_rows_and_not_calendar_days(spark, tmp_path):
     temperatures = {1: 15.0, 2: 15.0, 4: 14.0, 5: None, 6: 16.0, 7: 16.0, 8: 17.0, 9: 18.0}
     facts = [fact(day, 1, at(f"2024-01-0{day} 23:59:59"), temperature=value) for day, value in temperatures.items()]
-    marts = sorted(rows_of(warehouse_processing(spark, write_tables(tmp_path, facts=facts))), key=lambda row: row["date"])
+    marts = sorted(
+        rows_of(warehouse_processing(spark, write_tables(tmp_path, facts=facts))), key=lambda row: row["date"]
+    )
     trends = [None, "STABLE", "DECREASING", "STABLE", None, "STABLE", "INCREASING", "INCREASING"]
     assert [row["temperature_trend"] for row in marts] == trends
     assert marts[-1]["rolling_avg_7day_temperature"] == 16.0
@@ -185,13 +199,21 @@ def test_daily_mart_is_partitioned_by_date_and_sorted_by_city(spark, sample_dir,
 def test_refresh_touches_only_what_changed_and_can_be_repeated(spark, tmp_path, output_dir):
     steady = [fact(day, 1, at("2024-12-01", days=day), temperature=float(day % 9)) for day in range(100)]
     silent = [fact(200 + day, 2, at("2024-01-01", days=40 * day), temperature=float(day)) for day in range(8)]
-    late = [staged("Alpha", at("2025-02-27 06:00"), at("2025-03-10")), staged("Beta", at("2025-03-09"), at("2025-03-10"))]
+    late = [
+        staged("Alpha", at("2025-02-27 06:00"), at("2025-03-10")),
+        staged("Beta", at("2025-03-09"), at("2025-03-10")),
+    ]
     data_dir = write_tables(tmp_path, cities=[city(1), city(2, "Beta")], facts=steady + silent, staging=late)
-    assert_same_rows(incremental_mart_refresh(spark, data_dir, output_dir), defined_rows(data_dir, "incremental_mart_refresh"))
+    assert_same_rows(
+        incremental_mart_refresh(spark, data_dir, output_dir), defined_rows(data_dir, "incremental_mart_refresh")
+    )
     assert_marts_equal_a_rebuild(spark, output_dir)
 
     warehouse = Warehouse(spark, output_dir)
-    rewritten = {spec.name: warehouse[spec].written_since(2).select("date").distinct().count() for spec in (DAILY_MART, TREND_MART)}
+    rewritten = {
+        spec.name: warehouse[spec].written_since(2).select("date").distinct().count()
+        for spec in (DAILY_MART, TREND_MART)
+    }
     assert rewritten == {DAILY_MART.name: 2, TREND_MART.name: 28 + 10}
     before = rows_of(published_marts(warehouse))
     assert incremental_mart_refresh(spark, data_dir, output_dir).count() == 0
@@ -207,9 +229,15 @@ def test_repairs_change_nothing_else_and_nothing_twice(spark, awkward_dir, outpu
 
     with stopping_at(FACT):
         fact_deduplication(spark, awkward_dir, output_dir)
-    moves = {row["observation_id"]: row["kept_observation_id"] for row in rows_of(fact_deduplication(spark, awkward_dir, output_dir))}
+    moves = {
+        row["observation_id"]: row["kept_observation_id"]
+        for row in rows_of(fact_deduplication(spark, awkward_dir, output_dir))
+    }
     assert moves and fact_deduplication(spark, awkward_dir, output_dir).count() == 0
-    links = [(moves.get(row["observation_id"], row["observation_id"]), row["weather_id"]) for row in read_rows(awkward_dir, BRIDGE)]
+    links = [
+        (moves.get(row["observation_id"], row["observation_id"]), row["weather_id"])
+        for row in read_rows(awkward_dir, BRIDGE)
+    ]
     warehouse = Warehouse(spark, output_dir)
     assert_same_rows(warehouse[FACT].read(), [row for key, row in facts.items() if key not in moves])
     assert sorted(map(tuple, warehouse[BRIDGE].read().collect())) == sorted(links)

@@ -56,7 +56,9 @@ class Landing:
 
     def land(self, rows: list[dict]) -> None:
         self._files += 1
-        write_rows(Path(self.path, f"{self._streamed.name}.parquet", f"part-{self._files}.parquet"), self._streamed, rows)
+        write_rows(
+            Path(self.path, f"{self._streamed.name}.parquet", f"part-{self._files}.parquet"), self._streamed, rows
+        )
 
 
 @pytest.mark.parametrize(
@@ -71,7 +73,9 @@ class Landing:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffled_batches_and_a_stop(spark, awkward_dir, tmp_path, output_dir, stopping_at, job, streamed, last_table, definition):
+def test_shuffled_batches_and_a_stop(
+    spark, awkward_dir, tmp_path, output_dir, stopping_at, job, streamed, last_table, definition
+):
     landing = Landing(tmp_path / "landing", awkward_dir, streamed)
     rows, third = landing.rows, len(landing.rows) // 3
     landing.land(rows[:third])
@@ -84,7 +88,12 @@ def test_shuffled_batches_and_a_stop(spark, awkward_dir, tmp_path, output_dir, s
 
 def test_a_late_failure_joins_two_outages_across_midnight(spark, empty_dir, tmp_path, output_dir):
     landing = Landing(tmp_path / "landing", empty_dir, POLLS)
-    landing.land([poll(1, None, at("2025-03-10 22:45"), http_status=None), poll(2, None, at("2025-03-11 01:45"), http_status=500)])
+    landing.land(
+        [
+            poll(1, None, at("2025-03-10 22:45"), http_status=None),
+            poll(2, None, at("2025-03-11 01:45"), http_status=500),
+        ]
+    )
     assert stream_poll_outages(spark, landing.path, output_dir).count() == 2
     landing.land([poll(3, None, at("2025-03-11 00:15"), http_status=404)])
     (outage,) = rows_of(stream_poll_outages(spark, landing.path, output_dir))

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from skyledger.jobs.housekeeping import compact_tables, unused_folders
 from skyledger.schemas import FACT, MEASURES
 from skyledger.session import new_work_dir
 from skyledger.sources.table import ConcurrentWriteError
 from skyledger.sources.warehouse import Warehouse, read_table
-from tests.support import at, fact, write_tables
+from tests.support import assert_same_rows, at, fact, rows_of, write_tables
 
 STORED = [fact(1, 1, at("2025-03-09 23:59:59.999999")), fact(2, 1, at("2025-03-10")), fact(3, 1, None)]
 
@@ -62,7 +66,9 @@ def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, table
     assert city_ids(table.read()) == [1, 9]
     assert [city_ids(table.read([day])) for day in ("2025-03-09", "2025-03-10", None)] == [[1], [9], []]
     assert city_ids(before) == city_ids(read_table(spark, seed_dir, FACT)) == [1, 1, 1]
-    assert len(table.unused_folders()) == 1
+    empty_write = f"write={table.commit.steps['second']['write']}"
+    unused = sorted(Path(path).name for path in table.unused_folders())
+    assert unused == ["observation_day=__HIVE_DEFAULT_PARTITION__", empty_write]
 
 
 def test_the_second_of_two_overlapping_writers_fails(spark, table, output_dir):
@@ -78,6 +84,41 @@ def test_ids_stay_unique_over_tasks_writes_and_equal_rows(spark, table):
     assert table.read().select("observation_id").dropna().distinct().count() == 8003
 
 
+def test_retried_tasks_lose_and_double_nothing(spark, output_dir):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise OSError("simulated loss")
+
+    # Without a layout there is no shuffle, so the tasks that fail are those that number and write the rows.
+    table = Warehouse(spark, output_dir)[replace(FACT, partitioning=None, cluster_by=())]
+    rows = new_rows(spark, *[None] * 800)
+    table.append(rows.mapInArrow(fail_at_first, rows.schema), "load")
+    assert table.metrics_of("load")["rows"] == table.read().count() == 800
+    assert table.read().select("observation_id").dropna().distinct().count() == 800
+
+
+def test_old_steps_are_forgotten_but_not_their_rows(spark, table, monkeypatch):
+    table.append(new_rows(spark, None), "old")
+    monkeypatch.setattr("skyledger.sources.table.STEP_MEMORY", timedelta(0))
+    table.append(new_rows(spark, None), "new")
+    assert (list(table.commit.steps), city_ids(table.read())) == (["new"], [1, 1, 1, 9, 9])
+
+
+def test_compaction_rewrites_only_scattered_days_and_changes_no_row(spark, table, output_dir):
+    table.append(new_rows(spark, at("2025-03-09"), at("2025-03-10 01:00"), None), "first")
+    table.append(new_rows(spark, at("2025-03-10 02:00"), None), "second")
+    assert rows_of(compact_tables(spark, output_dir)) == [{"table_name": FACT.name, "days": 2, "row_count": 6}]
+    assert compact_tables(spark, output_dir).count() == 0
+    compacted = Warehouse(spark, output_dir)[FACT].read(lineage=True)
+    assert_same_rows(compacted, rows_of(table.read(lineage=True)))
+
+    unused = [Path(row["path"].removeprefix("file:")) for row in rows_of(unused_folders(spark, output_dir))]
+    in_use = {Path(name.removeprefix("file://")) for name in compacted.inputFiles()}
+    stale = set(Path(output_dir).rglob("*.parquet")) - in_use
+    assert stale and {path for folder in unused for path in folder.rglob("*.parquet")} == stale
+
+
 def test_a_warehouse_can_be_seeded_from_another(spark, table, output_dir, tmp_path):
     table.append(new_rows(spark, None), "load")
     assert city_ids(Warehouse(spark, str(tmp_path / "copy"), output_dir)[FACT].read()) == [1, 1, 1, 9]
