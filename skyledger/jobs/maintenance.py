@@ -6,15 +6,15 @@ the audit trail, and it lets a stopped repair finish with the same decisions.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.jobs.star import ObservationTimes
-from skyledger.operators.joins import balanced_join, never_broadcast, without_match
-from skyledger.operators.runs import collapse_runs
+from skyledger.operators.joins import balanced_join, broadcast_if_few, never_broadcast, without_match
+from skyledger.operators.runs import collapse_runs, with_number
 from skyledger.plans.series import COLDEST, HOTTEST
 from skyledger.plans.star import FACT_KEY, with_city_ids
 from skyledger.schemas import (
@@ -31,7 +31,8 @@ from skyledger.schemas import (
     MEASURES,
     STAGING,
 )
-from skyledger.session import run_together
+from skyledger.session import materialize, run_together
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse, read_table
 
 # The least and the greatest value that a working instrument reports, by rule and measure.
@@ -44,6 +45,11 @@ PLAUSIBLE_RANGES = {
 }
 
 
+def _recorded(record: Table, run: str) -> DataFrame:
+    """What ``run`` has decided to change, for joining: usually a few rows, but possibly much of the fact."""
+    return broadcast_if_few(record.written_by(run), record.metrics_of(run)["rows"])
+
+
 def pending_corrections(facts: DataFrame, cities: DataFrame, staging: DataFrame) -> DataFrame:
     """The facts that differ from their most recently ingested staging row, with that row's measures."""
     latest = (
@@ -76,7 +82,7 @@ def fact_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str |
     with warehouse.run("corrections") as run:
         staged_facts = ObservationTimes(staging).facts_in(fact)
         record.append(pending_corrections(staged_facts, warehouse[DIM_CITY].read(), staging), run)
-        fact.merge(record.written_by(run), correct, run)
+        fact.merge(_recorded(record, run), correct, run)
     return record.written_by(run)
 
 
@@ -101,13 +107,13 @@ def fact_deduplication(spark: SparkSession, data_dir: str, output_dir: str | Non
     fact, bridge, record = warehouse[FACT], warehouse[BRIDGE], warehouse[FACT_DUPLICATES]
     with warehouse.run("deduplication") as run:
         record.append(duplicate_facts(fact.read(), bridge.read()), run)
-        removed = record.written_by(run)
         if record.metrics_of(run)["rows"]:
+            removed = _recorded(record, run)
             moves = removed.select("observation_id", "kept_observation_id")
             links = balanced_join(bridge.read(), moves, ["observation_id"], "left")
             bridge.replace(links.withColumn("observation_id", F.coalesce("kept_observation_id", "observation_id")), run)
-            fact.merge(removed, lambda stored, rows: without_match(stored, rows, ["observation_id"]), run)
-    return removed
+            fact.merge(removed, partial(without_match, on=["observation_id"]), run)
+    return record.written_by(run)
 
 
 def bridge_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -169,7 +175,8 @@ def attribute_versions(staging: DataFrame) -> DataFrame:
         .groupBy(*CITY_KEY, "ingestion_timestamp")
         .agg(F.max(F.struct(*CITY_ATTRIBUTES)).alias("attributes"))
     )
-    return collapse_runs(reports, CITY_KEY, "ingestion_timestamp", "attributes", numbered=True).select(
+    versions = materialize(collapse_runs(reports, CITY_KEY, "ingestion_timestamp", "attributes"))
+    return with_number(versions, CITY_KEY, "start").select(
         *CITY_KEY,
         F.col("number").cast("int").alias("version"),
         "value.*",

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of ids and measures make a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 _HASH, _KEY = "_join_hash", "_join_key"
 
 
@@ -46,6 +49,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Choose the join for a side of fixed-width rows by their exact ``count``."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def with_match(rows: DataFrame, other: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``, however often it occurs there."""
     return balanced_join(rows, other.select(*on).distinct(), on, "semi", nulls_match)

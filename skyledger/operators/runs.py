@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import balanced_join
 
-_RUN_COLUMNS = ["start", "end", "value", "rows", "next_start", "next_value"]
-
 
 def collapse_runs(
     rows: DataFrame,
@@ -19,14 +17,13 @@ def collapse_runs(
     time: str,
     value: str,
     max_gap: timedelta | None = None,
-    numbered: bool = False,
     block: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Collapse each key's successive rows with an equal ``value`` into one row per run.
 
     ``rows`` must have one row per key and non-null ``time``. Rows more than ``max_gap`` apart are in
     different runs. A run has its ``start`` and ``end`` time, its ``value``, its number of ``rows``, and
-    the ``next_start`` and ``next_value`` of the run after it; if ``numbered``, also a ``number`` from 1.
+    the ``next_start`` and ``next_value`` of the run after it.
 
     Runs are first formed within time blocks, so a busy key is spread over many tasks. Only the first
     and the last run of a block can continue in another, so only they meet in a second, per-key pass,
@@ -35,7 +32,7 @@ def collapse_runs(
     keys = list(keys)
     single_rows = rows.select(
         *keys,
-        F.floor(F.unix_seconds(time) / block.total_seconds()).alias("block"),
+        _block_of(time, block).alias("block"),
         F.col(time).alias("start"),
         F.col(time).alias("end"),
         F.col(value).alias("value"),
@@ -47,31 +44,41 @@ def collapse_runs(
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("rows"))
         .withColumns({"next_start": F.lead("start").over(in_block), "next_value": F.lead("value").over(in_block)})
     )
-    at_edge = (F.col("piece") == 1) | F.col("next_start").isNull()
-
-    in_key = Window.partitionBy(*keys).orderBy("start")
+    # Inner pieces are finished runs. They pass through the second window in partitions of their own.
     ends_block = F.col("next_start").isNull()
-    edges = _with_run(pieces.where(at_edge), in_key, max_gap, "run").withColumns(
+    pieces = pieces.withColumn("inner_block", F.when((F.col("piece") > 1) & ~ends_block, F.col("block")))
+    in_key = Window.partitionBy(*keys, "inner_block").orderBy("start")
+    linked = _with_run(pieces, in_key, max_gap, "run").withColumns(
         {
             "next_start": F.coalesce("next_start", F.lead("start").over(in_key)),
             "next_value": F.when(ends_block, F.lead("value").over(in_key)).otherwise(F.col("next_value")),
-            # Counts the inner runs too, which lie between a block's first and last piece.
-            "number": F.col("run") + F.sum(F.greatest(F.col("piece") - 2, F.lit(0))).over(in_key),
         }
     )
-    joined = edges.groupBy(*keys, "number", "value").agg(
+    runs = linked.groupBy(*keys, "inner_block", "run", "value").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("rows").alias("rows"),
         F.max_by("next_start", "start").alias("next_start"),
         F.max_by("next_value", "start").alias("next_value"),
     )
-    inner, columns = pieces.where(~at_edge), [*keys, *_RUN_COLUMNS]
-    if numbered:
-        offsets = edges.where(F.col("piece") == 1).select(*keys, "block", F.col("number").alias("first_number"))
-        inner = balanced_join(inner, offsets, [*keys, "block"], nulls_match=True)
-        inner, columns = inner.withColumn("number", F.col("first_number") + F.col("piece") - 1), [*columns, "number"]
-    return joined.select(*columns).unionByName(inner.select(*columns))
+    return runs.drop("inner_block", "run")
+
+
+def with_number(rows: DataFrame, keys: Sequence[str], time: str, block: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Add ``number``, which counts each key's rows from 1 in the order of their distinct ``time``.
+
+    Rows are numbered within time blocks, and then shifted by the sizes of the key's earlier blocks.
+    """
+    rows, group = rows.withColumn("block", _block_of(time, block)), [*keys, "block"]
+    up_to = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
+    offsets = rows.groupBy(*group).count().select(*group, (up_to - F.col("count")).alias("earlier"))
+    ranked = rows.withColumn("number", F.row_number().over(Window.partitionBy(*group).orderBy(time)))
+    shifted = balanced_join(ranked, offsets, group, nulls_match=True)
+    return shifted.withColumn("number", F.col("number") + F.col("earlier")).drop("block", "earlier")
+
+
+def _block_of(time: str, block: timedelta) -> Column:
+    return F.floor(F.unix_seconds(time) / block.total_seconds())
 
 
 def _with_run(rows: DataFrame, order: WindowSpec, max_gap: timedelta | None, name: str) -> DataFrame:

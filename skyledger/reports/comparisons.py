@@ -10,7 +10,7 @@ from skyledger.functions.geo import has_position, position
 from skyledger.operators.components import with_components
 from skyledger.operators.joins import balanced_join
 from skyledger.operators.nearest import nearest_neighbours
-from skyledger.operators.proximity import Neighbourhoods, neighbourhoods
+from skyledger.operators.proximity import neighbourhoods
 from skyledger.plans.marts import TOLERANCE
 from skyledger.plans.series import climate_profiles, in_year, monthly_means, plausible
 from skyledger.plans.star import with_city
@@ -45,31 +45,23 @@ def city_climate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearby_cities(cities: DataFrame, radius_km: float) -> Neighbourhoods:
-    """Which cities lie within ``radius_km`` of each other. Those without a position are left out."""
-    points = cities.where(has_position()).withColumns({"id": F.col("city_id"), **position(radius_km)})
-    return neighbourhoods(points, [("x", "y", "z")])
-
-
-def with_neighbour_mean(values: DataFrame, nearby: Neighbourhoods, period: str, value: str) -> DataFrame:
-    """Add how many ``neighbours`` have a ``value`` in the same ``period``, and their ``neighbour_mean``.
+def neighbour_comparison(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Each city's monthly temperature against the mean of the other cities within ``radius_km``.
 
-    ``values`` has one row per city and period, and is read twice.
+    A city without a valid position has no neighbours and is none.
     """
-    around = nearby.totals(values.withColumnRenamed("city_id", "id"), [period], value)
-    joined = values.join(around.withColumnRenamed("id", "city_id"), ["city_id", period], "left")
-    others = F.coalesce(F.col("count") - F.col(value).isNotNull().cast("int"), F.lit(0))
-    mean = F.try_divide(F.col("total") - F.coalesce(value, F.lit(0.0)), others)
-    return joined.select(*values.columns, others.alias("neighbours"), mean.alias("neighbour_mean"))
-
-
-def neighbour_comparison(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """Each city's monthly temperature against the mean of the other cities within ``radius_km``."""
     months = materialize(monthly_means(read_table(spark, data_dir, FACT)))
-    nearby = nearby_cities(read_table(spark, data_dir, DIM_CITY), radius_km)
-    compared = with_neighbour_mean(months, nearby, "month", "avg_temperature")
-    difference = F.col("avg_temperature") - F.col("neighbour_mean")
-    return compared.withColumn("difference", difference).withColumnRenamed("neighbour_mean", "neighbour_temperature")
+    cities = read_table(spark, data_dir, DIM_CITY).where(has_position())
+    nearby = neighbourhoods(cities.withColumns({"id": F.col("city_id"), **position(radius_km)}), [("x", "y", "z")])
+    totals = nearby.totals(months.withColumnRenamed("city_id", "id"), ["month"], "avg_temperature")
+    own, others = F.col("avg_temperature"), F.coalesce(F.col("count") - 1, F.lit(0))
+    mean = F.try_divide(F.col("total") - own, others)
+    return months.join(totals.withColumnRenamed("id", "city_id"), ["city_id", "month"], "left").select(
+        *months.columns,
+        others.alias("neighbours"),
+        mean.alias("neighbour_temperature"),
+        (own - mean).alias("difference"),
+    )
 
 
 def climate_regions(

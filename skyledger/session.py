@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A small result that spans hundreds of date folders should still be written by many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Rows of one key compress well in a shuffle, so a join partition is hot long before the usual 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Lets adaptive execution merge small partitions and split skewed ones in cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state has one entry per city, which must not have to fit on the heap.

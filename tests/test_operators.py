@@ -16,7 +16,7 @@ from skyledger.operators.components import with_components
 from skyledger.operators.joins import balanced_join, without_match
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.proximity import neighbourhoods
-from skyledger.operators.runs import collapse_runs
+from skyledger.operators.runs import collapse_runs, with_number
 from tests.support import assert_same_rows, at, rows_of
 
 
@@ -56,7 +56,7 @@ def test_runs_across_blocks(spark, max_gap):
                 {"key": key, **found, "next_start": following[0][0], "next_value": following[0][1], "number": number}
             )
     frame = spark.createDataFrame(rows, "key string, time timestamp, value string")
-    assert_same_rows(collapse_runs(frame, ["key"], "time", "value", max_gap, numbered=True), expected)
+    assert_same_rows(with_number(collapse_runs(frame, ["key"], "time", "value", max_gap), ["key"], "start"), expected)
 
 
 def components_by_flooding(nodes: list[int], edges: list[tuple[int, int]]) -> dict[int, tuple[int, int]]:
