@@ -289,3 +289,21 @@ def test_planted_faults_are_found_and_shared_weather_is_not(spark, tmp_path):
         slack = timedelta(days=3 if row["fault"] == "drifting" else 0)
         assert abs(row["start_date"] - date(2024, 1, 1) - timedelta(days=first)) <= slack
         assert abs(row["end_date"] - date(2024, 1, 1) - timedelta(days=last)) <= slack
+
+
+def test_faults_are_judged_by_how_a_city_is_measured(spark, tmp_path):
+    rng = np.random.default_rng(10)
+    fine, coarse, polled_more = 1, 2, 3
+    readings = []
+    for day in range(400):
+        readings.append((fine, day * 24, 19.5 if 200 <= day < 204 else round(rng.normal(20, 1.5), 2)))
+        readings.append((coarse, day * 24, 20.0 if 200 <= day < 204 else float(round(rng.normal(20, 1.5)))))
+        for hour in range(24) if day >= 380 else [15]:
+            readings.append((polled_more, day * 24 + hour, rng.normal(20 + 6 * math.cos(math.tau * (hour - 15) / 24))))
+    facts = [
+        fact(number, city_id, at("2024-01-01", hours=hour), temperature=temperature)
+        for number, (city_id, hour, temperature) in enumerate(readings)
+    ]
+    cities = [city(city_id, latitude=10.0 * city_id) for city_id in (fine, coarse, polled_more)]
+    found = rows_of(faulty_station_detection(spark, write_tables(tmp_path, facts=facts, cities=cities)))
+    assert [(row["city_id"], row["fault"], row["days"]) for row in found] == [(fine, "stuck", 4)]
