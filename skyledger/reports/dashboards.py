@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger import defaults
-from skyledger.functions.utc import MICROS_PER_SECOND, as_instant, utc_month
-from skyledger.operators.joins import balanced_join, with_match
+from skyledger.functions.utc import MICROS_PER_SECOND, in_period, utc_month
+from skyledger.operators.joins import balanced_join, broadcast_if_few, never_broadcast
 from skyledger.plans.marts import daily_summary, with_windows
 from skyledger.plans.series import daily_extremes, timed
 from skyledger.plans.star import with_city
 from skyledger.schemas import BRIDGE, CITY_KEY, DIM_CITY, FACT, STAGING
+from skyledger.session import materialize
 from skyledger.sources.warehouse import read_table
 
-_CITY_OBSERVATIONS = """
-    SELECT observation_id, city_id, country, observation_time, temperature, humidity, pressure, wind_speed
-    FROM {facts} JOIN {cities} USING (city_id)
-    WHERE city_name = :city_name AND observation_time >= :start AND observation_time < :end
-"""
+# A name with at most this many ids has them written into the filter of the fact's scan.
+MAX_LISTED_IDS = 1000
 
 
 def dashboard_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +86,26 @@ def city_history_lookup(
 ) -> DataFrame:
     """The observations of all cities of one name from ``start`` until before ``end``, with their conditions.
 
-    The arguments are bound as typed parameters and never become part of the query text.
+    The arguments are bound as typed values and never become part of any query text. The name is resolved
+    first, because the fact's files are sorted by city and most of them can then be skipped.
     """
-    observations = spark.sql(
-        _CITY_OBSERVATIONS,
-        args={"city_name": city_name, "start": as_instant(start), "end": as_instant(end)},
-        facts=read_table(spark, data_dir, FACT),
+    cities = spark.sql(
+        "SELECT city_id, country FROM {cities} WHERE city_name = :city_name",
+        args={"city_name": city_name},
         cities=read_table(spark, data_dir, DIM_CITY),
     )
-    links = with_match(read_table(spark, data_dir, BRIDGE), observations, ["observation_id"])
-    ids = F.array_join(F.sort_array(F.collect_set("weather_id")).cast("array<string>"), ",")
-    return observations.join(links.groupBy("observation_id").agg(ids.alias("weather_ids")), "observation_id", "left")
+    facts = timed(read_table(spark, data_dir, FACT)).where(in_period("observation_time", start, end))
+    city_ids = [city.city_id for city in cities.take(MAX_LISTED_IDS + 1)]
+    if len(city_ids) <= MAX_LISTED_IDS:
+        facts = facts.where(F.col("city_id").isin(city_ids))
+    shown = ("city_id", "country", "observation_time", "temperature", "humidity", "pressure", "wind_speed")
+    observations = materialize(balanced_join(facts, cities, ["city_id"]).select("observation_id", *shown))
+
+    wanted = broadcast_if_few(observations.select("observation_id"), observations.count())
+    links = read_table(spark, data_dir, BRIDGE).join(wanted, "observation_id", "semi")
+    weather_ids = F.array_join(F.sort_array(F.collect_set("weather_id")).cast("array<string>"), ",")
+    conditions = links.groupBy("observation_id").agg(weather_ids.alias("weather_ids"))
+    return observations.join(never_broadcast(conditions), "observation_id", "left")
 
 
 def extreme_cities_by_day(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

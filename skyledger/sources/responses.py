@@ -11,8 +11,9 @@ is only used for files with other names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.functions.utc import HOUR_SECONDS, hour_start
 from skyledger.schemas import POLLS
@@ -21,14 +22,14 @@ _DOCUMENT_NAME = r"\Aweather_(.*)_(\d{8}_\d{2})\.json\z"
 _LINES_NAME = r"\Aweather_raw_(\d{8}_\d{6})\.jsonl\z"
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """One successful poll for every document in the ``.json`` and ``.jsonl`` files below ``folder``.
 
     The ``poll_id`` is a hash of the poll, so a file that is read again gives copies and not new polls.
     """
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    lines = spark.read.text(folder, pathGlobFilter="*.jsonl", recursiveFileLookup=True).where(F.col("value") != "")
-    texts = _with_file(documents).unionByName(_with_file(lines))
+    documents = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    lines = reader.text(folder, wholetext=False, pathGlobFilter="*.jsonl", recursiveFileLookup=True)
+    texts = _with_file(documents).unionByName(_with_file(lines).where(F.col("body") != ""))
 
     run_hour = _stamp(F.regexp_extract("file_name", _DOCUMENT_NAME, 2), "yyyyMMdd_HH")
     hour_end = F.timestamp_seconds(F.unix_seconds(run_hour) + HOUR_SECONDS)

@@ -65,6 +65,10 @@ class Commit:
     source_version: int | None = None
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
 class Table:
     """A table at the version that was current when it was opened, plus this object's own writes."""
 
@@ -102,6 +106,11 @@ class Table:
         if not self.exists:
             self._publish(adopted=adopt)
 
+    def catch_up(self) -> None:
+        """Move on to the newest version, if other jobs have written since."""
+        while self.folder.exists(_commit_file(self.commit.version + 1)):
+            self.commit, self._scans = self._load(self.commit.version + 1), {}
+
     # Reading
 
     def read(self, periods: Collection[Period] | None = None, lineage: bool = False) -> DataFrame:
@@ -279,12 +288,12 @@ class Table:
         return snapshot
 
     def _load(self, version: int) -> Commit:
-        return Commit(**json.loads(self.folder.read_text(f"commits/{version:010d}.json")))
+        return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
 
     def _publish(self, **changes) -> None:
         commit = replace(self.commit, version=self.commit.version + 1, **changes)
         try:
-            self.folder.publish_text(f"commits/{commit.version:010d}.json", json.dumps(asdict(commit)))
+            self.folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another run; run again") from error
         self.commit, self._scans = commit, {}

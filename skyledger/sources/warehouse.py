@@ -73,6 +73,11 @@ class Warehouse:
                 self._tables[spec.name] = table
             return self._tables[spec.name]
 
+    def catch_up(self) -> None:
+        """Let the open tables see what other jobs have written to them."""
+        for table in self._tables.values():
+            table.catch_up()
+
     def table_names(self) -> list[str]:
         return [name for name in self.folder.names("") if self.folder.exists(f"{name}/commits")]
 

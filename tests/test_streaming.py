@@ -26,7 +26,7 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.loads import stream_fact_load, stream_ingest, stream_star_schema
 from skyledger.streaming.marts import stream_daily_mart, stream_rolling_trend
 from skyledger.streaming.monitors import stream_latest_conditions, stream_poll_health, stream_poll_outages
-from skyledger.streaming.runner import Pace
+from skyledger.streaming.runner import Pace, read_stream, run_stream
 from tests.row_by_row import SlowWarehouse, distinct_polls
 from tests.support import (
     INPUTS,
@@ -153,3 +153,17 @@ def test_star_schema_processes_after_every_batch(spark, awkward_dir, tmp_path, o
 @pytest.mark.parametrize("job", [stream_fact_load, stream_star_schema])
 def test_nothing_landed_loads_nothing(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
+
+
+def test_other_jobs_may_write_between_batches(spark, empty_dir, tmp_path, output_dir):
+    landing, warehouse = Landing(tmp_path / "landing", empty_dir, BRIDGE), Warehouse(spark, output_dir)
+    for number in (1, 2):
+        landing.land([{"observation_id": number, "weather_id": 800}])
+
+    def append_twice(links, step: str) -> None:
+        warehouse[BRIDGE].append(links, step)
+        Warehouse(spark, output_dir)[BRIDGE].append(links, f"other-job/{step}")
+
+    run_stream(read_stream(spark, landing.path, BRIDGE, FILE_BY_FILE), warehouse, "links", append_twice, FILE_BY_FILE)
+    links = rows_of(Warehouse(spark, output_dir)[BRIDGE].read())
+    assert sorted(link["observation_id"] for link in links) == [1, 1, 2, 2]
