@@ -31,7 +31,7 @@ from skyledger.schemas import (
     MEASURES,
     STAGING,
 )
-from skyledger.session import materialize, run_together
+from skyledger.session import run_together
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse, read_table
 
@@ -175,7 +175,7 @@ def attribute_versions(staging: DataFrame) -> DataFrame:
         .groupBy(*CITY_KEY, "ingestion_timestamp")
         .agg(F.max(F.struct(*CITY_ATTRIBUTES)).alias("attributes"))
     )
-    versions = materialize(collapse_runs(reports, CITY_KEY, "ingestion_timestamp", "attributes"))
+    versions = collapse_runs(reports, CITY_KEY, "ingestion_timestamp", "attributes")
     return with_number(versions, CITY_KEY, "start").select(
         *CITY_KEY,
         F.col("number").cast("int").alias("version"),

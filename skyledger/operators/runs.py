@@ -9,15 +9,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import balanced_join
+from skyledger.session import materialize
 
 
 def collapse_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    max_gap: timedelta | None = None,
-    block: timedelta = timedelta(hours=1),
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, max_gap: timedelta | None = None
 ) -> DataFrame:
     """Collapse each key's successive rows with an equal ``value`` into one row per run.
 
@@ -25,18 +21,12 @@ def collapse_runs(
     different runs. A run has its ``start`` and ``end`` time, its ``value``, its number of ``rows``, and
     the ``next_start`` and ``next_value`` of the run after it.
 
-    Runs are first formed within time blocks, so a busy key is spread over many tasks. Only the first
-    and the last run of a block can continue in another, so only they meet in a second, per-key pass,
+    Runs are first formed within blocks of rows, so a busy key is spread over many tasks. Only a key's
+    first and last run in a block can continue in another, so only they meet in a second, per-key pass,
     which sees at most two rows per block.
     """
-    keys = list(keys)
-    single_rows = rows.select(
-        *keys,
-        _block_of(time, block).alias("block"),
-        F.col(time).alias("start"),
-        F.col(time).alias("end"),
-        F.col(value).alias("value"),
-    )
+    series = rows.select(*keys, F.col(time).alias("start"), F.col(value).alias("value"))
+    single_rows = _with_block(series, keys, "start").withColumn("end", F.col("start"))
     in_block = Window.partitionBy(*keys, "block").orderBy("start")
     pieces = (
         _with_run(single_rows, in_block, max_gap, "piece")
@@ -64,12 +54,13 @@ def collapse_runs(
     return runs.drop("inner_block", "run")
 
 
-def with_number(rows: DataFrame, keys: Sequence[str], time: str, block: timedelta = timedelta(hours=1)) -> DataFrame:
+def with_number(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``number``, which counts each key's rows from 1 in the order of their distinct ``time``.
 
-    Rows are numbered within time blocks, and then shifted by the sizes of the key's earlier blocks.
+    Rows are numbered within blocks, and then shifted by the sizes of the key's earlier blocks.
     """
-    rows, group = rows.withColumn("block", _block_of(time, block)), [*keys, "block"]
+    # The blocks are read twice, and sampling their bounds again could move them.
+    rows, group = materialize(_with_block(rows, keys, time)), [*keys, "block"]
     up_to = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
     offsets = rows.groupBy(*group).count().select(*group, (up_to - F.col("count")).alias("earlier"))
     ranked = rows.withColumn("number", F.row_number().over(Window.partitionBy(*group).orderBy(time)))
@@ -77,8 +68,9 @@ def with_number(rows: DataFrame, keys: Sequence[str], time: str, block: timedelt
     return shifted.withColumn("number", F.col("number") + F.col("earlier")).drop("block", "earlier")
 
 
-def _block_of(time: str, block: timedelta) -> Column:
-    return F.floor(F.unix_seconds(time) / block.total_seconds())
+def _with_block(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Cut the rows, in order of key and time, into blocks of about equal size, however they are skewed."""
+    return rows.repartitionByRange(*keys, time).withColumn("block", F.spark_partition_id())
 
 
 def _with_run(rows: DataFrame, order: WindowSpec, max_gap: timedelta | None, name: str) -> DataFrame:

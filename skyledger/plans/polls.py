@@ -126,7 +126,7 @@ def check_polls(polls: DataFrame) -> DataFrame:
     faults = ", ".join(_fault_sql(field) for field in sorted(FIELDS, key=lambda field: field.column))
     is_object = F.col("document").isNotNull() & opens_object(F.col("body"))
     judged = converted.withColumn("faults", F.when(is_object, F.expr(f"concat_ws(',', {faults})")))
-    incomplete = F.expr(" OR ".join(f"json_{field.column} IS NULL" for field in FIELDS if not field.optional))
+    incomplete = F.expr(" OR ".join(f"raw_{field.column} IS NULL" for field in FIELDS if not field.optional))
     reason = (
         F.when(has_failed(), HTTP_ERROR)
         .when(F.col("faults").isNull(), NOT_JSON_OBJECT)
@@ -151,11 +151,11 @@ def check_polls(polls: DataFrame) -> DataFrame:
 
 def _value_sql(field: Field) -> str:
     value = field.conversion.sql.format(raw=f"raw_{field.column}", json=f"json_{field.column}")
-    return f"if(json_{field.column} IS NULL, 0, {value})" if field.optional else value
+    return f"if(raw_{field.column} IS NULL, 0, {value})" if field.optional else value
 
 
 def _fault_sql(field: Field) -> str:
-    accepted_null = f"json_{field.column} <=> 'null'" if field.conversion.accepts_null else "false"
+    accepted_null = f"is_variant_null(raw_{field.column})" if field.conversion.accepts_null else "false"
     return f"if({field.column} IS NOT NULL OR {accepted_null}, NULL, '{field.column}')"
 
 

@@ -131,3 +131,21 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         facts=facts,
         bridge=bridge,
     )
+
+
+def write_patchy_tables(folder: Path, seed: int = 1) -> str:
+    """Hundreds of cities with only a few rows each, so that every order of events happens to one of them."""
+    rng = random.Random(seed)
+    pick = rng.choice
+    days = [MIDNIGHT - timedelta(days=age) for age in (*range(12), 30, 31, 32, 44, 45, 90)]
+    cities, facts, staging = [], [], []
+    for name in (f"Town {number}" for number in range(400)):
+        for _ in range(pick([0, 1, 1, 2])):
+            cities.append(city(len(cities), name, pick(["AA", "AA", "AA", None])))
+            for time in rng.sample([*days, None], rng.randrange(len(days))):
+                facts.append(fact(len(facts), len(cities) - 1, time, temperature=pick([None, 1.0, 2.0, 4.5])))
+        times = rng.sample([*days[:12], None], 3)
+        for _ in range(rng.randrange(9)):
+            values = {"country": pick(["AA"] * 5 + [None]), "timezone": pick([0, 3600, None])}
+            staging.append(staged(name, pick(times), pick(days[:4]), temperature=rng.random(), **values))
+    return write_tables(folder, cities=cities, facts=facts, staging=staging)

@@ -9,7 +9,7 @@ import pytest
 from skyledger.schemas import TableSpec
 from skyledger.session import build_session
 from skyledger.sources.table import Table
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_patchy_tables
 from tests.support import write_tables
 
 
@@ -42,6 +42,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def patchy_dir(tmp_path_factory) -> str:
+    return write_patchy_tables(tmp_path_factory.mktemp("patchy"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -49,7 +54,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def data_dir(request) -> str:
-    """The folder named by an indirect parameter: 'sample', 'awkward' or 'empty'."""
+    """The folder named by an indirect parameter, such as 'sample', 'awkward' or 'empty'."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

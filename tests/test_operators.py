@@ -33,7 +33,9 @@ def test_join_keys_of_different_types_are_refused(spark):
 
 
 @pytest.mark.parametrize("max_gap", [None, timedelta(minutes=10)])
-def test_runs_across_blocks(spark, max_gap):
+@pytest.mark.parametrize("blocks", ["9", "250"])
+def test_runs_across_blocks(spark, with_settings, blocks, max_gap):
+    with_settings({"spark.sql.shuffle.partitions": blocks, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)
     rows, expected = [], []
     for key, values in [

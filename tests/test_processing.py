@@ -138,7 +138,7 @@ def test_a_rerun_repeats_links_and_rows_with_null_keys(spark, data_dir, output_d
     assert_star_schema(spark, output_dir, slow)
 
 
-@pytest.mark.parametrize("data_dir", EVERY_DATASET, indirect=True)
+@pytest.mark.parametrize("data_dir", [*EVERY_DATASET, "patchy"], indirect=True)
 def test_backfill_loads_every_day_once_even_after_a_stop(spark, data_dir, output_dir, stopping_at):
     slow = SlowWarehouse(data_dir)
     days = sorted({row["ingestion_timestamp"].date() for row in slow.staging})
@@ -220,6 +220,12 @@ def test_refresh_touches_only_what_changed_and_can_be_repeated(spark, tmp_path,
     assert_same_rows(published_marts(Warehouse(spark, output_dir)), before, tolerance=0)
 
 
+def test_refresh_looks_back_as_far_as_each_city_needs(spark, patchy_dir, output_dir):
+    refreshed = incremental_mart_refresh(spark, patchy_dir, output_dir)
+    assert_same_rows(refreshed, defined_rows(patchy_dir, "incremental_mart_refresh"))
+    assert_marts_equal_a_rebuild(spark, output_dir)
+
+
 def test_repairs_change_nothing_else_and_nothing_twice(spark, awkward_dir, output_dir, stopping_at):
     refresh_marts(Warehouse(spark, output_dir, awkward_dir))
     facts = {row["observation_id"]: row for row in read_rows(awkward_dir, FACT)}
