@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.jobs import housekeeping, ingest, maintenance, marts, processing, raw, star
 from skyledger.models import clusters, faults, forecast, rain, seasons
-from skyledger.reports import audits, comparisons, dashboards, feed, history, patterns
+from skyledger.reports import adhoc, audits, comparisons, dashboards, feed, history, patterns
 from skyledger.session import build_session
 from skyledger.streaming import loads, monitors
 from skyledger.streaming import marts as mart_streams
@@ -24,7 +24,7 @@ Command = Callable[..., DataFrame]
 MODULES = (
     *(ingest, raw, processing, star, marts, maintenance, housekeeping),
     *(loads, mart_streams, monitors),
-    *(history, patterns, comparisons, dashboards, feed, audits),
+    *(history, patterns, comparisons, dashboards, feed, audits, adhoc),
     *(seasons, forecast, clusters, rain, faults),
 )
 
@@ -62,9 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
     flag, accepted = "--" + parameter.name.replace("_", "-"), typing.get_args(hint) or (hint,)
-    if parameter.name.endswith("_dir"):
-        options.add_argument(flag, required=True, metavar="PATH")
-    elif hint is Pace:
+    if hint is Pace:
         options.add_argument("--interval", help="keep running, and look for new files this often, as in '5 minutes'")
         options.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
     elif hint is bool:
@@ -72,7 +70,10 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter,
     else:
         reader = next(reader for kind, reader in _READERS.items() if kind in accepted)
         default = datetime.now(timezone.utc).date() if parameter.name == "run_date" else parameter.default
-        options.add_argument(flag, type=reader, default=default, help="default: %(default)s")
+        if default is parameter.empty or parameter.name == "output_dir":
+            options.add_argument(flag, type=reader, required=True)
+        else:
+            options.add_argument(flag, type=reader, default=default, help="default: %(default)s")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -22,8 +22,9 @@ SKETCH_BITS = 14
 def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scheduled run, how many polls failed, were rejected, inserted a staging row or updated one.
 
-    Only the first poll of a key that isn't stored inserts. Every other poll of the key updates all its
-    rows, which ``rows_affected`` counts. Polls are aggregated per key and run before keys are compared.
+    The polls are judged against staging as it is, so run this before loading them. Only the first poll of
+    a key that isn't stored inserts. Every other poll of the key updates all its rows, which
+    ``rows_affected`` counts. Polls are aggregated per key and run before keys are compared.
     """
     checked = check_polls(read_polls(spark, data_dir)).withColumn("outcome", outcome())
     keyed = (F.col("outcome") == "loadable") & ~has_null_key()

@@ -347,5 +347,7 @@ OUTAGES = TableSpec(
 
 MODEL_SCORES = TableSpec("model_scores", {"run": TEXT, "metric": TEXT, "value": REAL})
 
+ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, TableSpec))
+
 # The partitioned tables to which every run adds files of its own.
 APPENDED_TABLES = (FACT, QUARANTINE, ARCHIVE_LOG, SNAPSHOT_LOG, UNKNOWN_CITY_POLLS, POLL_OUTCOMES, FAILED_POLLS)

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.utc import in_period
-from skyledger.schemas import POLLS, STAGING, STAR_TABLES, TableSpec
+from skyledger.schemas import ALL_TABLES, POLLS, STAGING, STAR_TABLES, TableSpec
 from skyledger.session import apply_defaults, new_work_dir
 from skyledger.sources.files import Folder
 from skyledger.sources.table import Table
@@ -33,6 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema()).parquet(export_path(data_dir, spec))
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that ``data_dir`` has, as it is now, a temporary view of the same name."""
+    names = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names("")}
+    for spec in ALL_TABLES:
+        if spec.name in names:
+            read_table(spark, data_dir, spec).createOrReplaceTempView(spec.name)
+
+
 def read_polls(
     spark: SparkSession, data_dir: str, start: date | datetime | None = None, end: date | datetime | None = None
 ) -> DataFrame:

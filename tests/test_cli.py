@@ -11,10 +11,12 @@ from tests.support import at, poll, response, write_tables
 
 
 @pytest.mark.parametrize("name", commands())
-def test_every_parameter_has_an_option(name):
-    parameters = set(list(inspect.signature(commands()[name]).parameters)[1:])
-    folders = [f"--{parameter.replace('_', '-')}=somewhere" for parameter in parameters if parameter.endswith("_dir")]
-    assert parameters - {"pace"} <= set(vars(build_parser().parse_args([name, *folders])))
+def test_every_parameter_has_an_option(name, capsys):
+    parameters = [parameter for parameter in inspect.signature(commands()[name]).parameters if parameter != "spark"]
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([name, "--help"])
+    usage = capsys.readouterr().out.replace("--interval", "--pace")
+    assert all(f"--{parameter.replace('_', '-')}" in usage for parameter in parameters)
 
 
 def test_processing_needs_a_warehouse_and_loads_today_by_default():
@@ -42,6 +44,10 @@ def test_two_scheduled_hours_from_an_empty_warehouse_to_a_saved_report(spark, tm
     (month,) = pq.read_table(tmp_path / "report").to_pylist()
     assert (month["avg_temperature"], month["observation_count"]) == (10.5, 2)
 
+    query = "SELECT city_name, observation_count FROM fact_weather_daily JOIN dim_city USING (city_id)"
+    main(["run_sql", "--data-dir", output_dir, "--query", query, "--save", str(tmp_path / "answer")])
+    assert pq.read_table(tmp_path / "answer").to_pylist() == [{"city_name": "Alpha", "observation_count": 2}]
+
 
 def test_a_stream_works_through_what_has_landed(spark, tmp_path, output_dir, capsys):
     landing = write_tables(tmp_path / "landing", polls=[poll(1, None, http_status=503)])
