@@ -9,7 +9,7 @@ after another would, so catching up on a year takes no more passes over the fact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import utc_date
@@ -27,50 +27,37 @@ def with_run_date(staging: DataFrame) -> DataFrame:
     return staging.withColumn("run_date", utc_date("ingestion_timestamp"))
 
 
-def _city_variants(staged: DataFrame) -> DataFrame:
-    """The distinct sets of attributes that each named city reported on each day."""
-    return staged.dropna(subset="city_name").select(*CITY_KEY, "run_date", *CITY_ATTRIBUTES).distinct()
-
-
-def _city_days(variants: DataFrame) -> DataFrame:
-    return variants.groupBy(*CITY_KEY, "run_date").agg(
-        F.count("*").alias("variants"), *[F.min(name).alias(name) for name in CITY_ATTRIBUTES]
-    )
-
-
 def upsert_cities(cities: DataFrame, staged: DataFrame) -> DataFrame:
     """The city dimension with the coordinates and offsets of ``staged`` rows, and an ``action`` each.
 
     A stored city is 'updated' if it reported one set of attributes and 'kept' if it reported none. A day
     with several sets is a 'conflict' and changes nothing. Every set of an unknown city's first day is
-    'inserted', with a null ``city_id`` that the write fills in. The action is that of the last day.
+    'inserted', with a null ``city_id`` that the write fills in. The action is that of the city's last
+    day, and ``refused_days`` lists all its conflicts.
     """
-    variants = _city_variants(staged)
-    agreeing_day = F.when(F.col("variants") == 1, F.col("run_date"))
-    reports = _city_days(variants).groupBy(*CITY_KEY).agg(
+    variants = staged.dropna(subset="city_name").select(*CITY_KEY, "run_date", *CITY_ATTRIBUTES).distinct()
+    days = variants.groupBy(*CITY_KEY, "run_date").agg(
+        F.count("*").alias("variants"), *[F.min(name).alias(name) for name in CITY_ATTRIBUTES]
+    )
+    agrees, disagrees = F.col("variants") == 1, F.col("variants") > 1
+    reports = days.groupBy(*CITY_KEY).agg(
         F.min("run_date").alias("first_day"),
-        F.max_by(F.struct(*CITY_ATTRIBUTES), agreeing_day).alias("agreed"),
+        F.max_by(F.struct(*CITY_ATTRIBUTES), F.when(agrees, F.col("run_date"))).alias("agreed"),
+        F.collect_list(F.when(disagrees, F.col("run_date"))).alias("conflicts"),
         F.max_by("variants", "run_date").alias("variants"),
     )
     rows = cities.unionByName(without_match(variants, cities, CITY_KEY), allowMissingColumns=True)
-    action = (
-        F.when(F.col("city_id").isNull(), "inserted")
-        .when(F.col("variants") == 1, "updated")
-        .when(F.col("variants") > 1, "conflict")
-        .otherwise("kept")
-    )
-    attributes = [F.expr(f"if(agreed IS NULL, {name}, agreed.{name})").alias(name) for name in CITY_ATTRIBUTES]
     known_by_then = F.coalesce(F.col("run_date") > F.col("first_day"), F.lit(False))
-    matched = balanced_join(rows, reports, CITY_KEY, "left").where(~known_by_then)
-    return matched.select("city_id", *CITY_KEY, *attributes, action.alias("action"))
-
-
-def refused_updates(upserted: DataFrame, staged: DataFrame) -> DataFrame:
-    """Every city and day that was a conflict when ``upsert_cities`` made ``upserted`` of ``staged``."""
-    first_day = F.min("run_date").over(Window.partitionBy(*CITY_KEY))
-    days = _city_days(_city_variants(staged)).withColumn("first_day", first_day).where(F.col("variants") > 1)
-    was_stored = (F.col("action") != "inserted") | (F.col("run_date") > F.col("first_day"))
-    return balanced_join(upserted, days, CITY_KEY).where(was_stored).select("run_date", "city_id", *CITY_KEY)
+    is_new = F.col("city_id").isNull()
+    action = F.when(is_new, "inserted").when(agrees, "updated").when(disagrees, "conflict").otherwise("kept")
+    refused = F.when(is_new, F.array_remove("conflicts", F.col("first_day"))).otherwise(F.col("conflicts"))
+    return balanced_join(rows, reports, CITY_KEY, "left").where(~known_by_then).select(
+        "city_id",
+        *CITY_KEY,
+        *[F.expr(f"if(agreed IS NULL, {name}, agreed.{name})").alias(name) for name in CITY_ATTRIBUTES],
+        action.alias("action"),
+        refused.alias("refused_days"),
+    )
 
 
 def new_conditions(conditions: DataFrame, staged: DataFrame) -> DataFrame:

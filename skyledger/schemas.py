@@ -168,7 +168,7 @@ STAGING = TableSpec(
 DIM_CITY = TableSpec(
     "dim_city",
     {"city_id": WHOLE, "city_name": TEXT, "country": TEXT, "latitude": REAL, "longitude": REAL, "timezone": WHOLE},
-    lineage={"action": TEXT},
+    lineage={"action": TEXT, "refused_days": T.ArrayType(DATE)},
     cluster_by=("city_name",),
     surrogate_key="city_id",
 )
