@@ -48,7 +48,13 @@ def text_or_empty(name: str = "text") -> Column:
 
 def digest_of(content: Column) -> Column:
     """The 32 bytes of the SHA-256 digest, which stand in for the content in joins and groupings."""
-    return F.unhex(F.sha2(content, 256))
+    return F.coalesce(F.unhex(F.sha2(content, 256)), F.lit(b""))
+
+
+def row_key(digest: Column) -> Column:
+    """Tells documents apart even if their ids don't, and orders them: by ``doc_id``, nulls last, then by ``digest``."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long"), digest.alias("digest"))
+    return key.cast("struct<no_id: boolean, doc_id: long, digest: binary>")
 
 
 def edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:

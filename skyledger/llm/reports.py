@@ -3,25 +3,44 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm import bpe
+from skyledger.llm import bpe, chat, lm_scoring, warc
 from skyledger.llm.arrays import items_of, offsets_of
 from skyledger.llm.corpus import read_corpus_table
 from skyledger.llm.decontamination import with_benchmark_overlap
+from skyledger.llm.expressions import total
+from skyledger.llm.jaccard_join import jaccard_classes
 from skyledger.llm.pii import with_personal_data
 from skyledger.llm.quality import with_quality
+from skyledger.llm.substring_dedup import remove_repeats
 from skyledger.llm.token_counts import count_tokens
+from skyledger.session import new_work_dir
 
 CONTEXT_TOKENS = 4096
 
 # The kinds of personal data that are recognised by their shape alone, and counted one by one.
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids, as little-endian 32-bit numbers, and bytes."""
@@ -60,6 +79,77 @@ def cached_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | Non
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text in strings of 100 bytes, and a digest of what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total(F.col("removed"), lambda span: span["end"] - span["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with models that were trained on four fifths of them; the others are ``held_out``."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = lm_scoring.train(documents.where(~held_out))
+    return lm_scoring.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.baseline.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents that are linked by sharing 85% of their four-word shingles."""
+    return jaccard_classes(read_corpus_table(spark, data_dir, "documents"), 4, Fraction(85, 100))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back from their tokens, with digests of the turns and of the text learnt.
+
+    A digest has to read its input in order, so the parts of an oversized conversation stream through one task.
+    """
+    parts = chat.read_back(chat.format_conversations(turns)).select(
+        F.col("conv_id").cast("long"), "whole", "part", "turns", "loss_text", F.length("formatted").alias("chars")
+    )
+    in_order = parts.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = from_arrow_schema(_CHAT_DIGESTS)
+    return parts.where("whole").mapInArrow(_digest_chats, schema).union(in_order.mapInArrow(_digest_chats, schema))
+
+
+def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+        turns, learnt, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        for part in parts:
+            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+            learnt.update(part["loss_text"].encode())
+            n_turns += len(part["turns"])
+            loss_chars += len(part["loss_text"])
+            chars += part["chars"]
+        return conv_id, n_turns, turns.hexdigest(), loss_chars, learnt.hexdigest(), chars
+
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    digests = (digest(conv_id, parts) for conv_id, parts in groupby(rows, lambda row: row["conv_id"]))
+    while some := list(islice(digests, 4096)):
+        yield pa.record_batch(list(zip(*some)), schema=_CHAT_DIGESTS)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as a WARC archive, by default in scratch space, and list the records read back from it."""
+    archive_dir = archive_dir or new_work_dir(spark, "archive")
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), archive_dir)
+    records = warc.read_archive(spark, archive_dir, with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of the counted kinds."""
 
