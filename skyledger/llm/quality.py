@@ -8,6 +8,7 @@ stand out in the first, and keyword lists in the second.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ _SYMBOLS = "#*$%&|<>"
 
 # Small and caseless letters, white space, capitals, and sentence punctuation with digits. All else is a fifth class.
 _CHARACTER_CLASSES = (
-    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     r"\s\p{Z}",
     r"\p{Lu}\p{Lt}",
     r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}。，、\p{N}""",
@@ -58,16 +59,18 @@ class _References:
     is_common: Callable[[Column], Column]
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, least_docs: int = 20, least_chars: int = 200) -> DataFrame:
+def fit_references(
+    docs: DataFrame, common_words: int = 24, max_word_chars: int = 6, least_docs: int = 20, least_chars: int = 200
+) -> DataFrame:
     """Learn a reference for each ``lang``, null included, that has ``least_docs`` texts of ``least_chars`` or more.
 
     ``characters`` holds the median share of each character class, which junk in the corpus hardly moves.
-    ``words`` are the language's most frequent words, and ``word_shares`` their shares of all its words.
+    ``words`` are the language's most frequent short words, as written, and ``word_shares`` their shares of all words.
     """
     texts = docs.select(_language(docs).alias("lang"), text_or_empty().alias("text"))
     texts = texts.where(F.length("text") >= least_chars)
     characters = _median_shares(texts).where(F.col("n_docs") >= least_docs)
-    return settle(characters.join(_common_words(texts, common_words), "lang"))
+    return settle(characters.join(_common_words(texts, common_words, max_word_chars), "lang"))
 
 
 def with_quality(docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -105,13 +108,16 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
 
 
-def _terms(text: Column) -> Column:
-    """The lower-case runs of letters, which is what common words are counted in."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}]+"), 0)
+def _words(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting at a single character is far cheaper than matching words."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _character_shares(text: Column) -> Column:
-    """The shares of the classes in a text that isn't empty. Each class is struck from what the last one left."""
+    """The shares of the classes in a text that isn't empty.
+
+    Each class is struck from what the last one left. The bulk, a-z and spaces, goes first and in long runs.
+    """
 
     def counts(rest: Column, classes: tuple[str, ...]) -> Column:
         if not classes:
@@ -121,7 +127,14 @@ def _character_shares(text: Column) -> Column:
             lambda left: F.concat(F.array(F.length(rest) - F.length(left)), counts(left, classes[1:])),
         )
 
-    return let(F.length(text), lambda size: F.transform(counts(text, _CHARACTER_CLASSES), lambda count: count / size))
+    def shares(known: Column) -> Column:
+        bulk = F.array(known["size"] - known["spaces"] - F.length(known["rest"]), known["spaces"])
+        others = counts(known["rest"], _CHARACTER_CLASSES)
+        return F.zip_with(others, bulk, lambda count, more: (count + F.coalesce(more, F.lit(0))) / known["size"])
+
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    rest = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+    return let(F.struct(F.length(text).alias("size"), spaces.alias("spaces"), rest.alias("rest")), shares)
 
 
 def _median_shares(texts: DataFrame) -> DataFrame:
@@ -139,11 +152,14 @@ def _median_shares(texts: DataFrame) -> DataFrame:
     return languages.where(F.col("whole") > 0).select("lang", "n_docs", characters.alias("characters"))
 
 
-def _common_words(texts: DataFrame, common_words: int) -> DataFrame:
-    """The most frequent words. Spark ranks them within each task first, so no task sees a whole language."""
-    counts = settle(texts.select("lang", F.explode(_terms(F.col("text"))).alias("word")).groupBy("lang", "word").count())
+def _common_words(texts: DataFrame, common_words: int, max_word_chars: int) -> DataFrame:
+    """The most frequent short words. Spark ranks them within each task first, so no task sees a whole language."""
+    short_word = F.when(F.length("word") <= max_word_chars, F.col("word")).alias("word")
+    words = texts.select("lang", F.explode(let(F.col("text"), _words)).alias("word"))
+    counts = settle(words.groupBy("lang", short_word).count())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
+    alphabetic = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+    ranked = alphabetic.withColumn("rank", rank).where(F.col("rank") <= common_words)
     top = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("whole"))
     shares = F.transform("top.count", lambda count: count / F.col("whole"))
@@ -157,14 +173,15 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     fields = ("characters", "words", "word_shares")
     major = references.orderBy(F.desc("n_docs"), "lang").limit(_MAJOR_LANGUAGES).collect()
     literals = [F.struct(*(F.lit(reference[name]).alias(name) for name in fields)) for reference in major]
-    own = broadcast_if_few(references.select("lang", F.struct(*fields).alias("own")), references.count())
-    rows = balanced_join(docs.select(F.struct("*").alias("row"), _language(docs).alias("lang")), own, ["lang"], "left")
-    is_minor = ~F.col("lang").isin([reference["lang"] for reference in major])
     major_words = sorted({word for reference in major for word in reference["words"]})
+    is_minor = ~F.col("lang").isin([reference["lang"] for reference in major])
+    own = references.select("lang", F.struct(*fields).alias("own"), F.when(is_minor, F.struct(*fields)).alias("minor"))
+    rows = docs.select(F.struct("*").alias("row"), _language(docs).alias("lang"))
+    rows = balanced_join(rows, broadcast_if_few(own, references.count()), ["lang"], "left")
     for_row = _References(
         own=F.col("own"),
-        candidates=F.array_compact(F.array(F.when(is_minor, F.col("own")), *literals)),
-        is_common=lambda term: term.isin(major_words) | (is_minor & F.array_contains("own.words", term)),
+        candidates=F.array_compact(F.array("minor", *literals)),
+        is_common=lambda word: word.isin(major_words) | F.array_contains("minor.words", word),
     )
     quality = let(text_or_empty("row.text"), lambda text: _quality(text, for_row, rules))
     return rows.select("row", quality.alias("quality"))
@@ -183,10 +200,15 @@ def _quality(text: Column, references: _References, rules: QualityRules) -> Colu
             .withField("word_distance", words["distance"])
         )
 
-    base = let(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda words: _base_measures(text, words))
-    characters = F.when(F.length(text) >= max(rules.least_chars, 1), _character_test(text, references.candidates, rules))
-    words = F.when(references.own.isNotNull(), let(_terms(text), lambda terms: _word_test(terms, references, rules)))
-    return let(F.struct(base.alias("base"), characters.alias("characters"), words.alias("words")), verdict)
+    def measures(words: Column) -> Column:
+        long_enough = F.length(text) >= max(rules.least_chars, 1)
+        return F.struct(
+            _base_measures(text, words).alias("base"),
+            F.when(long_enough, _character_test(text, references.candidates, rules)).alias("characters"),
+            F.when(references.own.isNotNull(), _word_test(words, references, rules)).alias("words"),
+        )
+
+    return let(let(_words(text), measures), verdict)
 
 
 def _base_measures(text: Column, words: Column) -> Column:
@@ -202,21 +224,32 @@ def _base_measures(text: Column, words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in windows of three that occur twice. Sorting brings equal windows side by side."""
+    """The number of words in windows of three that occur twice.
 
-    def window(i: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("text"), i.alias("start"))
+    Sorting brings equal windows side by side: first as numbers, each a hash above a position, and then, for the
+    few that have a neighbour with their hash, as texts.
+    """
+    position = (1 << 31) - 1
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, i: Column) -> Column:
-            return (one["text"] == F.get(windows, i - 1)["text"]) | (one["text"] == F.get(windows, i + 1)["text"])
+    def with_twins(ordered: Column, equal: Callable[[Column, Column], Column]) -> Column:
+        seconds = F.filter(indices(F.size(ordered) - 1), lambda i: equal(ordered[i], ordered[i + 1]))
+        return F.flatten(F.transform(seconds, lambda i: F.array(ordered[i], ordered[i + 1])))
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def number(i: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[i], words[i + 1], words[i + 2]), 31).bitwiseOR(i)
+
+    def window(code: Column) -> Column:
+        i = code.bitwiseAND(position).cast("int")
+        return F.struct(F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("text"), i.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(indices(F.size(starts)), lambda i: F.least(F.lit(3), F.get(starts, i + 1) - starts[i]))
 
-    return let(let(F.sort_array(F.transform(indices(F.size(words) - 2), window)), repeated_starts), covered)
+    numbers = F.sort_array(F.transform(indices(F.size(words) - 2), number))
+    suspects = let(numbers, lambda ordered: with_twins(ordered, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0))
+    windows = F.sort_array(F.transform(F.array_distinct(suspects), window))
+    repeated = let(windows, lambda ordered: with_twins(ordered, lambda a, b: a["text"] == b["text"]))
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 def _character_test(text: Column, references: Column, rules: QualityRules) -> Column:
@@ -227,14 +260,14 @@ def _character_test(text: Column, references: Column, rules: QualityRules) -> Co
     return _test(distance, rules.max_character_distance, len(_CHARACTER_CLASSES) / F.length(text), rules)
 
 
-def _word_test(terms: Column, references: _References, rules: QualityRules) -> Column:
+def _word_test(words: Column, references: _References, rules: QualityRules) -> Column:
     """Compares the shares of a reference's common words, and of all other words together."""
 
     def histogram(ordered: Column) -> Column:
         def from_runs(starts: Column) -> Column:
             def entry(start: Column, i: Column) -> Column:
                 count = F.coalesce(F.get(starts, i + 1), F.size(ordered)) - start
-                return F.struct(ordered[start], count / F.size(terms))
+                return F.struct(ordered[start], count / F.size(words))
 
             return F.map_from_entries(F.transform(starts, entry))
 
@@ -251,9 +284,9 @@ def _word_test(terms: Column, references: _References, rules: QualityRules) -> C
 
         return F.array_min(F.transform(references.candidates, distance))
 
-    found = let(let(F.sort_array(F.filter(terms, references.is_common)), histogram), nearest)
-    test = _test(found, rules.max_word_distance, F.size(references.own["words"]) / F.size(terms), rules)
-    return F.when(F.size(terms) >= max(rules.least_words, 1), test)
+    found = let(let(F.sort_array(F.filter(words, references.is_common)), histogram), nearest)
+    test = _test(found, rules.max_word_distance, F.size(references.own["words"]) / F.size(words), rules)
+    return F.when(F.size(words) >= max(rules.least_words, 1), test)
 
 
 def _test(distance: Column, limit: float, bins_per_draw: Column, rules: QualityRules) -> Column:
