@@ -20,24 +20,26 @@ from skyledger.llm.arrays import offsets_of, ranges
 NO_TOKEN = -1
 
 _LOGIT_LIMIT = 30
+_SQUARINGS = 6
 
 
 @dataclass(frozen=True)
 class ModelShape:
     """Windows of ``context`` tokens move on by ``stride``, and each predicts only its last ``stride`` tokens.
 
-    Tokens beyond the ``embeddings`` most frequent share the rarer half of the embeddings.
+    Tokens beyond the ``embeddings`` most frequent share the rarer half of the embeddings. The defaults are small
+    enough to train on a whole corpus at about a million tokens per second and core.
     """
 
-    width: int = 16
+    width: int = 8
     context: int = 16
     stride: int = 12
     branching: int = 12
     embeddings: int = 4096
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context:
-            raise ValueError("stride must be positive and at most context")
+        if not 0 < self.stride <= self.context or self.width % 2 or not 1 < self.branching < 256:
+            raise ValueError("stride must be from 1 to context, width even, and branching from 2 to 255")
 
     @property
     def layout(self) -> dict[str, tuple[int, ...]]:
@@ -93,7 +95,8 @@ class AttentionModel:
         for name, scale in (("embedding", 0.3), ("query_key", 0.1), ("value_output", 0.2)):
             parts[name][:] = random.normal(0, scale, parts[name].shape)
         by_group = leaf_shares.reshape(shape.branching, -1)
-        parts["tree_bias"][..., 0] = np.log(np.vstack([by_group.sum(axis=1), by_group]))
+        odds = np.vstack([by_group.sum(axis=1), by_group])
+        parts["tree_bias"][..., 0] = _logit_of(odds / odds.mean(axis=1, keepdims=True))
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, or 0 where there is no target."""
@@ -145,8 +148,7 @@ class AttentionModel:
             d_embedded += d_scores.mT @ queries
             d_hidden += d_queries @ weights["query_key"].T
             d_embedded[:, -stride:] += d_hidden.reshape(mixed.shape)
-            cells = rows.reshape(-1, 1) * width + np.arange(width)
-            np.add.at(gradients["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+            _add_rows(gradients["embedding"], rows, d_embedded)
 
         return own + mixed.reshape(-1, width) @ weights["value_output"], backward
 
@@ -218,7 +220,26 @@ def _even_classes(shares: np.ndarray, count: int) -> np.ndarray:
 
 
 def _exponentiate(logits: np.ndarray) -> None:
-    np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    """Replace x by (1 + x/n)^n, a close and several times cheaper stand-in for exp.
+
+    It is positive and rising, and every use divides by its sum, so probabilities still add up to exactly 1.
+    """
+    logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    logits *= 0.5**_SQUARINGS
+    logits += 1
+    for _ in range(_SQUARINGS):
+        np.square(logits, out=logits)
+
+
+def _logit_of(odds: np.ndarray) -> np.ndarray:
+    return (odds ** 0.5**_SQUARINGS - 1) * 2**_SQUARINGS
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values`` for rows that repeat. Two floats at a time, as complex numbers, halve the work."""
+    pairs = table.view(np.result_type(table.dtype, 1j))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), values.view(pairs.dtype).ravel())
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

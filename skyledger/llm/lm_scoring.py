@@ -32,7 +32,7 @@ Batches = Iterator[pa.RecordBatch]
 LEARNING_RATES = (0.02, 0.01, 0.004)
 LEXICON_BYTES = 16 << 20
 
-_STEP_WINDOWS = 512
+_STEP_WINDOWS = 1024
 _ENTRY_BYTES = 24
 _COUNTS_HELD = 1 << 20
 
@@ -52,8 +52,11 @@ class Lexicon:
         return pa.array(self.tokenizer.encode(words.to_pylist(), num_threads=1), pa.list_(pa.int32()))
 
     def look_up(self, words: Words) -> np.ndarray:
-        """The row of each distinct word in the table, or -1."""
-        return pc.index_in(words.distinct, self.table["word"]).fill_null(-1).to_numpy()
+        """The row of each distinct word in the table, or -1. The batch is the smaller side, and so the hashed one."""
+        found = pc.index_in(self.table["word"], words.distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(words.distinct), -1)
+        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return rows
 
     def windows(self, words: Words, rows: np.ndarray, shape: ModelShape) -> Windows:
         """The model's windows over the subword ids of each text and its end."""
