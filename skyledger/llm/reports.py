@@ -69,7 +69,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
     )
 
 
@@ -112,12 +111,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"), 4, Fraction(85, 100))
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
+def chat_round_trip(turns: DataFrame, part_bytes: int = chat.PART_BYTES) -> DataFrame:
     """Format conversations and read them back from their tokens, with digests of the turns and of the text learnt.
 
     A digest has to read its input in order, so the parts of an oversized conversation stream through one task.
     """
-    parts = chat.read_back(chat.format_conversations(turns)).select(
+    parts = chat.read_back(chat.format_conversations(turns, part_bytes=part_bytes)).select(
         F.col("conv_id").cast("long"), "whole", "part", "turns", "loss_text", F.length("formatted").alias("chars")
     )
     in_order = parts.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
