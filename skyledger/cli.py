@@ -7,11 +7,11 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import housekeeping, ingest, maintenance, marts, processing, raw, star
+from skyledger.jobs import consolidation, housekeeping, ingest, maintenance, marts, processing, raw, star
 from skyledger.models import clusters, faults, forecast, rain, seasons
 from skyledger.reports import adhoc, audits, comparisons, dashboards, feed, history, patterns
 from skyledger.session import build_session
@@ -22,7 +22,7 @@ from skyledger.streaming.runner import Pace
 Command = Callable[..., DataFrame]
 
 MODULES = (
-    *(ingest, raw, processing, star, marts, maintenance, housekeeping),
+    *(ingest, raw, processing, star, marts, maintenance, consolidation, housekeeping),
     *(loads, mart_streams, monitors),
     *(history, patterns, comparisons, dashboards, feed, audits, adhoc),
     *(seasons, forecast, clusters, rain, faults),
@@ -69,11 +69,10 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter,
         options.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         reader = next(reader for kind, reader in _READERS.items() if kind in accepted)
-        default = datetime.now(timezone.utc).date() if parameter.name == "run_date" else parameter.default
-        if default is parameter.empty or parameter.name == "output_dir":
+        if parameter.default is parameter.empty or parameter.name == "output_dir":
             options.add_argument(flag, type=reader, required=True)
         else:
-            options.add_argument(flag, type=reader, default=default, help="default: %(default)s")
+            options.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -56,6 +56,15 @@ def _two_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 2, "0")
 
 
+def today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
+def last_year() -> int:
+    """The latest calendar year that is over."""
+    return today().year - 1
+
+
 def as_instant(moment: date | datetime) -> datetime:
     """Read a date as its midnight, and a time without a zone as UTC."""
     if not isinstance(moment, datetime):

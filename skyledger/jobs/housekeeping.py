@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.schemas import APPENDED_TABLES, TableSpec
 from skyledger.sources.warehouse import Warehouse
 
+COMPACTION_JOB = "compact-files"
+
 
 def compact_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rewrite, as few and sorted files, each day of a table that several runs have appended to.
 
-    Returns the days and the rows that were rewritten, for every table that had any.
+    Superseded rows of staging and the marts are left out, so that reading needs no join again. Returns the
+    partitions and the rows that were rewritten, for every table that had any.
     """
     warehouse, compacted = Warehouse(spark, warehouse_dir), []
     present = warehouse.table_names()
-    with warehouse.run("compact-files") as run:
+    with warehouse.run(COMPACTION_JOB) as run:
         for table in (warehouse[spec] for spec in APPENDED_TABLES if spec.name in present):
             if days := table.scattered_periods:
-                table.replace_periods(table.read(days, lineage=True), days, run)
+                rows = table.read(days, lineage=True)
+                table.replace_periods(rows, days, run, source_version=table.commit.source_version)
                 compacted.append((table.spec.name, len(days), table.metrics_of(run)["rows"]))
     return spark.createDataFrame(compacted, "table_name string, days bigint, row_count bigint")
 

@@ -45,7 +45,7 @@ PLAUSIBLE_RANGES = {
 }
 
 
-def _recorded(record: Table, run: str) -> DataFrame:
+def recorded(record: Table, run: str) -> DataFrame:
     """What ``run`` has decided to change, for joining: usually a few rows, but possibly much of the fact."""
     return broadcast_if_few(record.written_by(run), record.metrics_of(run)["rows"])
 
@@ -82,7 +82,7 @@ def fact_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str |
     with warehouse.run("corrections") as run:
         staged_facts = ObservationTimes(staging).facts_in(fact)
         record.append(pending_corrections(staged_facts, warehouse[DIM_CITY].read(), staging), run)
-        fact.merge(_recorded(record, run), correct, run)
+        fact.merge(recorded(record, run), correct, run)
     return record.written_by(run)
 
 
@@ -98,6 +98,12 @@ def duplicate_facts(facts: DataFrame, bridge: DataFrame) -> DataFrame:
     return removed.join(never_broadcast(links), "observation_id", "left").fillna(0, "bridge_rows_moved")
 
 
+def moved_links(bridge: DataFrame, moves: DataFrame) -> DataFrame:
+    """The bridge with each observation of ``moves`` replaced by its ``kept_observation_id``."""
+    links = balanced_join(bridge, moves.select("observation_id", "kept_observation_id"), ["observation_id"], "left")
+    return links.withColumn("observation_id", F.coalesce("kept_observation_id", "observation_id"))
+
+
 def fact_deduplication(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove observations that were loaded twice, and point their bridge rows to the survivor.
 
@@ -108,10 +114,8 @@ def fact_deduplication(spark: SparkSession, data_dir: str, output_dir: str | Non
     with warehouse.run("deduplication") as run:
         record.append(duplicate_facts(fact.read(), bridge.read()), run)
         if record.metrics_of(run)["rows"]:
-            removed = _recorded(record, run)
-            moves = removed.select("observation_id", "kept_observation_id")
-            links = balanced_join(bridge.read(), moves, ["observation_id"], "left")
-            bridge.replace(links.withColumn("observation_id", F.coalesce("kept_observation_id", "observation_id")), run)
+            removed = recorded(record, run)
+            bridge.replace(moved_links(bridge.read(), removed), run)
             fact.merge(removed, partial(without_match, on=["observation_id"]), run)
     return record.written_by(run)
 
@@ -158,11 +162,11 @@ def implausible_readings(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns one row for every quarantined observation and rule that it breaks.
     """
     warehouse, facts = Warehouse(spark, output_dir), read_table(spark, data_dir, FACT)
-    with warehouse.run("screening") as run:
+    for run in warehouse.runs("screening"):
         run_together(
             spark,
-            lambda: warehouse[CLEAN_FACT].replace(facts.where(is_plausible()), run),
-            lambda: warehouse[IMPLAUSIBLE_FACT].replace(facts.where(~is_plausible()), run),
+            partial(warehouse[CLEAN_FACT].replace, facts.where(is_plausible()), run.id),
+            partial(warehouse[IMPLAUSIBLE_FACT].replace, facts.where(~is_plausible()), run.id),
         )
     findings = warehouse[IMPLAUSIBLE_FACT].read().select("observation_id", *FACT_KEY, F.inline(broken_rules()))
     return findings.select("observation_id", "rule", *FACT_KEY, "reading")
@@ -188,6 +192,6 @@ def attribute_versions(staging: DataFrame) -> DataFrame:
 def city_attribute_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover from staging the history of coordinates and offsets that the dimension overwrites."""
     warehouse = Warehouse(spark, output_dir)
-    with warehouse.run("city-history") as run:
-        warehouse[CITY_HISTORY].replace(attribute_versions(read_table(spark, data_dir, STAGING)), run)
+    for run in warehouse.runs("city-history"):
+        warehouse[CITY_HISTORY].replace(attribute_versions(read_table(spark, data_dir, STAGING)), run.id)
     return warehouse[CITY_HISTORY].read()

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import defaults
+from skyledger.functions.utc import last_year
 from skyledger.operators.joins import balanced_join
 from skyledger.plans.series import climate_profiles
 from skyledger.schemas import FACT
@@ -24,14 +24,14 @@ _SHAPES_PER_TASK = 200_000
 
 
 def climate_clusters(
-    spark: SparkSession, data_dir: str, year: int = defaults.CLIMATE_YEAR, clusters: int = 8
+    spark: SparkSession, data_dir: str, year: int | None = None, clusters: int = 8
 ) -> DataFrame:
     """Group cities into ``clusters`` climate types by k-means on their twelve monthly temperatures.
 
     Returns each city's type, its annual mean and its distance from the type's mean profile. There are
     fewer types only if there are fewer distinct profiles. The same input gives the same types.
     """
-    profiles = climate_profiles(read_table(spark, data_dir, FACT), year)
+    profiles = climate_profiles(read_table(spark, data_dir, FACT), year or last_year())
     # Rounding removes the noise that the order of summation leaves in a mean.
     profiles = materialize(profiles.withColumn("shape", F.transform("profile", lambda mean: F.round(mean, 9))))
     shapes = profiles.groupBy("shape").agg(F.min("city_id").alias("first_city"), F.count("*").alias("cities"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger import defaults
+from skyledger.functions.utc import today
 from skyledger.models.scores import record_scores
-from skyledger.operators.regression import fit_least_squares
+from skyledger.operators.regression import fit_ridge
 from skyledger.plans.series import per_day, plausible
 from skyledger.schemas import FACT
 from skyledger.session import materialize
@@ -17,9 +17,10 @@ from skyledger.sources.warehouse import read_table
 
 # The lengths, in days, of the recent periods whose means the weather tends to continue or return to.
 MEMORY_DAYS = (3, 7, 30)
-FEATURES = ["last_reading", *[f"mean_{days}_days" for days in MEMORY_DAYS]]
-# With fewer examples than this a fit is mostly noise, and the forecast repeats the day before.
-LEAST_EXAMPLES = 100
+# What is assumed before any example is seen: a day moves a quarter of the way back to the recent weeks' means.
+PRIOR_WEIGHTS = {"last_reading": 0.0, "mean_3_days": 0.0, "mean_7_days": 0.1, "mean_30_days": 0.15}
+PRIOR_SPREAD = 0.1
+TEST_PERIOD = timedelta(weeks=5)
 
 
 def forecast_examples(facts: DataFrame) -> DataFrame:
@@ -51,15 +52,17 @@ def forecast_examples(facts: DataFrame) -> DataFrame:
 
 
 def next_day_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_start: date = defaults.FORECAST_TEST_START
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_start: date | None = None
 ) -> DataFrame:
     """Train a linear model on the dates before ``test_start``, and return its forecasts from then on.
 
-    Its error on those dates is recorded in ``model_scores``, beside that of repeating the day before.
+    Its error on those dates is recorded in ``model_scores``, beside that of repeating the day before. By
+    default they are the last five weeks.
     """
+    test_start = test_start or today() - TEST_PERIOD
     examples = materialize(forecast_examples(read_table(spark, data_dir, FACT)))
-    change = fit_least_squares(examples.where(F.col("date") < test_start), "change", FEATURES, LEAST_EXAMPLES)
-    predicted = F.col("previous_temperature") + (0 if change is None else change)
+    change = fit_ridge(examples.where(F.col("date") < test_start), "change", PRIOR_WEIGHTS, PRIOR_SPREAD)
+    predicted = F.col("previous_temperature") + change
     forecasts = examples.where(F.col("date") >= test_start).select(
         "city_id", "date", "actual_temperature", "previous_temperature", predicted.alias("predicted_temperature")
     )

@@ -8,7 +8,7 @@ bands, of which there are some tens of thousands at most, and the optimizer iter
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,8 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger import defaults
-from skyledger.functions.utc import in_period
+from skyledger.functions.utc import in_period, today
 from skyledger.models.scores import record_scores
 from skyledger.plans.star import rain_labels
 from skyledger.schemas import BRIDGE, DIM_CONDITION, FACT
@@ -78,15 +77,15 @@ def area_under_roc(cells: DataFrame, probability: Column) -> DataFrame:
 
 
 def rain_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_start: date = defaults.RAIN_TEST_START
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_start: date | None = None
 ) -> DataFrame:
     """The probability of rain for every observation, including the old ones that have no condition.
 
-    Labelled observations before ``test_start`` train the model. The other labelled ones test it, and
-    the result is recorded in ``model_scores``.
+    Labelled observations before ``test_start``, by default ten days ago, train the model. The other labelled
+    ones test it, and the result is recorded in ``model_scores``.
     """
     labels = rain_labels(read_table(spark, data_dir, BRIDGE), read_table(spark, data_dir, DIM_CONDITION))
-    early = in_period("observation_time", None, test_start).alias("early")
+    early = in_period("observation_time", None, test_start or today() - timedelta(days=10)).alias("early")
     facts = with_bands(read_table(spark, data_dir, FACT)).select("observation_id", early, *BANDS)
     split = F.when(F.col("is_rainy").isNull(), "unlabelled").when(F.col("early"), "train").otherwise("test")
     labelled = materialize(facts.join(labels, "observation_id", "left").withColumn("split", split).drop("early"))

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import utc_date
 from skyledger.operators.joins import balanced_join
-from skyledger.schemas import ROLLING_MART, TREND_MART
+from skyledger.schemas import DAILY_MART, ROLLING_MART, TREND_MART
 
 MART_KEY = ["city_id", "date"]
+# The columns of the three marts side by side.
+MART_COLUMNS = [*{**DAILY_MART.columns, **ROLLING_MART.columns}, "previous_day_temperature", "temperature_trend"]
 # The measures with a daily mean, and the column that counts the values behind it. Only two can be null.
 MEAN_WEIGHTS = {
     "temperature": "temperature_readings",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import member, opens_object, with_computed, with_document
-from skyledger.schemas import QUARANTINE, STAGING
+from skyledger.schemas import ORIGIN, QUARANTINE, STAGING
 
 # The seconds since 1970 at which the year 1 begins and the year 9999 ends.
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
@@ -116,10 +116,12 @@ def check_polls(polls: DataFrame) -> DataFrame:
     """Add the flattened fields and the verdict to every poll. No document can make this fail.
 
     ``reason`` is null for a loadable poll, and ``bad_columns`` names the fields at fault. A VARIANT
-    keeps an absent member apart from a JSON null, which the rules treat differently.
+    keeps an absent member apart from a JSON null, which the rules treat differently. Only polls from
+    saved files have an ``origin``.
     """
-    kept = [*polls.columns, "document"]
-    found = parse_polls(polls).selectExpr(*kept, *[f"{member(field.path)} AS raw_{field.column}" for field in FIELDS])
+    no_origin = [] if "origin" in polls.columns else [f"cast(NULL AS {ORIGIN.simpleString()}) AS origin"]
+    members = [f"{member(field.path)} AS raw_{field.column}" for field in FIELDS]
+    found = parse_polls(polls).selectExpr(*polls.columns, "document", *members)
     spelled = found.selectExpr("*", *[f"to_json(raw_{field.column}) AS json_{field.column}" for field in FIELDS])
     converted = spelled.selectExpr("*", *[f"{_value_sql(field)} AS {field.column}" for field in FIELDS])
 
@@ -140,7 +142,8 @@ def check_polls(polls: DataFrame) -> DataFrame:
         archivable=is_archivable(),
     )
     return verdict.selectExpr(
-        *kept,
+        *polls.columns,
+        *no_origin,
         *[field.column for field in FIELDS],
         "fetched_at AS ingestion_timestamp",
         "reason",

@@ -9,10 +9,13 @@ after another would, so catching up on a year takes no more passes over the fact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import utc_date
+from skyledger.operators.components import star_edges, with_components
 from skyledger.operators.joins import balanced_join, never_broadcast, without_match
 from skyledger.schemas import CITY_ATTRIBUTES, CITY_KEY, MEASURES
 
@@ -33,33 +36,51 @@ def upsert_cities(cities: DataFrame, staged: DataFrame) -> DataFrame:
     A stored city is 'updated' if it reported one set of attributes and 'kept' if it reported none. A day
     with several sets is a 'conflict' and changes nothing. Every set of an unknown city's first day is
     'inserted', with a null ``city_id`` that the write fills in. The action is that of the city's last
-    day, and ``refused_days`` lists all its conflicts.
+    day, and ``refused_days`` lists all its conflicts. ``cities`` must carry ``reported_at``, the ingestion
+    time of their attributes; an older report, however late it is loaded, never overwrites them.
     """
-    variants = staged.dropna(subset="city_name").select(*CITY_KEY, "run_date", *CITY_ATTRIBUTES).distinct()
+    variants = (
+        staged.dropna(subset="city_name")
+        .groupBy(*CITY_KEY, "run_date", *CITY_ATTRIBUTES)
+        .agg(F.max("ingestion_timestamp").alias("reported_at"))
+    )
+    reported = [*CITY_ATTRIBUTES, "reported_at"]
     days = variants.groupBy(*CITY_KEY, "run_date").agg(
-        F.count("*").alias("variants"), *[F.min(name).alias(name) for name in CITY_ATTRIBUTES]
+        F.count("*").alias("variants"), *[F.min(name).alias(name) for name in reported]
     )
     agrees, disagrees = F.col("variants") == 1, F.col("variants") > 1
     reports = days.groupBy(*CITY_KEY).agg(
         F.min("run_date").alias("first_day"),
-        F.max_by(F.struct(*CITY_ATTRIBUTES), F.when(agrees, F.col("run_date"))).alias("agreed"),
+        F.max_by(F.struct(*reported), F.when(agrees, F.col("run_date"))).alias("agreed"),
         F.collect_list(F.when(disagrees, F.col("run_date"))).alias("conflicts"),
         F.max_by("variants", "run_date").alias("variants"),
     )
-    rows = cities.unionByName(without_match(variants, cities, CITY_KEY), allowMissingColumns=True)
+    stored = cities.select("city_id", *CITY_KEY, *reported)
+    rows = stored.unionByName(without_match(variants, cities, CITY_KEY), allowMissingColumns=True)
     known_by_then = F.coalesce(F.col("run_date") > F.col("first_day"), F.lit(False))
-    is_new = F.col("city_id").isNull()
-    action = F.when(is_new, "inserted").when(agrees, "updated").when(disagrees, "conflict").otherwise("kept")
+    is_new, is_stale = F.col("city_id").isNull(), F.expr("agreed IS NULL OR agreed.reported_at < reported_at")
+    action = F.when(is_new, "inserted").when(disagrees, "conflict").when(is_stale, "kept").otherwise("updated")
     refused = F.when(is_new, F.array_remove("conflicts", F.col("first_day"))).otherwise(F.col("conflicts"))
     return balanced_join(rows, reports, CITY_KEY, "left").where(~known_by_then).select(
         "city_id",
         *CITY_KEY,
-        *[F.expr(f"if(agreed IS NULL, {name}, agreed.{name})").alias(name) for name in CITY_ATTRIBUTES],
+        *[F.when(is_stale, F.col(name)).otherwise(F.col(f"agreed.{name}")).alias(name) for name in reported],
         action.alias("action"),
         refused.alias("refused_days"),
     )
 
 
+def identity_groups(cities: DataFrame) -> DataFrame:
+    """For each ``city_id``, the least id and the size of its group: rows of a country linked by spelling or place."""
+    spelling = F.translate(F.trim("city_name"), ascii_uppercase, ascii_lowercase)
+    by_name = star_edges(cities.withColumn("spelling", spelling), "city_id", ["country", "spelling"])
+    place = ["latitude", "longitude"]
+    by_place = star_edges(cities.dropna(subset=place), "city_id", ["country", *place])
+    return with_components(cities.select("city_id"), "city_id", by_name.union(by_place)).selectExpr(
+        "city_id", "component AS canonical_city_id", "component_size AS group_size"
+    )
+
+
 def new_conditions(conditions: DataFrame, staged: DataFrame) -> DataFrame:
     """All staged variants of the condition ids that the dimension lacks."""
     variants = staged.selectExpr(
@@ -105,3 +126,21 @@ def rain_labels(bridge: DataFrame, conditions: DataFrame) -> DataFrame:
     rainy_ids = conditions.where(F.col("main").isin(*RAIN_GROUPS)).select("weather_id", F.lit(True).alias("rainy"))
     links = balanced_join(bridge, rainy_ids.distinct(), ["weather_id"], "left")
     return never_broadcast(links.groupBy("observation_id").agg(F.bool_or(F.col("rainy").isNotNull()).alias("is_rainy")))
+
+
+def flat_observations(facts: DataFrame, cities: DataFrame, bridge: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Every fact row once, with its date, its city, and the number, groups and descriptions of its conditions.
+
+    Repeated links are removed before anything is gathered, so an observation's lists are as short as its conditions.
+    """
+    lists = {"weather_groups": "main", "weather_descriptions": "description"}
+    texts = conditions.groupBy("weather_id").agg(*[F.collect_set(name).alias(name) for name in lists.values()])
+
+    def listed(name: str) -> Column:
+        values = F.sort_array(F.array_distinct(F.flatten(F.collect_list(name))))
+        return F.when(F.size(values) > 0, F.array_join(values, "|"))
+
+    linked = balanced_join(bridge.distinct(), texts, ["weather_id"], "left").groupBy("observation_id")
+    weather = linked.agg(F.count("weather_id").alias("conditions"), *[listed(lists[name]).alias(name) for name in lists])
+    observations = facts.join(never_broadcast(weather), "observation_id", "left").fillna(0, "conditions")
+    return with_city(observations, cities, *CITY_KEY, *CITY_ATTRIBUTES).withColumn("date", utc_date("observation_time"))

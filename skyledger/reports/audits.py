@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.utc import days_of, on_days, utc_date, utc_month
-from skyledger.operators.components import star_edges, with_components
+from skyledger.functions.utc import days_of, utc_date, utc_month
 from skyledger.operators.joins import balanced_join, without_match
 from skyledger.plans.polls import check_polls, loadable
 from skyledger.plans.staging import STAGING_KEY
-from skyledger.plans.star import FACT_KEY
+from skyledger.plans.star import FACT_KEY, identity_groups
 from skyledger.schemas import BRIDGE, CITY_ATTRIBUTES, CITY_KEY, DIM_CITY, DIM_CONDITION, FACT, MEASURES, STAGING
 from skyledger.sources.warehouse import read_polls, read_table
 
@@ -27,7 +25,7 @@ def staging_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     the lookups that name the problem see few rows.
     """
     staging, cities = read_table(spark, data_dir, STAGING), read_table(spark, data_dir, DIM_CITY)
-    facts = read_table(spark, data_dir, FACT).where(on_days("observation_time", days_of(staging, "observation_time")))
+    facts = read_table(spark, data_dir, FACT, days_of(staging, "observation_time"))
     loaded = balanced_join(facts, cities.select("city_id", *CITY_KEY).dropna(), ["city_id"])
     suspects = without_match(staging, loaded, [*_OBSERVATION_KEY, *MEASURES], nulls_match=True)
     for flag, table, key in (("known", cities, CITY_KEY), ("loaded", loaded, _OBSERVATION_KEY)):
@@ -167,11 +165,4 @@ def city_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Within a country, rows are linked by a name that differs only in ASCII case or outer spaces, or by the
     very same coordinates, which survive a renaming. Links chain.
     """
-    cities = read_table(spark, data_dir, DIM_CITY)
-    spelling = F.translate(F.trim("city_name"), ascii_uppercase, ascii_lowercase)
-    by_name = star_edges(cities.withColumn("spelling", spelling), "city_id", ["country", "spelling"])
-    place = ["latitude", "longitude"]
-    by_place = star_edges(cities.dropna(subset=place), "city_id", ["country", *place])
-    return with_components(cities.select("city_id"), "city_id", by_name.union(by_place)).selectExpr(
-        "city_id", "component AS canonical_city_id", "component_size AS group_size"
-    )
+    return identity_groups(read_table(spark, data_dir, DIM_CITY))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import defaults
 from skyledger.functions.geo import has_position, position
+from skyledger.functions.utc import last_year
 from skyledger.operators.components import with_components
 from skyledger.operators.joins import balanced_join
 from skyledger.operators.nearest import nearest_neighbours
@@ -67,7 +67,7 @@ def neighbour_comparison(spark: SparkSession, data_dir: str, radius_km: float =
 def climate_regions(
     spark: SparkSession,
     data_dir: str,
-    year: int = defaults.CLIMATE_YEAR,
+    year: int | None = None,
     radius_km: float = NEIGHBOUR_KM,
     degrees: float = 3.0,
 ) -> DataFrame:
@@ -75,7 +75,7 @@ def climate_regions(
 
     A region is named by its least ``city_id``.
     """
-    facts = in_year(plausible(read_table(spark, data_dir, FACT)), year)
+    facts = in_year(plausible(read_table(spark, data_dir, FACT)), year or last_year())
     means = facts.groupBy("city_id").agg(F.avg("temperature").alias("avg_temperature"))
     cities = materialize(read_table(spark, data_dir, DIM_CITY).where(has_position()).join(means, "city_id"))
     warmth = F.col("avg_temperature") / (degrees + TOLERANCE)
@@ -87,11 +87,11 @@ def climate_regions(
 
 
 def approx_similar_climates(
-    spark: SparkSession, data_dir: str, year: int = defaults.CLIMATE_YEAR, matches: int = 5, reach: float = 0.6
+    spark: SparkSession, data_dir: str, year: int | None = None, matches: int = 5, reach: float = 0.6
 ) -> DataFrame:
     """For every city, the cities anywhere whose twelve monthly temperatures are most alike.
 
     ``reach`` trades work for recall; 1 makes the search exact.
     """
-    profiles = climate_profiles(read_table(spark, data_dir, FACT), year).toDF("id", "vector")
+    profiles = climate_profiles(read_table(spark, data_dir, FACT), year or last_year()).toDF("id", "vector")
     return nearest_neighbours(profiles, matches, reach).toDF("city_id", "place", "similar_city_id", "distance")

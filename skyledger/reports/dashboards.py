@@ -7,15 +7,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger import defaults
-from skyledger.functions.utc import MICROS_PER_SECOND, in_period, utc_month
+from skyledger.functions.utc import MICROS_PER_SECOND, utc_month
 from skyledger.operators.joins import balanced_join, broadcast_if_few, never_broadcast
 from skyledger.plans.marts import daily_summary, with_windows
 from skyledger.plans.series import daily_extremes, timed
 from skyledger.plans.star import with_city
 from skyledger.schemas import BRIDGE, CITY_KEY, DIM_CITY, FACT, STAGING
 from skyledger.session import materialize
-from skyledger.sources.warehouse import read_table
+from skyledger.sources.warehouse import read_period, read_table
 
 # A name with at most this many ids has them written into the filter of the fact's scan.
 MAX_LISTED_IDS = 1000
@@ -78,31 +77,29 @@ def country_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_history_lookup(
-    spark: SparkSession,
-    data_dir: str,
-    city_name: str = defaults.LOOKUP_CITY,
-    start: date | datetime = defaults.LOOKUP_START,
-    end: date | datetime = defaults.LOOKUP_END,
+    spark: SparkSession, data_dir: str, city_name: str, start: date | datetime, end: date | datetime
 ) -> DataFrame:
     """The observations of all cities of one name from ``start`` until before ``end``, with their conditions.
 
     The arguments are bound as typed values and never become part of any query text. The name is resolved
-    first, because the fact's files are sorted by city and most of them can then be skipped.
+    first, because the fact's files are sorted by city and most of them can then be skipped. The bridge's files
+    are sorted by observation, and skipped by the range of the ids found.
     """
     cities = spark.sql(
         "SELECT city_id, country FROM {cities} WHERE city_name = :city_name",
         args={"city_name": city_name},
         cities=read_table(spark, data_dir, DIM_CITY),
     )
-    facts = timed(read_table(spark, data_dir, FACT)).where(in_period("observation_time", start, end))
+    facts = timed(read_period(spark, data_dir, FACT, start, end))
     city_ids = [city.city_id for city in cities.take(MAX_LISTED_IDS + 1)]
     if len(city_ids) <= MAX_LISTED_IDS:
         facts = facts.where(F.col("city_id").isin(city_ids))
     shown = ("city_id", "country", "observation_time", "temperature", "humidity", "pressure", "wind_speed")
     observations = materialize(balanced_join(facts, cities, ["city_id"]).select("observation_id", *shown))
 
-    wanted = broadcast_if_few(observations.select("observation_id"), observations.count())
-    links = read_table(spark, data_dir, BRIDGE).join(wanted, "observation_id", "semi")
+    count, least, greatest = observations.selectExpr("count(*)", "min(observation_id)", "max(observation_id)").first()
+    links = read_table(spark, data_dir, BRIDGE).where(F.col("observation_id").between(least, greatest))
+    links = links.join(broadcast_if_few(observations.select("observation_id"), count), "observation_id", "semi")
     weather_ids = F.array_join(F.sort_array(F.collect_set("weather_id")).cast("array<string>"), ",")
     conditions = links.groupBy("observation_id").agg(weather_ids.alias("weather_ids"))
     return observations.join(never_broadcast(conditions), "observation_id", "left")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import opens_object, outline, typed_paths
-from skyledger.functions.utc import MICROS_PER_SECOND, epoch_hour, hour_start, utc_date
+from skyledger.functions.utc import MICROS_PER_SECOND, days_of, epoch_hour, hour_start, utc_date
 from skyledger.operators.joins import balanced_join
 from skyledger.plans.polls import check_polls, loadable, outcome, poll_order, valid_documents
 from skyledger.plans.series import timed
@@ -19,22 +21,25 @@ from skyledger.sources.warehouse import read_polls, read_table
 SKETCH_BITS = 14
 
 
-def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_run_metrics(
+    spark: SparkSession, data_dir: str, start: date | datetime | None = None, end: date | datetime | None = None
+) -> DataFrame:
     """For each scheduled run, how many polls failed, were rejected, inserted a staging row or updated one.
 
     The polls are judged against staging as it is, so run this before loading them. Only the first poll of
     a key that isn't stored inserts. Every other poll of the key updates all its rows, which
-    ``rows_affected`` counts. Polls are aggregated per key and run before keys are compared.
+    ``rows_affected`` counts. Polls are aggregated per key and run before keys are compared. Only those
+    fetched from ``start`` until before ``end`` count, and only their observation days of staging are read.
     """
-    checked = check_polls(read_polls(spark, data_dir)).withColumn("outcome", outcome())
+    checked = check_polls(read_polls(spark, data_dir, start, end)).withColumn("outcome", outcome())
     keyed = (F.col("outcome") == "loadable") & ~has_null_key()
     key = [F.when(keyed, F.col(name)).alias(name) for name in STAGING_KEY]
     polls = checked.select("poll_id", "fetched_at", "run_hour", "outcome", *key).distinct()
-    per_run = polls.groupBy(*STAGING_KEY, "run_hour", "outcome").agg(
-        F.count("*").alias("polls"), F.min(poll_order()).alias("first_poll")
-    )
+    runs = polls.groupBy(*STAGING_KEY, "run_hour", "outcome")
+    per_run = materialize(runs.agg(F.count("*").alias("polls"), F.min(poll_order()).alias("first_poll")))
+    staging = read_table(spark, data_dir, STAGING, days_of(per_run, "observation_time"))
     opens_key = F.col("first_poll") == F.min("first_poll").over(Window.partitionBy(*STAGING_KEY))
-    stored = read_table(spark, data_dir, STAGING).groupBy(*STAGING_KEY).agg(F.count("*").alias("stored_rows"))
+    stored = staging.groupBy(*STAGING_KEY).agg(F.count("*").alias("stored_rows"))
     matched = balanced_join(per_run.withColumn("opens_key", opens_key), stored, STAGING_KEY, "left")
 
     def polls_with(name: str) -> Column:

@@ -28,22 +28,37 @@ class Partitioning:
         return self.period(self.column)
 
 
+@dataclass(frozen=True)
+class RevisionKey:
+    """The columns by which appended rows supersede earlier ones."""
+
+    columns: tuple[str, ...]
+    nulls_match: bool
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds and how it is laid out. All columns are nullable.
 
     ``lineage`` columns say what a row was made from. They are stored with it but only read on request.
-    Rows written with a null ``surrogate_key`` are given an unused id.
+    Rows written with a null ``surrogate_key`` are given an unused id. Partitions are replaced as a whole;
+    ``subpartitioning`` only lets Spark prune their folders by a second time.
     """
 
     name: str
     columns: Mapping[str, T.DataType]
     lineage: Mapping[str, T.DataType] = field(default_factory=dict)
     partitioning: Partitioning | None = None
+    subpartitioning: Partitioning | None = None
     cluster_by: tuple[str, ...] = ()
+    revision_key: RevisionKey | None = None
     surrogate_key: str | None = None
     file_format: str = "parquet"
 
+    @property
+    def folder_levels(self) -> list[Partitioning]:
+        return [level for level in (self.partitioning, self.subpartitioning) if level]
+
     def schema(self, lineage: bool = False) -> T.StructType:
         columns = {**self.columns, **self.lineage} if lineage else self.columns
         return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
@@ -71,6 +86,11 @@ BY_FETCH_DAY = Partitioning("fetch_day", "fetched_at")
 BY_RUN_DAY = Partitioning("run_day", "run_hour")
 BY_MONTH = Partitioning("month", "date", month_start)
 
+BY_CITY_AND_DATE = RevisionKey(("city_id", "date"), nulls_match=True)
+
+# Where in a folder of saved responses a document stands.
+ORIGIN = T.StructType().add("path", TEXT).add("file_id", WHOLE).add("line", INT)
+
 # Inputs
 
 TRACKED_CITIES = TableSpec("tracked_cities", {"entry_id": WHOLE, "requested_city": TEXT})
@@ -87,6 +107,12 @@ POLLS = TableSpec(
     },
 )
 
+RESPONSE_FILES = TableSpec("response_files", {"file_id": WHOLE, "path": TEXT, "modified_at": INSTANT, "content": TEXT})
+
+LEGACY_READINGS = TableSpec(
+    "legacy_readings", {"reading_id": WHOLE, "city_id": WHOLE, "observation_time": INSTANT, "temperature": REAL}
+)
+
 # Raw zone
 
 ARCHIVE = TableSpec(
@@ -122,7 +148,7 @@ SNAPSHOT_LOG = TableSpec(
 
 QUARANTINE = TableSpec(
     "rejected_polls",
-    {**POLLS.columns, "reason": TEXT, "bad_columns": TEXT, "archivable": FLAG},
+    {**POLLS.columns, "reason": TEXT, "bad_columns": TEXT, "archivable": FLAG, "origin": ORIGIN},
     partitioning=BY_FETCH_DAY,
     cluster_by=("poll_id",),
 )
@@ -158,9 +184,18 @@ STAGING = TableSpec(
         "sunset": INSTANT,
         "ingestion_timestamp": INSTANT,
     },
-    lineage={"first_fetched_at": INSTANT, "first_poll_id": WHOLE, "last_poll_id": WHOLE},
+    lineage={
+        "first_fetched_at": INSTANT,
+        "first_origin": ORIGIN,
+        "first_poll_id": WHOLE,
+        "last_origin": ORIGIN,
+        "last_poll_id": WHOLE,
+        "revision": WHOLE,
+    },
     partitioning=BY_OBSERVATION_DAY,
+    subpartitioning=Partitioning("ingestion_day", "ingestion_timestamp"),
     cluster_by=("city_name", "observation_time"),
+    revision_key=RevisionKey(("city_name", "observation_time"), nulls_match=False),
 )
 
 # Star schema
@@ -168,7 +203,7 @@ STAGING = TableSpec(
 DIM_CITY = TableSpec(
     "dim_city",
     {"city_id": WHOLE, "city_name": TEXT, "country": TEXT, "latitude": REAL, "longitude": REAL, "timezone": WHOLE},
-    lineage={"action": TEXT, "refused_days": T.ArrayType(DATE)},
+    lineage={"action": TEXT, "refused_days": T.ArrayType(DATE), "reported_at": INSTANT},
     cluster_by=("city_name",),
     surrogate_key="city_id",
 )
@@ -190,7 +225,9 @@ FACT = TableSpec(
     surrogate_key="observation_id",
 )
 
-BRIDGE = TableSpec("bridge_observation_weather", {"observation_id": WHOLE, "weather_id": WHOLE})
+BRIDGE = TableSpec(
+    "bridge_observation_weather", {"observation_id": WHOLE, "weather_id": WHOLE}, cluster_by=("observation_id",)
+)
 
 STAR_TABLES = (DIM_CITY, DIM_CONDITION, FACT, BRIDGE)
 
@@ -211,9 +248,10 @@ DAILY_MART = TableSpec(
         "avg_visibility": REAL,
         "observation_count": WHOLE,
     },
-    lineage={"temperature_readings": WHOLE, "wind_speed_readings": WHOLE},
+    lineage={"temperature_readings": WHOLE, "wind_speed_readings": WHOLE, "revision": WHOLE},
     partitioning=Partitioning("date", "date", F.col),
     cluster_by=("city_id",),
+    revision_key=BY_CITY_AND_DATE,
 )
 
 ROLLING_MART = TableSpec(
@@ -225,8 +263,10 @@ ROLLING_MART = TableSpec(
         "rolling_avg_7day_humidity": REAL,
         "rolling_avg_7day_pressure": REAL,
     },
+    lineage={"revision": WHOLE},
     partitioning=BY_MONTH,
     cluster_by=("city_id", "date"),
+    revision_key=BY_CITY_AND_DATE,
 )
 
 TREND_MART = TableSpec(
@@ -240,11 +280,30 @@ TREND_MART = TableSpec(
         "temperature_change": REAL,
         "temperature_trend": TEXT,
     },
+    lineage={"revision": WHOLE},
     partitioning=BY_MONTH,
     cluster_by=("city_id", "date"),
+    revision_key=BY_CITY_AND_DATE,
 )
 
-MARTS = (DAILY_MART, ROLLING_MART, TREND_MART)
+WINDOW_MARTS = (ROLLING_MART, TREND_MART)
+MARTS = (DAILY_MART, *WINDOW_MARTS)
+
+REPORTING_TABLE = TableSpec(
+    "reporting_observations",
+    {
+        "observation_id": WHOLE,
+        **DIM_CITY.columns,
+        "observation_time": INSTANT,
+        "date": DATE,
+        **MEASURES,
+        "conditions": WHOLE,
+        "weather_groups": TEXT,
+        "weather_descriptions": TEXT,
+    },
+    partitioning=BY_MONTH,
+    cluster_by=("city_id", "observation_time"),
+)
 
 # Records and results of maintenance jobs
 
@@ -256,6 +315,10 @@ FACT_DUPLICATES = TableSpec(
     "fact_duplicates", {**_OBSERVATION, "kept_observation_id": WHOLE, "bridge_rows_moved": WHOLE}
 )
 
+CITY_MERGES = TableSpec("dim_city_merges", {"city_id": WHOLE, "canonical_city_id": WHOLE})
+
+FACT_MERGES = TableSpec("fact_merges", {**_OBSERVATION, "old_city_id": WHOLE, "kept_observation_id": WHOLE})
+
 CLEAN_FACT = TableSpec("fact_clean", FACT.columns)
 
 IMPLAUSIBLE_FACT = TableSpec("fact_implausible", FACT.columns)
@@ -350,4 +413,7 @@ MODEL_SCORES = TableSpec("model_scores", {"run": TEXT, "metric": TEXT, "value":
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, TableSpec))
 
 # The partitioned tables to which every run adds files of its own.
-APPENDED_TABLES = (FACT, QUARANTINE, ARCHIVE_LOG, SNAPSHOT_LOG, UNKNOWN_CITY_POLLS, POLL_OUTCOMES, FAILED_POLLS)
+APPENDED_TABLES = (
+    *(STAGING, FACT, *MARTS),
+    *(QUARANTINE, ARCHIVE_LOG, SNAPSHOT_LOG, UNKNOWN_CITY_POLLS, POLL_OUTCOMES, FAILED_POLLS),
+)

@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path_class(self.path)).getLength()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in ``subfolder``, without hidden ones; none if it doesn't exist."""
         if not self.exists(subfolder):

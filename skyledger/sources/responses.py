@@ -1,57 +1,50 @@
-"""Responses that a poller saved as loose JSON files, read in the shape of landed polls.
+"""Responses that collectors saved as loose files, in the shape of landed polls.
 
-``weather_<city>_<yyyyMMdd>_<HH>.json`` holds one document in any layout, named after the requested city
-and the logical hour of its run. It counts as fetched when that hour ended, which is when the run began.
-
-``weather_raw_<yyyyMMdd>_<HHmmss>.jsonl`` holds one document per line, named after the second of its fetch.
-
-Stamps are UTC. They are preferred to the time of the file itself, which changes when it is copied, and
-is only used for files with other names.
+A ``.json`` file is one document, and a ``.jsonl`` file has one on every line that isn't blank. Each counts as a
+successful poll fetched when its file was last written; no value comes from a file's name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from skyledger.functions.utc import HOUR_SECONDS, hour_start
-from skyledger.schemas import POLLS
-
-_DOCUMENT_NAME = r"\Aweather_(.*)_(\d{8}_\d{2})\.json\z"
-_LINES_NAME = r"\Aweather_raw_(\d{8}_\d{6})\.jsonl\z"
+from skyledger.functions.utc import hour_start
+from skyledger.sources.files import Folder
 
 
-def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One successful poll for every document in the ``.json`` and ``.jsonl`` files below ``folder``.
+def read_response_folder(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    """The files below ``folder`` as rows of ``response_files``, without ids.
 
-    The ``poll_id`` is a hash of the poll, so a file that is read again gives copies and not new polls.
+    Spark skips empty files, and files and folders whose names start with a dot or an underscore.
     """
-    documents = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    lines = reader.text(folder, wholetext=False, pathGlobFilter="*.jsonl", recursiveFileLookup=True)
-    texts = _with_file(documents).unionByName(_with_file(lines).where(F.col("body") != ""))
-
-    run_hour = _stamp(F.regexp_extract("file_name", _DOCUMENT_NAME, 2), "yyyyMMdd_HH")
-    hour_end = F.timestamp_seconds(F.unix_seconds(run_hour) + HOUR_SECONDS)
-    fetch_second = _stamp(F.regexp_extract("file_name", _LINES_NAME, 1), "yyyyMMdd_HHmmss")
-    fetched_at = F.coalesce(hour_end, fetch_second, "modified_at")
-    named_city = F.nullif(F.regexp_extract("file_name", _DOCUMENT_NAME, 1), F.lit(""))
-    polls = texts.select(
-        F.coalesce(named_city, F.get_json_object("body", "$.name"), "file_name").alias("requested_city"),
-        F.coalesce(run_hour, hour_start(fetched_at)).alias("run_hour"),
-        fetched_at.alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        "body",
+    files = reader.text(folder.path, wholetext=True, pathGlobFilter="*.{json,jsonl}", recursiveFileLookup=True)
+    # Spark gives the path as a URI, in which a plus sign is not a space, and with either form of an empty host.
+    uri = F.regexp_replace(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")), "^([^/]*):///", "$1:/")
+    return files.select(
+        F.lit(0).cast("long").alias("file_id"),
+        F.substr(F.url_decode(uri), F.lit(len(folder.path) + 2)).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
     )
-    return polls.withColumn("poll_id", F.xxhash64(*polls.columns)).select(*POLLS.columns)
 
 
-def _with_file(texts: DataFrame) -> DataFrame:
-    # Spark gives the name as part of a URI, in which a plus sign is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    modified = F.col("_metadata.file_modification_time")
-    return texts.select(name.alias("file_name"), modified.alias("modified_at"), F.col("value").alias("body"))
+def saved_polls(files: DataFrame) -> DataFrame:
+    """One poll per document, with the ``origin`` that orders polls of the same time: path, file id and line.
 
-
-def _stamp(text: Column, pattern: str) -> Column:
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    ``poll_id`` is a hash of time and origin, so a file that is read again gives copies and not new polls.
+    """
+    by_line, whole = F.col("path").endswith(".jsonl"), F.col("path").endswith(".json")
+    bodies = F.when(by_line, F.split("content", "\n")).when(whole, F.array("content"))
+    documents = files.select("path", "file_id", "modified_at", F.posexplode(bodies).alias("line", "body"))
+    origin = F.struct("path", "file_id", (F.col("line") + 1).alias("line"))
+    return documents.where(whole | F.col("body").rlike(r"\S")).select(
+        F.xxhash64("modified_at", origin).alias("poll_id"),
+        F.lit(None).cast("string").alias("requested_city"),
+        hour_start("modified_at").alias("run_hour"),
+        F.col("modified_at").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        "body",
+        origin.alias("origin"),
+    )

@@ -13,6 +13,7 @@ made it, which lets a restarted job skip the steps it has finished.
 
 from __future__ import annotations
 
+import bisect
 import copy
 import json
 import time
@@ -36,7 +37,7 @@ from skyledger.sources.files import Folder
 Period = str | None
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# How long a table remembers a finished step, and so how long a stopped run can wait to be resumed.
+# How long a table remembers the steps of a run that has ended. Those of a stopped run are never forgotten.
 STEP_MEMORY = timedelta(days=30)
 
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
@@ -65,6 +66,12 @@ class Commit:
     source_version: int | None = None
 
 
+def scan_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Plain Parquet files, with the columns that the table's folders would give."""
+    rows = spark.read.schema(spec.schema()).parquet(path)
+    return rows.withColumns({level.name: level.value() for level in spec.folder_levels})
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
@@ -72,12 +79,14 @@ def _commit_file(version: int) -> str:
 class Table:
     """A table at the version that was current when it was opened, plus this object's own writes."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, is_unfinished: Callable[[str], bool] = lambda step: True
+    ):
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
-        commits = self.folder.names("commits")
-        self.commit = self._load(int(commits[-1].removesuffix(".json"))) if commits else Commit()
+        self.commit = self._load(version) if (version := self._newest_version()) else Commit()
+        self._is_unfinished = is_unfinished
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     @property
@@ -115,36 +124,43 @@ class Table:
 
     def read(self, periods: Collection[Period] | None = None, lineage: bool = False) -> DataFrame:
         """The whole table, or only the partitions of ``periods``."""
+        return self._declared(self.scan(periods), lineage)
+
+    def scan(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """Like ``read``, with the lineage and the folders' columns, on which Spark prunes."""
         spec, commit, wanted = self.spec, self.commit, None if periods is None else set(periods)
         rows = self._scan([entry for entry in commit.folders if wanted is None or entry[1] in wanted])
         if commit.adopted:
-            adopted = self.spark.read.schema(spec.schema()).parquet(commit.adopted)
+            adopted = scan_export(self.spark, commit.adopted, spec)
             if wanted is not None and spec.partitioning:
                 adopted = adopted.where(on_days(spec.partitioning.column, wanted))
             if commit.rewritten_days:
                 adopted = adopted.where(~on_days(spec.partitioning.column, commit.rewritten_days))
             rows = rows.unionByName(adopted, allowMissingColumns=True)
-        return rows if lineage else rows.drop(*spec.lineage)
+        return rows
+
+    def at(self, version: int) -> Table:
+        snapshot = copy.copy(self)
+        if version != snapshot.commit.version:
+            snapshot.commit = self._load(version)
+        return snapshot
 
     def before(self, run: str) -> Table:
         """The table as it was before a step, or before all steps ``<run>/...`` of a run."""
-        return self._at(min((step["version"] - 1 for step in self._steps_of(run)), default=self.commit.version))
+        return self.at(min((step["version"] - 1 for step in self._steps_of(run)), default=self.commit.version))
 
     def after(self, step: str) -> Table:
         """The table as a finished step left it, whatever has been written since."""
-        return self._at(self.commit.steps[step]["version"])
+        return self.at(self.commit.steps[step]["version"])
 
-    def written_by(self, run: str, lineage: bool = False) -> DataFrame:
-        """The rows that a step, or all steps ``<run>/...`` of a run, wrote; even if replaced since."""
-        rows = self._scan([folder for step in self._steps_of(run) for folder in self._folders_of(step["write"])])
-        return rows if lineage else rows.drop(*self.spec.lineage)
+    def written_by(self, *runs: str, lineage: bool = False) -> DataFrame:
+        """The rows that steps, or all steps ``<run>/...`` of runs, wrote; even if replaced since."""
+        writes = [step["write"] for run in runs for step in self._steps_of(run)]
+        return self._declared(self._scan([folder for write in writes for folder in self._folders_of(write)]), lineage)
 
     def written_since(self, version: int | None) -> DataFrame:
         """The rows appended or rewritten after ``version``; all rows for ``None``."""
-        if version is None:
-            return self.read()
-        known = {write for write, _ in self._load(version).folders}
-        return self._scan([entry for entry in self.commit.folders if entry[0] not in known]).drop(*self.spec.lineage)
+        return self.read() if version is None else self._declared(self._scan(self._folders_since(version)))
 
     def has_finished(self, step: str) -> bool:
         return step in self.commit.steps
@@ -239,8 +255,8 @@ class Table:
         observed = self._save(rows, write, metrics)
         if key:
             used_ids = widen(used_ids, observed.pop("least_id"), observed.pop("greatest_id"))
-        oldest = now - STEP_MEMORY.total_seconds()
-        steps = {name: record for name, record in self.commit.steps.items() if record["time"] >= oldest}
+        oldest, known = now - STEP_MEMORY.total_seconds(), self.commit.steps.items()
+        steps = {name: record for name, record in known if record["time"] >= oldest or self._is_unfinished(name)}
         steps[step] = {"time": now, "version": self.commit.version + 1, "write": write, "metrics": observed}
         folders = kept["folders"] + (self._folders_of(write) if observed["rows"] else [])
         self._publish(**{**kept, "folders": folders}, steps=steps, id_range=used_ids, source_version=source_version)
@@ -248,7 +264,7 @@ class Table:
     def _save(self, rows: DataFrame, write: str, metrics: Mapping[str, Column]) -> dict:
         """Save ``rows`` in the folder of ``write``, and return the values of ``metrics``."""
         spec, observation = self.spec, Observation()
-        folder_columns = [spec.partitioning.name] if spec.partitioning else []
+        folder_columns = [level.name for level in spec.folder_levels]
         (
             rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
             .select(*dict.fromkeys([*spec.columns, *spec.lineage, *folder_columns]))
@@ -267,13 +283,10 @@ class Table:
         """
         spec, present = self.spec, set(rows.columns)
         optional = {name: data_type for name, data_type in spec.columns.items() if name == spec.surrogate_key}
-        for name, data_type in {**optional, **spec.lineage}.items():
-            if name not in present:
-                rows = rows.withColumn(name, F.lit(None).cast(data_type))
-        order = list(spec.cluster_by)
-        if spec.partitioning:
-            rows = rows.withColumn(spec.partitioning.name, spec.partitioning.value())
-            order.insert(0, spec.partitioning.name)
+        missing = {name: data_type for name, data_type in {**optional, **spec.lineage}.items() if name not in present}
+        rows = rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in missing.items()})
+        rows = rows.withColumns({level.name: level.value() for level in spec.folder_levels})
+        order = [*(level.name for level in spec.folder_levels), *spec.cluster_by]
         return rows.hint("rebalance", order[0]).sortWithinPartitions(*order) if order else rows
 
     # Commits and folders
@@ -281,11 +294,23 @@ class Table:
     def _steps_of(self, run: str) -> list[dict]:
         return [step for name, step in self.commit.steps.items() if f"{name}/".startswith(f"{run}/")]
 
-    def _at(self, version: int) -> Table:
-        snapshot = copy.copy(self)
-        if version != snapshot.commit.version:
-            snapshot.commit = self._load(version)
-        return snapshot
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the newest is found by bisection, without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self.folder.exists(_commit_file(version))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect.bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
+
+    def _declared(self, rows: DataFrame, lineage: bool = False) -> DataFrame:
+        return rows.selectExpr(*self.spec.schema(lineage).names)
+
+    def _folders_since(self, version: int) -> list[list]:
+        known = {write for write, _ in self._load(version).folders}
+        return [entry for entry in self.commit.folders if entry[0] not in known]
 
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
@@ -310,12 +335,12 @@ class Table:
     def _scan(self, folders: list[list]) -> DataFrame:
         """One scan over the given folders, listed once per version however often it is used."""
         spec, data, scans = self.spec, f"{self.folder.path}/data", self._scans
-        schema = spec.schema(lineage=True)
+        schema, partitioning = spec.schema(lineage=True), spec.partitioning
+        for level in spec.folder_levels:
+            if level.name not in schema.names:
+                schema.add(level.name, level.data_type)
         if not folders:
             return empty_frame(self.spark, schema)
-        columns, partitioning = schema.fieldNames(), spec.partitioning
-        if partitioning and partitioning.name not in columns:
-            schema.add(partitioning.name, partitioning.data_type)
         paths = tuple(
             f"{data}/write={write}" + (f"/{partitioning.name}={period or _NULL_PERIOD}" if partitioning else "")
             for write, period in folders
@@ -323,5 +348,5 @@ class Table:
         if paths not in scans:
             reader = self.spark.read.format(spec.file_format).options(**_FORMAT_OPTIONS.get(spec.file_format, {}))
             reader = reader.schema(schema.add("write", "string")).option("basePath", data)
-            scans[paths] = reader.load(list(paths)).select(*columns)
+            scans[paths] = reader.load(list(paths)).drop("write")
         return scans[paths]

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import threading
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
+from dataclasses import asdict, dataclass
+from datetime import date, datetime, timedelta, timezone
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.functions.utc import in_period
+from skyledger.functions.utc import as_instant, in_period, on_days
 from skyledger.schemas import ALL_TABLES, POLLS, STAGING, STAR_TABLES, TableSpec
 from skyledger.session import apply_defaults, new_work_dir
 from skyledger.sources.files import Folder
-from skyledger.sources.table import Table
+from skyledger.sources.revisions import RevisedTable
+from skyledger.sources.table import Table, scan_export
+
+Moment = date | datetime | None
+
+# The polls of so short a period lie in few of a long history's splits.
+_SHORT_PERIOD = timedelta(days=7)
 
 # The tables that a new warehouse takes over from its seed folder.
 SEEDED_TABLES = {spec.name for spec in (STAGING, *STAR_TABLES)}
@@ -25,12 +35,40 @@ def export_path(data_dir: str, spec: TableSpec) -> str:
     return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read a table with its declared schema from a folder of exports or from a warehouse."""
-    apply_defaults(spark)
-    if Folder(spark, data_dir).exists(f"{spec.name}/commits"):
-        return Table(spark, f"{data_dir}/{spec.name}", spec).read()
-    return spark.read.schema(spec.schema()).parquet(export_path(data_dir, spec))
+def is_maintained(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Whether ``data_dir`` has the table as a warehouse does, and not as plain Parquet."""
+    return Folder(apply_defaults(spark), data_dir).exists(f"{spec.name}/commits")
+
+
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
+    """Read a table with its declared schema from a folder of exports or from a warehouse.
+
+    ``days`` limits a table that is partitioned by day to those partitions.
+    """
+    if is_maintained(spark, data_dir, spec):
+        return Warehouse(spark, data_dir)[spec].read(None if days is None else [str(day) for day in days])
+    rows = spark.read.schema(spec.schema()).parquet(export_path(data_dir, spec))
+    return rows if days is None else rows.where(on_days(spec.partitioning.column, days))
+
+
+def read_period(spark: SparkSession, data_dir: str, spec: TableSpec, start: Moment, end: Moment) -> DataFrame:
+    """The rows from ``start`` until before ``end``, by the time that the table is partitioned on."""
+    if is_maintained(spark, data_dir, spec):
+        rows = Warehouse(spark, data_dir)[spec].scan()
+    else:
+        rows = scan_export(spark, export_path(data_dir, spec), spec)
+    return rows.where(in_scanned_period(spec, spec.partitioning.column, start, end)).select(*spec.columns)
+
+
+def in_scanned_period(spec: TableSpec, column: str, start: Moment, end: Moment) -> Column:
+    """``in_period`` for a table's scan, with the bounds repeated on its folders of days so that Spark prunes them."""
+    (day,) = [F.col(level.name) for level in spec.folder_levels if level.column == column]
+    inside = in_period(column, start, end)
+    if start is not None:
+        inside &= day >= as_instant(start).astimezone(timezone.utc).date()
+    if end is not None:
+        inside &= day <= (as_instant(end) - timedelta.resolution).astimezone(timezone.utc).date()
+    return inside
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
@@ -41,11 +79,16 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
             read_table(spark, data_dir, spec).createOrReplaceTempView(spec.name)
 
 
-def read_polls(
-    spark: SparkSession, data_dir: str, start: date | datetime | None = None, end: date | datetime | None = None
-) -> DataFrame:
+def read_polls(spark: SparkSession, data_dir: str, start: Moment = None, end: Moment = None) -> DataFrame:
     """The landed polls, optionally only those fetched from ``start`` until before ``end``."""
-    return spread_small_scan(read_table(spark, data_dir, POLLS).where(in_period("fetched_at", start, end)))
+    polls = read_table(spark, data_dir, POLLS).where(in_period("fetched_at", start, end))
+    is_short = start and as_instant(end or datetime.now(timezone.utc)) - as_instant(start) <= _SHORT_PERIOD
+    return spread(polls) if is_short else spread_small_scan(polls)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows evenly among all cores."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread_small_scan(rows: DataFrame) -> DataFrame:
@@ -53,8 +96,16 @@ def spread_small_scan(rows: DataFrame) -> DataFrame:
 
     Response bodies compress so well that a few megabytes of files are seconds of parsing.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return spread(rows) if rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
+@dataclass(frozen=True)
+class Run:
+    """One run of a job: the ``id`` of its steps, and the state of its ``source`` when it first started."""
+
+    id: str
+    source: list[int] | None = None
+    follows_stop: bool = False
 
 
 class Warehouse:
@@ -75,7 +126,8 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         with self._opening:
             if spec.name not in self._tables:
-                table = Table(self.spark, f"{self.path}/{spec.name}", spec)
+                kind = RevisedTable if spec.revision_key else Table
+                table = kind(self.spark, f"{self.path}/{spec.name}", spec, self._is_unfinished)
                 if not table.exists:
                     self._create(table)
                 self._tables[spec.name] = table
@@ -93,21 +145,52 @@ class Warehouse:
         spec = table.spec
         seeded = self._seed is not None and spec.name in SEEDED_TABLES
         if seeded and self._seed.exists(f"{spec.name}/commits"):
-            table.replace(Table(self.spark, f"{self._seed.path}/{spec.name}", spec).read(lineage=True), "seed")
+            table.replace(Warehouse(self.spark, self._seed.path)[spec].read(lineage=True).drop("revision"), "seed")
         elif seeded and self._seed.exists(f"{spec.name}.parquet"):
             table.create(adopt=export_path(self._seed.path, spec))
         else:
             table.create()
 
     @contextmanager
-    def run(self, job: str, *parameters: object) -> Iterator[str]:
-        """Yield the id under which one run of ``job`` commits its steps.
+    def run(self, job: str) -> Iterator[str]:
+        """Yield the id for the steps of a job that works only on what its own first step has recorded.
+
+        If the last run was stopped, its id is used again and its finished steps are skipped.
+        """
+        with self.running(Run(self._next_id(job))) as run:
+            yield run.id
+
+    def runs(self, job: str, *parameters: object, source: list[int] | None = None) -> Iterator[Run]:
+        """The runs that one call of a job has to make: usually a single new one.
 
-        If the last run with the same parameters was stopped, its id is used again and its finished
-        steps are skipped. Once a run has ended, the next one gets a new id and does all its work.
+        If the last run with the same parameters was stopped, it comes first, with the ``source`` that it started
+        on, and its finished steps are skipped. A new run then follows for whatever has landed since, unless the
+        source is known to be unchanged. A run has ended when the caller asks for the next.
         """
         if parameters:
             job += "-" + hashlib.sha256(" ".join(map(str, parameters)).encode()).hexdigest()[:12]
-        number = len(self.folder.names(f"finished_runs/{job}")) + 1
-        yield f"{job}/{number}"
-        self.folder.publish_text(f"finished_runs/{job}/{number}", " ".join(map(str, parameters)))
+        was_stopped = self._is_unfinished(run_id := self._next_id(job))
+        with self.running(Run(run_id, source)) as run:
+            yield run
+        if was_stopped and (source is None or source != run.source):
+            with self.running(Run(self._next_id(job), source, follows_stop=True)) as run:
+                yield run
+
+    @contextmanager
+    def running(self, run: Run) -> Iterator[Run]:
+        """Record the start and the end of a run, and yield it as it was first started."""
+        if self.folder.exists(started := f"started_runs/{run.id}.json"):
+            run = Run(**json.loads(self.folder.read_text(started)))
+        else:
+            self.folder.publish_text(started, json.dumps(asdict(run)))
+        yield run
+        if not self.folder.exists(finished := f"finished_runs/{run.id}"):
+            self.folder.publish_text(finished, "")
+
+    def _next_id(self, job: str) -> str:
+        return f"{job}/{len(self.folder.names(f'finished_runs/{job}')) + 1}"
+
+    def _is_unfinished(self, step: str) -> bool:
+        """Whether a step belongs to a run that has started and not ended."""
+        runs, exists = accumulate(step.split("/"), "{}/{}".format), self.folder.exists
+        return any(exists(f"started_runs/{run}.json") and not exists(f"finished_runs/{run}") for run in runs)

@@ -1,37 +1,71 @@
-"""Keeping the marts current from a stream of new facts, however late they come."""
+"""Keeping the marts current from a stream of new facts, however late they come.
+
+The daily mart itself is the state; without a watermark, a state store would hold a second copy of it. So a
+checkpoint is only good while the mart holds exactly the files that it lists. If another job has written the mart
+since, the stream starts a new checkpoint, whose first batch replaces the mart. Both jobs share the checkpoint,
+and the window marts note which version of the daily mart they reflect, so a warehouse can switch between them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs.marts import revise_window_marts
+from skyledger.jobs.housekeeping import COMPACTION_JOB
+from skyledger.jobs.marts import rebuild_window_marts, revise_window_marts
+from skyledger.operators.joins import with_match
 from skyledger.plans.marts import MART_KEY, combined_summary, daily_summary, joined_marts
-from skyledger.schemas import DAILY_MART, FACT, ROLLING_MART, TREND_MART
+from skyledger.schemas import DAILY_MART, FACT, ROLLING_MART, TREND_MART, WINDOW_MARTS
 from skyledger.session import cached
+from skyledger.sources.table import ConcurrentWriteError, Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import Pace, read_stream, run_stream
 
+_STREAM = "marts-from-"
 
-def _maintain_marts(warehouse: Warehouse, data_dir: str, pace: Pace, with_windows: bool) -> None:
-    """Add the summary of every batch to the daily mart.
 
-    The mart itself is the state; without a watermark, a state store would hold a second copy of it. Both
-    jobs share one checkpoint, so that a warehouse can move from one to the other and add no fact twice.
-    """
+def _last_change(table: Table) -> list[str]:
+    """The parts of the name of the last step that changed rows; the first names its job or stream."""
+    steps = [step.split("/") for step in table.commit.steps]
+    return next((step for step in reversed(steps) if step[0] != COMPACTION_JOB), [""])
+
+
+def _update_window_marts(warehouse: Warehouse) -> None:
+    """Bring the seven-day and trend marts up to the daily mart, from whichever version they reflect."""
+    daily, marts = warehouse[DAILY_MART], [warehouse[spec] for spec in WINDOW_MARTS]
+    checkpoint, changes = _last_change(daily)[:2], [_last_change(mart) for mart in marts]
+    step = "/".join([*checkpoint, *(str(table.commit.version) for table in (*marts, daily))])
+    if any(change[:2] != checkpoint for change in changes):
+        rebuild_window_marts(warehouse, step)
+    elif (reflected := min(int(change[-1]) for change in changes)) < daily.commit.version:
+        revise_window_marts(warehouse, daily.written_since(reflected).select(*MART_KEY).distinct(), step)
+
+
+def _maintain_marts(warehouse: Warehouse, data_dir: str, pace: Pace, with_windows: bool) -> None:
+    facts, daily = read_stream(warehouse.spark, data_dir, FACT, pace), warehouse[DAILY_MART]
+    writer = _last_change(daily)[0]
+    stream = writer if writer.startswith(_STREAM) else f"{_STREAM}{daily.commit.version}"
 
-    def add_facts(facts: DataFrame, step: str) -> None:
-        with cached(daily_summary(facts)) as summary:
-            warehouse[DAILY_MART].merge(summary, combined_summary, step)
-            if with_windows:
-                revise_window_marts(warehouse, summary.select(*MART_KEY), step)
+    def add_facts(batch: DataFrame, step: str) -> None:
+        if step.endswith("/0"):
+            daily.replace(daily_summary(batch), step)
+        elif _last_change(daily)[0] != stream:
+            raise ConcurrentWriteError("the daily mart was replaced while its stream ran; start the stream again")
+        else:
+            with cached(daily_summary(batch)) as summary:
+                stored = daily.read(daily.touched_by(summary), lineage=True).select(*summary.columns)
+                daily.revise(combined_summary(with_match(stored, summary, MART_KEY, nulls_match=True), summary), step)
+        if with_windows:
+            _update_window_marts(warehouse)
 
-    run_stream(read_stream(warehouse.spark, data_dir, FACT, pace), warehouse, "marts", add_facts, pace)
+    if with_windows and writer == stream:
+        _update_window_marts(warehouse)
+    run_stream(facts, warehouse, stream, add_facts, pace)
 
 
 def stream_daily_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the daily mart current. A batch rewrites only the dates of its facts. Returns the mart."""
+    """Keep the daily mart current. A batch writes only the cities and dates of its facts. Returns the mart."""
     warehouse = Warehouse(spark, output_dir)
     _maintain_marts(warehouse, data_dir, pace, with_windows=False)
     return warehouse[DAILY_MART].read()

@@ -33,8 +33,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data) -> str:
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(test_data) -> str:
+    """The sample tables with extra nulls, repeated rows and repeated keys."""
+    if not (test_data / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
+    return str(test_data / "odd")
 
 
 @pytest.fixture(scope="session")

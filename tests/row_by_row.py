@@ -94,22 +94,27 @@ class SlowWarehouse:
         self.staging, self.cities = read_rows(data_dir, STAGING), read_rows(data_dir, DIM_CITY)
         self.conditions, self.facts = read_rows(data_dir, DIM_CONDITION), read_rows(data_dir, FACT)
         self.bridge = read_rows(data_dir, BRIDGE)
+        # If set, the staging rows that the last ingest wrote, which are then the only ones processed.
+        self.batch: dict[int, dict] | None = None
         self._new_ids = (("new", number) for number in count())
 
-    def ingest(self, polls: list[dict]) -> None:
-        stored = _index(self.staging, "city_name", "observation_time")
+    def ingest(self, polls: list[dict]) -> dict[int, dict]:
+        stored, written = _index(self.staging, "city_name", "observation_time"), {}
         for reason, _, row in map(check, polls):
             if reason:
                 continue
             key = row["city_name"], row["observation_time"]
             for match in stored[key]:
                 match.update(row, **{name: match[name] for name in ("country", "latitude", "longitude")})
+            written |= {id(match): match for match in stored[key] or [row]}
             if not stored[key]:
                 self.staging.append(row)
                 stored[key] += [] if None in key else [row]
+        return written
 
     def _day(self, run_date: date) -> list[dict]:
-        return [row for row in self.staging if row["ingestion_timestamp"].date() == run_date]
+        rows = self.staging if self.batch is None else self.batch.values()
+        return [row for row in rows if row["ingestion_timestamp"].date() == run_date]
 
     def upsert_cities(self, run_date: date) -> None:
         names = ["city_name", "country", *CITY_ATTRIBUTES]

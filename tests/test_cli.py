@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import inspect
-from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,12 +18,11 @@ def test_every_parameter_has_an_option(name, capsys):
     assert all(f"--{parameter.replace('_', '-')}" in usage for parameter in parameters)
 
 
-def test_processing_needs_a_warehouse_and_loads_today_by_default():
+def test_processing_needs_a_warehouse_but_no_date():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["warehouse_processing", "--data-dir", "a"])
-    before = datetime.now(timezone.utc).date()
     arguments = build_parser().parse_args(["warehouse_processing", "--data-dir", "a", "--output-dir", "b"])
-    assert before <= arguments.run_date <= datetime.now(timezone.utc).date()
+    assert arguments.run_date is None
 
 
 def test_two_scheduled_hours_from_an_empty_warehouse_to_a_saved_report(spark, tmp_path, output_dir, caplog, capsys):

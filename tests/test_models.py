@@ -9,15 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skyledger.models.clusters import climate_clusters
 from skyledger.models.faults import faulty_station_detection
-from skyledger.models.forecast import next_day_forecast
-from skyledger.models.rain import rain_classifier
 from skyledger.models.seasons import seasonal_trend_fit
-from skyledger.reports.comparisons import approx_similar_climates
 from skyledger.reports.dashboards import approx_temperature_percentiles, city_history_lookup
 from skyledger.reports.feed import approx_ingestion_lag, approx_reporting_cities
 from skyledger.reports.history import smoothed_temperature
+from skyledger.samples import approx_similar_climates, climate_clusters, next_day_forecast, rain_classifier
 from skyledger.schemas import BRIDGE, DIM_CONDITION, FACT, MODEL_SCORES
 from skyledger.sources.warehouse import read_table
 from tests.support import EVERY_DATASET, assert_same_rows, at, city, fact, read_rows, rows_of, sql_rows, write_tables
@@ -127,7 +124,7 @@ def test_seasonal_fit_equals_least_squares(spark, data_dir):
             rmse = math.sqrt(((design @ weights - series["means"]) ** 2).mean())
             fit = {"base_temperature": level, "slope_per_year": slope, "amplitude": math.hypot(a, b), "rmse": rmse}
             expected.append({"city_id": series["city_id"], "days": len(t), **fit})
-    assert_same_rows(seasonal_trend_fit(spark, data_dir, least_days=40), expected, tolerance=1e-6)
+    assert_same_rows(seasonal_trend_fit(spark, data_dir, 2024, least_days=40), expected, tolerance=1e-6)
 
 
 @pytest.mark.parametrize("weight", [0.25, 0.99, 0.001])
@@ -145,7 +142,7 @@ def test_lookup_parameters_are_never_query_text(spark, tmp_path):
     data_dir = write_tables(tmp_path, cities=[city(0, name), city(1)], facts=facts)
     found = city_history_lookup(spark, data_dir, name, date(2025, 1, 1), date(2025, 1, 5))
     assert sorted(row["observation_id"] for row in rows_of(found)) == [0, 2]
-    assert city_history_lookup(spark, data_dir, "' OR ''='").count() == 0
+    assert city_history_lookup(spark, data_dir, "' OR ''='", date(2025, 1, 1), date(2025, 1, 5)).count() == 0
 
 
 @pytest.mark.parametrize("data_dir", EVERY_DATASET, indirect=True)
@@ -182,6 +179,14 @@ def test_forecast_beats_persistence_without_seeing_the_future(spark, sample_dir,
     np.testing.assert_allclose(both["predicted_temperature_x"], both["predicted_temperature_y"], atol=1e-9)
 
 
+@pytest.mark.parametrize("first_day", ["2025-01-29", "2025-02-01"])
+def test_forecast_beats_persistence_with_hardly_any_history(spark, sample_dir, tmp_path, output_dir, first_day):
+    recent = [row for row in read_rows(sample_dir, FACT) if (row["observation_time"] or at("2000-01-01")) >= at(first_day)]
+    next_day_forecast(spark, write_tables(tmp_path, facts=recent), output_dir)
+    scores = scores_in(spark, output_dir)
+    assert scores["test_rows"] >= 1000 and scores["model_rmse"] <= 0.99 * scores["persistence_rmse"]
+
+
 @pytest.mark.parametrize("data_dir", EVERY_DATASET, indirect=True)
 def test_rain_labels_and_splits(spark, data_dir):
     expected = sql_rows(
@@ -291,6 +296,31 @@ def test_planted_faults_are_found_and_shared_weather_is_not(spark, tmp_path):
         assert abs(row["end_date"] - date(2024, 1, 1) - timedelta(days=last)) <= slack
 
 
+def test_ramps_and_lasting_wrong_units_are_found_by_the_neighbours(spark, tmp_path):
+    # In each area, five healthy cities and one whose made-up fault is: kind, first day observed, first day faulty.
+    areas = [
+        ("fahrenheit", 0, 0, lambda day, value: value * 1.8 + 32),
+        ("fahrenheit", 380, 410, lambda day, value: value * 1.8 + 32),
+        ("drifting", 0, 310, lambda day, value: value + 6 * (day - 310) / 120),
+        ("drifting", 0, 0, lambda day, value: value + 8 * day / 430),
+        ("drifting", 380, 395, lambda day, value: value - 8 * (day - 395) / 35),
+    ]
+    rng, facts, cities = np.random.default_rng(11), [], []
+    for area, (_, observed, start, faulty) in enumerate(areas):
+        weather = np.convolve(rng.normal(0, 1, 434), np.ones(5), "valid")
+        for city_id in range(10 * area, 10 * area + 6):
+            cities.append(city(city_id, latitude=10.0 * area + city_id / 500))
+            for day in range(0 if city_id % 10 else observed, 430):
+                value = 12 + city_id % 3 - 9 * math.cos(math.tau * day / 365.25) + weather[day] + rng.normal(0, 0.8)
+                value = faulty(day, value) if city_id % 10 == 0 and day >= start else value
+                facts.append(fact(len(facts), city_id, at("2024-01-01 12:00", days=day), temperature=value))
+    found = rows_of(faulty_station_detection(spark, write_tables(tmp_path, facts=facts, cities=cities)).sort("city_id"))
+    assert [(row["city_id"], row["fault"]) for row in found] == [(10 * n, area[0]) for n, area in enumerate(areas)]
+    for row, (kind, _, start, _) in zip(found, areas):
+        first, last = ((row[end] - date(2024, 1, 1)).days for end in ("start_date", "end_date"))
+        assert last == 429 and start <= first <= start + (kind == "drifting") * (430 - start) / 4
+
+
 def test_faults_are_judged_by_how_a_city_is_measured(spark, tmp_path):
     rng = np.random.default_rng(10)
     fine, coarse, polled_more = 1, 2, 3

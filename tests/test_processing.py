@@ -6,18 +6,25 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger.defaults import RUN_DATE
+from skyledger.jobs.consolidation import city_consolidation
 from skyledger.jobs.maintenance import (
     bridge_compaction,
     fact_apply_corrections,
     fact_deduplication,
     implausible_readings,
 )
-from skyledger.jobs.marts import daily_mart, incremental_mart_refresh, published_marts, refresh_marts
-from skyledger.jobs.processing import ingest_then_process, processing_backfill, processing_rerun, warehouse_processing
-from skyledger.jobs.star import dim_city_upsert, fact_observation_insert
+from skyledger.jobs.marts import daily_mart, published_marts, refresh_marts
+from skyledger.jobs.processing import ingest_then_process, processing_backfill
 from skyledger.plans.marts import daily_summary, with_windows
 from skyledger.reports.audits import warehouse_integrity_audit
+from skyledger.samples import (
+    RUN_DATE,
+    dim_city_upsert,
+    fact_observation_insert,
+    incremental_mart_refresh,
+    processing_rerun,
+    warehouse_processing,
+)
 from skyledger.schemas import (
     BRIDGE,
     CITY_ATTRIBUTES,
@@ -28,7 +35,9 @@ from skyledger.schemas import (
     DIM_CONDITION,
     FACT,
     IMPLAUSIBLE_FACT,
+    MARTS,
     ROLLING_MART,
+    STAR_TABLES,
     TREND_MART,
 )
 from skyledger.sources.warehouse import Warehouse
@@ -214,7 +223,7 @@ def test_refresh_touches_only_what_changed_and_can_be_repeated(spark, tmp_path,
         spec.name: warehouse[spec].written_since(2).select("date").distinct().count()
         for spec in (DAILY_MART, TREND_MART)
     }
-    assert rewritten == {DAILY_MART.name: 2, TREND_MART.name: 28 + 10}
+    assert rewritten == {DAILY_MART.name: 2, TREND_MART.name: 7 + 1}
     before = rows_of(published_marts(warehouse))
     assert incremental_mart_refresh(spark, data_dir, output_dir).count() == 0
     assert_same_rows(published_marts(Warehouse(spark, output_dir)), before, tolerance=0)
@@ -254,6 +263,25 @@ def test_repairs_change_nothing_else_and_nothing_twice(spark, awkward_dir, outpu
     assert sorted(map(tuple, Warehouse(spark, output_dir)[BRIDGE].read().collect())) == sorted(set(links))
 
 
+@pytest.mark.parametrize("table", [FACT, DIM_CITY], ids=lambda spec: spec.name)
+def test_consolidation_survives_a_stop_and_then_changes_nothing(spark, awkward_dir, output_dir, stopping_at, table):
+    def versions() -> list[int]:
+        return [Warehouse(spark, output_dir)[spec].commit.version for spec in STAR_TABLES + MARTS]
+
+    with stopping_at(table):
+        city_consolidation(spark, awkward_dir, output_dir)
+    assert_same_rows(city_consolidation(spark, awkward_dir, output_dir), defined_rows(awkward_dir, "city_consolidation"))
+    assert_marts_equal_a_rebuild(spark, output_dir)
+    canonical = {row["canonical_city_id"] for row in defined_rows(awkward_dir, "city_identity_groups")}
+    warehouse, cities = Warehouse(spark, output_dir), read_rows(awkward_dir, DIM_CITY)
+    assert_same_rows(warehouse[DIM_CITY].read(), [row for row in cities if row["city_id"] in canonical])
+    assert warehouse[BRIDGE].read().count() == len(read_rows(awkward_dir, BRIDGE))
+
+    before = versions()
+    city_consolidation(spark, awkward_dir, output_dir)
+    assert versions() == before
+
+
 def test_reports_read_a_warehouse_like_a_folder_of_exports(spark, awkward_dir, output_dir):
     warehouse_processing(spark, awkward_dir, output_dir)
     bridge_compaction(spark, awkward_dir, output_dir)

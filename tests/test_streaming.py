@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.jobs.housekeeping import compact_tables
+from skyledger.jobs.marts import daily_mart
 from skyledger.schemas import (
     BRIDGE,
     DAILY_MART,
@@ -33,11 +35,14 @@ from tests.support import (
     assert_same_rows,
     at,
     defined_rows,
+    fact,
     poll,
     read_rows,
+    response,
     rows_of,
     without,
     write_rows,
+    write_tables,
 )
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -134,7 +139,7 @@ def test_star_schema_processes_after_every_batch(spark, awkward_dir, tmp_path, o
 
     def land(batch: list[dict]) -> None:
         landing.land(batch)
-        slow.ingest(batch)
+        slow.batch = slow.ingest(batch)
         for day in sorted({landed["fetched_at"].date() for landed in batch}):
             slow.process(day)
 
@@ -150,6 +155,54 @@ def test_star_schema_processes_after_every_batch(spark, awkward_dir, tmp_path, o
     assert Warehouse(spark, output_dir)[BRIDGE].read().count() == len(slow.bridge)
 
 
+def test_late_and_failed_polls_neither_revert_a_city_nor_repeat_links(spark, empty_dir, tmp_path, output_dir):
+    def reporting(number: int, time: str, offset: int) -> dict:
+        return poll(number, response(time=at(time)) | {"timezone": offset}, at(time, minutes=5))
+
+    landing = Landing(tmp_path / "landing", empty_dir, POLLS)
+    failed = poll(5, None, at("2025-03-10 15:00"), requested_city="Beta", http_status=500)
+    for batch, links in [
+        ([reporting(1, "2025-03-10 12:00", 3600), reporting(2, "2025-03-11 12:00", 7200)], 2),
+        ([failed], 2),
+        ([reporting(3, "2025-03-10 08:00", 3600), reporting(1, "2025-03-10 12:00", 3600)], 3),
+        ([reporting(4, "2025-03-11 01:00", 3600)], 4),
+    ]:
+        landing.land(batch)
+        stream_star_schema(spark, landing.path, output_dir)
+        warehouse = Warehouse(spark, output_dir)
+        assert [row["timezone"] for row in rows_of(warehouse[DIM_CITY].read())] == [7200]
+        assert warehouse[BRIDGE].read().count() == warehouse[FACT].read().count() == links
+
+
+@pytest.mark.parametrize(
+    "jobs",
+    [
+        [daily_mart, stream_daily_mart, None, stream_rolling_trend, daily_mart, stream_rolling_trend],
+        [stream_rolling_trend, stream_daily_mart, compact_tables, stream_rolling_trend],
+    ],
+)
+def test_mart_jobs_may_take_turns_on_one_warehouse(spark, empty_dir, tmp_path, output_dir, jobs):
+    """Facts land before every job, unless it follows a None."""
+    landing, facts = Landing(tmp_path / "landing", empty_dir, FACT), []
+    for turn, (previous, job) in enumerate(zip([True, *jobs], jobs)):
+        if job is compact_tables:
+            compact_tables(spark, output_dir)
+        elif job:
+            if previous:
+                days = range(turn, 12, 2)
+                facts += [fact(20 * turn + d, 1, at("2025-03-01", days=d), temperature=float(d * turn)) for d in days]
+                landing.land(facts[-len(days) :])
+            definition = "rolling_and_trend" if job is stream_rolling_trend else "daily_mart"
+            expected = defined_rows(write_tables(tmp_path / "whole", facts=facts), definition)
+            assert_same_rows(job(spark, landing.path, output_dir), expected)
+
+
+def test_a_warehouse_is_refused_as_a_stream_of_files(spark, awkward_dir, output_dir):
+    assert Warehouse(spark, output_dir, awkward_dir)[FACT].exists
+    with pytest.raises(ValueError, match="belongs to a warehouse"):
+        stream_daily_mart(spark, output_dir, output_dir)
+
+
 @pytest.mark.parametrize("job", [stream_fact_load, stream_star_schema])
 def test_nothing_landed_loads_nothing(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
