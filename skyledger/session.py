@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,17 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors once, so that tasks can import it where it isn't installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    name = f"{package.name}-tasks.zip"
+    if package.is_dir() and not any(path.endswith(name) for path in context.listFiles):
+        with zipfile.ZipFile(Path(tempfile.mkdtemp(prefix="skyledger-"), name), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        context.addPyFile(archive.filename)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder below ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
