@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,11 +33,11 @@ MODULES = (
 _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float, str: str}
 
 
-def commands() -> dict[str, Command]:
-    """The public functions of ``MODULES`` that take the session as their first parameter."""
+def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Command]:
+    """The public functions of ``modules`` that take the session as their first parameter."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -45,10 +46,10 @@ def commands() -> dict[str, Command]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="An hourly weather warehouse on PySpark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         text = inspect.getdoc(function).replace("``", "")
         options = subparsers.add_parser(name, help=text.split("\n\n")[0], description=text)
         hints = typing.get_type_hints(function)
@@ -75,16 +76,16 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter,
             options.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Run one command. A result that is neither written to a warehouse nor saved is previewed."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, save, file_format, show = (arguments.pop(key) for key in ("command", "save", "format", "show"))
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("files_per_batch"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
-    result = commands()[name](build_session(f"skyledger {name}"), **arguments)
+    result = commands(modules)[name](build_session(f"skyledger {name}"), **arguments)
     if save:
         result.write.format(file_format).option("header", True).save(save)
     if show or not (save or "output_dir" in arguments):

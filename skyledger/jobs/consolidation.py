@@ -19,9 +19,8 @@ _COUNTS = ["moved_observations", "removed_observations", "bridge_rows"]
 
 def fact_merges(facts: DataFrame, city_merges: DataFrame) -> DataFrame:
     """The facts that move to a canonical city, or that give way there to a smaller id of the same time."""
-    renamed = balanced_join(facts.select("observation_id", *FACT_KEY), city_merges, ["city_id"], "left").selectExpr(
-        "observation_id", "coalesce(canonical_city_id, city_id) AS city_id", "observation_time", "city_id AS old_city_id"
-    )
+    keys = balanced_join(facts.select("observation_id", *FACT_KEY), city_merges, ["city_id"], "left")
+    renamed = keys.withColumns({"city_id": F.coalesce("canonical_city_id", "city_id"), "old_city_id": F.col("city_id")})
     survivors = renamed.groupBy(*FACT_KEY).agg(F.min("observation_id").alias("least_id"), F.count("*").alias("copies"))
     judged = balanced_join(renamed, survivors.where(F.col("copies") > 1), FACT_KEY, "left")
     judged = judged.withColumn("kept_observation_id", F.coalesce("least_id", "observation_id"))
@@ -39,9 +38,8 @@ def _apply_merges(stored: DataFrame, merges: DataFrame) -> DataFrame:
 def _daily_effects(facts: DataFrame, bridge: DataFrame, merges: DataFrame) -> DataFrame:
     """Per city and date, the facts that moved there, those that were removed, and the links that are left."""
     survives = F.col("observation_id") == F.col("kept_observation_id")
-    changes = merges.select(
-        *FACT_KEY, survives.cast("int").alias("moved_observations"), (~survives).cast("int").alias("removed_observations")
-    )
+    moved = survives.cast("int")
+    changes = merges.select(*FACT_KEY, moved.alias("moved_observations"), (1 - moved).alias("removed_observations"))
     links = bridge.groupBy("observation_id").agg(F.count("*").alias("bridge_rows"))
     linked = facts.join(never_broadcast(links), "observation_id").select(*FACT_KEY, "bridge_rows")
     effects = changes.unionByName(linked, allowMissingColumns=True).withColumn("date", utc_date("observation_time"))

@@ -137,10 +137,10 @@ def flat_observations(facts: DataFrame, cities: DataFrame, bridge: DataFrame, co
     texts = conditions.groupBy("weather_id").agg(*[F.collect_set(name).alias(name) for name in lists.values()])
 
     def listed(name: str) -> Column:
-        values = F.sort_array(F.array_distinct(F.flatten(F.collect_list(name))))
-        return F.when(F.size(values) > 0, F.array_join(values, "|"))
+        values = F.sort_array(F.array_distinct(F.flatten(F.collect_list(lists[name]))))
+        return F.when(F.size(values) > 0, F.array_join(values, "|")).alias(name)
 
     linked = balanced_join(bridge.distinct(), texts, ["weather_id"], "left").groupBy("observation_id")
-    weather = linked.agg(F.count("weather_id").alias("conditions"), *[listed(lists[name]).alias(name) for name in lists])
+    weather = linked.agg(F.count("weather_id").alias("conditions"), *map(listed, lists))
     observations = facts.join(never_broadcast(weather), "observation_id", "left").fillna(0, "conditions")
     return with_city(observations, cities, *CITY_KEY, *CITY_ATTRIBUTES).withColumn("date", utc_date("observation_time"))

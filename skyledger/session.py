@@ -34,6 +34,8 @@ SESSION_DEFAULTS = {
 def build_session(app_name: str = "skyledger", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    # One run of a job compiles several hundred classes; with Spark's 100, every batch would compile them again.
+    builder = builder.config("spark.sql.codegen.cache.maxEntries", "5000")
     return apply_defaults(builder.config(map=settings or {}).getOrCreate())
 
 

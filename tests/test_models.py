@@ -181,7 +181,8 @@ def test_forecast_beats_persistence_without_seeing_the_future(spark, sample_dir,
 
 @pytest.mark.parametrize("first_day", ["2025-01-29", "2025-02-01"])
 def test_forecast_beats_persistence_with_hardly_any_history(spark, sample_dir, tmp_path, output_dir, first_day):
-    recent = [row for row in read_rows(sample_dir, FACT) if (row["observation_time"] or at("2000-01-01")) >= at(first_day)]
+    timed = [row for row in read_rows(sample_dir, FACT) if row["observation_time"]]
+    recent = [row for row in timed if row["observation_time"] >= at(first_day)]
     next_day_forecast(spark, write_tables(tmp_path, facts=recent), output_dir)
     scores = scores_in(spark, output_dir)
     assert scores["test_rows"] >= 1000 and scores["model_rmse"] <= 0.99 * scores["persistence_rmse"]

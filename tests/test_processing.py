@@ -270,7 +270,8 @@ def test_consolidation_survives_a_stop_and_then_changes_nothing(spark, awkward_d
 
     with stopping_at(table):
         city_consolidation(spark, awkward_dir, output_dir)
-    assert_same_rows(city_consolidation(spark, awkward_dir, output_dir), defined_rows(awkward_dir, "city_consolidation"))
+    days = city_consolidation(spark, awkward_dir, output_dir)
+    assert_same_rows(days, defined_rows(awkward_dir, "city_consolidation"))
     assert_marts_equal_a_rebuild(spark, output_dir)
     canonical = {row["canonical_city_id"] for row in defined_rows(awkward_dir, "city_identity_groups")}
     warehouse, cities = Warehouse(spark, output_dir), read_rows(awkward_dir, DIM_CITY)
