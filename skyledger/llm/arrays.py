@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Words(NamedTuple):
     """The words of a batch of texts, in order."""
@@ -27,6 +30,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), per_text)
 
 
+def rows_in(batches: Batches) -> Iterator[dict]:
+    """The rows of a task, of which only one batch is in memory at a time."""
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -54,7 +54,7 @@ class ModelShape:
 
 
 class Windows(NamedTuple):
-    """One row per window. ``NO_TOKEN`` stands before the start of a text in ``inputs`` and after its end in ``targets``."""
+    """One row per window. ``NO_TOKEN`` stands before the start of a text and after its end."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -244,4 +244,5 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, for which a matrix product is several times faster than a reduction."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+    *outer, last = values.shape
+    return (values.reshape(-1, last) @ np.ones(last, values.dtype)).reshape(*outer, 1)

@@ -8,7 +8,6 @@ at those points into pieces that can be encoded independently.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import binary_column, bytes_of, items_of, list_column, offsets_of
-from skyledger.llm.corpus import digest_of, shuffle_partitions, text_or_empty, use_small_batches
+from skyledger.llm.arrays import Batches, binary_column, bytes_of, items_of, list_column, offsets_of
+from skyledger.llm.corpus import digest_of, prepare_python_tasks, shuffle_partitions, text_or_empty
 from skyledger.llm.vocabulary import BYTE_RANKS_FILE, Vocabulary
 
 # How far the split pattern sees past a boundary. Boundaries this close to a cut may be artefacts of the cut.
@@ -38,7 +37,7 @@ def encode(
     if not 2 * _REACH < overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must be over {2 * _REACH} and at most chunk_chars")
     spark = docs.sparkSession
-    use_small_batches(spark)
+    prepare_python_tasks(spark)
     vocabulary = spark.sparkContext.broadcast(Vocabulary.load(ranks_file))
     tasks = shuffle_partitions(spark)
     is_long = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) > chunk_chars + overlap_chars
@@ -72,7 +71,7 @@ def decode(encoded: DataFrame, ranks_file: str = BYTE_RANKS_FILE) -> DataFrame:
     The result is binary, because a slice of a document's ids may end inside a character. A null list gives no
     bytes, and an id that isn't in the vocabulary is an error.
     """
-    use_small_batches(encoded.sparkSession)
+    prepare_python_tasks(encoded.sparkSession)
     vocabulary = encoded.sparkSession.sparkContext.broadcast(Vocabulary.load(ranks_file))
 
     @F.arrow_udf("binary")
@@ -87,7 +86,7 @@ def decode(encoded: DataFrame, ranks_file: str = BYTE_RANKS_FILE) -> DataFrame:
 def _cut(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """One row per chunk, with the ``start`` of its ``text`` in the document."""
 
-    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_batches(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             chunks = [
                 (row, start, text[start : start + chunk_chars + overlap_chars])

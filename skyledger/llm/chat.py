@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bytes_of, list_column, offsets_of
-from skyledger.llm.corpus import settle, shuffle_partitions, text_or_empty, use_small_batches, with_fields
+from skyledger.llm.arrays import Batches, bytes_of, list_column, offsets_of, rows_in
+from skyledger.llm.corpus import prepare_python_tasks, settle, shuffle_partitions, text_or_empty, with_fields
 from skyledger.llm.vocabulary import BYTE_RANKS_FILE, Vocabulary
 from skyledger.operators.joins import balanced_join, broadcast_if_few
 
@@ -70,7 +70,8 @@ class ChatTemplate:
 
     def parse(self, formatted: str) -> list[Turn]:
         """The turns that were rendered as ``formatted``."""
-        turns = (turn.removeprefix(self.turn_start).split(self.text_start) for turn in formatted.split(self.turn_end)[:-1])
+        *rendered, _ = formatted.split(self.turn_end)
+        turns = (turn.removeprefix(self.turn_start).split(self.text_start) for turn in rendered)
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
     @cached_property
@@ -100,9 +101,10 @@ def format_conversations(
     nulls last, then by role and text. A repeated row is a turn each time.
     """
     spark = turns.sparkSession
-    use_small_batches(spark)
+    prepare_python_tasks(spark)
     vocabulary = spark.sparkContext.broadcast(Vocabulary.load(ranks_file, template.controls))
-    rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    texts = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
     order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
     markers = len("".join(template.render([("", "")])))
     sizes = rows.groupBy("conv_id").agg(F.sum(F.octet_length("role") + F.octet_length("text") + markers).alias("size"))
@@ -117,7 +119,7 @@ def format_conversations(
         _, token_edges = bytes_of(vocabulary.value.spell(ids))
         return formatted, ids, overlap_mask(token_edges, edges[learnt + 3], edges[learnt + 4 + learn_turn_end])
 
-    def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def format_batches(batches: Batches) -> Batches:
         done, tokens = [], 0
         for conv_id, conversation in _conversations(batches, part_bytes, markers):
             done.append((conv_id, *encode(conversation)))
@@ -125,22 +127,20 @@ def format_conversations(
             if tokens > _BATCH_TOKENS:
                 yield _as_batch(done)
                 done, tokens = [], 0
-        yield from [_as_batch(done)] if done else ()
+        if done:
+            yield _as_batch(done)
 
     def formatted_rows(dealt: DataFrame, whole: bool) -> DataFrame:
-        fields = f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, formatted string"
-        encoded = dealt.sortWithinPartitions(*order).mapInArrow(
-            format_batches, f"{fields}, token_ids array<int>, loss_mask array<boolean>"
-        )
+        schema = "conv_id long, formatted string, token_ids array<int>, loss_mask array<boolean>"
+        encoded = dealt.sortWithinPartitions(*order).mapInArrow(format_batches, schema)
         part = F.lit(0).cast("long") if whole else F.monotonically_increasing_id()
         return encoded.withColumns({"whole": F.lit(whole), "part": part})
 
     tasks = shuffle_partitions(spark)
     if not count:
         return formatted_rows(rows.repartition(tasks, "conv_id"), True)
-    ordinary, large = (
-        balanced_join(rows, broadcast_if_few(oversized, count), ["conv_id"], how, nulls_match=True) for how in ("anti", "semi")
-    )
+    known = broadcast_if_few(oversized, count)
+    ordinary, large = (balanced_join(rows, known, ["conv_id"], how, nulls_match=True) for how in ("anti", "semi"))
     parts = settle(formatted_rows(large.repartitionByRange(tasks, *order), False))
     return formatted_rows(ordinary.repartition(tasks, "conv_id"), True).unionByName(parts)
 
@@ -152,8 +152,11 @@ def overlap_mask(token_edges: np.ndarray, starts: np.ndarray, ends: np.ndarray)
     return np.append(starts, token_edges[-1])[next_span] < token_edges[1:]
 
 
-def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), ranks_file: str = BYTE_RANKS_FILE) -> DataFrame:
+def read_back(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate(), ranks_file: str = BYTE_RANKS_FILE
+) -> DataFrame:
     """Add what a trainer would see, from the ids and the mask alone: ``turns`` and the unescaped ``loss_text``."""
+    prepare_python_tasks(formatted.sparkSession)
     vocabulary = formatted.sparkSession.sparkContext.broadcast(Vocabulary.load(ranks_file, template.controls))
     turn_type = pa.struct([("role", pa.string()), ("text", pa.string())])
 
@@ -171,17 +174,16 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), ran
     return with_fields(formatted, decode_rows("token_ids", "loss_mask"))
 
 
-def _conversations(batches: Iterator[pa.RecordBatch], part_bytes: int, markers: int) -> Iterator[tuple[pa.Scalar, list[Turn]]]:
+def _conversations(batches: Batches, part_bytes: int, markers: int) -> Iterator[tuple[int | None, list[Turn]]]:
     """The sorted rows as conversations, cut between turns where one would exceed ``part_bytes``."""
-    rows = (row for batch in batches for row in zip(batch["conv_id"], batch["role"].to_pylist(), batch["text"].to_pylist()))
-    for _, conversation in groupby(rows, lambda row: row[0].as_py()):
+    for conv_id, rows in groupby(rows_in(batches), lambda row: row["conv_id"]):
         turns, size = [], 0
-        for conv_id, role, text in conversation:
-            turn_bytes = markers + len(role.encode()) + len(text.encode())
+        for row in rows:
+            turn_bytes = markers + len(row["role"].encode()) + len(row["text"].encode())
             if turns and size + turn_bytes > part_bytes:
                 yield conv_id, turns
                 turns, size = [], 0
-            turns.append((role, text))
+            turns.append((row["role"], row["text"]))
             size += turn_bytes
         yield conv_id, turns
 
@@ -190,5 +192,5 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     conv_ids, texts, ids, masks = zip(*rows)
     lengths = np.array([len(part) for part in ids])
     lists = [list_column(np.concatenate(parts), lengths) for parts in (ids, masks)]
-    keys = pa.array([conv_id.as_py() for conv_id in conv_ids], conv_ids[0].type)
-    return pa.record_batch([keys, pa.array(texts), *lists], ["conv_id", "formatted", "token_ids", "loss_mask"])
+    columns = [pa.array(conv_ids, pa.int64()), pa.array(texts), *lists]
+    return pa.record_batch(columns, ["conv_id", "formatted", "token_ids", "loss_mask"])

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import apply_defaults, materialize
+from skyledger.session import apply_defaults, materialize, ship_library
 
 # Tasks hold several arrays per word of a batch, so batches must be far smaller than Spark's default.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -19,8 +19,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return apply_defaults(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Limit the Arrow batches that Python tasks receive, unless the user has set a limit."""
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Let Python tasks import the library, and limit their Arrow batches unless the user has set a limit."""
+    ship_library(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
@@ -51,10 +52,10 @@ def digest_of(content: Column) -> Column:
     return F.coalesce(F.unhex(F.sha2(content, 256)), F.lit(b""))
 
 
-def row_key(digest: Column) -> Column:
-    """Tells documents apart even if their ids don't, and orders them: by ``doc_id``, nulls last, then by ``digest``."""
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long"), digest.alias("digest"))
-    return key.cast("struct<no_id: boolean, doc_id: long, digest: binary>")
+def row_key() -> Column:
+    """A ``key`` that tells documents apart even if their ids don't. It sorts by id, nulls last, then by digest."""
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", digest_of(text_or_empty()))
+    return key.cast("struct<no_id: boolean, doc_id: long, digest: binary>").alias("key")
 
 
 def edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:

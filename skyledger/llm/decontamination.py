@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.arrays import merge_spans
 from skyledger.llm.automaton import WindowAutomaton
-from skyledger.llm.corpus import digest_of, edit_texts, settle, text_or_empty, use_small_batches, with_fields
+from skyledger.llm.corpus import digest_of, edit_texts, prepare_python_tasks, settle, text_or_empty, with_fields
 from skyledger.llm.expressions import indices, let
 from skyledger.operators.joins import balanced_join
 
@@ -64,7 +64,7 @@ def with_benchmark_overlap(
     Null and empty texts have no words, on either side. An item with a null id causes hits but isn't listed.
     Every row is judged on its own, so repeated rows get equal results.
     """
-    use_small_batches(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     *earlier_blocks, last_block = _blocks(_passages(items, window_words), block_bytes)
     rows = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
     earlier = F.array().cast(f"array<{from_arrow_type(_OVERLAP).simpleString()}>")

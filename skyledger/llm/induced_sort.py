@@ -227,7 +227,7 @@ def _shifted(values: np.ndarray, first: int) -> np.ndarray:
 def _reversed_seeds(
     symbols: np.ndarray, first_rank: int, positions: np.ndarray, values: np.ndarray, are_lcps: bool
 ) -> np.ndarray:
-    """Tuples that seed a scan in the other direction, where a common prefix belongs to the other of its two suffixes."""
+    """Tuples that seed a scan in the other direction, where a common prefix belongs to its other suffix."""
     if are_lcps:
         values = np.append(values, _UNKNOWN)[1:]
     keys = (2 * symbols[::-1] + 1) << _RANK_BITS | np.arange(first_rank, first_rank + len(symbols))

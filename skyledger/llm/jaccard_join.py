@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import digest_of, row_key, settle, text_or_empty, use_small_batches
+from skyledger.llm.corpus import prepare_python_tasks, row_key, settle, text_or_empty
 from skyledger.llm.shingles import BITMAP_WORDS, prefix_profiles, shingle_set
 from skyledger.operators.components import with_components
 from skyledger.operators.joins import balanced_join, never_broadcast, with_match
@@ -31,7 +31,10 @@ _PIVOT_GROWTH = 32
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: Fraction = SIMILARITY, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: Fraction = SIMILARITY,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id reachable from it by links.
 
@@ -44,14 +47,17 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: Fraction = SIMILARITY, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: Fraction = SIMILARITY,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row of each class of ``jaccard_classes``, that with the smallest id, with exactly its own columns.
 
     Of rows equal in id and text, any one stays.
     """
     firsts = settle(_classes(docs, shingle_words, similarity, block_bytes).where("key = first").select("key"))
-    rows = docs.select(row_key(digest_of(text_or_empty())).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(never_broadcast(firsts), "key", "semi").select("row.*")
 
 
@@ -60,8 +66,8 @@ def _classes(docs: DataFrame, shingle_words: int, similarity: Fraction, block_by
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")
     similarity = Fraction(similarity).limit_denominator(10_000)
-    use_small_batches(docs.sparkSession)
-    texts = docs.select(row_key(digest_of(text_or_empty())).alias("key"), text_or_empty().alias("text"))
+    prepare_python_tasks(docs.sparkSession)
+    texts = docs.select(row_key(), text_or_empty().alias("text"))
     profiles = settle(prefix_profiles(texts, shingle_words, similarity, block_bytes))
     profiles = profiles.withColumn("digest", F.col("key.digest"))
 
@@ -103,7 +109,8 @@ def _postings(members: DataFrame, similarity: Fraction) -> DataFrame:
     """One row per group and prefix ``shingle``; ``rest`` counts the group's shingles from this one on."""
     groups = members.select("group", "size", "prefix").distinct()
     listed = groups.select("group", "size", F.posexplode(F.reverse("prefix")).alias("from_end", "shingle"))
-    least_overlap = F.expr(f"(size * {similarity.numerator} + {similarity.denominator - 1}) div {similarity.denominator}")
+    numerator, denominator = similarity.as_integer_ratio()
+    least_overlap = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
     return listed.select("shingle", "group", "size", (least_overlap + F.col("from_end")).alias("rest"))
 
 
@@ -136,9 +143,9 @@ def _open_entries(postings: DataFrame, members: DataFrame, similarity: Fraction,
     else:
         share = pivots / F.col("outsiders")
         reach = F.when((F.col("label") != F.col("largest")) & (F.col("priority") <= share), share)
-    return balanced_join(entries, shingles.where("outsiders > 0 AND promising"), ["shingle"]).select(
-        "shingle", "group", "size", "rest", "label", reach.alias("reach"), (F.col("outsiders") <= pivots).alias("exhausted")
-    )
+    still_open = balanced_join(entries, shingles.where("outsiders > 0 AND promising"), ["shingle"])
+    exhausted = F.col("outsiders") <= pivots
+    return still_open.select(*postings.columns, "label", reach.alias("reach"), exhausted.alias("exhausted"))
 
 
 def _other(rows: DataFrame, *names: str) -> list[Column]:
@@ -178,8 +185,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity:
         return pa.array(verdicts, pa.bool_())
 
     for side in ("one", "other"):
-        side_texts = never_broadcast(texts.withColumnRenamed("text", f"{side}_text"))
-        pairs = balanced_join(pairs.withColumn("digest", F.col(f"{side}.digest")), side_texts, ["digest"]).drop("digest")
-    similar = are_similar.asNondeterministic()("one_text", "other_text")
-    judged = pairs.select(F.col("one.label").alias("one"), F.col("other.label").alias("other"), similar.alias("similar"))
-    return judged.where("similar").drop("similar")
+        side_texts = never_broadcast(texts.toDF("digest", f"{side}_text"))
+        pairs = balanced_join(pairs.withColumn("digest", F.col(f"{side}.digest")), side_texts, ["digest"])
+    judged = pairs.withColumn("similar", are_similar.asNondeterministic()("one_text", "other_text"))
+    return judged.where("similar").selectExpr("one.label AS one", "other.label AS other")

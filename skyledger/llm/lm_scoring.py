@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.arrays import Words, items_of, list_column, offsets_of, split_words
 from skyledger.llm.attention import AttentionModel, ModelShape, Optimiser, Windows, cut_windows
-from skyledger.llm.corpus import settle, text_or_empty, use_small_batches
+from skyledger.llm.corpus import settle, text_or_empty, prepare_python_tasks
 from skyledger.llm.vocabulary import SENTENCEPIECE_FILE, read_tokenizer_file
 from skyledger.operators.joins import balanced_join, never_broadcast
 
@@ -110,7 +110,7 @@ def train(
     partitioned, but not on retries. A null text is empty, and repeated rows count each time. Without any rows,
     all subwords are equally likely.
     """
-    use_small_batches(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     definition = read_tokenizer_file(tokenizer_file)
@@ -143,7 +143,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     predicted. A null or blank text consists of its end alone. Rows with a null or repeated id each get their own
     result.
     """
-    use_small_batches(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     attention, lexicon = docs.sparkSession.sparkContext.broadcast(model.attention), model.lexicon
 
     @F.arrow_udf("n_words long, n_listed long, listed_sum double, rare array<string>, n_subwords long, score double")

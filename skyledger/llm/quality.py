@@ -73,7 +73,9 @@ def fit_references(
     return settle(characters.join(_common_words(texts, common_words, max_word_chars), "lang"))
 
 
-def with_quality(docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
+def with_quality(
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Add to each row the measures of its ``text`` and the verdict ``kept``.
 
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, the words inside any run
@@ -89,7 +91,9 @@ def with_quality(docs: DataFrame, references: DataFrame | None = None, rules: Qu
     return with_fields(_judged(docs, references, rules), F.col("quality"), packed_in="row")
 
 
-def keep_quality(docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_quality(
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The rows that ``with_quality`` keeps, with exactly their own columns."""
     return _judged(docs, references, rules).where(F.col("quality.kept")).select("row.*")
 

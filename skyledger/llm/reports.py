@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm import bpe, chat, lm_scoring, warc
-from skyledger.llm.arrays import items_of, offsets_of
+from skyledger.llm.arrays import Batches, items_of, offsets_of, rows_in
 from skyledger.llm.corpus import read_corpus_table
 from skyledger.llm.decontamination import with_benchmark_overlap
 from skyledger.llm.expressions import total
@@ -124,7 +124,7 @@ def chat_round_trip(turns: DataFrame, part_bytes: int = chat.PART_BYTES) -> Data
     return parts.where("whole").mapInArrow(_digest_chats, schema).union(in_order.mapInArrow(_digest_chats, schema))
 
 
-def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_chats(batches: Batches) -> Batches:
     def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
         turns, learnt, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
         for part in parts:
@@ -135,8 +135,7 @@ def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             chars += part["chars"]
         return conv_id, n_turns, turns.hexdigest(), loss_chars, learnt.hexdigest(), chars
 
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    digests = (digest(conv_id, parts) for conv_id, parts in groupby(rows, lambda row: row["conv_id"]))
+    digests = (digest(conv_id, parts) for conv_id, parts in groupby(rows_in(batches), lambda row: row["conv_id"]))
     while some := list(islice(digests, 4096)):
         yield pa.record_batch(list(zip(*some)), schema=_CHAT_DIGESTS)
 

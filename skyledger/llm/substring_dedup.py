@@ -14,7 +14,6 @@ Hashes only decide where bytes meet. Whether two windows are equal is always dec
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,18 +23,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.anchors import LEAST_WINDOW, anchored_runs
-from skyledger.llm.arrays import binary_column, bytes_of, changes, items_of, list_column, merge_spans, offsets_of, ranges
-from skyledger.llm.corpus import digest_of, row_key, settle, shuffle_partitions, text_or_empty, use_small_batches
+from skyledger.llm.arrays import (
+    Batches,
+    binary_column,
+    bytes_of,
+    changes,
+    items_of,
+    list_column,
+    merge_spans,
+    offsets_of,
+    ranges,
+)
+from skyledger.llm.corpus import prepare_python_tasks, row_key, settle, shuffle_partitions, text_or_empty
 from skyledger.llm.induced_sort import QUEUE_TUPLES, sorted_suffixes
 from skyledger.llm.spill import SpilledArray
 from skyledger.operators.joins import balanced_join, never_broadcast
 
-Batches = Iterator[pa.RecordBatch]
-
 # The segments of a hot anchor are cut into pieces of so many windows, which share all but a few of their bytes.
 _HOT_PIECE_WINDOWS = 4
 _ROWS_AT_ONCE = 1 << 13
 
+# A text's ``place`` is its rank in the corpus, and ``start`` a position in it.
+_RUN = "anchor long, place long, start int, windows int, known boolean"
+_SEGMENT = "anchor long, lead long, data binary, place long, start long"
+
 
 def remove_repeats(
     docs: DataFrame, window: int = 100, shard_bytes: int = 128 << 20, queue_tuples: int = QUEUE_TUPLES
@@ -52,8 +63,8 @@ def remove_repeats(
     """
     if not LEAST_WINDOW <= window <= 4096:
         raise ValueError(f"window must be from {LEAST_WINDOW} to 4096 bytes")
-    use_small_batches(docs.sparkSession)
-    contents = docs.select(row_key(digest_of(text_or_empty())).alias("key"), text_or_empty().cast("binary").alias("data"))
+    prepare_python_tasks(docs.sparkSession)
+    contents = docs.select(row_key(), text_or_empty().cast("binary").alias("data"))
     long_enough = contents.where(F.length("data") >= window).withColumn("digest", F.col("key.digest"))
 
     earliest = long_enough.groupBy("digest").agg(F.min("key").alias("key")).orderBy("key")
@@ -83,7 +94,7 @@ def _passages(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
     runs = (
         texts.join(never_broadcast(places), "digest")
         .sortWithinPartitions("digest")
-        .mapInArrow(partial(_list_runs, window=window), "anchor long, place long, start int, windows int, known boolean")
+        .mapInArrow(partial(_list_runs, window=window), _RUN)
     )
     shared = (
         runs.withColumn("uses", F.count("*").over(Window.partitionBy("anchor")))
@@ -106,7 +117,8 @@ def _list_runs(batches: Batches, window: int) -> Batches:
         def as_rows(keys: np.ndarray, starts: np.ndarray, windows: np.ndarray, known: bool) -> pa.RecordBatch:
             rows = offsets.searchsorted(starts, "right") - 1
             columns = [keys, places[rows], (starts - offsets[rows]).astype(np.int32), windows.astype(np.int32)]
-            return pa.record_batch([*columns, np.full(len(keys), known)], ["anchor", "place", "start", "windows", "known"])
+            names = ["anchor", "place", "start", "windows", "known"]
+            return pa.record_batch([*columns, np.full(len(keys), known)], names)
 
         for runs in anchored_runs(data, offsets, window):
             _, firsts, groups, uses = np.unique_all(runs.anchors)
@@ -132,9 +144,6 @@ def _in_batch(positions: pa.Array, offsets: np.ndarray) -> np.ndarray:
     return values + np.repeat(offsets[:-1], counts)
 
 
-_SEGMENT = "anchor long, lead long, data binary, place long, start long"
-
-
 def _cut_segments(batches: Batches, window: int) -> Batches:
     """The bytes of each run of windows; ``lead`` of them come before its anchor."""
     for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from skyledger.llm.corpus import digest_of, settle, text_or_empty, use_small_batches
+from skyledger.llm.corpus import digest_of, prepare_python_tasks, settle, text_or_empty
 from skyledger.llm.vocabulary import SENTENCEPIECE_FILE, read_tokenizer_file
 from skyledger.operators.joins import MAX_BROADCAST_ROWS, balanced_join
 from skyledger.session import empty_frame, new_work_dir
@@ -48,7 +48,8 @@ class TokenCounter:
     @property
     def version(self) -> str:
         """A digest of all that a count depends on besides the text."""
-        return hashlib.sha256(f"{self.library} {metadata.version(self.library)}\n".encode() + self.definition).hexdigest()
+        release = f"{self.library} {metadata.version(self.library)}\n"
+        return hashlib.sha256(release.encode() + self.definition).hexdigest()
 
     @cached_property
     def count(self) -> Callable[[str], int]:
@@ -78,7 +79,7 @@ def count_tokens(
     cache is a new one in scratch space. Rows with a null or repeated ``doc_id`` each get their own result.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
+    prepare_python_tasks(spark)
     counter = TokenCounter.load(tokenizer_file)
     cache = Folder(spark, f"{cache_dir or new_work_dir(spark, 'token-counts')}/{counter.version}")
     content = normalise(text_or_empty()) if normalise else text_or_empty()

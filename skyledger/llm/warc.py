@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -25,13 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.corpus import digest_of, settle, text_or_empty, use_small_batches
+from skyledger.llm.arrays import Batches, rows_in
+from skyledger.llm.corpus import digest_of, prepare_python_tasks, settle, text_or_empty
 from skyledger.llm.warc_records import Capture, Record, base32, info_record, page_record, parse_fields, read_records
 from skyledger.operators.joins import balanced_join
 from skyledger.sources.files import Folder
 
-Batches = Iterator[pa.RecordBatch]
-
 MANIFEST = "manifest"
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -74,7 +73,7 @@ def write_archive(
     can't hold are percent-encoded. Null ids rank last, ties go by URL, and a repeated row revisits like any other.
     """
     spark = pages.sparkSession
-    use_small_batches(spark)
+    prepare_python_tasks(spark)
     root = Folder(spark, path)
     if root.exists(MANIFEST):
         raise FileExistsError(f"{root.path} already holds an archive")
@@ -110,9 +109,11 @@ def read_archive(spark: SparkSession, path: str, with_payloads: bool = True) ->
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for a revisit, whose ``payload`` is
     null and which ``refers_to`` the id of the page that has it.
     """
+    prepare_python_tasks(spark)
     manifest = read_manifest(spark, path)
     read = partial(_read_files, root=Folder(spark, path).path, with_payloads=with_payloads)
-    return manifest.repartitionByRange(max(1, manifest.count()), "file").mapInArrow(read, from_arrow_schema(_PAGE_SCHEMA))
+    one_task_each = manifest.repartitionByRange(max(1, manifest.count()), "file")
+    return one_task_each.mapInArrow(read, from_arrow_schema(_PAGE_SCHEMA))
 
 
 def _records(pages: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ def _records(pages: DataFrame) -> DataFrame:
         text_or_empty("html").cast("binary").alias("payload"),
     ).withColumn("content", digest_of(F.col("payload")))
     identity = F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.hex("content"), "url")
-    key = F.concat(F.left("url", F.lit(_URL_SORT_CHARS)).cast("binary"), F.lit(b"\0"), digest_of(identity).substr(1, 16))
+    url_start = F.left("url", F.lit(_URL_SORT_CHARS)).cast("binary")
+    key = F.concat(url_start, F.lit(b"\0"), digest_of(identity).substr(1, 16))
     capture = F.struct("page_id", "url", F.unhex(F.sha1("payload")).alias("payload_sha1"))
     return cleaned.select(key.alias("key"), capture.alias("capture"), "content", "payload")
 
@@ -167,8 +169,7 @@ def _open_folder(root: str) -> tuple[FileSystem, str]:
 
 
 def _write_shards(batches: Batches, root: str, date: str, file_bytes: int, least_bytes: int) -> Batches:
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for shard, shard_rows in groupby(rows, lambda row: row["shard"]):
+    for shard, shard_rows in groupby(rows_in(batches), lambda row: row["shard"]):
         members = map(_compress, _page_records(shard_rows, date, least_bytes))
         waiting, number = next(members), 0
         while waiting:
@@ -247,7 +248,7 @@ class _HashingReader(io.RawIOBase):
 
 def _read_files(batches: Batches, root: str, with_payloads: bool) -> Batches:
     store, folder = _open_folder(root)
-    for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+    for entry in rows_in(batches):
         pages, size = [], 0
         with store.open_input_stream(f"{folder}/{entry['file']}", compression=None) as stream:
             source = _HashingReader(stream)

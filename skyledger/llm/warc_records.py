@@ -12,6 +12,7 @@ from urllib.parse import quote
 # The profile that the WARC standard gives to a revisit of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 
 
@@ -50,7 +51,7 @@ def info_record(label: str, date: str) -> bytes:
 
 def page_record(capture: Capture, payload: bytes, date: str, original: Capture | None = None) -> bytes:
     """A response, or a revisit of ``original``, which has the HTTP headers but not the payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = _HTTP_HEADER % len(payload)
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": capture.record_id,

@@ -1,16 +1,12 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 
 @pytest.fixture(scope="package", autouse=True)
 def small_shuffles(spark):
-    """The tables here are tiny, and the tasks must be able to import the library."""
-    environment, before = spark.sparkContext.environment, spark.conf.get("spark.sql.shuffle.partitions")
-    environment["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[2]), environment.get("PYTHONPATH", "")])
+    """The tables here are tiny."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -13,7 +13,7 @@ from skyledger.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm.support import bag, frame, odd_docs, stored_docs
 
 # Pieces whose neighbours change how they are pre-tokenised.
-TRICKY = ["'", "'s", "'ll", "l", "re", " ", "  ", "\n", " ", "\x1c", "\x85", "7", "٣", "word", "é", "漢", "!", "🙂"]
+TRICKY = ["'", "'s", "'ll", "l", "re", " ", "  ", "\n", "\xa0", "\x1c", "\x85", "word", *"7٣é漢!🙂"]
 
 
 @pytest.fixture(scope="module")

@@ -28,7 +28,8 @@ def occurrences(words: list, items: list[tuple], width: int) -> set[tuple]:
     for item, item_words in items:
         size = min(width, len(item_words))
         windows = {tuple(item_words[start : start + size]) for start in range(len(item_words) - size + 1)}
-        found |= {(end, size, item) for end in range(size, len(words) + 1) if size and tuple(words[end - size : end]) in windows}
+        ends = range(size, len(words) + 1) if size else ()
+        found |= {(end, size, item) for end in ends if tuple(words[end - size : end]) in windows}
     return found
 
 
@@ -66,12 +67,13 @@ def test_overlap_equals_brute_force_in_one_block_or_several(spark, block_bytes):
 
 def test_contaminated_documents_go_and_long_spans_are_cut_from_the_others(spark):
     item, before, after = prose(3, 13), f"É {prose(4, 200)} (", f") {prose(5, 200)} tiny item"
-    docs = [(1, before + item + after), (2, f"{item} {prose(6, 247)}"), (3, f"{item} {prose(6, 248)}"), (4, None), (5, "")]
-    rows = frame(spark, docs).withColumn("n_chars", F.length("text").cast("long"))
+    docs = [(1, before + item + after), (2, f"{item} {prose(6, 247)}"), (3, f"{item} {prose(6, 248)}")]
+    rows = frame(spark, [*docs, (4, None), (5, "")]).withColumn("n_chars", F.length("text").cast("long"))
     cleaned = decontaminate(rows, frame(spark, [(1, item), (2, "tiny item")], "item_id"))
     assert cleaned.dtypes == rows.dtypes
     left = [(1, before + after), (3, f" {prose(6, 248)}"), (5, "")]
-    assert bag(cleaned.select("doc_id", "text", "n_chars")) == bag([(4, None, None), *((k, t, len(t)) for k, t in left)])
+    expected = [(4, None, None), *((key, text, len(text)) for key, text in left)]
+    assert bag(cleaned.select("doc_id", "text", "n_chars")) == bag(expected)
 
 
 def test_empty_tables(spark):

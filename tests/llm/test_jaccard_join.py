@@ -23,7 +23,7 @@ def by_all_pairs(docs: list[Doc], size: int, similarity: Fraction) -> list[tuple
             if shared >= similarity * (len(one) + len(other) - shared):
                 labels = [labels[a] if label == labels[b] else label for label in labels]
     ids = {label: [key for (key, _), own in zip(docs, labels) if own == label and key is not None] for label in labels}
-    return [(key, len(shingles), min(ids[label], default=None)) for (key, _), shingles, label in zip(docs, sets, labels)]
+    return [(key, len(own), min(ids[label], default=None)) for (key, _), own, label in zip(docs, sets, labels)]
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:

@@ -45,8 +45,8 @@ def found_spans(spark, texts: list[str | None]) -> list[list]:
 
 def test_spans_equal_plain_leftmost_matching(spark):
     rng = random.Random(1)
-    parts = ["a@b.c", "@", "x.y", "_", ".", "-", " ", " ", "+", "(", "🙂é", "\n", "0", "25", "255.", "256.", "1.2.3.", "007"]
-    parts += ["4111 1111 1111 1111", "+1 (202) 555-0143", "order "]
+    parts = ["a@b.c", "@", "x.y", "_", ".", "-", " ", " ", "+", "(", "🙂é", "\n", "0", "25", "255."]
+    parts += ["256.", "1.2.3.", "007", "4111 1111 1111 1111", "+1 (202) 555-0143", "order "]
     texts = ["".join(rng.choices(parts, k=25)) for _ in range(400)] + [None, "", "é 10.0.0.1; " * 700]
     found = [[tuple(span[:3]) for span in spans if span.kind in PLAIN_RULES] for spans in found_spans(spark, texts)]
     assert found == [plain_spans(text) for text in texts]
@@ -90,7 +90,8 @@ def test_redaction_masks_spans_and_touches_nothing_else(spark):
 
 @pytest.mark.parametrize("operator", [with_personal_data, redact])
 def test_no_python_no_shuffle_and_no_rows_from_none(spark, sample_dir, operator):
-    assert not re.search("Python|Arrow|Exchange", plan_of(operator(spark.read.parquet(f"{sample_dir}/documents.parquet"))))
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert not re.search("Python|Arrow|Exchange", plan_of(operator(documents)))
     assert operator(frame(spark, [])).collect() == []
 
 
@@ -101,4 +102,5 @@ def test_the_report_on_the_sample(spark, sample_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
 
-    assert bag(personal_data_spans(spark, sample_dir).drop("spans")) == bag(expected(*d) for d in stored_docs(sample_dir))
+    report = personal_data_spans(spark, sample_dir)
+    assert bag(report.drop("spans")) == bag(expected(*d) for d in stored_docs(sample_dir))

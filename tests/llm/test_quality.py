@@ -34,16 +34,18 @@ def references(spark):
 
 def test_base_measures_equal_plain_counting(spark):
     rng = random.Random(1)
-    parts = ["a", "A", "b#", "é🙂", " ", " ", " ", "\n", "\n", "\r", "\x0b", " ", "<|>"]
+    parts = ["a", "A", "b#", "é🙂", " ", " ", " ", "\n", "\n", "\r", "\x0b", "\xa0", "<|>"]
     docs = [(number, "".join(rng.choices(parts, k=number))) for number in range(300)] + odd_docs()
     assert bag(with_quality(frame(spark, docs)).select(*BASE)) == bag(base_measures(*doc) for doc in docs)
 
 
 @pytest.mark.parametrize(
-    ("first", "second", "distance"), [([1.0, 0.0], [0.0, 1.0], 1), ([0.3, 0.7], [0.3, 0.7], 0), ([1.0, 0.0], [0.5, 0.5], 0.557923)]
+    ("first", "second", "distance"),
+    [([1.0, 0.0], [0.0, 1.0], 1), ([0.3, 0.7], [0.3, 0.7], 0), ([1.0, 0.0], [0.5, 0.5], 0.557923)],
 )
 def test_the_distance(spark, first, second, distance):
-    assert spark.range(1).select(jensen_shannon(F.lit(first), F.lit(second))).first()[0] == pytest.approx(distance, abs=1e-6)
+    (found,) = spark.range(1).select(jensen_shannon(F.lit(first), F.lit(second))).first()
+    assert found == pytest.approx(distance, abs=1e-6)
 
 
 @pytest.mark.parametrize("major_languages", [1, 8])
@@ -61,7 +63,8 @@ def test_verdicts(spark, references, monkeypatch, major_languages):
         "noise in an unknown language": ("xx", clean.replace(" ", "$$$ "), False),
         "short": ("en", prose(99, 49), False),
     }
-    rows = spark.createDataFrame([(name, *case[:2]) for name, case in cases.items()], "name string, lang string, text string")
+    docs = [(name, lang, text) for name, (lang, text, _) in cases.items()]
+    rows = spark.createDataFrame(docs, "name string, lang string, text string")
     judged = {row.name: row for row in with_quality(rows, references).collect()}
     assert {name: row.kept for name, row in judged.items()} == {name: case[2] for name, case in cases.items()}
     assert judged["short"].word_distance is None and judged["unknown language"].word_distance is None
@@ -80,7 +83,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_report_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir).collect()
-    assert bag([row[name] for name in BASE] for row in verdicts) == bag(base_measures(*d) for d in stored_docs(sample_dir))
+    expected = [base_measures(*doc) for doc in stored_docs(sample_dir)]
+    assert bag([row[name] for name in BASE] for row in verdicts) == bag(expected)
     labels = dict(spark.read.parquet(f"{sample_dir}/labels.parquet").select("doc_id", "quality").collect())
     for label in (0, 1):
         agreed = [row.kept == label for row in verdicts if labels.get(row.doc_id) == label and not row.base_failed]

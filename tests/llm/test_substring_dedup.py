@@ -31,7 +31,8 @@ def test_removal_equals_brute_force(spark, window, queue_tuples):
     def part() -> str:
         start = rng.randrange(len(source))
         shared = source[start : start + rng.choice([window - 1, window, 3 * window])]
-        return rng.choice([shared, shared, prose(rng.random(), 8), rng.choice(["ab", "é", "0 1 "]) * rng.randrange(90)])
+        periodic = rng.choice(["ab", "é", "0 1 "]) * rng.randrange(90)
+        return rng.choice([shared, shared, prose(rng.random(), 8), periodic])
 
     docs = [(1000 - n, "".join(part() for _ in range(rng.randrange(6)))) for n in range(80)] + odd_docs()
     result = remove_repeats(frame(spark, docs), window, queue_tuples=queue_tuples)

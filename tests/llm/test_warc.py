@@ -17,7 +17,7 @@ from skyledger.llm import warc
 from skyledger.llm.reports import warc_round_trip
 from tests.llm.support import bag, prose, with_clashes
 
-PAGES = [(number, f"https://example.org/{number % 37:02d}", f"<p>{prose(number % 90, 150)}</p>") for number in range(120)]
+PAGES = [(n, f"https://example.org/{n % 37:02d}", f"<p>{prose(n % 90, 150)}</p>") for n in range(120)]
 ODD_PAGES = [
     (201, None, None),
     (200, "", ""),
