@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
 import zipfile
@@ -14,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.sources.files import Folder
+
 SESSION_DEFAULTS = {
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -54,10 +57,12 @@ def ship_library(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(__file__).parent
     name = f"{package.name}-tasks.zip"
     if package.is_dir() and not any(path.endswith(name) for path in context.listFiles):
-        with zipfile.ZipFile(Path(tempfile.mkdtemp(prefix="skyledger-"), name), "w") as archive:
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        context.addPyFile(archive.filename)
+        folder = Folder(spark, new_work_dir(spark, "library"))
+        folder.publish(name, content.getvalue())
+        context.addPyFile(f"{folder.path}/{name}".removeprefix("file:"))
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

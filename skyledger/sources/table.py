@@ -318,7 +318,7 @@ class Table:
     def _publish(self, **changes) -> None:
         commit = replace(self.commit, version=self.commit.version + 1, **changes)
         try:
-            self.folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+            self.folder.publish(_commit_file(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another run; run again") from error
         self.commit, self._scans = commit, {}

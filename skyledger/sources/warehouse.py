@@ -182,10 +182,10 @@ class Warehouse:
         if self.folder.exists(started := f"started_runs/{run.id}.json"):
             run = Run(**json.loads(self.folder.read_text(started)))
         else:
-            self.folder.publish_text(started, json.dumps(asdict(run)))
+            self.folder.publish(started, json.dumps(asdict(run)))
         yield run
         if not self.folder.exists(finished := f"finished_runs/{run.id}"):
-            self.folder.publish_text(finished, "")
+            self.folder.publish(finished, "")
 
     def _next_id(self, job: str) -> str:
         return f"{job}/{len(self.folder.names(f'finished_runs/{job}')) + 1}"
