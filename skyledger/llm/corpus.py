@@ -64,7 +64,7 @@ def edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataF
     ``edit`` may drop rows and add columns. The result has exactly the columns of ``docs``.
     """
     others = [name for name in docs.columns if name != "text"]
-    edited = edit(docs.select(F.struct(*map(_column, others), F.lit(0)).alias("others"), "text"))
+    edited = edit(docs.select(F.struct("*").withField("text", F.lit("")).alias("others"), "text"))
     columns = {name: F.col("others")[name] for name in others} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -80,7 +80,3 @@ def with_fields(rows: DataFrame, fields: Column, packed_in: str | None = None) -
     old, new = (packed.schema[side].dataType.names for side in ("old", "new"))
     kept = [F.col("old")[name].alias(name) for name in old if name.lower() not in new]
     return packed.select(*kept, "new.*")
-
-
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -127,10 +127,10 @@ def _passages(items: DataFrame, window_words: int) -> DataFrame:
 
 def _blocks(passages: DataFrame, block_bytes: int) -> list[DataFrame]:
     """Deal the passages into blocks, each measured to hold at most ``block_bytes`` or a single passage."""
-    count = 1
+    count, size = 1, F.octet_length(F.concat_ws(" ", "item_id", "passage"))
     while True:
         block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(count))
-        sizes = passages.groupBy(block).agg(F.sum(F.octet_length("passage")).alias("size"), F.count("*").alias("rows"))
+        sizes = passages.groupBy(block).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
         largest = sizes.where(F.col("rows") > 1).agg(F.max("size")).first()[0] or 0
         if largest <= block_bytes:
             return [passages.where(block == number) for number in range(count)]

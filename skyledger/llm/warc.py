@@ -93,8 +93,7 @@ def write_archive(
 
     draft = f"_{MANIFEST}-{uuid.uuid4().hex}"
     files.write.json(f"{root.path}/{draft}")
-    store, folder = _open_folder(root.path)
-    store.move(f"{folder}/{draft}", f"{folder}/{MANIFEST}")
+    root.rename(draft, MANIFEST)
     return read_manifest(spark, path)
 
 
