@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import copy
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,57 +18,23 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from skyledger.llm.arrays import Words, items_of, list_column, offsets_of, split_words
+from skyledger.llm.arrays import Batches, Words, items_of, list_column, offsets_of, split_words
 from skyledger.llm.attention import AttentionModel, ModelShape, Optimiser, Windows, cut_windows
-from skyledger.llm.corpus import settle, text_or_empty, prepare_python_tasks
-from skyledger.llm.vocabulary import SENTENCEPIECE_FILE, read_tokenizer_file
+from skyledger.llm.corpus import prepare_python_tasks, settle, text_or_empty
+from skyledger.llm.subwords import Speller
+from skyledger.llm.vocabulary import BYTE_RANKS_FILE, Vocabulary
 from skyledger.operators.joins import balanced_join, never_broadcast
 
-Batches = Iterator[pa.RecordBatch]
-
 LEARNING_RATES = (0.02, 0.01, 0.004)
-LEXICON_BYTES = 16 << 20
+LEXICON_BYTES = 8 << 20
 
-_STEP_WINDOWS = 1024
-_ENTRY_BYTES = 24
+# A task's steps start small, so that little data still gives many, and grow to the size that is fastest.
+_STEP_GROWTH, _STEP_WINDOWS = 16, 2048
+_ENTRY_BYTES = 12
 _COUNTS_HELD = 1 << 20
 
 
-@dataclass
-class Lexicon:
-    """The subword tokenizer, and a ``table`` of frequent words with their counts and subword ids."""
-
-    tokenizer_definition: bytes
-    table: pa.Table | None = None
-
-    @cached_property
-    def tokenizer(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.tokenizer_definition)
-
-    def spell(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.tokenizer.encode(words.to_pylist(), num_threads=1), pa.list_(pa.int32()))
-
-    def look_up(self, words: Words) -> np.ndarray:
-        """The row of each distinct word in the table, or -1. The batch is the smaller side, and so the hashed one."""
-        found = pc.index_in(self.table["word"], words.distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(words.distinct), -1)
-        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
-        return rows
-
-    def windows(self, words: Words, rows: np.ndarray, shape: ModelShape) -> Windows:
-        """The model's windows over the subword ids of each text and its end."""
-        unlisted, end = np.flatnonzero(rows < 0), pa.array([[self.tokenizer.eos_id()]], pa.list_(pa.int32()))
-        listed = self.table["ids"].combine_chunks().cast(end.type)
-        spellings = pa.concat_arrays([listed, self.spell(words.distinct.take(unlisted)), end])
-        rows = rows.copy()
-        rows[unlisted] = len(listed) + np.arange(len(unlisted))
-        events = np.insert(rows[words.codes], offsets_of(words.per_text)[1:], len(spellings) - 1)
-        tokens, lengths = items_of(spellings.take(events))
-        return cut_windows(tokens, np.diff(offsets_of(lengths)[offsets_of(words.per_text + 1)]), shape)
-
-
 @dataclass(frozen=True)
 class Baseline:
     """The totals of a word-count model with half a count added to every word, and to the unknown word."""
@@ -89,9 +54,10 @@ class Baseline:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. The counts of all words that the lexicon has no room for stay in ``rare_words``."""
+    """A trained model. The counts of frequent words are in the ``lexicon``, and all others in ``rare_words``."""
 
     attention: AttentionModel
+    speller: Broadcast
     lexicon: Broadcast
     rare_words: DataFrame
     baseline: Baseline
@@ -99,7 +65,7 @@ class LanguageModel:
 
 def train(
     docs: DataFrame,
-    tokenizer_file: str = SENTENCEPIECE_FILE,
+    ranks_file: str = BYTE_RANKS_FILE,
     shape: ModelShape = ModelShape(),
     learning_rates: tuple[float, ...] = LEARNING_RATES,
     lexicon_bytes: int = LEXICON_BYTES,
@@ -113,27 +79,26 @@ def train(
     prepare_python_tasks(docs.sparkSession)
     share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    definition = read_tokenizer_file(tokenizer_file)
-    words = settle(_word_table(texts, share(Lexicon(definition))))
+    speller = share(Speller(Vocabulary.load(ranks_file).ranks))
+    partial_counts = texts.select("text").mapInArrow(_count_words, "word string, count long")
+    words = settle(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
 
     # Frequent words enter the lexicon by whole bands of counts, for as long as there is room.
     band = F.floor(4 * F.log2("count"))
-    entry_bytes = _ENTRY_BYTES + F.octet_length("word") + 4 * F.size("ids")
+    entry_bytes = _ENTRY_BYTES + F.octet_length("word")
     bands = sorted(words.groupBy(band).agg(F.sum(entry_bytes), F.sum("count"), F.count("*")).collect(), reverse=True)
     numbers, sizes, occurrences, distinct = np.array(bands, np.int64).reshape(-1, 4).T
     is_frequent = band > int(numbers[sizes.cumsum() > lexicon_bytes].max(initial=-1))
-    lexicon = share(Lexicon(definition, words.where(is_frequent).toArrow().combine_chunks()))
+    lexicon = share(words.where(is_frequent).toArrow().combine_chunks())
 
-    counts = np.zeros(Lexicon(definition).tokenizer.vocab_size())
-    by_id = words.select(F.explode("ids").alias("id"), "count").groupBy("id").sum("count").toArrow()
-    counts[by_id[0].to_numpy()] = by_id[1].to_numpy()
-    counts[Lexicon(definition).tokenizer.eos_id()] = documents = docs.count()
+    counts = _subword_counts(words, speller)
+    counts[speller.value.end_id] = documents = docs.count()
     model = AttentionModel(counts, shape)
     for number, learning_rate in enumerate(learning_rates):
         turn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(learning_rates))) == number).select("text")
-        _train_round(model, turn, lexicon, learning_rate)
+        _train_round(model, turn, speller, learning_rate)
     baseline = Baseline(documents, int(occurrences.sum()), int(distinct.sum()))
-    return LanguageModel(model, lexicon, words.where(~is_frequent).drop("ids"), baseline)
+    return LanguageModel(model, speller, lexicon, words.where(~is_frequent), baseline)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,15 +109,17 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     result.
     """
     prepare_python_tasks(docs.sparkSession)
-    attention, lexicon = docs.sparkSession.sparkContext.broadcast(model.attention), model.lexicon
+    attention = docs.sparkSession.sparkContext.broadcast(model.attention)
+    speller, lexicon = model.speller, model.lexicon
 
     @F.arrow_udf("n_words long, n_listed long, listed_sum double, rare array<string>, n_subwords long, score double")
     def score_texts(texts: pa.Array) -> pa.Array:
-        return _score_batch(texts, attention.value, lexicon.value)
+        return _score_batch(texts, attention.value, speller.value, lexicon.value)
 
     scored = docs.select("doc_id", score_texts.asNondeterministic()(text_or_empty()).alias("scores"))
     scored = settle(scored.select("doc_id", "scores.*", F.monotonically_increasing_id().alias("row")))
-    rare = balanced_join(scored.select("row", F.explode("rare").alias("word")), never_broadcast(model.rare_words), ["word"])
+    unlisted = scored.select("row", F.explode("rare").alias("word"))
+    rare = balanced_join(unlisted, never_broadcast(model.rare_words), ["word"])
     sums = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 0.5)).alias("rare_sum"))
 
     baseline, n_tokens, known_words = model.baseline, F.col("n_words") + 1, F.col("n_listed") + F.col("n_rare")
@@ -172,15 +139,25 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _word_table(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """Every distinct ``word`` with its ``count`` and its subword ``ids``."""
+def _windows(words: Words, speller: Speller, shape: ModelShape) -> Windows:
+    """The model's windows over the subword ids of each text and its end."""
+    spellings = speller.spell(words.distinct)
+    spellings = pa.concat_arrays([spellings, pa.array([[speller.end_id]], spellings.type)])
+    events = np.insert(words.codes, offsets_of(words.per_text)[1:], len(words.distinct))
+    tokens, lengths = items_of(spellings.take(events))
+    return cut_windows(tokens, np.diff(offsets_of(lengths)[offsets_of(words.per_text + 1)]), shape)
 
-    @F.arrow_udf("array<int>")
-    def spell(words: pa.Array) -> pa.Array:
-        return lexicon.value.spell(words)
 
-    partial_counts = texts.select("text").mapInArrow(_count_words, "word string, count long")
-    return partial_counts.groupBy("word").agg(F.sum("count").alias("count")).withColumn("ids", spell("word"))
+def _subword_counts(words: DataFrame, speller: Broadcast) -> np.ndarray:
+    def count_subwords(batches: Batches) -> Batches:
+        totals = np.zeros(speller.value.end_id + 1, np.int64)
+        for batch in batches:
+            ids, lengths = items_of(speller.value.spell(batch["word"]))
+            np.add.at(totals, ids, np.repeat(batch["count"].to_numpy(), lengths))
+        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+    by_id = words.mapInArrow(count_subwords, "id long, count long").groupBy("id").sum("count").toArrow()
+    return np.bincount(by_id[0].to_numpy(), by_id[1].to_numpy(), speller.value.end_id + 1)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -195,13 +172,14 @@ def _count_words(batches: Batches) -> Batches:
         if sum(map(len, held)) > _COUNTS_HELD:
             yield from summed(held)
             held = []
-    yield from summed(held) if held else ()
+    if held:
+        yield from summed(held)
 
 
-def _train_round(model: AttentionModel, texts: DataFrame, lexicon: Broadcast, learning_rate: float) -> None:
+def _train_round(model: AttentionModel, texts: DataFrame, speller: Broadcast, learning_rate: float) -> None:
     """Move the model by the weighted mean of the changes that the tasks make to it."""
     start = texts.sparkSession.sparkContext.broadcast(model)
-    learn = partial(_learn, start=start, lexicon=lexicon, learning_rate=learning_rate)
+    learn = partial(_learn, start=start, speller=speller, learning_rate=learning_rate)
     changes = texts.mapInArrow(learn, "parameter long, change float, windows long")
     mean = F.sum(F.col("change").cast("double") * F.col("windows")) / F.sum("windows")
     averaged = changes.groupBy("parameter").agg(mean).toArrow()
@@ -209,36 +187,40 @@ def _train_round(model: AttentionModel, texts: DataFrame, lexicon: Broadcast, le
     start.destroy()
 
 
-def _learn(batches: Batches, start: Broadcast, lexicon: Broadcast, learning_rate: float) -> Batches:
+def _learn(batches: Batches, start: Broadcast, speller: Broadcast, learning_rate: float) -> Batches:
     model, random, seen = copy.deepcopy(start.value), np.random.default_rng(0), 0
-    optimiser = Optimiser(model.parameters, learning_rate)
+    optimiser, size = Optimiser(model.parameters, learning_rate), 4 * _STEP_GROWTH
     for batch in filter(len, batches):
-        words = split_words(batch["text"])
-        inputs, targets, _ = lexicon.value.windows(words, lexicon.value.look_up(words), model.shape)
-        for step in np.array_split(random.permutation(len(inputs)), -(-len(inputs) // _STEP_WINDOWS)):
+        inputs, targets, _ = _windows(split_words(batch["text"]), speller.value, model.shape)
+        order = random.permutation(len(inputs))
+        while len(order):
+            size = min(size + _STEP_GROWTH, _STEP_WINDOWS)
+            step, order = np.split(order, [size if len(order) >= 2 * size else len(order)])
             optimiser.step(model.gradient(inputs[step], targets[step]))
         seen += len(inputs)
     if seen:
         change = model.parameters - start.value.parameters
-        yield pa.record_batch({"parameter": np.arange(len(change)), "change": change, "windows": np.full(len(change), seen)})
+        columns = [np.arange(len(change)), change, np.full(len(change), seen)]
+        yield pa.record_batch(columns, ["parameter", "change", "windows"])
 
 
-def _score_batch(texts: pa.Array, model: AttentionModel, lexicon: Lexicon) -> pa.Array:
-    """The model's scores, the baseline's sums over the lexicon's words, and the ``rare`` words still to be looked up."""
+def _score_batch(texts: pa.Array, model: AttentionModel, speller: Speller, lexicon: pa.Table) -> pa.Array:
+    """The model's scores, the baseline's sums over the lexicon's words, and the other, ``rare`` words."""
 
     def per_text(owners: np.ndarray, values: np.ndarray | None = None, kind: type = np.int64) -> np.ndarray:
         return np.bincount(owners, values, len(texts)).astype(kind)
 
     words = split_words(texts)
-    rows = lexicon.look_up(words)
-    inputs, targets, window_texts = lexicon.windows(words, rows, model.shape)
+    inputs, targets, window_texts = _windows(words, speller, model.shape)
     window_scores = np.zeros(len(inputs))
     for first in range(0, len(inputs), _STEP_WINDOWS):
         step = slice(first, first + _STEP_WINDOWS)
         window_scores[step] = model.log_probabilities(inputs[step], targets[step]).sum(axis=1)
 
-    log_counts = np.log10(np.append(lexicon.table["count"].to_numpy() + 0.5, 1)[rows])
-    word_texts, is_rare = np.repeat(np.arange(len(texts)), words.per_text), (rows < 0)[words.codes]
+    found = pc.index_in(lexicon["word"], words.distinct).fill_null(-1).to_numpy()
+    counts = np.bincount(found[found >= 0], lexicon["count"].to_numpy()[found >= 0], len(words.distinct))
+    log_counts = np.log10(counts + 0.5) * (counts > 0)
+    word_texts, is_rare = np.repeat(np.arange(len(texts)), words.per_text), (counts == 0)[words.codes]
     n_rare = per_text(word_texts[is_rare])
     fields = {
         "n_words": words.per_text,

@@ -6,11 +6,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import lm_scoring
 from skyledger.llm.attention import NO_TOKEN, AttentionModel, ModelShape, Optimiser, cut_windows
 from skyledger.llm.reports import language_model_scores
+from skyledger.llm.subwords import Speller
+from skyledger.llm.vocabulary import Vocabulary
 from tests.llm.support import Doc, frame, odd_docs, prose, stored_docs
 from tests.support import assert_same_rows
 
@@ -47,6 +50,23 @@ def baseline_rows(training: list[Doc], docs: list[Doc]) -> list[dict]:
     ]
 
 
+def test_words_are_spelt_in_the_longest_tokens():
+    ranks = Vocabulary.load().ranks
+    words = [*prose(1, 300).split(), "internationalisation", "漢字🙂", "a\0\0", "\x7f"]
+
+    def longest_first(rest: bytes) -> list[int]:
+        size = max(size for size in range(1, 9) if rest[:size] in ranks)
+        return [ranks[rest[:size]], *(longest_first(rest[size:]) if rest[size:] else [])]
+
+    assert Speller(ranks).spell(pa.array(words)).to_pylist() == [longest_first(f" {word}".encode()) for word in words]
+
+
+def test_very_long_words_are_spelt_whole():
+    vocabulary, words = Vocabulary.load(), ["x" * 1024, "é漢" * 900, "end"]
+    spelt = Speller(vocabulary.ranks).spell(pa.array(words)).to_pylist()
+    assert [b"".join(vocabulary.spell(ids).to_pylist()).decode() for ids in spelt] == [f" {word}" for word in words]
+
+
 def test_windows_overlap_and_score_every_token_once():
     inputs, targets, texts = cut_windows(np.arange(8), np.array([7, 1]), SHAPE)
     assert targets[targets != NO_TOKEN].tolist() == list(range(8)) and texts.tolist() == [0, 0, 0, 1]
@@ -102,7 +122,7 @@ def test_empty_tables(spark):
     model = lm_scoring.train(frame(spark, []))
     assert lm_scoring.score(frame(spark, []), model).collect() == []
     (row,) = lm_scoring.score(frame(spark, [(1, "the")]), model).collect()
-    assert (row.n_known, row.base_score) == (0, 0) and row.score == pytest.approx(-2 * math.log10(32_000), abs=1e-3)
+    assert (row.n_known, row.base_score) == (0, 0) and row.score == pytest.approx(-2 * math.log10(50_257), abs=1e-3)
 
 
 def test_the_report_keeps_held_out_documents_out_of_training(spark, sample_dir):
@@ -110,5 +130,6 @@ def test_the_report_keeps_held_out_documents_out_of_training(spark, sample_dir):
     training = [doc for doc in docs if zlib.crc32(str(doc[0]).encode()) % 5 != 1]
     tokens = sum(row["n_tokens"] for row in baseline_rows([], training))
     trained = {key for key, _ in training}
-    expected = [r | {"held_out": r["doc_id"] not in trained, "train_tokens": tokens} for r in baseline_rows(training, docs)]
+    rows = baseline_rows(training, docs)
+    expected = [row | {"held_out": row["doc_id"] not in trained, "train_tokens": tokens} for row in rows]
     assert_same_rows(language_model_scores(spark, sample_dir).drop("score", "n_subwords"), expected, tolerance=1e-7)
