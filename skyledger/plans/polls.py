@@ -112,12 +112,12 @@ def is_archivable() -> Column:
     return F.expr(f"{member('name')} IS NOT NULL AND {member('sys.country')} IS NOT NULL")
 
 
-def check_polls(polls: DataFrame) -> DataFrame:
+def check_polls(polls: DataFrame, keep_document: bool = False) -> DataFrame:
     """Add the flattened fields and the verdict to every poll. No document can make this fail.
 
     ``reason`` is null for a loadable poll, and ``bad_columns`` names the fields at fault. A VARIANT
     keeps an absent member apart from a JSON null, which the rules treat differently. Only polls from
-    saved files have an ``origin``.
+    saved files have an ``origin``. The parsed ``document`` would nearly double a cache of the result.
     """
     no_origin = [] if "origin" in polls.columns else [f"cast(NULL AS {ORIGIN.simpleString()}) AS origin"]
     members = [f"{member(field.path)} AS raw_{field.column}" for field in FIELDS]
@@ -144,6 +144,7 @@ def check_polls(polls: DataFrame) -> DataFrame:
     return verdict.selectExpr(
         *polls.columns,
         *no_origin,
+        *(["document"] if keep_document else []),
         *[field.column for field in FIELDS],
         "fetched_at AS ingestion_timestamp",
         "reason",

@@ -62,7 +62,8 @@ def rainfall_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It gives the rain of the past hour, so only the last observation of each hour is added up.
     """
-    polls = loadable(check_polls(read_polls(spark, data_dir))).dropna(subset=[*CITY_KEY, "observation_time"])
+    checked = check_polls(read_polls(spark, data_dir), keep_document=True)
+    polls = loadable(checked).dropna(subset=[*CITY_KEY, "observation_time"])
     rain = F.expr(f"coalesce(try_cast(to_json({member('rain.1h')}) AS double), 0)")
     hours = polls.groupBy(*CITY_KEY, epoch_hour("observation_time").alias("hour")).agg(
         F.max_by(rain, F.struct("observation_time", "fetched_at", "poll_id")).alias("rain")
