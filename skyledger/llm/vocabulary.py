@@ -6,8 +6,10 @@ import base64
 import heapq
 import os
 import struct
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +27,8 @@ MAX_TOKENIZER_BYTES = 64 << 20
 
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_CHARS = 32
+_SCANNED_PIECE_BYTES = 64
+_NO_RANK = 1 << 29
 
 
 def read_tokenizer_file(path: str) -> bytes:
@@ -91,23 +95,47 @@ class _PieceCache(dict):
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join the neighbouring parts of lowest rank, leftmost first, until no two make a token.
-
-    Candidate pairs wait in a heap, so a pre-token of n bytes takes n log n steps.
-    """
+    """Join the neighbouring parts of lowest rank, leftmost first, until no two make a token."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > _SCANNED_PIECE_BYTES:
+        return _merge_by_heap(piece, ranks)
+    rank_of, parts = ranks.get, [piece[start : start + 1] for start in range(len(piece))]
+    pair_ranks = [rank_of(left + right, _NO_RANK) for left, right in pairwise(parts)]
+    while (lowest := min(pair_ranks)) < _NO_RANK:
+        at = pair_ranks.index(lowest)
+        parts[at] = joined = parts[at] + parts.pop(at + 1)
+        del pair_ranks[at]
+        if at:
+            pair_ranks[at - 1] = rank_of(parts[at - 1] + joined, _NO_RANK)
+        if at < len(pair_ranks):
+            pair_ranks[at] = rank_of(joined + parts[at + 1], _NO_RANK)
+    return [ranks[part] for part in parts]
+
+
+def _merge_by_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges in n log n steps and little memory.
+
+    Candidate pairs wait in a heap, as a rank above a start. An entry is stale once the pair at its start has changed.
+    """
     size, rank_of = len(piece), ranks.get
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+    end_of, start_before = array("i", range(1, size + 1)), array("i", range(-1, size))
+    rank_at = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
+    pairs = [rank << 32 | start for start, rank in enumerate(rank_at) if rank is not None]
     heapq.heapify(pairs)
     while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if end_of[start] != middle or end_of[middle] != end:
+        entry = heapq.heappop(pairs)
+        start = entry & 0xFFFFFFFF
+        if rank_at[start] != entry >> 32:
             continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, start_before[start], start, end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, end, end_of[end]))
+        middle, before = end_of[start], start_before[start]
+        end = end_of[start] = end_of[middle]
+        end_of[middle], rank_at[middle], start_before[end] = 0, None, start
+        rank_at[start] = rank = rank_of(piece[start : end_of[end]]) if end < size else None
+        if rank is not None:
+            heapq.heappush(pairs, rank << 32 | start)
+        if start:
+            rank_at[before] = rank = rank_of(piece[before:end])
+            if rank is not None:
+                heapq.heappush(pairs, rank << 32 | before)
     return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
