@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from skyledger.jobs import consolidation, housekeeping, ingest, maintenance, marts, processing, raw, star
 from skyledger.models import clusters, faults, forecast, rain, seasons
 from skyledger.reports import adhoc, audits, comparisons, dashboards, feed, history, patterns
-from skyledger.session import build_session
+from skyledger.session import ScratchScope, build_session
 from skyledger.streaming import loads, monitors
 from skyledger.streaming import marts as mart_streams
 from skyledger.streaming.runner import Pace
@@ -85,8 +85,9 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODU
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
-    result = commands(modules)[name](build_session(f"skyledger {name}"), **arguments)
-    if save:
-        result.write.format(file_format).option("header", True).save(save)
-    if show or not (save or "output_dir" in arguments):
-        result.show(show or 20, truncate=False)
+    with ScratchScope():
+        result = commands(modules)[name](build_session(f"skyledger {name}"), **arguments)
+        if save:
+            result.write.format(file_format).option("header", True).save(save)
+        if show or not (save or "output_dir" in arguments):
+            result.show(show or 20, truncate=False)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import balanced_join
-from skyledger.session import materialize
+from skyledger.session import ScratchScope, materialize
 
 
 def with_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
@@ -20,9 +20,11 @@ def with_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """
     left, right = edges.columns
     ordered = edges.select(F.greatest(left, right).alias("child"), F.least(left, right).alias("parent"))
-    links = materialize(ordered.where(F.col("child") != F.col("parent")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    with ScratchScope(keep_latest=True) as scratch:
+        links = materialize(ordered.where(F.col("child") != F.col("parent")).distinct())
+        while not _are_stars(links):
+            links = materialize(_small_star(_large_star(links)))
+            scratch.release_earlier()
     roots = links.select(F.col("child").alias(key), F.col("parent").alias("component"))
     sizes = roots.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
     labelled = balanced_join(nodes, roots, [key], "left").withColumn("component", F.coalesce("component", key))

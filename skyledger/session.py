@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -67,6 +68,10 @@ def ship_library(spark: SparkSession) -> None:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder below ``spark.checkpoint.dir``, which every executor can reach."""
+    return f"{_shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -74,19 +79,62 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+class _ScratchFolder(Folder):
+    """A new folder for one intermediate result. It picks its own name, so it can remove nothing but that result."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_work_dir(spark, "intermediate"))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path_class(self.path), True)
+
+
+class ScratchScope:
+    """A ``with`` block at whose end everything that ``materialize`` wrote inside it is removed.
+
+    With ``keep_latest``, the last thing written is the block's result. It passes to the enclosing scope, if there
+    is one, and otherwise stays.
+    """
+
+    def __init__(self, keep_latest: bool = False):
+        self._keep_latest = keep_latest
+        self._folders: list[_ScratchFolder] = []
+
+    def __enter__(self) -> ScratchScope:
+        self._token = _scope_folders.set(self._folders)
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        _scope_folders.reset(self._token)
+        if self._keep_latest and self._folders and not error_type:
+            _scope_folders.get([]).append(self._folders.pop())
+        while self._folders:
+            self._folders.pop().remove()
+
+    def release_earlier(self) -> None:
+        """Remove all but the latest result now, as a loop may when each pass reads only the one before."""
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+
+
+_scope_folders: ContextVar[list[_ScratchFolder]] = ContextVar("scope_folders")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return a scan of the result.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint it runs
-    the plan only once, and later joins are planned with the real size of the result.
+    the plan only once, and later joins are planned with the real size of the result. Inside a
+    ``ScratchScope``, the scan can be read until the scope ends.
     """
     spark = rows.sparkSession
-    path = new_work_dir(spark, "intermediate")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _ScratchFolder(spark)
+    _scope_folders.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -116,5 +164,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Every step ends before the first error is raised, so nothing keeps writing behind a failed job.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

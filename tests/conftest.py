@@ -81,6 +81,16 @@ def output_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def scratch_results(tmp_path, monkeypatch):
+    """Count the test's intermediate results, in scratch space where a folder of another run has to survive."""
+    foreign = tmp_path / "scratch" / "intermediate-of-another-run"
+    foreign.mkdir(parents=True)
+    monkeypatch.setattr("skyledger.session._shared_dir", lambda _: str(foreign.parent))
+    yield lambda: len(list(foreign.parent.glob("intermediate-*"))) - 1
+    assert foreign.is_dir()
+
+
 @pytest.fixture
 def stopping_at(monkeypatch):
     """Expect a job to fail after it has written, but not yet committed, a step of the given table."""
