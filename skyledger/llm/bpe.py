@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Batches, binary_column, bytes_of, items_of, list_column, offsets_of
 from skyledger.llm.corpus import digest_of, prepare_python_tasks, shuffle_partitions, text_or_empty
-from skyledger.llm.vocabulary import BYTE_RANKS_FILE, Vocabulary
+from skyledger.llm.vocabulary import BYTE_RANKS_FILE, Vocabulary, pre_tokens
 
 # How far the split pattern sees past a boundary. Boundaries this close to a cut may be artefacts of the cut.
 _REACH = 3
@@ -48,7 +48,7 @@ def encode(
         .transform(partial(_cut, chunk_chars=chunk_chars, overlap_chars=overlap_chars))
         .groupBy("doc_id", "digest", "start", "text")
         .agg(F.count("*").alias("copies"))
-        .withColumn("boundaries", _boundaries(vocabulary, chunk_chars, overlap_chars))
+        .withColumn("boundaries", _boundaries(chunk_chars, overlap_chars))
     )
     encoded_pieces = (
         _stitch(chunks, chunk_chars)
@@ -100,7 +100,7 @@ def _cut(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     return texts.mapInArrow(cut_batches, texts.withColumn("start", F.lit(0)).schema)
 
 
-def _boundaries(vocabulary: Broadcast, chunk_chars: int, overlap_chars: int) -> Column:
+def _boundaries(chunk_chars: int, overlap_chars: int) -> Column:
     """A chunk's pre-token boundaries in its two overlaps, ``head`` and ``tail``, counted from the overlap's start.
 
     Boundaries after white space are left out: how white space splits depends on what follows it.
@@ -110,7 +110,7 @@ def _boundaries(vocabulary: Broadcast, chunk_chars: int, overlap_chars: int) ->
     def pre_tokenise(texts: pa.Array) -> pa.Array:
         heads, tails = [], []
         for text in texts.to_pylist():
-            ends = np.cumsum(list(map(len, vocabulary.value.splitter.findall(text))))
+            ends = np.cumsum(list(map(len, pre_tokens(text))))
             ends = ends[(ends >= _REACH) & (ends <= len(text) - _REACH)]
             heads.append([end for end in ends[ends < overlap_chars] if not text[end - 1].isspace()])
             tails.append(ends[ends >= chunk_chars] - chunk_chars)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import struct
 from array import array
 from collections.abc import Sequence
@@ -19,6 +20,19 @@ import regex
 # The published pre-tokenisation pattern that the byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16. To tiktoken they are unassigned, and so neither.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CLASS = re.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _RECENT_CODE_POINTS)
+# A single comparison rules out most characters before the many ranges are tried.
+_RECENT = re.compile(f"[{_RECENT_CLASS[0]}-{_RECENT_CLASS[-1]}](?<=[{_RECENT_CLASS}])")
+_SPLITTER = regex.compile(SPLIT_PATTERN)
+
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
@@ -39,6 +53,13 @@ def read_tokenizer_file(path: str) -> bytes:
     return file.read_bytes()
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The matches of the split pattern, by the character classes of Unicode 16. Together they are the whole text."""
+    if text.isascii() or not _RECENT.search(text):
+        return _SPLITTER.findall(text)
+    return [text[match.start() : match.end()] for match in _SPLITTER.finditer(_RECENT.sub("\ufffd", text))]
+
+
 class Vocabulary:
     """Byte strings by rank, which is both their id and their merge priority, and optional control tokens."""
 
@@ -47,7 +68,6 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
         self.controls = {control: number for number, control in enumerate(controls, max(ranks.values()) + 1)}
-        self.splitter = regex.compile(SPLIT_PATTERN)
         self._control_splitter = regex.compile(f"({'|'.join(map(regex.escape, controls))})") if controls else None
         self._pieces = _PieceCache(ranks)
 
@@ -60,7 +80,7 @@ class Vocabulary:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. Each pre-token is merged on its own, and each control string is one token."""
         parts = self._control_splitter.split(text) if self.controls else [text]
-        parts[::2] = [b"".join(map(self._pieces.__getitem__, self.splitter.findall(part))) for part in parts[::2]]
+        parts[::2] = [b"".join(map(self._pieces.__getitem__, pre_tokens(part))) for part in parts[::2]]
         parts[1::2] = [struct.pack("<i", self.controls[control]) for control in parts[1::2]]
         return np.frombuffer(b"".join(parts), "<i4")
 

@@ -9,11 +9,11 @@ import tiktoken
 
 from skyledger.llm import bpe
 from skyledger.llm.reports import byte_bpe_round_trip
-from skyledger.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from skyledger.llm.vocabulary import SPLIT_PATTERN, Vocabulary, pre_tokens
 from tests.llm.support import bag, frame, odd_docs, stored_docs
 
 # Pieces whose neighbours change how they are pre-tokenised.
-TRICKY = ["'", "'s", "'ll", "l", "re", " ", "  ", "\n", "\xa0", "\x1c", "\x85", "word", *"7٣é漢!🙂"]
+TRICKY = ["'", "'s", "'ll", "l", "re", " ", "  ", "\n", "\xa0", "\x1c", "\x85", "word", *"7٣é漢!🙂\u088f\U00011de0"]
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,15 @@ def test_ids_equal_the_library_wherever_chunks_are_cut(spark, library, chunk, ov
     assert bag(result) == bag((key, library.encode_ordinary(text or ""), (text or "").encode()) for key, text in docs)
 
 
+@pytest.mark.parametrize(("pattern", "member"), [(r"\p{L}", "a"), (r"\p{N}", "7")])
+def test_every_code_point_is_classed_as_the_library_does(pattern, member):
+    characters = [chr(number) for number in range(0x110000) if not 0xD800 <= number < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    expected = set(bytes(matcher.encode_ordinary("".join(characters))).decode())
+    assert {character for character in characters if len(pre_tokens(member + character)) == 1} == expected
+
+
 def test_ids_that_end_inside_a_character_decode_to_raw_bytes(spark):
     half = Vocabulary.load().ranks["é".encode()[:1]]
     rows = spark.createDataFrame([([half],), (None,), ([],)], "token_ids array<int>")
