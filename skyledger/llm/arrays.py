@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,6 +31,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), per_text)
 
 
+def word_hashes(words: Words) -> np.ndarray:
+    """An unsigned 64-bit hash of each word, in order, which is the same in every batch."""
+    return np.fromiter(map(xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64)[words.codes]
+
+
 def rows_in(batches: Batches) -> Iterator[dict]:
     """The rows of a task, of which only one batch is in memory at a time."""
     for batch in batches:

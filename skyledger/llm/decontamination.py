@@ -1,7 +1,8 @@
 """Find and remove passages of benchmark items in training documents.
 
 The items are normalised and built into a suffix automaton, through which every document's words are streamed
-where they are read. A benchmark too large for one automaton is split into blocks, with one pass for each.
+where they are read. A benchmark too large for one automaton is split into blocks. The corpus is then read twice,
+however many blocks there are: all blocks but one see only the distinct texts that a Bloom filter can't clear.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skyledger.llm.arrays import merge_spans
+from skyledger.llm.arrays import binary_column, bytes_of, merge_spans
 from skyledger.llm.automaton import WindowAutomaton
 from skyledger.llm.corpus import digest_of, edit_texts, prepare_python_tasks, settle, text_or_empty, with_fields
 from skyledger.llm.expressions import indices, let
+from skyledger.llm.screen import build_screen
 from skyledger.operators.joins import balanced_join
 
 WINDOW_WORDS = 13
@@ -65,11 +67,13 @@ def with_benchmark_overlap(
     Every row is judged on its own, so repeated rows get equal results.
     """
     prepare_python_tasks(docs.sparkSession)
-    *earlier_blocks, last_block = _blocks(_passages(items, window_words), block_bytes)
+    passages = settle(_passages(items, window_words))
+    *earlier_blocks, last_block = _blocks(passages, block_bytes)
     rows = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
     earlier = F.array().cast(f"array<{from_arrow_type(_OVERLAP).simpleString()}>")
     if earlier_blocks:
-        hits = reduce(DataFrame.union, (_hits(rows, block, window_words, earlier) for block in earlier_blocks))
+        suspects = _suspects(rows, passages, window_words)
+        hits = reduce(DataFrame.union, (_hits(suspects, block, window_words, earlier) for block in earlier_blocks))
         by_text = hits.groupBy("digest").agg(F.collect_list("overlap").alias("earlier"))
         keyed = rows.select("row", digest_of(F.col("text")).alias("digest"))
         rows = balanced_join(keyed, by_text, ["digest"], "left").withColumn("text", text_or_empty("row.text"))
@@ -142,11 +146,27 @@ def _automaton(block: DataFrame, window_words: int) -> Broadcast:
     return block.sparkSession.sparkContext.broadcast(WindowAutomaton(passages, window_words))
 
 
-def _hits(rows: DataFrame, block: DataFrame, window_words: int, nothing: Column) -> DataFrame:
-    """The overlap of each distinct text that meets one block."""
+def _suspects(rows: DataFrame, passages: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct ``text`` that may contain a window of any passage, with its ``digest``."""
+    screen = rows.sparkSession.sparkContext.broadcast(build_screen(passages, window_words))
+
+    @F.arrow_udf("boolean")
+    def may_match(texts: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(texts)
+        normal = binary_column(np.frombuffer(_NORMAL_BYTES, np.uint8)[data], offsets)
+        return pa.array(screen.value.may_match(normal.view(pa.string())))
+
+    passed = rows.where(may_match("text")).select(digest_of(F.col("text")).alias("digest"), "text")
+    suspects = settle(passed.dropDuplicates(["digest"]))
+    screen.destroy()
+    return suspects
+
+
+def _hits(suspects: DataFrame, block: DataFrame, window_words: int, nothing: Column) -> DataFrame:
+    """The ``digest`` and ``overlap`` of each text that meets one block."""
     automaton = _automaton(block, window_words)
-    found = rows.select("text", _overlap(automaton, nothing).alias("overlap")).where(F.col("overlap.n_hit") > 0)
-    hits = settle(found.select(digest_of(F.col("text")).alias("digest"), "overlap").dropDuplicates(["digest"]))
+    found = suspects.select("digest", _overlap(automaton, nothing).alias("overlap"))
+    hits = settle(found.where(F.col("overlap.n_hit") > 0))
     automaton.destroy()
     return hits
 

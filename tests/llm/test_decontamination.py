@@ -4,6 +4,7 @@ import random
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from skyledger.definitions import sql_definition
 from skyledger.llm.automaton import WindowAutomaton
 from skyledger.llm.decontamination import decontaminate, with_benchmark_overlap
 from skyledger.llm.reports import benchmark_contamination
+from skyledger.llm.screen import build_screen
 from tests.llm.support import bag, frame, odd_docs, prose
 
 WORD_LISTS = st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=1, max_size=14)
@@ -65,6 +67,32 @@ def test_overlap_equals_brute_force_in_one_block_or_several(spark, block_bytes):
     assert bag(shown) == bag(expected(*doc) for doc in docs)
 
 
+@pytest.mark.parametrize(("screen_bytes", "most_suspects"), [(1 << 20, 2), (4000, 100), (0, 200)])
+def test_the_screen_passes_every_window_however_small_it_is(spark, screen_bytes, most_suspects):
+    items = [words_of(prose(seed, words)) for seed, words in enumerate([4, 12, 13, 2000], 1000)]
+    passages = spark.createDataFrame([(" ".join(words),) for words in items], "passage string").repartition(3)
+    screen = build_screen(passages, 13, screen_bytes)
+    windows = [" ".join(words[start : start + 13]) for words in items for start in range(max(1, len(words) - 12))]
+    assert screen.cells.nbytes <= max(screen_bytes, 8)
+    assert screen.may_match(pa.array([*windows, *(f"before {window} after" for window in windows)])).all()
+    clean = [" ".join(words_of(prose(seed, 100))) for seed in range(200)]
+    assert screen.may_match(pa.array(["", " ", *clean])).sum() <= most_suspects
+
+
+def test_the_corpus_is_read_twice_however_many_blocks_there_are(spark):
+    items, reads = [(number, prose(number, 20)) for number in range(4)], spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = frame(spark, [*items, (9, prose(9, 50))]).withColumn("text", counted.asNondeterministic()("text"))
+    result = with_benchmark_overlap(docs, frame(spark, items, "item_id"), block_bytes=150)
+    assert bag(result.select("doc_id", "item_ids")) == bag([(9, []), *((key, [str(key)]) for key, _ in items)])
+    assert reads.value == 2 * 5
+
+
 def test_contaminated_documents_go_and_long_spans_are_cut_from_the_others(spark):
     item, before, after = prose(3, 13), f"É {prose(4, 200)} (", f") {prose(5, 200)} tiny item"
     docs = [(1, before + item + after), (2, f"{item} {prose(6, 247)}"), (3, f"{item} {prose(6, 248)}")]
