@@ -16,11 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from skyledger.llm.arrays import binary_column, bytes_of, changes, list_column, mix, offsets_of, ranges, split_words
+from skyledger.llm.arrays import (
+    binary_column,
+    bytes_of,
+    changes,
+    list_column,
+    mix,
+    offsets_of,
+    ranges,
+    split_words,
+    word_hashes,
+)
 from skyledger.llm.corpus import shuffle_partitions
+from skyledger.operators.joins import balanced_join, never_broadcast
 
 BITMAP_WORDS = 8
 
+# What a row takes in a block besides its text.
+_ROW_BYTES = 64
+
 
 class _Shingles(NamedTuple):
     """The distinct pairs of a shingle's 64-bit hash and the row it occurs in, sorted by hash."""
@@ -41,9 +55,20 @@ def prefix_profiles(texts: DataFrame, shingle_words: int, similarity: Fraction,
     Two sets that reach the similarity share a shingle among their rarest few, the prefix. Shingles of a single
     document can't be that one and are left out, so most prefixes are empty. ``group`` stands for the size and the
     prefix. Each shingle flips one bit of ``bitmap``, so two sets differ in at least as many shingles as bits.
+
+    Rows with one key share a block. If the repeats of an id could overfill it, each key is described only once.
     """
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    weight = F.octet_length("text").cast("long") + _ROW_BYTES
+    ids = texts.groupBy("key.doc_id").agg(F.sum(weight).alias("bytes"), F.max(weight).alias("largest"))
+    total, repeats = ids.agg(F.sum("bytes"), F.max(F.col("bytes") - F.col("largest"))).fillna(0).first()
     blocks = max(2 * shuffle_partitions(texts.sparkSession), -(-total // block_bytes))
+    if repeats <= block_bytes:
+        return _profiles_by_block(texts, shingle_words, similarity, blocks)
+    profiles = _profiles_by_block(texts.dropDuplicates(["key"]), shingle_words, similarity, blocks)
+    return balanced_join(texts.select("key"), never_broadcast(profiles), ["key"])
+
+
+def _profiles_by_block(texts: DataFrame, shingle_words: int, similarity: Fraction, blocks: int) -> DataFrame:
     bucket_bits = (blocks - 1).bit_length()
     in_blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
 
@@ -63,10 +88,9 @@ def prefix_profiles(texts: DataFrame, shingle_words: int, similarity: Fraction,
 
 def _hash_shingles(texts: pa.ChunkedArray, shingle_words: int) -> _Shingles:
     words = split_words(texts.combine_chunks())
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64)
     starts = offsets_of(words.per_text + shingle_words)
     padded = np.zeros(starts[-1] + shingle_words, np.uint64)
-    padded[ranges(starts[:-1], words.per_text)] = word_hashes[words.codes]
+    padded[ranges(starts[:-1], words.per_text)] = word_hashes(words)
     hashes = np.zeros(starts[-1], np.uint64)
     for shift in range(shingle_words):
         hashes = mix(hashes + padded[shift : shift + starts[-1]])

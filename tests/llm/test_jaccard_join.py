@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from skyledger.llm import shingles
 from skyledger.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from skyledger.llm.reports import near_duplicate_classes
 from tests.llm.support import Doc, bag, frame, odd_docs, prose, stored_docs
@@ -61,6 +62,19 @@ def test_the_threshold_itself_links_and_one_row_of_each_class_stays(spark):
     assert bag(kept.select("doc_id", "text")) == bag(set(docs) - {docs[0], (None, prose(906, 80))})
 
 
+def test_a_row_that_is_repeated_very_often_enters_its_block_once(spark, monkeypatch):
+    text, by_block, described = prose(1, 200), shingles._profiles_by_block, []
+
+    def counting(texts, *arguments):
+        described.append(texts.count())
+        return by_block(texts, *arguments)
+
+    monkeypatch.setattr(shingles, "_profiles_by_block", counting)
+    docs = [(None, text), (7, text)] * 100 + [(3, f"{text} more"), (7, prose(2, 50)), (8, None), (8, None)]
+    assert bag(jaccard_classes(frame(spark, docs), block_bytes=20_000)) == bag(by_all_pairs(docs, 5, Fraction(4, 5)))
+    assert described == [len(set(docs))]
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])
 def test_nothing_to_link(spark, docs):
     assert bag(jaccard_classes(frame(spark, docs))) == bag((key, 0, key) for key, _ in docs)
