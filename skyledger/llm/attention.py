@@ -3,7 +3,8 @@
 One attention head with a learnt bias for each pair of positions adds context to a token's embedding. With a
 single head, the query and key matrices act only as their product, as do the value and output matrices, so each
 pair is one parameter. The next token is predicted by a hierarchical softmax: a group, a leaf within the group,
-and then a token within the leaf by its corpus count. Frequent tokens have a leaf to themselves.
+and then a token within the leaf by its corpus count. Groups and leaves are ranges of tokens that are about equally
+frequent, in an order that puts tokens side by side if they follow similar contexts.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ class ModelShape:
     width: int = 8
     context: int = 16
     stride: int = 12
-    branching: int = 12
+    branching: int = 24
     embeddings: int = 4096
 
     def __post_init__(self) -> None:
@@ -75,16 +76,22 @@ def cut_windows(tokens: np.ndarray, lengths: np.ndarray, shape: ModelShape) -> W
 
 
 class AttentionModel:
-    """The model over a vocabulary with the given token counts. Untrained, it predicts by those counts alone."""
+    """The model over a vocabulary with the given token counts. Untrained, it predicts by those counts alone.
 
-    def __init__(self, counts: np.ndarray, shape: ModelShape = ModelShape(), seed: int = 0):
+    ``order`` lists all ids as they are to lie in the softmax tree, by default ascending.
+    """
+
+    def __init__(
+        self, counts: np.ndarray, shape: ModelShape = ModelShape(), order: np.ndarray | None = None, seed: int = 0
+    ):
         self.shape = shape
         shares = (counts + 0.5) / (counts + 0.5).sum()
         by_frequency = np.argsort(-shares, kind="stable")
         ranks, half = by_frequency.argsort() + 1, shape.embeddings // 2
         self._row_of = np.append(np.where(ranks < shape.embeddings, ranks, half + ranks % half), 0)
 
-        leaves = _even_classes(shares[by_frequency], shape.branching**2)[ranks - 1]
+        order = np.arange(len(counts)) if order is None else order
+        leaves = _even_classes(shares[order], shape.branching**2)[order.argsort()]
         leaf_shares = np.bincount(leaves, shares)
         self._group_of, self._branch_of = np.divmod(leaves.astype(np.uint16), shape.branching)
         self._log_share_in_leaf = np.log(shares / leaf_shares[leaves])
@@ -209,7 +216,7 @@ class Optimiser:
 
 
 def _even_classes(shares: np.ndarray, count: int) -> np.ndarray:
-    """Class numbers for descending shares, each class taking an even part of what the earlier ones left."""
+    """Class numbers for consecutive shares, each class taking an even part of what the earlier ones left."""
     if len(shares) < count:
         raise ValueError(f"the model needs a vocabulary of at least {count} tokens")
     before, starts = np.append(0, shares.cumsum()), [0]

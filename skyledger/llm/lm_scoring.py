@@ -29,8 +29,8 @@ from skyledger.operators.joins import balanced_join, never_broadcast
 LEARNING_RATES = (0.02, 0.01, 0.004)
 LEXICON_BYTES = 8 << 20
 
-# A task's steps start small, so that little data still gives many, and grow to the size that is fastest.
-_STEP_GROWTH, _STEP_WINDOWS = 16, 2048
+# A task's steps start small, so that little data still gives many, and grow to what a core's cache holds.
+_STEP_GROWTH, _STEP_WINDOWS = 16, 512
 _ENTRY_BYTES = 12
 _COUNTS_HELD = 1 << 20
 
@@ -93,7 +93,8 @@ def train(
 
     counts = _subword_counts(words, speller)
     counts[speller.value.end_id] = documents = docs.count()
-    model = AttentionModel(counts, shape)
+    # Subwords that begin alike follow similar contexts, so the softmax loses little by sharing nodes among them.
+    model = AttentionModel(counts, shape, speller.value.alphabetical_ids)
     for number, learning_rate in enumerate(learning_rates):
         turn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(learning_rates))) == number).select("text")
         _train_round(model, turn, speller, learning_rate)

@@ -22,6 +22,8 @@ class Speller:
     def __init__(self, ranks: dict[bytes, int]):
         tokens = sorted((token for token in ranks if 0 < len(token) <= _LONGEST and b" " not in token[1:]), key=len)
         self.end_id = max(ranks.values()) + 1
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.alphabetical_ids = np.array(sorted(range(self.end_id + 1), key=lambda id_: by_id.get(id_, b" ")), np.int32)
         lows, highs = (
             np.array([int.from_bytes(token.ljust(_LONGEST, filler)) for token in tokens], np.uint64)
             for filler in (b"\x00", b"\xff")

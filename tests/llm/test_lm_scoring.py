@@ -80,6 +80,12 @@ def test_probabilities_add_up_to_one_and_never_see_ahead(model):
     np.testing.assert_allclose(token_scores(model, [5, 6], [3, 9, 4, 1])[2:], continuations[0, :4])
 
 
+def test_the_order_of_the_tree_does_not_change_an_untrained_model():
+    counts = np.random.default_rng(5).integers(0, 50, 20) ** 2
+    model = AttentionModel(counts, SHAPE, np.random.default_rng(6).permutation(20))
+    np.testing.assert_allclose(np.exp(token_scores(model, list(range(20)))), (counts + 0.5) / sum(counts + 0.5), 1e-3)
+
+
 def test_the_gradient_equals_finite_differences(model, monkeypatch):
     monkeypatch.setattr("skyledger.llm.attention._SQUARINGS", 20)
     inputs, targets, _ = cut_windows(np.random.default_rng(2).integers(0, 20, 30), np.array([17, 13]), SHAPE)
