@@ -1,6 +1,7 @@
 """From raw documents to training tokens: quality rules, near duplicates, benchmark passages, personal data, BPE.
 
-Each stage is written as Parquet to shared scratch space, and read again by the next. All but the last keep the
+Each stage is written as Parquet to shared scratch space, and read again by the next. Its input and intermediate
+results there are then removed, so scratch space never holds more than two stages. All but the last keep the
 columns of ``documents``, extra ones included, with ``n_chars`` following the text. A null or empty text is
 dropped by the first stage and passes through any other; of repeated rows, the second stage keeps one. An empty
 table gives an empty result.
@@ -21,7 +22,7 @@ from skyledger.llm.decontamination import decontaminate
 from skyledger.llm.jaccard_join import drop_near_duplicates
 from skyledger.llm.pii import redact
 from skyledger.llm.quality import keep_quality
-from skyledger.session import build_session
+from skyledger.session import ScratchScope, build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +67,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of the folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    with ScratchScope(keep_latest=True) as scratch:
+        for _, stage in STAGES:
+            docs = settle(stage(spark, docs, sf_dir))
+            scratch.release_earlier()
     return docs
 
 
@@ -76,4 +79,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the tokens")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    with ScratchScope():
+        run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)

@@ -20,7 +20,7 @@ def write_corpus(spark, folder, docs) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_and_only_the_last_stays_in_scratch_space(spark, tmp_path, scratch_results):
     planted = [
         (100, prose(100, 300).replace(" ", "### ")),
         (101, CLEAN[3][1]),
@@ -33,6 +33,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     edited = [(104, f"{prose(104, 600)} "), (105, f"{prose(105, 300)} [EMAIL]")]
     odd = [(905, prose(905, 30_000)), (906, prose(906, 80)), (906, prose(907, 80)), (None, prose(908, 80))]
     assert bag(bpe.decode(tokens).select("doc_id", F.col("decoded").cast("string"))) == bag(CLEAN + edited + odd)
+    assert scratch_results() == 1 and (tmp_path / "documents.parquet").is_dir()
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
