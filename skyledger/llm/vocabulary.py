@@ -56,7 +56,7 @@ def read_tokenizer_file(path: str) -> bytes:
 def pre_tokens(text: str) -> list[str]:
     """The matches of the split pattern, by the character classes of Unicode 16. Together they are the whole text."""
     if text.isascii() or not _RECENT.search(text):
-        return _SPLITTER.findall(text)
+        return _SPLITTER.findall(text, concurrent=False)
     return [text[match.start() : match.end()] for match in _SPLITTER.finditer(_RECENT.sub("\ufffd", text))]
 
 
