@@ -2,9 +2,10 @@
 
 One attention head with a learnt bias for each pair of positions adds context to a token's embedding. With a
 single head, the query and key matrices act only as their product, as do the value and output matrices, so each
-pair is one parameter. The next token is predicted by a hierarchical softmax: a group, a leaf within the group,
-and then a token within the leaf by its corpus count. Groups and leaves are ranges of tokens that are about equally
-frequent, in an order that puts tokens side by side if they follow similar contexts.
+pair is one parameter, and the first columns of the embeddings serve as keys and values. The next token is predicted
+by a hierarchical softmax: a group, a leaf within the group, and then a token within the leaf by its corpus count.
+Groups and leaves are ranges of tokens that are about equally frequent, in an order that puts tokens side by side if
+they follow similar contexts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,36 +23,38 @@ from skyledger.llm.arrays import offsets_of, ranges
 NO_TOKEN = -1
 
 _LOGIT_LIMIT = 30
-_SQUARINGS = 6
 
 
 @dataclass(frozen=True)
 class ModelShape:
     """Windows of ``context`` tokens move on by ``stride``, and each predicts only its last ``stride`` tokens.
 
-    Tokens beyond the ``embeddings`` most frequent share the rarer half of the embeddings. The defaults are small
-    enough to train on a whole corpus at about a million tokens per second and core.
+    Tokens beyond the ``embeddings`` most frequent share the rarer half of the embeddings. These have ``width``
+    columns, of which attention, the costlier part, reads ``head_width``. The defaults are small enough to train on
+    a whole corpus at over half a million tokens per second and core.
     """
 
-    width: int = 8
+    width: int = 16
+    head_width: int = 4
     context: int = 16
     stride: int = 12
-    branching: int = 24
-    embeddings: int = 4096
+    branching: int = 40
+    embeddings: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context or self.width % 2 or not 1 < self.branching < 256:
-            raise ValueError("stride must be from 1 to context, width even, and branching from 2 to 255")
+        if not 0 < self.stride <= self.context or not 1 < self.branching < 256:
+            raise ValueError("stride must be from 1 to context, and branching from 2 to 255")
+        if not 0 < self.head_width <= self.width or self.width % 2 or self.head_width % 2:
+            raise ValueError("head_width must be from 2 to width, and both even")
 
     @property
     def layout(self) -> dict[str, tuple[int, ...]]:
         return {
             "embedding": (self.embeddings, self.width),
-            "query_key": (self.width, self.width),
-            "value_output": (self.width, self.width),
+            "query_key": (self.width, self.head_width),
+            "value_output": (self.head_width, self.width),
             "position_bias": (self.stride, self.context),
             "tree": (self.branching + 1, self.branching, self.width),
-            "tree_bias": (self.branching + 1, self.branching, 1),
         }
 
 
@@ -103,7 +107,7 @@ class AttentionModel:
             parts[name][:] = random.normal(0, scale, parts[name].shape)
         by_group = leaf_shares.reshape(shape.branching, -1)
         odds = np.vstack([by_group.sum(axis=1), by_group])
-        parts["tree_bias"][..., 0] = _logit_of(odds / odds.mean(axis=1, keepdims=True))
+        parts["tree"][..., -1] = np.log(odds / odds.mean(axis=1, keepdims=True))
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, or 0 where there is no target."""
@@ -128,51 +132,55 @@ class AttentionModel:
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The hidden state at each predicting position, and the function that takes its gradient back."""
-        weights, width, stride = self._parts(self.parameters), self.shape.width, self.shape.stride
+        weights, stride, head_width = self._parts(self.parameters), self.shape.stride, self.shape.head_width
         rows = self._row_of.take(inputs)
-        embedded = weights["embedding"].take(rows, axis=0)
-        own = embedded[:, -stride:].reshape(-1, width)
-        queries = (own @ weights["query_key"]).reshape(-1, stride, width)
-        attention = queries @ embedded.mT
+        own = weights["embedding"].take(rows[:, -stride:].ravel(), axis=0)
+        keys = weights["embedding"][:, :head_width].take(rows, axis=0)
+        # Small batched products are much faster on contiguous operands than on transposed views.
+        key_columns = np.ascontiguousarray(keys.mT)
+        queries = (own @ weights["query_key"]).reshape(-1, stride, head_width)
+        attention = queries @ key_columns
         attention += weights["position_bias"]
         _exponentiate(attention)
         attention *= self._visible
         scale = 1 / _row_sums(attention)
-        mixed = attention @ embedded
+        mixed = attention @ keys
         mixed *= scale
 
         def backward(d_hidden: np.ndarray, gradients: dict[str, np.ndarray]) -> None:
-            gradients["value_output"][:] = mixed.reshape(-1, width).T @ d_hidden
+            gradients["value_output"][:] = mixed.reshape(-1, head_width).T @ d_hidden
             d_mixed = (d_hidden @ weights["value_output"].T).reshape(mixed.shape)
             d_mixed *= scale
-            d_scores = d_mixed @ embedded.mT
+            d_scores = d_mixed @ key_columns
             d_scores -= _row_sums(d_mixed * mixed)
             d_scores *= attention
             gradients["position_bias"][:] = d_scores.sum(axis=0)
-            d_queries = (d_scores @ embedded).reshape(-1, width)
+            d_queries = (d_scores @ keys).reshape(-1, head_width)
             gradients["query_key"][:] = own.T @ d_queries
-            d_embedded = attention.mT @ d_mixed
-            d_embedded += d_scores.mT @ queries
+            d_keys = attention.mT @ d_mixed
+            d_keys += d_scores.mT @ queries
             d_hidden += d_queries @ weights["query_key"].T
-            d_embedded[:, -stride:] += d_hidden.reshape(mixed.shape)
-            _add_rows(gradients["embedding"], rows, d_embedded)
+            _add_rows(gradients["embedding"], rows, d_keys)
+            _add_rows(gradients["embedding"], rows[:, -stride:], d_hidden)
 
-        return own + mixed.reshape(-1, width) @ weights["value_output"], backward
+        return own + mixed.reshape(-1, head_width) @ weights["value_output"], backward
 
     def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[Callable, Callable]:
         """The functions that give the targets' log probabilities, and the gradient at the hidden states.
 
-        Targets are sorted by group, so that each group's softmax is one product over a slice of the states.
+        Targets are sorted by group, so that each group's softmax is one product over a slice of the states. The
+        states' last column is set to 1, which makes the biases part of that product.
         """
         weights = self._parts(self.parameters)
         groups = np.where(targets == NO_TOKEN, self.shape.branching, self._group_of.take(targets)).astype(np.uint8)
         bounds = offsets_of(np.bincount(groups, minlength=self.shape.branching + 1))[:-1]
         order = groups.argsort(kind="stable")[: bounds[-1]]
         states, ordered = hidden.take(order, axis=0), targets.take(order)
-        nodes = [(0, slice(None)), *((1, slice(start, end)) for start, end in zip(bounds, bounds[1:]))]
+        states[:, -1] = 1
+        nodes = [(0, slice(None)), *((1, slice(*ends)) for ends in pairwise(bounds.tolist()))]
         odds = np.empty((2, self.shape.branching, len(order)), hidden.dtype)
         for node, (level, part) in enumerate(nodes):
-            np.add(weights["tree"][node] @ states[part].T, weights["tree_bias"][node], out=odds[level, :, part])
+            np.matmul(weights["tree"][node], states[part].T, out=odds[level, :, part])
         _exponentiate(odds)
         choices = np.stack([self._group_of.take(ordered), self.shape.branching + self._branch_of.take(ordered)])
         chosen, sums = choices.astype(np.int64) * len(order) + np.arange(len(order)), odds.sum(axis=1)
@@ -186,11 +194,13 @@ class AttentionModel:
         def backward(gradients: dict[str, np.ndarray]) -> np.ndarray:
             errors = np.multiply(odds, 1 / sums[:, None], out=odds)
             errors.ravel()[chosen] -= 1
-            d_states = np.zeros((len(order) + 1, self.shape.width), hidden.dtype)
+            by_level = np.empty((2, len(order) + 1, self.shape.width), hidden.dtype)
+            by_level[:, -1] = 0
             for node, (level, part) in enumerate(nodes):
-                gradients["tree"][node] = errors[level, :, part] @ states[part]
-                gradients["tree_bias"][node] = errors[level, :, part].sum(axis=1, keepdims=True)
-                d_states[:-1][part] += errors[level, :, part].T @ weights["tree"][node]
+                np.matmul(errors[level, :, part], states[part], out=gradients["tree"][node])
+                np.matmul(errors[level, :, part].T, weights["tree"][node], out=by_level[level, :-1][part])
+            d_states = np.add(*by_level, out=by_level[0])
+            d_states[:, -1] = 0
             places = np.full(len(targets), len(order))
             places[order] = np.arange(len(order))
             return d_states.take(places, axis=0)
@@ -227,25 +237,14 @@ def _even_classes(shares: np.ndarray, count: int) -> np.ndarray:
 
 
 def _exponentiate(logits: np.ndarray) -> None:
-    """Replace x by (1 + x/n)^n, a close and several times cheaper stand-in for exp.
-
-    It is positive and rising, and every use divides by its sum, so probabilities still add up to exactly 1.
-    """
-    logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    logits *= 0.5**_SQUARINGS
-    logits += 1
-    for _ in range(_SQUARINGS):
-        np.square(logits, out=logits)
-
-
-def _logit_of(odds: np.ndarray) -> np.ndarray:
-    return (odds ** 0.5**_SQUARINGS - 1) * 2**_SQUARINGS
+    """Replace x by exp(x), within limits that keep every sum finite and positive."""
+    np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` for rows that repeat. Two floats at a time, as complex numbers, halve the work."""
+    """Add to the first columns of ``rows``, which may repeat. Pairs of floats, as complex numbers, halve the work."""
     pairs = table.view(np.result_type(table.dtype, 1j))
-    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    cells = np.arange(pairs.size).reshape(pairs.shape)[:, : values.shape[-1] // 2].take(rows, axis=0)
     np.add.at(pairs.ravel(), cells.ravel(), values.view(pairs.dtype).ravel())
 
 

@@ -26,11 +26,11 @@ from skyledger.llm.subwords import Speller
 from skyledger.llm.vocabulary import BYTE_RANKS_FILE, Vocabulary
 from skyledger.operators.joins import balanced_join, never_broadcast
 
-LEARNING_RATES = (0.02, 0.01, 0.004)
+LEARNING_RATES = (0.04, 0.02, 0.008)
 LEXICON_BYTES = 8 << 20
 
 # A task's steps start small, so that little data still gives many, and grow to what a core's cache holds.
-_STEP_GROWTH, _STEP_WINDOWS = 16, 512
+_STEP_GROWTH, _STEP_WINDOWS = 8, 768
 _ENTRY_BYTES = 12
 _COUNTS_HELD = 1 << 20
 
@@ -190,7 +190,7 @@ def _train_round(model: AttentionModel, texts: DataFrame, speller: Broadcast, le
 
 def _learn(batches: Batches, start: Broadcast, speller: Broadcast, learning_rate: float) -> Batches:
     model, random, seen = copy.deepcopy(start.value), np.random.default_rng(0), 0
-    optimiser, size = Optimiser(model.parameters, learning_rate), 4 * _STEP_GROWTH
+    optimiser, size = Optimiser(model.parameters, learning_rate), 8 * _STEP_GROWTH
     for batch in filter(len, batches):
         inputs, targets, _ = _windows(split_words(batch["text"]), speller.value, model.shape)
         order = random.permutation(len(inputs))

@@ -86,8 +86,7 @@ def test_the_order_of_the_tree_does_not_change_an_untrained_model():
     np.testing.assert_allclose(np.exp(token_scores(model, list(range(20)))), (counts + 0.5) / sum(counts + 0.5), 1e-3)
 
 
-def test_the_gradient_equals_finite_differences(model, monkeypatch):
-    monkeypatch.setattr("skyledger.llm.attention._SQUARINGS", 20)
+def test_the_gradient_equals_finite_differences(model):
     inputs, targets, _ = cut_windows(np.random.default_rng(2).integers(0, 20, 30), np.array([17, 13]), SHAPE)
     gradient, start, slopes = model.gradient(inputs, targets), model.parameters, []
     for step in np.eye(len(start)) * 1e-3:
@@ -98,6 +97,12 @@ def test_the_gradient_equals_finite_differences(model, monkeypatch):
     np.testing.assert_allclose(gradient, slopes, atol=1e-3)
 
 
+@pytest.mark.parametrize("sizes", [{"head_width": 18}, {"head_width": 3}, {"width": 7}, {"stride": 17}])
+def test_impossible_shapes_are_refused(sizes):
+    with pytest.raises(ValueError):
+        ModelShape(**sizes)
+
+
 def test_attention_learns_to_look_past_the_previous_token():
     rng, model = np.random.default_rng(3), AttentionModel(np.ones(9), SHAPE)
     optimiser = Optimiser(model.parameters, 0.02)
