@@ -33,6 +33,9 @@ _CHARACTER_CLASSES = (
 # Every document is also compared with so many of the largest languages, in case its label is wrong.
 _MAJOR_LANGUAGES = 8
 
+# One share strays further from its expected divergence than a sum over many bins, so it gets the allowance of four.
+_POOLED_BINS = 4
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -40,6 +43,10 @@ class QualityRules:
 
     Histograms of fewer than ``least_chars`` characters or ``least_words`` words aren't compared. Above that, the
     limits on the distances widen by ``noise_allowance`` times the divergence expected from sampling alone.
+
+    A text without any common word lies only so far from a reference, its ``reach``. The limit on words is therefore
+    at most ``max_share_of_reach`` of that. By default such a text fails once five or six common words are expected
+    in it: from 50 words on if they make up a tenth of the language, and later if they are rarer.
     """
 
     least_words: int = 50
@@ -48,6 +55,7 @@ class QualityRules:
     max_character_distance: float = 0.17
     max_word_distance: float = 0.3
     noise_allowance: float = 2.0
+    max_share_of_reach: float = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -66,11 +74,14 @@ def fit_references(
 
     ``characters`` holds the median share of each character class, which junk in the corpus hardly moves.
     ``words`` are the language's most frequent short words, as written, and ``word_shares`` their shares of all words.
+    These add up to ``common_share``, and ``reach`` is the distance of a text that has none of them.
     """
     texts = docs.select(_language(docs).alias("lang"), text_or_empty().alias("text"))
     texts = texts.where(F.length("text") >= least_chars)
     characters = _median_shares(texts).where(F.col("n_docs") >= least_docs)
-    return settle(characters.join(_common_words(texts, common_words, max_word_chars), "lang"))
+    learnt = characters.join(_common_words(texts, common_words, max_word_chars), "lang")
+    learnt = learnt.withColumn("common_share", _sum(F.col("word_shares")))
+    return settle(learnt.withColumn("reach", _pooled_distance(F.lit(0.0), F.col("common_share"))))
 
 
 def with_quality(
@@ -108,6 +119,19 @@ def jensen_shannon(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(total(terms, lambda term: term / 2, "double"), F.lit(0.0)))
 
 
+def _sum(shares: Column) -> Column:
+    return total(shares, lambda share: share, "double")
+
+
+def _with_rest(shares: Column, whole: Column) -> Column:
+    return F.array_append(shares, F.greatest(1 - whole, F.lit(0.0)))
+
+
+def _pooled_distance(first: Column, second: Column) -> Column:
+    """The distance between two histograms that each have just one share and the rest."""
+    return jensen_shannon(_with_rest(F.array(first), first), _with_rest(F.array(second), second))
+
+
 def _language(docs: DataFrame) -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
 
@@ -174,7 +198,7 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     """Each input ``row`` as a struct, beside the struct ``quality``."""
     if references is None:
         references = fit_references(docs, least_chars=rules.least_chars)
-    fields = ("characters", "words", "word_shares")
+    fields = ("characters", "words", "word_shares", "common_share", "reach")
     major = references.orderBy(F.desc("n_docs"), "lang").limit(_MAJOR_LANGUAGES).collect()
     literals = [F.struct(*(F.lit(reference[name]).alias(name) for name in fields)) for reference in major]
     major_words = sorted({word for reference in major for word in reference["words"]})
@@ -260,12 +284,19 @@ def _character_test(text: Column, references: Column, rules: QualityRules) -> Co
     def nearest(shares: Column) -> Column:
         return F.array_min(F.transform(references, lambda reference: jensen_shannon(shares, reference["characters"])))
 
-    distance = let(_character_shares(text), nearest)
-    return _test(distance, rules.max_character_distance, len(_CHARACTER_CLASSES) / F.length(text), rules)
+    def test(distance: Column) -> Column:
+        too_far = _exceeds(distance, rules.max_character_distance, len(_CHARACTER_CLASSES) / F.length(text), rules)
+        return F.struct(distance.alias("distance"), too_far.alias("too_far"))
+
+    return let(let(_character_shares(text), nearest), test)
 
 
 def _word_test(words: Column, references: _References, rules: QualityRules) -> Column:
-    """Compares the shares of a reference's common words, and of all other words together."""
+    """Compares the shares of a reference's common words, and of all other words together.
+
+    A text fits a reference if it is near it both word by word and with the common words pooled in one bin. In a
+    short text, chance drowns the first comparison but not the second. The ``distance`` is that of the first.
+    """
 
     def histogram(ordered: Column) -> Column:
         def from_runs(starts: Column) -> Column:
@@ -278,22 +309,32 @@ def _word_test(words: Column, references: _References, rules: QualityRules) -> C
         firsts = F.filter(indices(F.size(ordered)), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i - 1)))
         return let(firsts, from_runs)
 
-    def with_rest(shares: Column) -> Column:
-        return F.array_append(shares, F.greatest(1 - total(shares, lambda share: share, "double"), F.lit(0.0)))
+    def exceeds(distance: Column, bins: Column | int, reference: Column) -> Column:
+        limit = F.least(F.lit(rules.max_word_distance), rules.max_share_of_reach * reference["reach"])
+        return _exceeds(distance, limit, bins / F.size(words), rules)
+
+    def compare(share_of: Column, reference: Column) -> Column:
+        def distances(shares: Column, whole: Column) -> Column:
+            expected = _with_rest(reference["word_shares"], reference["common_share"])
+            by_word = jensen_shannon(_with_rest(shares, whole), expected)
+            return F.array(by_word, _pooled_distance(whole, reference["common_share"]))
+
+        def test(found: Column) -> Column:
+            by_word = exceeds(found[0], F.size(reference["words"]), reference)
+            pooled = exceeds(found[1], _POOLED_BINS, reference)
+            return F.struct(found[0].alias("distance"), (by_word | pooled).alias("too_far"))
 
-    def nearest(share_of: Column) -> Column:
-        def distance(reference: Column) -> Column:
-            shares = F.transform(reference["words"], lambda word: F.coalesce(share_of[word], F.lit(0.0)))
-            return jensen_shannon(let(shares, with_rest), with_rest(reference["word_shares"]))
+        in_text = F.transform(reference["words"], lambda word: F.coalesce(share_of[word], F.lit(0.0)))
+        return let(let(in_text, lambda shares: let(_sum(shares), lambda whole: distances(shares, whole))), test)
 
-        return F.array_min(F.transform(references.candidates, distance))
+    def best(tests: Column) -> Column:
+        return F.struct(*(F.array_min(tests[name]).alias(name) for name in ("distance", "too_far")))
 
-    found = let(let(F.sort_array(F.filter(words, references.is_common)), histogram), nearest)
-    test = _test(found, rules.max_word_distance, F.size(references.own["words"]) / F.size(words), rules)
-    return F.when(F.size(words) >= max(rules.least_words, 1), test)
+    counted = let(F.sort_array(F.filter(words, references.is_common)), histogram)
+    tests = let(counted, lambda share_of: F.transform(references.candidates, lambda other: compare(share_of, other)))
+    return F.when(F.size(words) >= max(rules.least_words, 1), let(tests, best))
 
 
-def _test(distance: Column, limit: float, bins_per_draw: Column, rules: QualityRules) -> Column:
-    """The ``distance`` and whether it is ``too_far``. By chance, n draws over k + 1 bins diverge by k / (8 n ln 2)."""
-    allowed = limit**2 + rules.noise_allowance * bins_per_draw / (8 * math.log(2))
-    return let(distance, lambda found: F.struct(found.alias("distance"), (found * found > allowed).alias("too_far")))
+def _exceeds(distance: Column, limit: Column | float, bins_per_draw: Column, rules: QualityRules) -> Column:
+    """Whether ``distance`` is clearly over ``limit``. By chance, n draws over k + 1 bins diverge by k / (8 n ln 2)."""
+    return distance * distance > limit * limit + rules.noise_allowance * bins_per_draw / (8 * math.log(2))

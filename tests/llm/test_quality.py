@@ -13,6 +13,7 @@ from tests.llm.support import bag, frame, odd_docs, plan_of, prose, stored_docs
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 GERMAN = ("der", "die", "und", "von", "zu", "das")
+COMMON = tuple("the of and to a in is that it for was on with as be by are this at from or an not but".split())
 
 
 def base_measures(doc_id: int | None, text: str | None) -> tuple:
@@ -70,6 +71,27 @@ def test_verdicts(spark, references, monkeypatch, major_languages):
     assert judged["short"].word_distance is None and judged["unknown language"].word_distance is None
 
 
+def thinned(seed: int, words: int, every: int, common: tuple[str, ...] = COMMON) -> str:
+    """A text made up for the test, in which one word in ``every`` is common and the others are long."""
+    rng = random.Random(seed)
+    rare = ("".join(rng.choices("abcdefghiklmnoprstu", k=7)) for _ in range(words))
+    return " ".join(word if number % every else rng.choice(common) for number, word in enumerate(rare, 1))
+
+
+def kept_names(spark, docs: list[tuple], references=None) -> set[str]:
+    rows = spark.createDataFrame(docs, "name string, lang string, text string")
+    return {row.name for row in keep_quality(rows, references).collect()}
+
+
+@pytest.mark.parametrize("every", [5, 8])
+def test_short_keyword_lists_are_rejected_beside_clean_texts(spark, every):
+    lengths = (50, 60, 150, 300, 2000)
+    clean = [(f"clean {seed} {n}", "en", thinned(seed + n, n, every)) for seed in range(8) for n in lengths]
+    lists = [(f"keywords {n}", "en", thinned(n, n, n + 1)) for n in lengths]
+    strays = [(f"keywords with stray common words {n}", "en", thinned(n, n, 100)) for n in (150, 300)]
+    assert kept_names(spark, clean + lists + strays) == {name for name, _, _ in clean}
+
+
 def test_filtering_keeps_the_columns_and_runs_no_python(spark, references):
     rows = frame(spark, odd_docs()).withColumn("lang", F.lit("en"))
     kept = keep_quality(rows, references)
