@@ -60,9 +60,9 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class _References:
-    """What one row is compared with: the reference of its language, or null, and all that apply to it."""
+    """One row's language, and the references that it is compared with."""
 
-    own: Column
+    lang: Column
     candidates: Column
     is_common: Callable[[Column], Column]
 
@@ -70,18 +70,21 @@ class _References:
 def fit_references(
     docs: DataFrame, common_words: int = 24, max_word_chars: int = 6, least_docs: int = 20, least_chars: int = 200
 ) -> DataFrame:
-    """Learn a reference for each ``lang``, null included, that has ``least_docs`` texts of ``least_chars`` or more.
+    """Learn a reference for each ``lang``, null included, that has a text of ``least_chars`` or more.
 
     ``characters`` holds the median share of each character class, which junk in the corpus hardly moves.
     ``words`` are the language's most frequent short words, as written, and ``word_shares`` their shares of all words.
     These add up to ``common_share``, and ``reach`` is the distance of a text that has none of them.
+
+    A few texts could all be junk. So a language with fewer than ``least_docs``, unless it is the largest, has a
+    ``weight`` below 1 in proportion, and is drawn towards the nearest major language by the remainder.
     """
     texts = docs.select(_language(docs).alias("lang"), text_or_empty().alias("text"))
     texts = texts.where(F.length("text") >= least_chars)
-    characters = _median_shares(texts).where(F.col("n_docs") >= least_docs)
-    learnt = characters.join(_common_words(texts, common_words, max_word_chars), "lang")
-    learnt = learnt.withColumn("common_share", _sum(F.col("word_shares")))
-    return settle(learnt.withColumn("reach", _pooled_distance(F.lit(0.0), F.col("common_share"))))
+    learnt = _median_shares(texts).join(_common_words(texts, common_words, max_word_chars), "lang", "left")
+    learnt = learnt.withColumns({name: F.coalesce(name, F.array()) for name in ("words", "word_shares")})
+    shrunk = _shrunk(settle(learnt.withColumn("common_share", _sum(F.col("word_shares")))), least_docs)
+    return settle(shrunk.withColumn("reach", _pooled_distance(F.lit(0.0), F.col("common_share"))))
 
 
 def with_quality(
@@ -95,9 +98,9 @@ def with_quality(
       ``lang`` and those of the largest languages.
 
     ``references`` come from ``fit_references``, by default over ``docs`` itself. A distance is null, and rejects
-    nothing, if the text is too short for it or there is nothing to compare with; words are compared only if the
-    document's own language has a reference. A null text has no words and fails. A null or missing ``lang`` is a
-    language of its own. Repeated rows get equal results.
+    nothing, if the text is too short for it or there is nothing to compare with. A ``lang`` without a reference
+    is judged by those of the largest languages. A null text has no words and fails. A null or missing ``lang`` is
+    a language of its own. Repeated rows get equal results.
     """
     return with_fields(_judged(docs, references, rules), F.col("quality"), packed_in="row")
 
@@ -181,12 +184,12 @@ def _median_shares(texts: DataFrame) -> DataFrame:
 
 
 def _common_words(texts: DataFrame, common_words: int, max_word_chars: int) -> DataFrame:
-    """The most frequent short words. Spark ranks them within each task first, so no task sees a whole language."""
+    """The most often repeated short words. Spark ranks them in each task first, so no task sees a whole language."""
     short_word = F.when(F.length("word") <= max_word_chars, F.col("word")).alias("word")
     words = texts.select("lang", F.explode(let(F.col("text"), _words)).alias("word"))
     counts = settle(words.groupBy("lang", short_word).count())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    alphabetic = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+    alphabetic = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z") & (F.col("count") > 1))
     ranked = alphabetic.withColumn("rank", rank).where(F.col("rank") <= common_words)
     top = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("whole"))
@@ -194,20 +197,57 @@ def _common_words(texts: DataFrame, common_words: int, max_word_chars: int) -> D
     return top.join(totals, "lang").select("lang", F.col("top.word").alias("words"), shares.alias("word_shares"))
 
 
+def _major(references: DataFrame) -> DataFrame:
+    return references.where(F.col("weight") == 1).orderBy(F.desc("n_docs"), "lang").limit(_MAJOR_LANGUAGES)
+
+
+def _shrunk(learnt: DataFrame, least_docs: int) -> DataFrame:
+    """Blend each language's ``characters`` and ``common_share`` with the nearest major one's, by its ``weight``.
+
+    The nearest shares the most common words with it, and then has the closest characters. Languages differ far
+    more in which words are common than in how common they are, so only one without any borrows the words too.
+    """
+
+    def remoteness(other: Column) -> Column:
+        shared = F.size(F.array_intersect("words", other["words"]))
+        return F.struct(-shared, jensen_shannon(F.col("characters"), other["characters"]), other.alias("reference"))
+
+    def blend(own: Column, other: Column) -> Column:
+        return F.col("weight") * own + (1 - F.col("weight")) * other
+
+    enough = max(min(least_docs, learnt.agg(F.max("n_docs")).first()[0] or 0), 1)
+    weighted = learnt.withColumn("weight", F.least(F.col("n_docs") / enough, F.lit(1.0)))
+    major = _major(weighted).agg(F.collect_list(F.struct(*learnt.columns)).alias("major"))
+    nearest = F.array_min(F.transform("major", remoteness))["reference"]
+    paired = weighted.crossJoin(F.broadcast(major)).withColumn("nearest", nearest)
+    source = F.when(F.size("words") > 0, F.struct(*learnt.columns)).otherwise(F.col("nearest"))
+    common_share = blend(F.col("common_share"), F.col("nearest.common_share"))
+    scale = F.try_divide(common_share, source["common_share"])
+    return paired.select(
+        "lang",
+        "n_docs",
+        "weight",
+        F.zip_with("characters", "nearest.characters", blend).alias("characters"),
+        source["words"].alias("words"),
+        F.transform(source["word_shares"], lambda share: share * scale).alias("word_shares"),
+        common_share.alias("common_share"),
+    )
+
+
 def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
     """Each input ``row`` as a struct, beside the struct ``quality``."""
     if references is None:
         references = fit_references(docs, least_chars=rules.least_chars)
-    fields = ("characters", "words", "word_shares", "common_share", "reach")
-    major = references.orderBy(F.desc("n_docs"), "lang").limit(_MAJOR_LANGUAGES).collect()
+    fields = ("lang", "n_docs", "characters", "words", "word_shares", "common_share", "reach")
+    major = _major(references).collect()
     literals = [F.struct(*(F.lit(reference[name]).alias(name) for name in fields)) for reference in major]
     major_words = sorted({word for reference in major for word in reference["words"]})
     is_minor = ~F.col("lang").isin([reference["lang"] for reference in major])
-    own = references.select("lang", F.struct(*fields).alias("own"), F.when(is_minor, F.struct(*fields)).alias("minor"))
+    own = references.select("lang", F.when(is_minor, F.struct(*fields)).alias("minor"))
     rows = docs.select(F.struct("*").alias("row"), _language(docs).alias("lang"))
     rows = balanced_join(rows, broadcast_if_few(own, references.count()), ["lang"], "left")
     for_row = _References(
-        own=F.col("own"),
+        lang=F.col("lang"),
         candidates=F.array_compact(F.array("minor", *literals)),
         is_common=lambda word: word.isin(major_words) | F.array_contains("minor.words", word),
     )
@@ -233,7 +273,7 @@ def _quality(text: Column, references: _References, rules: QualityRules) -> Colu
         return F.struct(
             _base_measures(text, words).alias("base"),
             F.when(long_enough, _character_test(text, references.candidates, rules)).alias("characters"),
-            F.when(references.own.isNotNull(), _word_test(words, references, rules)).alias("words"),
+            _word_test(words, references, rules).alias("words"),
         )
 
     return let(let(_words(text), measures), verdict)
@@ -296,6 +336,7 @@ def _word_test(words: Column, references: _References, rules: QualityRules) -> C
 
     A text fits a reference if it is near it both word by word and with the common words pooled in one bin. In a
     short text, chance drowns the first comparison but not the second. The ``distance`` is that of the first.
+    A reference is a sample too, so the allowance for chance grows as its texts get fewer, to double for just one.
     """
 
     def histogram(ordered: Column) -> Column:
@@ -311,7 +352,11 @@ def _word_test(words: Column, references: _References, rules: QualityRules) -> C
 
     def exceeds(distance: Column, bins: Column | int, reference: Column) -> Column:
         limit = F.least(F.lit(rules.max_word_distance), rules.max_share_of_reach * reference["reach"])
-        return _exceeds(distance, limit, bins / F.size(words), rules)
+        return _exceeds(distance, limit, bins / F.size(words) * (1 + 1 / reference["n_docs"]), rules)
+
+    def applies(reference: Column) -> Column:
+        """Another language can't vouch for a text if it would also accept one without any common word."""
+        return reference["lang"].eqNullSafe(references.lang) | exceeds(reference["reach"], _POOLED_BINS, reference)
 
     def compare(share_of: Column, reference: Column) -> Column:
         def distances(shares: Column, whole: Column) -> Column:
@@ -331,7 +376,8 @@ def _word_test(words: Column, references: _References, rules: QualityRules) -> C
         return F.struct(*(F.array_min(tests[name]).alias(name) for name in ("distance", "too_far")))
 
     counted = let(F.sort_array(F.filter(words, references.is_common)), histogram)
-    tests = let(counted, lambda share_of: F.transform(references.candidates, lambda other: compare(share_of, other)))
+    candidates = F.filter(references.candidates, applies)
+    tests = let(counted, lambda share_of: F.transform(candidates, lambda reference: compare(share_of, reference)))
     return F.when(F.size(words) >= max(rules.least_words, 1), let(tests, best))
 
 

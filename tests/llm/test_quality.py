@@ -60,7 +60,10 @@ def test_verdicts(spark, references, monkeypatch, major_languages):
         "menu": ("en", clean.replace(" ", " | "), False),
         "shouting": ("en", clean.upper(), False),
         "keywords": ("en", keywords, False),
-        "unknown language": ("xx", keywords, True),
+        "keywords in a rare language": ("xx", keywords, False),
+        "keywords in an unseen language": ("yy", keywords, False),
+        "clean in a rare language": ("xx", clean, True),
+        "clean in an unseen language": ("yy", clean, True),
         "noise in an unknown language": ("xx", clean.replace(" ", "$$$ "), False),
         "short": ("en", prose(99, 49), False),
     }
@@ -68,7 +71,7 @@ def test_verdicts(spark, references, monkeypatch, major_languages):
     rows = spark.createDataFrame(docs, "name string, lang string, text string")
     judged = {row.name: row for row in with_quality(rows, references).collect()}
     assert {name: row.kept for name, row in judged.items()} == {name: case[2] for name, case in cases.items()}
-    assert judged["short"].word_distance is None and judged["unknown language"].word_distance is None
+    assert {name for name, row in judged.items() if row.word_distance is None} == {"short"}
 
 
 def thinned(seed: int, words: int, every: int, common: tuple[str, ...] = COMMON) -> str:
@@ -92,6 +95,25 @@ def test_short_keyword_lists_are_rejected_beside_clean_texts(spark, every):
     assert kept_names(spark, clean + lists + strays) == {name for name, _, _ in clean}
 
 
+@pytest.mark.parametrize("largest", [10, 30])
+def test_small_languages_are_judged_too(spark, largest):
+    sizes = {"en": (largest, COMMON), None: (6, GERMAN), "es": (1, ("el", "la", "que", "y", "los"))}
+    clean = [
+        (f"clean {lang} {seed}", lang, thinned(seed, 400, 5, common))
+        for lang, (count, common) in sizes.items()
+        for seed in range(count)
+    ]
+    lists = [(f"keywords {lang} {n}", lang, thinned(n, n, n + 1)) for lang in ("en", None, "xx") for n in (60, 600)]
+    shouting = [("shouting", "yy", thinned(0, 400, 5).upper())]
+    assert kept_names(spark, clean + lists + shouting) == {name for name, _, _ in clean}
+
+
+def test_a_language_without_common_words_vouches_only_for_its_own_texts(spark):
+    spacing = {"en": 5, "xx": 1000}
+    clean = [(f"{lang} {n}", lang, thinned(n, 200, every)) for lang, every in spacing.items() for n in range(20)]
+    assert kept_names(spark, [*clean, ("keywords", "en", thinned(0, 200, 1000))]) == {name for name, _, _ in clean}
+
+
 def test_filtering_keeps_the_columns_and_runs_no_python(spark, references):
     rows = frame(spark, odd_docs()).withColumn("lang", F.lit("en"))
     kept = keep_quality(rows, references)
