@@ -49,7 +49,7 @@ _PAGE_SCHEMA = pa.schema(
 )
 
 # Shard bounds come from a sample of sort keys, which these numbers limit to about 100 MB.
-_URL_SORT_CHARS, _KEYS_PER_SHARD, _MAX_SAMPLED_KEYS = 128, 32, 400_000
+_KEYS_PER_SHARD, _MAX_SAMPLED_KEYS, _MAX_SAMPLED_BYTES = 32, 400_000, 64 << 20
 _BATCH_BYTES = 8 << 20
 
 
@@ -123,8 +123,9 @@ def _records(pages: DataFrame) -> DataFrame:
         text_or_empty("html").cast("binary").alias("payload"),
     ).withColumn("content", digest_of(F.col("payload")))
     identity = F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.hex("content"), "url")
-    url_start = F.left("url", F.lit(_URL_SORT_CHARS)).cast("binary")
-    key = F.concat(url_start, F.lit(b"\0"), digest_of(identity).substr(1, 16))
+    # A zero byte ends the URL, so those within it are escaped in a way that keeps the order.
+    escaped = F.replace(F.replace("url", F.lit("\1"), F.lit("\1\2")), F.lit("\0"), F.lit("\1\1"))
+    key = F.concat(escaped.cast("binary"), F.lit(b"\0"), digest_of(identity).substr(1, 16))
     capture = F.struct("page_id", "url", F.unhex(F.sha1("payload")).alias("payload_sha1"))
     return cleaned.select(key.alias("key"), capture.alias("capture"), "content", "payload")
 
@@ -141,12 +142,15 @@ def _shard_bounds(index: DataFrame, shard_bytes: int, least_shards: int) -> list
     """Keys that cut the records into ranges of about equal size.
 
     Spark's range partitioning samples at random. Here a key's own hash decides, weighted by its record's size.
+    Long keys make the sample smaller. They stay whole, or URLs with a long common start would share one shard.
     """
     weight = F.col("size").cast("long") + 512
-    total = index.agg(F.sum(weight)).first()[0] or 1
+    total, weighted_key_bytes = index.agg(F.sum(weight), F.sum(weight.cast("decimal(20)") * F.length("key"))).first()
+    if not total:
+        return []
     shards = max(least_shards, -(-total // shard_bytes))
     lot = (F.xxhash64("key") / 2.0**64 + 0.5) / weight
-    wanted = min(shards * _KEYS_PER_SHARD, _MAX_SAMPLED_KEYS)
+    wanted = min(shards * _KEYS_PER_SHARD, _MAX_SAMPLED_KEYS, _MAX_SAMPLED_BYTES * total // int(weighted_key_bytes))
     keys = sorted(bytes(row["key"]) for row in index.where(lot < wanted / total).select("key").distinct().collect())
     return sorted({keys[number * len(keys) // shards] for number in range(1, shards) if keys})
 

@@ -80,6 +80,18 @@ def test_files_are_sorted_rolled_by_size_and_the_same_after_retries(spark, tmp_p
     assert not list(tmp_path.rglob("*.tmp"))
 
 
+@pytest.mark.parametrize("sampled_bytes", [64 << 20, 10_000])
+def test_urls_with_a_long_common_start_are_sorted_and_spread(spark, tmp_path, monkeypatch, sampled_bytes):
+    monkeypatch.setattr(warc, "_MAX_SAMPLED_BYTES", sampled_bytes, raising=False)
+    endings = sorted(["", "\0", "\0\0", "\0a", "\1", "\1\0", "\2", "é", *map(str, range(100))])
+    pages = [(n, f"https://example.org/{'long/' * 60}{ending}", f"<p>{n % 90}</p>") for n, ending in enumerate(endings)]
+    warc.write_archive(page_frame(spark, pages[::-1]), str(tmp_path), least_shards=4)
+    files = contents(tmp_path)
+    written = re.findall(rb"\nPage-ID: (\d+)", gzip.decompress(b"".join(files.values())))
+    assert list(map(int, written)) == list(range(len(pages)))
+    assert len(files) == 4
+
+
 def test_an_archive_is_never_overwritten_and_damage_is_noticed(spark, tmp_path):
     pages = page_frame(spark, PAGES[:5])
     warc.write_archive(pages, str(tmp_path), least_shards=1)
